@@ -9,6 +9,8 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
+from tillhouse.definitions import expand
+
 _SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
 
 
@@ -20,6 +22,12 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
+def fetch(data_dir: str, sql: str) -> list[tuple]:
+    """Run a statement, which may include the library's definitions, over an export."""
+    with connect(data_dir) as connection:
+        return connection.sql(expand(sql)).fetchall()
+
+
 def rows_of(frame: DataFrame) -> list[tuple]:
     """Collect plain tuples in the frame's order, with timestamps in UTC and without a zone."""
     columns = [column.to_pylist() for column in frame.toArrow().columns]

@@ -13,10 +13,12 @@ from tillhouse.functions.dates import month_text
 from tillhouse.functions.readings import cents
 from tillhouse.orders import order_day
 from tillhouse.sources.lake import BRONZE, Inputs
-from tillhouse.sources.table import UNDIVIDED, Table
+from tillhouse.sources.table import NULL_SLICE, Table
 
 ORDERS_BY_MONTH = "order_by_month"
 
+_MONTH = re.compile(r"\+?\d{4,}-(0[1-9]|1[0-2])")
+
 
 def order_month_backfill(
     spark: SparkSession,
@@ -43,10 +45,10 @@ def order_month_backfill(
 
 def backfill_months(table: Table, corrected: DataFrame, months: Sequence[str]) -> None:
     """Make these months hold exactly their corrected orders, possibly none. Others stay as is."""
-    malformed = [month for month in months if not re.fullmatch(r"\d{4}-(0[1-9]|1[0-2])", month)]
+    malformed = [month for month in months if not _MONTH.fullmatch(month)]
     if malformed:
         raise ValueError(f"expected months as yyyy-MM, got {malformed}")
-    if UNDIVIDED in table.slices() or "layout" in table.notes():
+    if not all(name == NULL_SLICE or _MONTH.fullmatch(name) for name in table.slices()):
         raise ValueError(f"{table.path} is not divided by month")
     table.replace_slices(months, corrected.where(order_month().isin(*months)), order_month())
 

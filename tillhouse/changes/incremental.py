@@ -3,42 +3,54 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from tillhouse.changes.merge import merge_changes
-from tillhouse.operators.joins import with_membership
+from tillhouse.changes.restatement import restate_days
+from tillhouse.operators.joins import without_keys
 from tillhouse.plans.gold import lake_with_silver
 from tillhouse.plans.silver import SILVER_LINES, silver_lines
 from tillhouse.session import run_together
 from tillhouse.sources.keyed import KeyedTable
-from tillhouse.sources.lake import SILVER, Inputs, Lake
+from tillhouse.sources.lake import BRONZE, SILVER, Inputs, Lake
 from tillhouse.sources.scratch import materialize
 
+_ORDER, _LINE = "order_id", "order_item_id"
+
 
 def silver_incremental(
     spark: SparkSession, data_dir: str, lake_root: str | None = None
 ) -> DataFrame:
-    """Apply both change feeds to the stored silver table, and return it."""
+    """Apply both change feeds to bronze and to the stored silver table, and return the latter."""
     inputs = Inputs(spark, data_dir)
     lake = lake_with_silver(spark, data_dir, lake_root)
-    update_silver(lake, inputs["order_change"], inputs["order_item_change"])
+    feeds = {table: inputs[f"{table}_change"] for table in ("order", "order_item")}
+    run_together(spark, lambda table: merge_changes(lake, table, feeds[table]), feeds)
+    refresh_silver(lake, feeds["order"], feeds["order_item"])
     return lake.read(SILVER, SILVER_LINES)
 
 
-def update_silver(lake: Lake, order_changes: DataFrame, line_changes: DataFrame) -> None:
-    """Merge changes into bronze, and enrich anew the lines that changed or whose order did."""
-    feeds = {"order": order_changes, "order_item": line_changes}
-    run_together(lake.spark, lambda table: merge_changes(lake, table, feeds[table]), feeds)
+def apply_feeds(lake: Lake, order_changes: DataFrame, line_changes: DataFrame) -> DataFrame:
+    """Carry a batch of both feeds into bronze, silver and the daily reports; list the moved days."""
+    moved = restate_days(lake, order_changes)
+    merge_changes(lake, "order_item", line_changes)
+    refresh_silver(lake, order_changes, line_changes)
+    return moved
 
-    def keep(lines: DataFrame, affected: bool) -> DataFrame:
-        marked = with_membership(lines, order_changes, "order_id", "order_changed")
-        marked = with_membership(marked, line_changes, "order_item_id", "line_changed")
-        is_affected = F.col("order_changed") | F.col("line_changed")
-        return marked.where(is_affected == affected).select(*lines.columns)
 
-    bronze = Inputs(lake.spark, lake.root)
-    fresh = materialize(silver_lines(keep(bronze["order_item"], affected=True), bronze))
-    touched = fresh.select("order_item_id").union(line_changes.select("order_item_id"))
-    KeyedTable(lake.sliced_table(SILVER, SILVER_LINES), "order_item_id").rewrite(
-        touched, lambda stored: keep(stored, affected=False).unionByName(fresh)
+def refresh_silver(lake: Lake, order_changes: DataFrame, line_changes: DataFrame) -> None:
+    """Enrich anew, from the merged bronze tables, the lines that changed or whose order did."""
+    orders = KeyedTable(lake.sliced_table(BRONZE, "order"), _ORDER)
+    lines = KeyedTable(lake.sliced_table(BRONZE, "order_item"), _LINE)
+    of_changed_orders = orders.matching(lines.table.read(), order_changes)
+    affected = materialize(
+        without_keys(of_changed_orders, line_changes, _LINE).union(lines.rows_for(line_changes))
     )
+    their_orders = orders.table.read(orders.slices_for(affected))
+    fresh = silver_lines(affected, Inputs(lake.spark, lake.root, order=their_orders))
+
+    def swap(stored: DataFrame) -> DataFrame:
+        kept = without_keys(without_keys(stored, order_changes, _ORDER), line_changes, _LINE)
+        return kept.union(fresh)
+
+    touched = affected.select(_LINE).union(line_changes.select(_LINE))
+    KeyedTable(lake.sliced_table(SILVER, SILVER_LINES), _LINE).rewrite(touched, swap)

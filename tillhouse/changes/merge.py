@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import balanced_join
+from tillhouse.operators.joins import without_keys
 from tillhouse.operators.ordered import top_per_group
 from tillhouse.schema import CHANGE_ORDER, DELETE, LINE_COLUMNS, ORDER_COLUMNS
 from tillhouse.sources.keyed import KeyedTable, rederive
@@ -29,8 +29,7 @@ def surviving_rows(changes: DataFrame, table: str) -> DataFrame:
 
 def apply_changes(rows: DataFrame, changes: DataFrame, table: str) -> DataFrame:
     """Return a table's rows after a feed. Rows of unchanged or null ids stay, repeats included."""
-    key = FED_TABLES[table][0]
-    untouched = balanced_join(rows, changes.select(key).distinct(), key, "left_anti")
+    untouched = without_keys(rows, changes, FED_TABLES[table][0])
     return untouched.unionByName(surviving_rows(changes, table))
 
 

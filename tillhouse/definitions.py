@@ -40,14 +40,17 @@ _PLACEHOLDER = re.compile(r"\{\{ ([\w/]+)(?:\((.+?)\))? \}\}")
 def definition_of(query: Callable[..., object]) -> str | None:
     """Return the SQL that defines a query, or None if it has no exact definition."""
     path = Path(inspect.getfile(query)).with_name(f"{query.__name__}.sql")
-    return _expand(path) if path.exists() else None
+    return expand(path.read_text(encoding="utf-8")) if path.exists() else None
 
 
-def _expand(path: Path) -> str:
+def expand(sql: str) -> str:
+    """Fill in the readings and included statements."""
+
     def fill(match: re.Match[str]) -> str:
         name, argument = match.groups()
         if argument:
             return _READINGS[name].format(argument)
-        return f"(\n{_expand(Path(__file__).parent / f'{name}.sql')})"
+        included = (Path(__file__).parent / f"{name}.sql").read_text(encoding="utf-8")
+        return f"(\n{expand(included)})"
 
-    return _PLACEHOLDER.sub(fill, path.read_text(encoding="utf-8"))
+    return _PLACEHOLDER.sub(fill, sql)

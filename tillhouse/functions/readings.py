@@ -2,8 +2,8 @@
 
 Every raw column is text, and some of it is junk. Each reading ignores ASCII white space around the
 text and gives null for anything it cannot read. None depends on the session's time zone or ANSI
-mode. A pattern guards each cast, which pins down the accepted spellings and spares Spark an
-exception per bad value.
+mode. Patterns keep out what Spark's casts would take too readily, such as `NaN` or a bare time.
+They cost several times what the casts do, so the usual spellings of codes and times skip them.
 """
 
 from __future__ import annotations
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 # The accepted spellings, as Java regular expressions.
 _NUMBER = r"^\s*[+-]?(?:\d++(?:\.\d*+)?|\.\d++)(?:[eE][+-]?\d++)?\s*\z"
-_CODE = r"^\s*([+-]?\d++)(?:\.\d*+)?\s*\z"
+_CODE = r"^\s*[+-]?\d++(?:\.\d*+)?\s*\z"
 _DAY = r"\d{4}-\d\d-\d\d"
 _DAY_AND_TIME = rf"{_DAY}[ T]\d\d:\d\d:\d\d(?:\.\d++)?"
 _ZONE = r"(?:Z|[+-]\d\d:\d\d)"
@@ -43,7 +43,11 @@ def line_cents(quantity: Column | str, unit_price: Column | str) -> Column:
 
 def code(text: Column | str) -> Column:
     """Read a status code. A fraction is cut off, so `02`, `2.0` and `2.7` are all 2."""
-    return F.regexp_extract(text, _CODE, 1).try_cast("int")
+    text = as_column(text)
+    whole = F.when(F.octet_length(text) == 1, text).when(
+        text.rlike(_CODE), F.substring_index(text, ".", 1)
+    )
+    return whole.try_cast("int")
 
 
 def flag(text: Column | str) -> Column:
@@ -55,8 +59,10 @@ def instant(text: Column | str) -> Column:
     """Read a timestamp from an ISO day, with or without a time. No zone means UTC."""
     text = as_column(text)
     midnight = F.concat(F.regexp_extract(text, _DAY, 0), F.lit("T00:00:00Z"))
+    is_plain = (F.octet_length(text) == 19) & (F.substring(text, 17, 1) == ":")
     with_zone = (
-        F.when(text.rlike(rf"^\s*{_DAY_AND_TIME}\s*\z"), F.concat(text, F.lit("Z")))
+        F.when(is_plain & F.current_timezone().isin("UTC", "Etc/UTC"), text)
+        .when(text.rlike(rf"^\s*{_DAY_AND_TIME}\s*\z"), F.concat(text, F.lit("Z")))
         .when(text.rlike(rf"^\s*{_DAY_AND_TIME}{_ZONE}\s*\z"), text)
         .when(text.rlike(rf"^\s*{_DAY}\s*\z"), midnight)
     )

@@ -55,6 +55,16 @@ def multiplying_left_join(
     return ordinary.unionByName(balanced_join(left.where(hot), right.where(hot), key))
 
 
+def with_keys(rows: DataFrame, members: DataFrame, key: str) -> DataFrame:
+    """Keep the rows whose key is in `members`. Either side may have a hot key."""
+    return balanced_join(rows, members.select(key).distinct(), key, "left_semi")
+
+
+def without_keys(rows: DataFrame, members: DataFrame, key: str) -> DataFrame:
+    """Keep the rows whose key is null or not in `members`. Either side may have a hot key."""
+    return balanced_join(rows, members.select(key).distinct(), key, "left_anti")
+
+
 def with_membership(rows: DataFrame, members: DataFrame, key: str, flag: str) -> DataFrame:
     """Add a column that tells whether a row's key is in `members`. Repeats multiply nothing."""
     known = members.select(key).distinct().withColumn(flag, F.lit(True))

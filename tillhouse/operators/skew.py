@@ -7,10 +7,11 @@ from typing import Any
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.session import CROWDED_KEY_ROWS, setting
+from tillhouse.session import CROWDED_KEY_ROWS
 
 _SAMPLED_ROWS_AT_LIMIT = 100
 _MAX_CROWDED_KEYS = 1_000
+_BYTES_PER_ROW = 32
 
 
 def crowded_keys(rows: DataFrame, key: str) -> list[Any]:
@@ -18,15 +19,22 @@ def crowded_keys(rows: DataFrame, key: str) -> list[Any]:
 
     The counts come from a sample of the key column. The list only chooses which of two exact plans
     a row takes, so results never depend on it. A key that misses a full list holds less than a
-    thousandth of the rows.
+    thousandth of the rows. A table that one task could take whole is not sampled at all.
     """
-    limit = int(setting(rows.sparkSession, CROWDED_KEY_ROWS))
+    limit = int(rows.sparkSession.conf.get(CROWDED_KEY_ROWS, "100000"))
+    if estimated_bytes(rows) < limit * _BYTES_PER_ROW:
+        return []
     fraction = min(1.0, _SAMPLED_ROWS_AT_LIMIT / limit)
     counts = rows.select(key).dropna().sample(fraction, seed=0).groupBy(key).count()
     largest = counts.where(F.col("count") > limit * fraction).orderBy(F.desc("count"))
     return [row[key] for row in largest.take(_MAX_CROWDED_KEYS)]
 
 
+def estimated_bytes(rows: DataFrame) -> int:
+    """Return the optimiser's estimate of a table's size, which costs no scan."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
 def is_one_of(key: str, values: list[Any]) -> Column:
     """Test for membership in a way that is false, not null, for a null key."""
     return F.col(key).isNotNull() & F.col(key).isin(values)

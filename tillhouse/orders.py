@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import utc_day
 from tillhouse.functions.readings import cents, code, instant, number
 from tillhouse.functions.text import upper_trimmed
-from tillhouse.operators.joins import balanced_join
+from tillhouse.operators.joins import balanced_join, with_keys
 from tillhouse.schema import CANCELED_LABEL, ORDER_CANCELED
 
 
@@ -62,8 +62,7 @@ def daily_order_counts(orders: DataFrame) -> DataFrame:
 
 def live_lines(lines: DataFrame, orders: DataFrame) -> DataFrame:
     """Keep the lines that have a live order. Repeated orders don't multiply them."""
-    live_ids = orders.where(is_live()).select("order_id").distinct()
-    return balanced_join(lines, live_ids, "order_id", "left_semi")
+    return with_keys(lines, orders.where(is_live()), "order_id")
 
 
 def purchases(lines: DataFrame, orders: DataFrame) -> DataFrame:

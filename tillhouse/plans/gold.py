@@ -12,15 +12,14 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import month_before, today
+from tillhouse.functions.dates import day_text, month_before, today
 from tillhouse.functions.readings import cents, number
 from tillhouse.operators.joins import union_all
-from tillhouse.orders import is_live, is_sold
+from tillhouse.orders import is_live, is_sold, order_day
 from tillhouse.plans.silver import (
     SILVER_INPUTS,
     SILVER_LINES,
     build_silver,
-    calendar_columns,
     with_order,
     with_product_name,
 )
@@ -62,12 +61,13 @@ def daily_figures(orders: DataFrame, *also_by: Column) -> DataFrame:
     """
     return (
         orders.where(is_live())
-        .groupBy(calendar_columns("order_date")["order_date"].alias("order_date"), *also_by)
+        .groupBy(order_day().alias("order_date"), *also_by)
         .agg(
             F.count("*").alias("order_count"),
             F.sum(number("order_amount")).alias("order_total"),
             F.sum(cents("order_amount")).alias("amount_cents"),
         )
+        .withColumn("order_date", day_text("order_date"))
     )
 
 
@@ -123,9 +123,10 @@ def stack_reports(reports: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def lake_with_silver(spark: SparkSession, data_dir: str, lake_root: str | None) -> Lake:
-    """Open the lake for these inputs, and build its silver table if it has none yet."""
-    lake = Inputs(spark, data_dir).lake(lake_root, needs=SILVER_INPUTS)
-    if not lake.table(SILVER, SILVER_LINES).exists():
+    """Open the lake for these inputs, and build silver unless they came with a silver table."""
+    inputs = Inputs(spark, data_dir)
+    lake = inputs.lake(lake_root, needs=SILVER_INPUTS)
+    if lake.root != inputs.folder or not lake.table(SILVER, SILVER_LINES).exists():
         build_silver(spark, lake.root, sort=False)
     return lake
 

@@ -122,5 +122,6 @@ def calendar_columns(raw_date: str) -> dict[str, Column]:
 
 def _enrich(lines: DataFrame, inputs: Inputs) -> DataFrame:
     lines = lines.select("order_item_id", "order_id", "product_id", "quantity", "status")
-    named_lines = with_product_name(with_order(lines, inputs), inputs)
-    return with_label(named_lines, inputs["order_item_status_lookup"], "order_item_status")
+    # The order's many columns are added last, so that the join on products need not move them.
+    joined = with_order(with_product_name(lines, inputs), inputs)
+    return with_label(joined, inputs["order_item_status_lookup"], "order_item_status")

@@ -1,4 +1,4 @@
--- One row per cell of the seven raw tables.
+-- One row per cell of the seven raw tables. An empty table does not show up here.
 SELECT 'raw_address' AS table_name, *
 FROM raw_address UNPIVOT INCLUDE NULLS (value FOR column_name IN (COLUMNS(*)))
 UNION ALL SELECT 'raw_customer', *

@@ -1,3 +1,4 @@
+-- States the links whose child table has rows.
 WITH child AS (
     SELECT 'raw_order' AS child_table, 'customer_id' AS child_column, 'customer' AS parent,
            customer_id AS id FROM raw_order

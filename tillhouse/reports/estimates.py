@@ -83,9 +83,10 @@ def approx_heavy_products(spark: SparkSession, data_dir: str) -> DataFrame:
     Each task keeps a frequent-items sketch, and only those sketches are shuffled.
     """
     most = int(1 / _HEAVY_SHARE) * 2
-    summary = Inputs(spark, data_dir)["order_item"].agg(
+    lines = Inputs(spark, data_dir)["order_item"].dropna(subset="product_id")
+    summary = lines.agg(
         F.expr(f"approx_top_k(product_id, {most}, {_TRACKED_PRODUCTS})").alias("frequent"),
-        F.count("product_id").alias("total_lines"),
+        F.count("*").alias("total_lines"),
     )
     return summary.select(
         F.inline("frequent").alias("product_id", "line_estimate"), "total_lines"

@@ -16,8 +16,6 @@ TABLE_FORMAT = "spark.tillhouse.tableFormat"
 CROWDED_KEY_ROWS = "spark.tillhouse.crowdedKeyRows"
 IDS_PER_SLICE = "spark.tillhouse.idsPerSlice"
 
-_DEFAULTS = {TABLE_FORMAT: "parquet", CROWDED_KEY_ROWS: "100000", IDS_PER_SLICE: "1000000"}
-
 _RECOMMENDED = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -39,11 +37,6 @@ def get_session(app_name: str = "tillhouse", conf: Mapping[str, str] | None = No
     return SparkSession.builder.appName(app_name).config(map=settings).getOrCreate()
 
 
-def setting(spark: SparkSession, name: str) -> str:
-    """Return one of the library's own settings."""
-    return spark.conf.get(name, _DEFAULTS[name])
-
-
 def shuffle_partitions(spark: SparkSession) -> int:
     """Return the width of a shuffle, which is how a cluster states the scale of its data."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -3,14 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import balanced_join
-from tillhouse.session import IDS_PER_SLICE, setting, shuffle_partitions
+from tillhouse.operators.joins import with_keys, without_keys
+from tillhouse.session import IDS_PER_SLICE, shuffle_partitions
 from tillhouse.sources.scratch import materialize
-from tillhouse.sources.table import UNDIVIDED, Table, slices_of
+from tillhouse.sources.table import UNDIVIDED, Table, slice_name, slices_of
 
 
 class KeyedTable:
@@ -24,18 +25,21 @@ class KeyedTable:
     def __init__(self, table: Table, key: str):
         self.table = table
         self.key = key
-        self.layout = table.notes().get("layout") or {
-            "key": key,
-            "ids_per_slice": int(setting(table.spark, IDS_PER_SLICE)),
-            "slice_count": shuffle_partitions(table.spark),
-        }
+        self.layout = table.notes().get("layout") or _new_layout(table.spark, key)
         if self.layout["key"] != key:
             raise ValueError(f"{table.path} is divided by {self.layout['key']}, not {key}")
 
     def rows_for(self, keys: DataFrame) -> DataFrame:
         """Read the rows of the ids that occur in `keys`."""
-        stored = self.table.read(self.slices_for(keys))
-        return balanced_join(stored, keys.select(self.key).distinct(), self.key, "left_semi")
+        return with_keys(self.table.read(self.slices_for(keys)), keys, self.key)
+
+    def matching(self, rows: DataFrame, keys: DataFrame) -> DataFrame:
+        """Keep those rows of another table that point at the ids in `keys`.
+
+        Rows that point into other slices are dropped as they are read, before any shuffle.
+        """
+        near = rows.where(slice_name(self.slice_by()).isin(self.slices_for(keys)))
+        return with_keys(near, keys, self.key)
 
     def append(self, rows: DataFrame) -> None:
         self.table.append(rows, self.slice_by(), {"layout": self.layout})
@@ -44,11 +48,8 @@ class KeyedTable:
         """Drop all rows of the ids that occur in `keys`, and add `rows`."""
         if not self.table.exists():
             self.append(rows)
-            return
-        ids = keys.select(self.key).distinct()
-        self.rewrite(
-            keys, lambda stored: balanced_join(stored, ids, self.key, "left_anti").unionByName(rows)
-        )
+        else:
+            self.rewrite(keys, lambda old: without_keys(old, keys, self.key).unionByName(rows))
 
     def rewrite(self, keys: DataFrame, edit: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the slices that hold the ids in `keys` by what `edit` makes of their rows."""
@@ -77,3 +78,10 @@ def rederive(
     events = materialize(events)
     log.append(events)
     view.replace_keys(events, derive(log.rows_for(events)))
+
+
+def _new_layout(spark: SparkSession, key: str) -> dict[str, Any]:
+    """Let both the number and the length of slices grow with the scale that the cluster is set to."""
+    count = shuffle_partitions(spark)
+    length = int(spark.conf.get(IDS_PER_SLICE, str(5_000 * count)))
+    return {"key": key, "ids_per_slice": length, "slice_count": count}

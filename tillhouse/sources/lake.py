@@ -7,7 +7,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.schema import ENTITIES, LOOKUPS
-from tillhouse.session import TABLE_FORMAT, run_together, setting
+from tillhouse.session import TABLE_FORMAT, run_together
 from tillhouse.sources.files import Files, join_path, require
 from tillhouse.sources.scratch import scratch_path
 from tillhouse.sources.table import FormatTable, Table
@@ -24,7 +24,7 @@ class Lake:
         require(lake_root=lake_root)
         self.spark = spark
         self.root = str(lake_root)
-        self._format = setting(spark, TABLE_FORMAT)
+        self._format = spark.conf.get(TABLE_FORMAT, "parquet")
 
     def table(self, layer: str, name: str) -> Table | FormatTable:
         path = join_path(self.root, layer, name)
@@ -59,15 +59,19 @@ class Inputs:
 
     The folder is either a lake root, or an export with one Parquet file or folder per table. In an
     export the entities are called `raw_<name>.parquet`, and lookups and feeds `<name>.parquet`.
+    Tables passed as `given` are used in place of the folder's.
     """
 
-    def __init__(self, spark: SparkSession, data_dir: str):
+    def __init__(self, spark: SparkSession, data_dir: str, **given: DataFrame):
         require(data_dir=data_dir)
         self.spark = spark
         self.folder = str(data_dir)
+        self._given = given
         self.is_lake = Files(spark, self.folder).exists(join_path(self.folder, BRONZE))
 
     def __getitem__(self, name: str) -> DataFrame:
+        if name in self._given:
+            return self._given[name]
         if self.is_lake:
             return Lake(self.spark, self.folder).read(raw_layer(name), name)
         return self.spark.read.parquet(self._export_path(name))
@@ -75,23 +79,24 @@ class Inputs:
     def lake(self, lake_root: str | None, needs: Iterable[str] = ()) -> Lake:
         """Open the lake that a job on these inputs writes to.
 
-        Without `lake_root` that is the input lake itself or, for an export, a scratch lake. Tables
-        of an export that the job `needs` and the lake lacks are adopted in place.
+        Without `lake_root` that is the input lake itself or, for an export, a scratch lake. Any
+        lake but the input one first takes over the inputs that the job `needs`, without copying.
         """
-        if self.is_lake:
-            return Lake(self.spark, lake_root or self.folder)
+        if self.is_lake and lake_root in (None, self.folder):
+            return Lake(self.spark, self.folder)
         lake = Lake(self.spark, lake_root or scratch_path(self.spark, "lake"))
         run_together(self.spark, lambda name: self._adopt(lake, name), needs)
         return lake
 
     def _adopt(self, lake: Lake, name: str) -> None:
-        table = lake.table(raw_layer(name), name)
-        if table.exists():
-            return
-        if isinstance(table, Table):
-            table.adopt([self._export_path(name)], self[name].schema)
+        table, rows = lake.table(raw_layer(name), name), self[name]
+        if isinstance(table, FormatTable):
+            table.replace(rows)
+        elif self.is_lake:
+            source = Lake(self.spark, self.folder).sliced_table(raw_layer(name), name)
+            table.adopt(source.data_paths(), rows.schema)
         else:
-            table.replace(self[name])
+            table.adopt([self._export_path(name)], rows.schema)
 
     def _export_path(self, name: str) -> str:
         return join_path(self.folder, f"{export_name(name)}.parquet")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from bisect import bisect_left
 from collections.abc import Collection, Mapping
 from dataclasses import asdict, dataclass, field
 from typing import Any
@@ -21,6 +22,7 @@ NULL_SLICE = "none"
 
 _SLICE_COLUMN = "table_slice"
 _OWN_FOLDER = "write-"
+_MAX_SLICE_FOLDERS = 16
 
 
 class SchemaMismatch(ValueError):
@@ -55,11 +57,15 @@ class Table:
         self._markers = join_path(self.path, "_markers")
 
     def exists(self) -> bool:
-        return bool(self._files.files_in(self._markers))
+        return self._has_marker(1)
 
     def version(self) -> int:
-        """Count the finished writes."""
-        return self._current().number
+        """Count the finished writes. Markers have no gaps, so a search spares listing them all."""
+        limit = 1
+        while self._has_marker(limit):
+            limit *= 2
+        known = limit // 2
+        return known + bisect_left(range(known + 1, limit), True, key=lambda n: not self._has_marker(n))
 
     def notes(self) -> dict[str, Any]:
         """Return what writers have recorded together with their rows."""
@@ -115,8 +121,16 @@ class Table:
         slice_by: Column | None = None,
         notes: Mapping[str, Any] | None = None,
     ) -> None:
-        """Add rows, and record `notes` in the same step."""
-        self.replace_slices((), rows, slice_by, notes)
+        """Add rows, and record `notes` in the same step.
+
+        With `slice_by`, a slice that many appends have scattered is gathered up along the way. An
+        undivided table is gathered up by replacing it with itself.
+        """
+        folders = {} if slice_by is None else self._current().folders
+        scattered = [name for name, group in folders.items() if len(group) >= _MAX_SLICE_FOLDERS]
+        if scattered:
+            rows = self.read(scattered).unionByName(rows, allowMissingColumns=True)
+        self.replace_slices(scattered, rows, slice_by, notes)
 
     def adopt(self, paths: Collection[str], schema: StructType) -> None:
         """Make existing Parquet files the table's contents, without copying or changing them."""
@@ -135,10 +149,13 @@ class Table:
         return [self._locate(n) for n in names if n.startswith(_OWN_FOLDER) and n not in used]
 
     def _current(self) -> _Marker:
-        names = self._files.files_in(self._markers)
-        if not names:
+        number = self.version()
+        if not number:
             return _Marker()
-        return _Marker(**self._files.read_json(join_path(self._markers, names[-1])))
+        return _Marker(**self._files.read_json(join_path(self._markers, f"{number}.json")))
+
+    def _has_marker(self, number: int) -> bool:
+        return self._files.exists(join_path(self._markers, f"{number}.json"))
 
     def _locate(self, folder: str) -> str:
         return join_path(self.path, folder) if folder.startswith(_OWN_FOLDER) else folder
@@ -162,7 +179,7 @@ class Table:
         self._finish(_Marker(base.number + 1, rows.schema.jsonValue(), folders, base.notes))
 
     def _finish(self, marker: _Marker) -> None:
-        self._files.create_json(self._markers, f"{marker.number:012d}.json", asdict(marker))
+        self._files.create_json(self._markers, f"{marker.number}.json", asdict(marker))
 
 
 class FormatTable:

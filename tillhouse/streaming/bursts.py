@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.dates import SECONDS_PER_DAY, period_number
 from tillhouse.functions.readings import instant
-from tillhouse.operators.joins import balanced_join
+from tillhouse.operators.joins import balanced_join, with_keys
 from tillhouse.operators.ordered import last_before, previous, sweep_by_id
 from tillhouse.operators.skew import crowded_keys
 from tillhouse.sources.lake import SILVER, STATE, Lake
@@ -46,8 +46,7 @@ def update_bursts(lake: Lake, orders: DataFrame) -> None:
     log.append(new, _slice("at"))
 
     slices = _slices_in_reach(new, table)
-    customers = new.select("customer_id").distinct()
-    nearby = balanced_join(log.read(slices), customers, "customer_id", "left_semi")
+    nearby = with_keys(log.read(slices), new, "customer_id")
     rows = (
         nearby.withColumn("is_new", F.lit(False))
         .union(new.withColumn("is_new", F.lit(True)))

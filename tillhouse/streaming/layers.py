@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from tillhouse.changes.merge import merge_changes
 from tillhouse.functions.readings import cents, instant
@@ -12,7 +13,7 @@ from tillhouse.operators.joins import balanced_join
 from tillhouse.orders import is_live
 from tillhouse.plans.gold import daily_figures
 from tillhouse.plans.silver import SILVER_LINES, silver_lines
-from tillhouse.schema import ORDER_COLUMNS
+from tillhouse.schema import ORDER_COLUMNS, text_schema
 from tillhouse.sources.csv_lines import parse_lines
 from tillhouse.sources.lake import BRONZE, GOLD, SILVER, Inputs, Lake
 from tillhouse.sources.scratch import materialize
@@ -37,6 +38,8 @@ def ingest_order_files(lines: DataFrame, lake: Lake, every: str | None = None) -
     `lines` is a stream from `read_text_files`.
     """
     table = lake.sliced_table(BRONZE, ARRIVED_ORDERS)
+    if not table.exists():
+        table.adopt([], StructType.fromDDL(text_schema([*ORDER_COLUMNS, "file_name"])))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         append_once(table, batch_id, lambda: _parse_files(batch))

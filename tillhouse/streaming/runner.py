@@ -28,7 +28,8 @@ def read_arrivals(
     reader = spark.readStream.format(file_format).schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.load(str(folder), recursiveFileLookup=True, header=True)
+    # By default Spark would skip a file whose modification time is a week behind the newest.
+    return reader.load(str(folder), recursiveFileLookup=True, header=True, maxFileAge="36500d")
 
 
 def start_job(

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.dates import MICROS_PER_SECOND, SECONDS_PER_HOUR
 from tillhouse.functions.readings import code
-from tillhouse.operators.joins import balanced_join
+from tillhouse.operators.joins import without_keys
 from tillhouse.operators.ordered import following, run_starts, sweep_by_id
 from tillhouse.operators.skew import crowded_keys
 from tillhouse.schema import CHANGE_ORDER, DELETE, LINE_OPEN_CODES
@@ -50,11 +50,11 @@ def update_stalls(lake: Lake, changes: DataFrame, limit_hours: int) -> None:
     overdue = stay > limit_hours * SECONDS_PER_HOUR * MICROS_PER_SECOND
 
     watched = watch_list.read() if watch_list.exists() else _open_stays(events.limit(0), [])
-    lines = events.select(_LINE).union(watched.where(overdue).select(_LINE)).distinct()
+    lines = events.select(_LINE).union(watched.where(overdue).select(_LINE))
     known = log.rows_for(lines)
     stays = materialize(_open_stays(known, crowded_keys(known, _LINE)))
     alerts.replace_keys(lines, stays.where(overdue))
-    still_waiting = balanced_join(watched, lines, _LINE, "left_anti")
+    still_waiting = without_keys(watched, lines, _LINE)
     newly_waiting = stays.where(F.col("left_at").isNull() & ~overdue)
     watch_list.replace(still_waiting.union(newly_waiting), notes={"now": now})
 

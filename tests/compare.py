@@ -18,7 +18,8 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     """Open an in-process connection with a view for each table of an export."""
     connection = duckdb.connect()
     for path in Path(data_dir).glob("*.parquet"):
-        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(path.stem)
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.read_parquet(str(files)).create_view(path.stem)
     return connection
 
 
@@ -54,7 +55,9 @@ def assert_matches_sql(frame: DataFrame, sql: str, data_dir: str) -> None:
     with connect(data_dir) as connection:
         expected = connection.sql(sql)
         types = [_SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
-        assert frame.dtypes == list(zip(expected.columns, types)), (frame.dtypes, expected.columns, types)
+        assert frame.dtypes == list(zip(expected.columns, types)), (
+            frame.dtypes, expected.columns, types
+        )
         assert_same_rows(frame, expected.fetchall())
 
 

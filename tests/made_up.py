@@ -104,7 +104,9 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
         return mostly(usual, "0", "-10", "1.005", "-0.125", " 1E+1\t", "4,50", "$4", "", ".5", "3.")
 
     def moment():
-        day = pick("2023-12-31", "2023-12-24", "2023-11-30", "2023-10-17", "2023-01-01", "2021-01-01")
+        day = pick(
+            "2023-12-31", "2023-12-24", "2023-11-30", "2023-10-17", "2023-01-01", "2021-01-01"
+        )
         usual = f"{day} {pick('00', '00', '23')}:{pick('00', '15', '30', '59')}:00"
         return mostly(
             usual,
@@ -134,8 +136,12 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
         return (key(count), key(orders), key(pick(4, 4, 25)), quantity, money(), status)
 
     def a_product():
-        name = mostly(pick("Cup", "Pan"), ' 12" pot, S\\M ', "", "end\\", "two\nlines", "\U0001f381")
-        return (key(30), name, mostly(pick("Kitchen", "Garden"), ""), pick("soup pot", "rake", None))
+        name = mostly(
+            pick("Cup", "Pan"), ' 12" pot, S\\M ', "", "end\\", "two\nlines", "\U0001f381"
+        )
+        return (
+            key(30), name, mostly(pick("Kitchen", "Garden"), ""), pick("soup pot", "rake", None)
+        )
 
     def a_customer():
         email = mostly(f"user{rng.randint(1, 40)}@shop.invalid", " USER1@shop.invalid", " ", "555")
@@ -143,7 +149,8 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
         return (key(30), pick("Ann", "Bo", None), email, phone, "2020-01-01")
 
     def an_address():
-        return (key(12), key(12), "1 Way", pick("Ulm", " ulm", "Aš", None), "007", pick("DE", "cz", None))
+        city, country = pick("Ulm", " ulm", "Aš", None), pick("DE", "cz", None)
+        return (key(12), key(12), "1 Way", city, "007", country)
 
     def table(count, make):
         rows = [make() for _ in range(count)]
@@ -154,9 +161,13 @@ def awkward_tables(seed: int) -> dict[str, list[tuple]]:
         ids = iter(rng.sample(range(1, count + 1), count))
 
         def a_change():
-            when = at(pick(0, 1, 6, 48, 49, 100), minutes=pick(0, 0, -1), microseconds=pick(0, 0, 1))
+            when = at(
+                pick(0, 1, 6, 48, 49, 100), minutes=pick(0, 0, -1), microseconds=pick(0, 0, 1)
+            )
             changed_id, *values = make()
-            row = change(next(ids), pick("I", "I", "U", "U", "D"), when, (changed_id or "", *values))
+            row = change(
+                next(ids), pick("I", "I", "U", "U", "D"), when, (changed_id or "", *values)
+            )
             return (*row[:3], when + timedelta(seconds=pick(-5, 1, 3600, 3601, 400_000)), *row[4:])
 
         return table(count, a_change)

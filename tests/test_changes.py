@@ -29,7 +29,9 @@ def feed(spark):
 
 def test_late_and_replayed_changes_never_undo_newer_ones(spark, lake, feed):
     untouched = [order(None), order("01"), order("01")]
-    lake.store("bronze", "order", frame(spark, [order("1"), order("1"), order("2"), *untouched], "order"))
+    lake.store(
+        "bronze", "order", frame(spark, [order("1"), order("1"), order("2"), *untouched], "order")
+    )
     newer = feed(change(5, "U", at(2), order("1", amount="new")), change(6, "D", at(2), order("2")))
     older = feed(change(4, "U", at(2), order("1", amount="old")), change(9, "I", at(1), order("2")))
     for batch in (newer, older, newer):
@@ -73,7 +75,9 @@ def test_feeds_reach_silver_and_gold_and_leave_other_slices_alone(spark, tmp_pat
     export = write_export(
         tmp_path,
         order=[order("1", when="2023-12-01"), order("2", when="2023-12-02"), order("50")],
-        order_item=[line("1"), line(None), line("2", "2"), line("3", "30"), line("4"), line("55", "50")],
+        order_item=[
+            line("1"), line(None), line("2", "2"), line("3", "30"), line("4"), line("55", "50")
+        ],
     )
     lake = gold.lake_with_silver(spark, export, None)
     order_changes = feed(
@@ -109,7 +113,9 @@ def test_feeds_reach_silver_and_gold_and_leave_other_slices_alone(spark, tmp_pat
 def test_restatement_catches_up_with_a_reload_and_sees_less_than_a_cent(spark, lake, feed):
     lake.store("bronze", "order", frame(spark, [order("1")], "order"))
     restate_days(lake, feed())
-    lake.store("bronze", "order", frame(spark, [order("1"), order("70", when="2020-01-01")], "order"))
+    lake.store(
+        "bronze", "order", frame(spark, [order("1"), order("70", when="2020-01-01")], "order")
+    )
     moved = restate_days(lake, feed(change(1, "U", at(), order("1", amount="10.001"))))
     assert rows_of(moved) == []
     totals = lake.read("gold", gold.TOTAL_BY_DATE)

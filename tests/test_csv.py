@@ -8,7 +8,7 @@ from pyspark.errors import AnalysisException
 from tests.compare import assert_same_rows, rows_of
 from tests.made_up import frame, write_export
 from tillhouse.sources.csv_files import export_csv, read_csv, read_csv_export
-from tillhouse.sources.csv_lines import SHOP_ORDERS, csv_quarantine, csv_scan
+from tillhouse.sources.csv_lines import csv_quarantine, csv_scan
 
 
 def shop_files(folder, **files):
@@ -82,4 +82,4 @@ def test_every_shop_line_is_stored_or_quarantined(spark, tmp_path, lake):
             ("headless", 2, "no_header", "5,1"),
         ],
     )
-    assert rows_of(lake.read("bronze", SHOP_ORDERS)) == [("1", *[None] * 6)]
+    assert rows_of(lake.read("bronze", "shop_order_valid")) == [("1", *[None] * 6)]

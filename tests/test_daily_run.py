@@ -92,7 +92,9 @@ def built(spark, tmp_path_factory):
     root = str(folder / "lake")
     other = [RAW_FILES["order"][0] + ",note", "1,1,5,USD,2020-12-01,hello"]
     refresh(spark, write_raw(folder / "yesterday", order=other), root, warehouse, run_date=RUN_DATE)
-    return root, warehouse, refresh(spark, write_raw(folder / "today"), root, warehouse, "gold", RUN_DATE)
+    return root, warehouse, refresh(
+        spark, write_raw(folder / "today"), root, warehouse, "gold", RUN_DATE
+    )
 
 
 def test_a_run_publishes_the_reports_whatever_came_before(built):
@@ -103,7 +105,8 @@ def test_results_are_sorted(spark, built):
     root = built[0]
     line_ids = [row.order_item_id for row in steps.sort_order_lines(spark, root).collect()]
     assert line_ids == list("61275834")
-    assert [row[:2] for row in rows_of(steps.sort_day_desc(spark, root))] == REPORTS[gold.ORDERS_BY_DATE]
+    days = steps.sort_day_desc(spark, root).drop("order_total")
+    assert rows_of(days) == REPORTS[gold.ORDERS_BY_DATE]
     assert rows_of(steps.sort_product_week(spark, root)) == REPORTS[gold.PRODUCT_WEEKLY]
     assert rows_of(gold.gold_top_products_last_month(spark, root)) == REPORTS[gold.TOP_PRODUCTS]
 
@@ -111,7 +114,9 @@ def test_results_are_sorted(spark, built):
 def test_the_top_ten_breaks_ties_as_text_and_defaults_to_today(spark):
     last_month = (today().month - 2) % 12 + 1
     rows = [(str(n), "Thing", "1", "Open", last_month) for n in range(1, 13)]
-    rows += [("0", "Thing", "junk", "Open", last_month), ("00", "Thing", "9", "Open", today().month)]
+    rows += [
+        ("0", "Thing", "junk", "Open", last_month), ("00", "Thing", "9", "Open", today().month)
+    ]
     schema = "product_id string, product_name string, quantity string, order_status string"
     top = gold.top_products_last_month(frame(spark, rows, f"{schema}, order_month bigint"))
     assert [row.product_id for row in top.collect()] == "1 10 11 12 2 3 4 5 6 7".split()
@@ -181,7 +186,9 @@ def test_bigquery_is_addressed_by_project_dataset_and_table():
     warehouse.replace("gold.orderByDate", rows)
     warehouse.read("gold.orderByDate")
     name = "some-project.gold.orderByDate"
-    write = call.write.format("bigquery").mode("overwrite").option("temporaryGcsBucket", "some-bucket")
+    write = call.write.format("bigquery").mode("overwrite").option(
+        "temporaryGcsBucket", "some-bucket"
+    )
     assert rows.mock_calls == write.save(name).call_list()
     assert session.mock_calls == call.read.format("bigquery").load(name).call_list()
 
@@ -194,6 +201,13 @@ def test_sql_sees_the_tables_of_its_layers_and_leaves_no_views(spark, built):
     assert not spark.catalog.tableExists("order")
 
 
+def test_sql_puts_the_callers_views_back(spark, built):
+    spark.range(99).createTempView("product")
+    assert run_sql(spark, built[0], ["bronze"], "SELECT * FROM product").count() == 2
+    assert spark.table("product").count() == 99
+    spark.catalog.dropTempView("product")
+
+
 def test_the_command_line_runs_the_stages_one_by_one(spark, tmp_path, lake):
     raw, root = ["--raw-folder", write_raw(tmp_path / "raw")], ["--lake-root", lake.root]
     main(["setup", *raw, *root])

@@ -34,7 +34,9 @@ def test_product_buyers(spark, export):
     """
     found = rows_of(estimates.approx_product_buyers(spark, export))
     assert min(row[2] for row in found) >= 1
-    assert_close_counts(*[{row[:2]: row[2] for row in rows} for rows in (found, fetch(export, sql))])
+    assert_close_counts(
+        *[{row[:2]: row[2] for row in rows} for rows in (found, fetch(export, sql))]
+    )
 
 
 def test_rolling_buyers(spark, export):
@@ -67,7 +69,7 @@ def test_amount_percentiles(spark, export):
 
 
 def test_heavy_products(spark, export):
-    sql = "SELECT product_id, count(*) FROM raw_order_item WHERE product_id IS NOT NULL GROUP BY ALL"
+    sql = "SELECT product_id, count(*) FROM raw_order_item WHERE product_id IS NOT NULL GROUP BY 1"
     assert_heavy(rows_of(estimates.approx_heavy_products(spark, export)), dict(fetch(export, sql)))
 
 
@@ -92,7 +94,8 @@ def test_similar_products(spark, export):
             SELECT *, count(*) OVER (PARTITION BY product_id) AS size
             FROM (SELECT DISTINCT product_id, customer_id FROM {PURCHASES}) QUALIFY size >= 5
         )
-        SELECT a.product_id, b.product_id, count(*), count(*) / (a.size + b.size - count(*)) AS overlap
+        SELECT a.product_id, b.product_id, count(*),
+               count(*) / (a.size + b.size - count(*)) AS overlap
         FROM buyer AS a JOIN buyer AS b USING (customer_id) WHERE a.product_id < b.product_id
         GROUP BY a.product_id, b.product_id, a.size, b.size HAVING overlap >= 0.3
     """

@@ -66,7 +66,9 @@ def test_repurchase_ignores_orders_from_the_cutoff_on(spark, tmp_path):
 
 def test_the_order_forecast_beats_the_recent_mean(spark, medium_export):
     sql = "SELECT order_day, count(*) FROM {{ plans/live_orders }} GROUP BY ALL"
-    counts, rows = dict(fetch(medium_export, sql)), rows_of(daily_order_forecast(spark, medium_export))
+    counts, rows = dict(fetch(medium_export, sql)), rows_of(
+        daily_order_forecast(spark, medium_export)
+    )
     assert len({row[:2] for row in rows}) == 56 and all(0 <= row[2] < math.inf for row in rows)
     backtest = [row for row in rows if row[3] is not None]
     assert [row[3] for row in backtest] == [counts.get(row[1], 0) for row in backtest]
@@ -85,7 +87,7 @@ def test_the_demand_forecast_beats_repeating_the_last_four_weeks(spark, medium_e
 def test_cancellation_risk_ranks_later_orders_with_a_stored_model(spark, medium_export, tmp_path):
     table = cancellation_risk(spark, medium_export, str(tmp_path)).toPandas()
     assert area_under_curve(table, "canceled", "risk") >= 0.66
-    assert (tmp_path / "_models" / "cancellation" / "1" / "regression").is_dir()
+    assert (tmp_path / "_models" / "cancellation" / "1" / "regression.json").is_file()
 
 
 def test_repurchase_ranks_customers(spark, medium_export):
@@ -102,7 +104,9 @@ def test_segments_are_compact(spark, medium_export):
     assert (within**2).to_numpy().sum() <= 0.33 * (points**2).to_numpy().sum()
 
 
-@pytest.mark.parametrize("days", [[], ["2023-01-01"] * 3, ["2023-01-01", "2023-01-01", "2022-01-01"]])
+@pytest.mark.parametrize(
+    "days", [[], ["2023-01-01"] * 3, ["2023-01-01", "2023-01-01", "2022-01-01"]]
+)
 def test_equal_customers_share_a_segment_however_few_there_are(spark, tmp_path, days):
     orders = [order(None, when=day, customer=str(n)) for n, day in enumerate(days)]
     rows = rows_of(customer_segments(spark, write_export(tmp_path, order=orders)))
@@ -135,7 +139,9 @@ def test_recommendations_beat_the_best_sellers(spark, medium_export):
     assert_valid_lists(rows, owned, 10)
     buyers = Counter(product for own in owned.values() for product in own)
     ranking = sorted(buyers, key=lambda product: (-buyers[product], product))
-    plain = {c: [p for p in ranking[: len(own) + 10] if p not in own][:10] for c, own in owned.items()}
+    plain = {
+        c: [p for p in ranking[: len(own) + 10] if p not in own][:10] for c, own in owned.items()
+    }
     plain_hits = sum(len(later[customer].intersection(top)) for customer, top in plain.items())
     assert sum(row[2] in later[row[0]] for row in rows) > 1.3 * plain_hits
 

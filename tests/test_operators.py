@@ -81,16 +81,20 @@ def test_a_sweep_equals_a_window(spark, rng, many_blocks, keys, count):
     columns = {kind: getattr(ordered, kind)("v") for kind in kinds}
     assert_same_rows(ordered.sweep(table, keys, [F.desc("n")], **columns), expected)
     if keys:
-        assert_same_rows(ordered.sweep_by_id(table, "k", [F.desc("n")], ["hot"], **columns), expected)
+        assert_same_rows(
+            ordered.sweep_by_id(table, "k", [F.desc("n")], ["hot"], **columns), expected
+        )
 
 
 def test_exact_quantiles_equal_numpy(spark, rng, many_blocks):
-    groups = {"big": [float(rng.randint(-20, 90)) for _ in range(500)], "one": [3.0], None: [1.0, 2.0]}
+    groups = {
+        "big": [float(rng.randint(-20, 90)) for _ in range(500)], "one": [3.0], None: [1.0, 2.0]
+    }
     rows = [(key, value) for key, values in groups.items() for value in [*values, None]]
     shares = {"low": 0.0, "middle": 0.5, "high": 0.9, "top": 1.0}
     assert_same_rows(
         exact_quantiles(frame(spark, rows, "k string, v double"), ["k"], "v", shares),
-        [(k, len(v), np.mean(v), *np.quantile(v, list(shares.values()))) for k, v in groups.items()],
+        [(k, len(v), np.mean(v), *np.quantile(v, [*shares.values()])) for k, v in groups.items()],
     )
 
 
@@ -121,7 +125,8 @@ def test_frequent_sets_are_exact_whatever_the_chunks(spark, rng, chunk_items):
 
 
 def test_similar_sets_are_exact_and_nearly_complete(spark, rng):
-    sets = [{"everywhere", *rng.sample(range(base, base + 12), rng.randint(3, 9))} for base in range(0, 400, 2)]
+    pools = [range(start, start + 12) for start in range(0, 400, 2)]
+    sets = [{"everywhere", *rng.sample(pool, rng.randint(3, 9))} for pool in pools]
     expected = {
         (*sorted([str(i), str(j)]), len(a & b), len(a & b) / len(a | b))
         for (i, a), (j, b) in combinations(enumerate(sets), 2)

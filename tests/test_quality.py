@@ -6,12 +6,7 @@ from tests.compare import assert_same_rows, rows_of
 from tests.made_up import line, order, write_export
 from tillhouse.quality.profiling import bronze_column_profile, reference_integrity
 from tillhouse.quality.reconciliation import daily_volume_alerts
-from tillhouse.quality.validation import (
-    VALID_LINES,
-    VALID_ORDERS,
-    order_item_validation,
-    order_validation,
-)
+from tillhouse.quality.validation import order_item_validation, order_validation
 
 
 def test_clean_orders_are_typed_and_bad_ones_keep_their_text(spark, tmp_path, lake):
@@ -19,9 +14,9 @@ def test_clean_orders_are_typed_and_bad_ones_keep_their_text(spark, tmp_path, la
     export = write_export(tmp_path / "export", order=[order("1"), bad, order("2"), order("2")])
     assert order_validation(spark, export, lake.root).count() == 4
     typed = ("1", "c", "a", 1, 1000, "USD", datetime(2023, 12, 5, 10))
-    assert rows_of(lake.read("silver", VALID_ORDERS)) == [typed]
+    assert rows_of(lake.read("silver", "order_valid")) == [typed]
     assert_same_rows(
-        lake.read("quarantine", VALID_ORDERS).select("original.*", "problems"),
+        lake.read("quarantine", "order_rejected").select("original.*", "problems"),
         [(*bad, "no_id,bad_status,bad_amount,future_date"), *[(*order("2"), "repeated_id")] * 2],
     )
 
@@ -36,7 +31,7 @@ def test_repeated_orders_and_products_do_not_multiply_checked_lines(spark, tmp_p
     )
     rejected = order_item_validation(spark, export, lake.root)
     assert rows_of(rejected) == [(*bad, "unknown_order,unknown_product,bad_status,bad_quantity")]
-    assert rows_of(lake.read("silver", VALID_LINES)) == [line("1")]
+    assert rows_of(lake.read("silver", "order_item_valid")) == [line("1")]
 
 
 def test_empty_tables_are_still_profiled(spark, empty_export):

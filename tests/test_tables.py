@@ -12,7 +12,7 @@ from tillhouse.session import IDS_PER_SLICE, TABLE_FORMAT
 from tillhouse.sources.files import Files
 from tillhouse.sources.keyed import KeyedTable
 from tillhouse.sources.lake import Inputs, Lake
-from tillhouse.sources.scratch import materialize, scratch_path
+from tillhouse.sources.scratch import materialize, scratch_path, short_lived_scratch
 from tillhouse.sources.table import NULL_SLICE, SchemaMismatch
 
 PAIRS = "id string, value string"
@@ -75,6 +75,12 @@ def test_slices_are_replaced_alone_and_may_become_empty(spark, table):
     table.replace_slices(["a"], frame(spark, [], PAIRS), F.col("value"))
     assert sorted(table.read().inputFiles()) == sorted(untouched)
     assert rows_of(table.read(["a"])) == []
+    first_write, dropped_slice, empty_write = [Path(f).name for f in table.unused_folders()]
+    assert (first_write[:7], dropped_slice, empty_write[:7]) == (
+        "write-1",
+        "table_slice=a",
+        "write-3",
+    )
 
 
 def test_many_appends_keep_a_slice_in_few_folders(spark, lake):
@@ -144,6 +150,15 @@ def test_scratch_space_lies_in_the_checkpoint_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in path for path in files)
 
 
+def test_short_lived_scratch_frees_only_its_own_files(spark):
+    outer = materialize(spark.range(3))
+    with short_lived_scratch(spark):
+        inner = Path(scratch_path(spark, "rows"))
+        outer.write.parquet(str(inner))
+    assert not inner.exists()
+    assert outer.count() == materialize(outer).count() == 3
+
+
 def test_a_cluster_must_name_a_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

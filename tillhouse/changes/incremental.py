@@ -30,7 +30,7 @@ def silver_incremental(
 
 
 def apply_feeds(lake: Lake, order_changes: DataFrame, line_changes: DataFrame) -> DataFrame:
-    """Carry a batch of both feeds into bronze, silver and the daily reports; list the moved days."""
+    """Carry both feeds into bronze, silver and the daily reports; list the days that moved."""
     moved = restate_days(lake, order_changes)
     merge_changes(lake, "order_item", line_changes)
     refresh_silver(lake, order_changes, line_changes)

@@ -49,7 +49,9 @@ def restate_days(lake: Lake, changes: DataFrame) -> DataFrame:
     merge_changes(lake, "order", changes)
     touched = orders.slices_for(changes)
     old = parts.read()
-    new = materialize(old.where(~F.col("slice").isin(touched)).union(_count_slices(orders, touched)))
+    new = materialize(
+        old.where(~F.col("slice").isin(touched)).union(_count_slices(orders, touched))
+    )
     moved = materialize(_moved_days(old, new))
     _store_days(lake, moved, only_these=True)
     parts.replace(new, notes=_stamp(orders))

@@ -35,9 +35,8 @@ def item_status_durations(spark: SparkSession, data_dir: str) -> DataFrame:
         .join(labels.toDF("status", "label"), "status", "left_semi")
     )
     stays = run_starts(steps, key, CHANGE_ORDER, crowded, ["status"])
-    moves = sweep_by_id(
-        stays, key, CHANGE_ORDER, crowded, to_status=following("status"), end=following("changed_at")
-    ).select(
+    next_stay = {"to_status": following("status"), "end": following("changed_at")}
+    moves = sweep_by_id(stays, key, CHANGE_ORDER, crowded, **next_stay).select(
         F.col("status").alias("from_status"),
         "to_status",
         (micros_between("changed_at", "end") / MICROS_PER_SECOND).alias("seconds"),
@@ -69,7 +68,7 @@ def shipped_after_cancel(spark: SparkSession, data_dir: str) -> DataFrame:
     line_feed, order_feed = inputs["order_item_change"], inputs["order_change"]
     exists, status = F.col("op") != DELETE, code("status")
     shipping = line_feed.where(exists & (status == LINE_SHIPPED))
-    shipments = top_per_group(shipping, ["order_item_id"], CHANGE_ORDER, 1).dropna(subset="order_id")
+    shipments = top_per_group(shipping, ["order_item_id"], CHANGE_ORDER, 1)
     canceled = exists & status.eqNullSafe(ORDER_CANCELED)
     state = F.struct(canceled.alias("canceled"), F.col("changed_at").alias("since"))
     timeline = union_all(
@@ -77,7 +76,7 @@ def shipped_after_cancel(spark: SparkSession, data_dir: str) -> DataFrame:
             order_feed.select("order_id", *CHANGE_ORDER, state.alias("state")),
             shipments.select("order_id", *CHANGE_ORDER, "order_item_id", "product_id"),
         ]
-    )
+    ).dropna(subset="order_id")
     crowded = crowded_keys(union_all([order_feed, line_feed]), "order_id")
     is_shipment = F.col("order_item_id").isNotNull()
     order = ["changed_at", is_shipment, "change_id"]

@@ -57,6 +57,14 @@ def export_table(spark: SparkSession, lake_root: str, layer: str, table: str, fo
     export_csv(Lake(spark, lake_root).read(layer, table), folder)
 
 
+def list_unused(spark: SparkSession, lake_root: str, layer: str) -> None:
+    """Print the folders of a layer that its tables no longer use."""
+    lake = Lake(spark, lake_root)
+    for name in lake.table_names(layer):
+        for folder in lake.sliced_table(layer, name).unused_folders():
+            print(folder)
+
+
 def merge_feeds(
     spark: SparkSession, lake_root: str, order_changes: str, line_changes: str
 ) -> DataFrame:
@@ -105,6 +113,7 @@ _COMMANDS: dict[str, Callable[..., Any]] = {
     "refresh": refresh,
     "sql": run_sql,
     "export": export_table,
+    "unused": list_unused,
     "merge": merge_feeds,
     "compare": compare,
     "stream": run_stream,

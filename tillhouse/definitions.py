@@ -21,7 +21,7 @@ _TIME = r"([01]\d|2[0-3]):[0-5]\d:[0-5]\d(\.\d+)?"
 _READINGS = {
     "number": f"(CASE WHEN {_IS_NUMBER} THEN TRY_CAST({_TEXT} AS DOUBLE) END)",
     "decimal": f"(CASE WHEN {_IS_NUMBER} THEN TRY_CAST({_TEXT} AS DECIMAL(23, 10)) END)",
-    "cents": f"(CASE WHEN {_IS_NUMBER} THEN (TRY_CAST({_TEXT} AS DECIMAL(14, 2)) * 100)::BIGINT END)",
+    "cents": f"(CASE WHEN {_IS_NUMBER} THEN TRY_CAST({_TEXT} AS DECIMAL(14, 2)) * 100 END)::BIGINT",
     "code": rf"TRY_CAST(regexp_extract({_TEXT}, '^([+-]?\d+)(\.\d*)?$', 1) AS INTEGER)",
     "flag": f"(CASE lower({_TEXT}) WHEN 'true' THEN true WHEN 'false' THEN false END)",
     "written_date": f"TRY_CAST(regexp_extract({_TEXT}, '^({_DAY})([ T]|$)', 1) AS DATE)",

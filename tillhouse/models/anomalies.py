@@ -26,7 +26,9 @@ def payment_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     attempts = materialize(_attempts(Inputs(spark, data_dir)))
     surprises = _surprises()
-    reasons = [F.struct(F.col(f"{n}_surprise").alias("size"), F.lit(n).alias("name")) for n in surprises]
+    reasons = [
+        F.struct(F.col(f"{n}_surprise").alias("size"), F.lit(n).alias("name")) for n in surprises
+    ]
     scored = (
         _with_habits(attempts)
         .select(
@@ -38,7 +40,7 @@ def payment_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
             *[surprise.alias(f"{name}_surprise") for name, surprise in surprises.items()],
         )
         .withColumn("score", sum(F.col(f"{name}_surprise") for name in surprises))
-        .withColumn("main_reason", F.greatest(*reasons)["name"])
+        .withColumn("main_reason", F.when(F.col("score") > 0, F.greatest(*reasons)["name"]))
     )
     order = [F.desc("score"), "payment_id", "order_id"]
     ranked = sweep(materialize(scored), [], order, place=sum_before(F.lit(1)))
@@ -53,9 +55,13 @@ def _attempts(inputs: Inputs) -> DataFrame:
         .agg(F.min("customer_id").alias("buyer_id"), F.min("currency").alias("currency"))
     )
     owners = (
-        inputs["payment_method"].groupBy("payment_method_id").agg(F.min("customer_id").alias("owner"))
+        inputs["payment_method"].groupBy("payment_method_id").agg(
+            F.min("customer_id").alias("owner")
+        )
+    )
+    attempts = balanced_join(
+        typed_payments(inputs["payment"].distinct()), orders, "order_id", "left"
     )
-    attempts = balanced_join(typed_payments(inputs["payment"].distinct()), orders, "order_id", "left")
     return balanced_join(attempts, owners, "payment_method_id", "left").select(
         "payment_id",
         "order_id",
@@ -76,15 +82,17 @@ def _with_habits(attempts: DataFrame) -> DataFrame:
         F.count("size").alias("sized"),
         *[F.zeroifnull(F.sum(name)).alias(name) for name in ("size", "failed", "borrowed")],
     )
-    habits = [
-        (["currency"], [totals.alias("everyone"), F.var_pop("size").alias("variance")]),
-        (["customer_id", "currency"], [totals.alias("customer")]),
-        (["customer_id", "currency", "payment_method_id"], [F.count("*").alias("method_uses")]),
-        (["order_id"], [F.sum("failed").alias("order_failures")]),
-    ]
-    described = attempts
-    for keys, figures in habits:
-        described = balanced_join(described, attempts.groupBy(*keys).agg(*figures), keys, "left")
+    currencies = attempts.groupBy("currency").agg(
+        totals.alias("everyone"), F.var_pop("size").alias("variance")
+    )
+    habits = {
+        ("customer_id", "currency"): totals.alias("customer"),
+        ("customer_id", "currency", "payment_method_id"): F.count("*").alias("method_uses"),
+        ("order_id",): F.sum("failed").alias("order_failures"),
+    }
+    described = balanced_join(attempts, materialize(currencies), "currency")
+    for keys, figure in habits.items():
+        described = balanced_join(described, attempts.groupBy(*keys).agg(figure), keys, "left")
     return described
 
 
@@ -95,7 +103,9 @@ def _surprises() -> dict[str, Column]:
     def expected(total: str, count: str, own: Column, usual: Column) -> Column:
         """The customer's mean without the case at hand, pulled towards the usual one."""
         others, other_count = F.zeroifnull(customer[total] - own), F.zeroifnull(customer[count] - 1)
-        return (F.greatest(others, F.lit(0)) + _PRIOR_PAYMENTS * usual) / (other_count + _PRIOR_PAYMENTS)
+        return (F.greatest(others, F.lit(0)) + _PRIOR_PAYMENTS * usual) / (
+            other_count + _PRIOR_PAYMENTS
+        )
 
     def rarity(event: str, times: Column) -> Column:
         usual = (everyone[event] + 1) / (everyone["attempts"] + 2)

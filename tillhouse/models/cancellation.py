@@ -3,14 +3,14 @@
 from __future__ import annotations
 
 import math
+from dataclasses import asdict
 from datetime import date
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import utc_day, utc_hour
-from tillhouse.models.logistic import fit_logistic, with_probability
+from tillhouse.models.logistic import LogisticModel, fit_logistic
 from tillhouse.operators.joins import balanced_join
 from tillhouse.orders import typed_orders
 from tillhouse.schema import ORDER_CANCELED
@@ -28,6 +28,7 @@ FEATURES = (
 
 # A customer's own record counts as much as the currency's rate after this many orders.
 _PRIOR_ORDERS = 10
+_REGRESSION = "regression.json"
 
 
 def cancellation_risk(
@@ -70,7 +71,7 @@ def describe_orders(orders: DataFrame, lines: DataFrame) -> DataFrame:
 
 
 def train(orders: DataFrame, folder: str) -> None:
-    """Store a model in a new folder: the regression, and the record of each currency and customer."""
+    """Store the regression, and the record of each currency and customer, in a new folder."""
     cancels = F.count_if("canceled")
     orders.groupBy("currency").agg(
         ((cancels + 1) / (F.count("*") + _PRIOR_ORDERS)).alias("currency_rate"),
@@ -85,13 +86,14 @@ def train(orders: DataFrame, folder: str) -> None:
         {"orders": F.col("orders") - 1, "cancels": F.col("cancels") - F.col("canceled").cast("int")}
     )
     model = fit_logistic(_with_features(examples), FEATURES, "canceled")
-    model.save(join_path(folder, "regression"))
+    Files(orders.sparkSession, folder).create_json(folder, _REGRESSION, asdict(model))
 
 
 def score(orders: DataFrame, folder: str) -> DataFrame:
     """Add `risk` to described orders, from the stored model alone."""
-    model = PipelineModel.load(join_path(folder, "regression"))
-    return with_probability(model, _with_features(_with_records(orders, folder)), "risk")
+    stored = Files(orders.sparkSession, folder).read_json(join_path(folder, _REGRESSION))
+    risk = LogisticModel(**stored).probability()
+    return _with_features(_with_records(orders, folder)).select(*orders.columns, risk.alias("risk"))
 
 
 def _with_records(orders: DataFrame, folder: str) -> DataFrame:
@@ -103,7 +105,9 @@ def _with_records(orders: DataFrame, folder: str) -> DataFrame:
 
 def _with_features(orders: DataFrame) -> DataFrame:
     usual = F.coalesce("currency_rate", F.lit(1 / _PRIOR_ORDERS))
-    own = (F.zeroifnull("cancels") + _PRIOR_ORDERS * usual) / (F.zeroifnull("orders") + _PRIOR_ORDERS)
+    own = (F.zeroifnull("cancels") + _PRIOR_ORDERS * usual) / (
+        F.zeroifnull("orders") + _PRIOR_ORDERS
+    )
     angle = utc_hour("ordered_at") * (2 * math.pi / 24)
     return orders.withColumns(
         {

@@ -6,20 +6,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import balanced_join
-from tillhouse.session import shuffle_partitions
 from tillhouse.sources.lake import Inputs
 from tillhouse.sources.scratch import materialize
 
-# Every product is given this word. Its count per category acts as the prior, and it gives products
-# without any text something to be judged by.
+# Every product is given this word, so that it meets every category even if it has no text.
 _ANY_PRODUCT = ""
+# Imagined further uses of each word, spread over the categories by their size.
+_PRIOR_USES = 10
 
 
 def product_category_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict every product's category, to fill missing ones and question doubtful ones.
 
     The model is naive Bayes over each product's distinct words. It consists of counts, so taking a
-    product's own words out again gives exactly the model that never saw its category.
+    product out of them again gives exactly the model that never saw its category.
     """
     rows = Inputs(spark, data_dir)["product"].dropna(subset="product_id")
     products = rows.groupBy("product_id").agg(F.min("category").alias("known_category"))
@@ -28,7 +28,6 @@ def product_category_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     words = materialize(
         balanced_join(rows, products, "product_id")
         .select(*products.columns, F.explode(F.array_append(found, _ANY_PRODUCT)).alias("word"))
-        .repartition(shuffle_partitions(spark), "product_id", "word")
         .distinct()
     )
     return products.join(_best_category(words), "product_id", "left")
@@ -36,24 +35,21 @@ def product_category_fill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _best_category(words: DataFrame) -> DataFrame:
     known = words.dropna(subset="known_category").withColumnRenamed("known_category", "category")
-    word_counts = known.groupBy("word", "category").agg(F.count("*").alias("uses"))
-    category_sizes = known.groupBy("category").agg(F.count("*").alias("category_words"))
-    lengths = words.groupBy("product_id").agg(F.count("*").alias("length"))
-    vocabulary = words.select(F.approx_count_distinct("word")).scalar()
+    counts = materialize(known.groupBy("word", "category").agg(F.count("*").alias("uses")))
+    sizes = counts.where(F.col("word") == _ANY_PRODUCT).selectExpr("category", "uses AS members")
+    known_count = sizes.select(F.sum("members")).scalar()
 
     is_own = F.col("known_category").eqNullSafe(F.col("category")).cast("int")
-    evidence = (
-        balanced_join(words, word_counts, "word")
-        .where(F.col("uses") > is_own)
-        .groupBy("product_id", "category", is_own.alias("is_own"))
-        .agg(F.sum(F.log1p(F.col("uses") - is_own)).alias("evidence"))
-    )
-    length = F.col("length")
-    size_without_product = F.col("category_words") - F.col("is_own") * length
-    likelihood = F.col("evidence") - (length - 1) * F.log(size_without_product + vocabulary)
+    is_known = F.col("known_category").isNotNull().cast("int")
+    uses = F.col("uses") - is_own
+    prior = F.try_divide(F.col("members") - is_own, known_count - is_known)
+    evidence = F.sum(F.log1p(uses / (_PRIOR_USES * F.col("prior"))))
     return (
-        balanced_join(balanced_join(evidence, category_sizes, "category"), lengths, "product_id")
-        .withColumn("likelihood", likelihood)
+        balanced_join(words, balanced_join(counts, sizes, "category"), "word")
+        .where(uses > 0)
+        .withColumn("prior", prior)
+        .groupBy("product_id", "category")
+        .agg((F.log(F.max("prior")) + evidence).alias("log_odds"))
         .groupBy("product_id")
-        .agg(F.max(F.struct("likelihood", "category"))["category"].alias("predicted_category"))
+        .agg(F.max(F.struct("log_odds", "category"))["category"].alias("predicted_category"))
     )

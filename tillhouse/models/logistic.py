@@ -3,30 +3,40 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
-from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+from pyspark.ml.functions import array_to_vector
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def fit_logistic(examples: DataFrame, features: Sequence[str], label: str) -> PipelineModel:
+@dataclass(frozen=True)
+class LogisticModel:
+    """Weights by feature name. Scoring is a plain column expression."""
+
+    intercept: float
+    weights: dict[str, float]
+
+    def probability(self) -> Column:
+        terms = [F.col(name) * weight for name, weight in self.weights.items()]
+        return 1 / (1 + F.exp(-sum(terms, F.lit(self.intercept))))
+
+
+def fit_logistic(examples: DataFrame, features: Sequence[str], label: str) -> LogisticModel:
     """Learn a boolean column from numeric, non-null ones.
 
     One blank example of each class is added as a prior. So a history that is empty, or has only
     one outcome, still gives a model, and that model is never certain.
     """
     prior = examples.sparkSession.range(0, 2, 1, 1).select(
-        *[F.lit(0.0).alias(name) for name in features], F.col("id").cast("double").alias("label")
+        F.array_repeat(F.lit(0.0), len(features)), F.col("id").cast("double")
     )
-    training = examples.select(*features, F.col(label).cast("double").alias("label")).union(prior)
-    assemble = VectorAssembler(inputCols=list(features), outputCol="features")
-    regress = LogisticRegression(family="binomial", regParam=1e-3, maxIter=30, tol=1e-4)
-    return Pipeline(stages=[assemble, regress]).fit(training)
-
-
-def with_probability(model: PipelineModel, rows: DataFrame, name: str) -> DataFrame:
-    """Add the model's probability of a true label."""
-    return model.transform(rows).select(*rows.columns, vector_to_array("probability")[1].alias(name))
+    training = (
+        examples.select(F.array(*features), F.col(label).cast("double"))
+        .union(prior)
+        .toDF("features", "label")
+        .withColumn("features", array_to_vector(F.col("features")))
+    )
+    fitted = LogisticRegression(family="binomial", regParam=1e-3, tol=1e-4).fit(training)
+    return LogisticModel(fitted.intercept, dict(zip(features, map(float, fitted.coefficients))))

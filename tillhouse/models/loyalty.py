@@ -9,7 +9,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.models.logistic import fit_logistic, with_probability
+from tillhouse.models.logistic import fit_logistic
 from tillhouse.orders import dated_live_orders, live_orders
 from tillhouse.schema import EXPORT_DATE
 from tillhouse.sources.lake import Inputs
@@ -36,8 +36,8 @@ def customer_repurchase(
     )
     earlier = _standing_on(orders, cutoff - timedelta(RETURN_DAYS))
     model = fit_logistic(earlier, _FEATURES, "ordered_again")
-    scored = with_probability(model, _standing_on(orders, cutoff), "chance")
-    return scored.select("customer_id", "ordered_again", F.col("chance").alias("probability"))
+    probability = model.probability().alias("probability")
+    return _standing_on(orders, cutoff).select("customer_id", "ordered_again", probability)
 
 
 def customer_segments(

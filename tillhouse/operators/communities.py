@@ -1,4 +1,4 @@
-"""Communities of high modularity, by a parallel form of the Louvain method (Blondel et al., 2008)."""
+"""Communities of high modularity, by a parallel Louvain method (Blondel et al., 2008)."""
 
 from __future__ import annotations
 
@@ -7,7 +7,7 @@ import itertools
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import balanced_join
+from tillhouse.operators.joins import balanced_join, union_all
 from tillhouse.sources.scratch import materialize
 
 _MOVES_PER_LEVEL = 3
@@ -28,9 +28,7 @@ def communities(arcs: DataFrame, min_gain: float = 0.05) -> DataFrame:
     members = arcs.select(F.col("source").alias("node"), "source").distinct()
     quality = _modularity(arcs, total)
     for level in itertools.count():
-        placed = _singletons(arcs)
-        for move in range(_MOVES_PER_LEVEL):
-            placed = materialize(_move(arcs, placed, total, level * _MOVES_PER_LEVEL + move))
+        placed = _place_nodes(arcs, total, level)
         arcs = materialize(_merge(arcs, placed))
         gain = _modularity(arcs, total) - quality
         if gain > 0:
@@ -44,39 +42,40 @@ def communities(arcs: DataFrame, min_gain: float = 0.05) -> DataFrame:
     return balanced_join(members, names, "source").select("node", "community")
 
 
-def _singletons(arcs: DataFrame) -> DataFrame:
+def _place_nodes(arcs: DataFrame, total: float, level: int) -> DataFrame:
+    """Start with every node on its own, and let all of them move a few times."""
     strengths = arcs.groupBy("source").agg(F.sum("weight").alias("strength"))
-    return strengths.withColumn("community", F.col("source"))
+    links = materialize(balanced_join(arcs.where("source != target"), strengths, "source"))
+    placed = strengths.withColumn("community", F.col("source"))
+    for move in range(_MOVES_PER_LEVEL):
+        placed = materialize(_move(links, placed, total, level * _MOVES_PER_LEVEL + move))
+    return placed
 
 
-def _move(arcs: DataFrame, placed: DataFrame, total: float, turn: int) -> DataFrame:
+def _move(links: DataFrame, placed: DataFrame, total: float, turn: int) -> DataFrame:
     """Let every node join the community, its own or a neighbour's, that suits it best."""
-    neighbours = placed.select(F.col("source").alias("target"), F.col("community").alias("option"))
-    ties = balanced_join(arcs.where(F.col("source") != F.col("target")), neighbours, "target")
-    staying = placed.select(
-        "source", F.col("community").alias("option"), F.lit(0).alias("weight")
+    masses = placed.groupBy("community").agg(F.sum("strength").alias("mass"))
+    homes = balanced_join(placed, masses, "community")
+    abroad = balanced_join(
+        links, homes.selectExpr("source AS target", "community", "mass"), "target"
     )
     options = (
-        ties.select("source", "option", "weight")
-        .unionByName(staying)
-        .groupBy("source", "option")
-        .agg(F.sum("weight").alias("tie"))
+        union_all([abroad, homes])
+        .groupBy("source", "strength", "community", "mass")
+        .agg(
+            F.zeroifnull(F.sum("weight")).alias("tie"), F.bool_or(F.isnull("weight")).alias("stays")
+        )
     )
-    masses = placed.groupBy(F.col("community").alias("option")).agg(F.sum("strength").alias("mass"))
-    options = balanced_join(balanced_join(options, masses, "option"), placed, "source")
-
-    stays, strength = F.col("option") == F.col("community"), F.col("strength")
+    stays, strength = F.col("stays"), F.col("strength")
     others_mass = F.col("mass") - F.when(stays, strength).otherwise(0)
     gain = F.col("tie") - strength / total * others_mass
     rests = F.pmod(F.xxhash64("source"), F.lit(_ONE_RESTS_IN)) == turn % _ONE_RESTS_IN
     # Two lone nodes that like each other would swap for ever; only the lighter one may move.
-    heavier = F.struct(F.col("mass"), F.col("option")) > F.struct(
-        strength.alias("mass"), F.col("community").alias("option")
-    )
+    is_heavier = F.expr("(mass, community) > (strength, source)")
     return (
-        options.where(stays | (heavier & ~rests))
+        options.where(stays | (is_heavier & ~rests))
         .groupBy("source", "strength")
-        .agg(F.max(F.struct(gain, stays, "option"))["option"].alias("community"))
+        .agg(F.max(F.struct(gain, stays, "community"))["community"].alias("community"))
     )
 
 
@@ -91,5 +90,7 @@ def _merge(arcs: DataFrame, placed: DataFrame) -> DataFrame:
 def _modularity(arcs: DataFrame, total: float) -> float:
     """Return the modularity of the division in which every node is a community."""
     inner = F.sum(F.when(F.col("source") == F.col("target"), F.col("weight")).otherwise(0))
-    parts = arcs.groupBy("source").agg((inner / total - (F.sum("weight") / total) ** 2).alias("part"))
+    parts = arcs.groupBy("source").agg(
+        (inner / total - (F.sum("weight") / total) ** 2).alias("part")
+    )
     return parts.agg(F.sum("part")).first()[0] or 0.0

@@ -5,9 +5,9 @@ here, and none of them changes a count:
 
 * Groups are cut into chunks of a few hundred items, so no row or task holds a whole large group.
 * A pair needs `min_count` common groups, so it must meet outside the `min_count - 1` largest groups
-  of either item. Each item *spares* those groups: there it is not paired with other items that spare
-  the group too, and these meetings are added afterwards from the two short lists. A giant group is
-  spared by all its items, and so yields no pairs at all.
+  of either item. Each item *spares* those groups: there it is not paired with other items that
+  spare the group too, and these meetings are added afterwards from the two short lists. A giant
+  group is spared by all its items, and so yields no pairs at all.
 * What remains of large groups is dealt out over the cluster, two chunks at a time.
 """
 
@@ -79,7 +79,9 @@ def _meetings(members: DataFrame, min_count: int, chunk_items: int) -> DataFrame
 
     sized = balanced_join(members, large, "group", "left")
     spares = (
-        top_per_group(sized.dropna(subset="size"), ["item"], [F.desc("size"), "group"], min_count - 1)
+        top_per_group(
+            sized.dropna(subset="size"), ["item"], [F.desc("size"), "group"], min_count - 1
+        )
         .groupBy("item")
         .agg(F.collect_list("group").alias("spares"))
     )
@@ -87,9 +89,8 @@ def _meetings(members: DataFrame, min_count: int, chunk_items: int) -> DataFrame
     chunks = materialize(
         balanced_join(sized, spares, "item", "left")
         .withColumn("spares", F.coalesce("spares", nothing))
-        .groupBy(
-            "group", F.array_contains("spares", F.col("group")).alias("spared"), chunk.alias("chunk")
-        )
+        .withColumn("spared", F.array_contains("spares", F.col("group")))
+        .groupBy("group", "spared", chunk.alias("chunk"))
         .agg(F.collect_list(F.struct("item", "spares")).alias("entries"))
     )
     inside = _within(chunks.where(~F.col("spared")).repartition(width, "group", "chunk"))

@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+from collections import Counter
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,19 +13,25 @@ from tillhouse.schema import LOOKUPS
 from tillhouse.sources.files import require
 from tillhouse.sources.lake import BRONZE, SETUP, Inputs, Lake
 
+# Both sides are counted before the join, so that no order id, however hot, weighs on one task.
 LINES_BY_STATUS = r"""
-SELECT order_label.order_status,
-       line_label.order_item_status,
-       count(*) AS line_count,
+WITH line AS (
+    SELECT order_id, status, count(*) AS lines,
+           sum(try_cast(quantity AS DOUBLE))
+               FILTER (WHERE quantity RLIKE r'^[\s\d.eE+-]+\z') AS units
+    FROM order_item GROUP BY order_id, status
+), head AS (
+    SELECT order_id, status, count(*) AS copies FROM `order` GROUP BY order_id, status
+)
+SELECT order_status, order_item_status,
+       sum(lines * coalesce(copies, 1)) AS line_count,
        count(DISTINCT line.order_id) AS order_count,
-       sum(try_cast(line.quantity AS DOUBLE))
-           FILTER (WHERE line.quantity RLIKE r'^[\s\d.eE+-]+\z') AS total_quantity
-FROM order_item AS line
-LEFT JOIN `order` AS head ON head.order_id = line.order_id
-LEFT JOIN order_status_lookup AS order_label ON order_label.order_status_lookup_id = head.status
-LEFT JOIN order_item_status_lookup AS line_label
-       ON line_label.order_item_status_lookup_id = line.status
-GROUP BY ALL
+       sum(units * coalesce(copies, 1)) AS total_quantity
+FROM line
+LEFT JOIN head ON head.order_id = line.order_id
+LEFT JOIN order_status_lookup ON order_status_lookup_id = head.status
+LEFT JOIN order_item_status_lookup ON order_item_status_lookup_id = line.status
+GROUP BY order_status, order_item_status
 """
 
 
@@ -38,21 +45,24 @@ def run_sql(
 
 
 @contextmanager
-def layer_views(lake: Lake, layers: Sequence[str]) -> Iterator[list[str]]:
+def layer_views(lake: Lake, layers: Sequence[str]) -> Iterator[None]:
     """Name the tables of some layers as temporary views, for the length of a `with` block.
 
-    A name that is taken, by another layer or by a view of the caller's, is an error.
+    Views of the caller's that have the same names are put back afterwards.
     """
-    created: list[str] = []
-    try:
-        for layer in layers:
-            for name in lake.table_names(layer):
-                lake.read(layer, name).createTempView(quoted(name))
-                created.append(name)
-        yield created
-    finally:
-        for name in created:
-            lake.spark.catalog.dropTempView(name)
+    tables = [(layer, name) for layer in layers for name in lake.table_names(layer)]
+    repeated = [n for n, count in Counter(n.lower() for _, n in tables).items() if count > 1]
+    if repeated:
+        raise ValueError(f"several of these layers have a table {', '.join(repeated)}")
+    spark = lake.spark
+    taken = {row.viewName for row in spark.sql("SHOW VIEWS").collect() if row.isTemporary}
+    with ExitStack() as undo:
+        for layer, name in tables:
+            if name.lower() in taken:
+                undo.callback(spark.table(quoted(name)).createOrReplaceTempView, quoted(name))
+            lake.read(layer, name).createOrReplaceTempView(quoted(name))
+            undo.callback(spark.catalog.dropTempView, name)
+        yield
 
 
 def sql_over_layer(

@@ -78,7 +78,9 @@ def daily_report(figures: DataFrame, *measures: str) -> DataFrame:
 
 def product_weekly(lines: DataFrame) -> DataFrame:
     """Sum the units sold per product and ISO week number."""
-    return units_by_product(lines.where(is_sold()), "order_week").orderBy("product_id", "order_week")
+    return units_by_product(lines.where(is_sold()), "order_week").orderBy(
+        "product_id", "order_week"
+    )
 
 
 def top_products_last_month(

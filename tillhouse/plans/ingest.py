@@ -42,7 +42,7 @@ def load_receipt(tables: Mapping[str, DataFrame]) -> DataFrame:
 def _load(
     spark: SparkSession, raw_folder: str, lake_root: str, layer: str, names: Sequence[str]
 ) -> dict[str, DataFrame]:
-    """Store each `<name>.csv` with the columns of its header. Nothing is written if one is absent."""
+    """Store each `<name>.csv` with its header's columns. Nothing is written if one is absent."""
     require(raw_folder=raw_folder, lake_root=lake_root)
     lake = Lake(spark, lake_root)
     paths = {name: join_path(raw_folder, f"{name}.csv") for name in names}

@@ -15,9 +15,6 @@ from tillhouse.schema import EXPORT_DATE, LINE_COLUMNS, ORDER_COLUMNS
 from tillhouse.sources.lake import SILVER, Inputs
 from tillhouse.sources.quarantine import store_and_quarantine
 
-VALID_ORDERS = "order_valid"
-VALID_LINES = "order_item_valid"
-
 
 def order_validation(
     spark: SparkSession, data_dir: str, lake_root: str | None = None, run_date: date = EXPORT_DATE
@@ -32,7 +29,7 @@ def order_validation(
     stored = store_and_quarantine(
         inputs.lake(lake_root),
         SILVER,
-        VALID_ORDERS,
+        "order",
         judged,
         verdict="problems",
         accepted_columns=judged.drop("original", "problems").columns,
@@ -54,7 +51,7 @@ def order_item_validation(
     return store_and_quarantine(
         inputs.lake(lake_root),
         SILVER,
-        VALID_LINES,
+        "order_item",
         judged,
         verdict="problems",
         accepted_columns=LINE_COLUMNS,

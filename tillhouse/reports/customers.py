@@ -112,9 +112,8 @@ def customer_rfm(spark: SparkSession, data_dir: str, run_date: date = EXPORT_DAT
     def score(name: str) -> Column:
         return (F.size(F.filter(name, lambda border: merits[name] > border)) + 1).alias(name)
 
-    return balanced_join(peers, _score_borders(peers, merits), "peers").select(
-        *customers.columns, *[score(name) for name in merits]
-    )
+    borders = materialize(_score_borders(peers, merits))
+    return balanced_join(peers, borders, "peers").select(*customers.columns, *map(score, merits))
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -194,5 +193,7 @@ def _score_borders(peers: DataFrame, merits: dict[str, Column]) -> DataFrame:
         .withColumn("step", F.explode(F.lit(list(range(1, TOP_SCORE)))))
         .where((TOP_SCORE * worse < border) & (border <= TOP_SCORE * (worse + F.col("count"))))
         .groupBy("peers")
-        .agg(*[F.collect_list(F.when(F.col("score") == n, F.col("merit"))).alias(n) for n in merits])
+        .agg(
+            *[F.collect_list(F.when(F.col("score") == n, F.col("merit"))).alias(n) for n in merits]
+        )
     )

@@ -100,19 +100,17 @@ def duplicate_charges(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     inputs = Inputs(spark, data_dir)
     repeats = (
-        typed_payments(inputs["payment"].dropna())
+        typed_payments(inputs["payment"])
+        .dropna()
         .where(F.col("succeeded") & (F.col("amount_cents") > 0))
         .distinct()
         .groupBy("order_id", "payment_method_id", "amount_cents")
         .agg(F.count("*").alias("charge_count"), F.min("payment_id").alias("first_payment_id"))
         .where(F.col("charge_count") > 1)
     )
-    amounts = inputs["order"].groupBy("order_id").agg(F.max(cents("order_amount")).alias("due"))
     charged = F.col("charge_count").cast("decimal(19,0)") * F.col("amount_cents")
-    return (
-        balanced_join(repeats, amounts, "order_id", "left")
-        .withColumn("exceeds_order", charged > F.col("due"))
-        .drop("due")
+    return balanced_join(repeats, _order_summaries(inputs["order"]), "order_id", "left").select(
+        *repeats.columns, (charged > F.col("order_cents")).alias("exceeds_order")
     )
 
 
@@ -124,19 +122,11 @@ def payment_brand_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("payment_method_id")
         .agg(F.min(lower_trimmed("payment_method")).alias("brand"))
     )
-    orders = (
-        typed_orders(inputs["order"])
-        .groupBy("order_id")
-        .agg(
-            month_text(F.min("order_day")).alias("order_month"),
-            F.min("currency").alias("currency"),
-        )
-    )
     payments = typed_payments(inputs["payment"].distinct())
     payments = balanced_join(payments, brands, "payment_method_id", "left")
     succeeded = F.col("succeeded")
     return (
-        balanced_join(payments, orders, "order_id", "left")
+        balanced_join(payments, _order_summaries(inputs["order"]), "order_id", "left")
         .groupBy("brand", "order_month", "currency")
         .agg(
             F.count("*").alias("attempts"),
@@ -146,3 +136,42 @@ def payment_brand_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
             F.zeroifnull(F.sum(F.when(succeeded, F.col("amount_cents")))).alias("collected_cents"),
         )
     )
+
+
+def failed_payment_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow up the orders that had a failed payment, per order month and currency.
+
+    Such an order is recovered if any of its payments succeeded. `lost_cents` sums the amounts of
+    the others, which is the revenue that better retries could win back.
+    """
+    inputs = Inputs(spark, data_dir)
+    troubled = (
+        typed_payments(inputs["payment"])
+        .groupBy("order_id")
+        .agg(F.bool_or("succeeded").alias("recovered"), F.bool_and("succeeded").alias("smooth"))
+        .where(~F.col("smooth"))
+    )
+    recovered = F.col("recovered")
+    return (
+        troubled.join(_order_summaries(inputs["order"]), "order_id")
+        .groupBy("order_month", "currency")
+        .agg(
+            F.count("*").alias("failed_orders"),
+            F.count_if(recovered).alias("recovered_orders"),
+            (F.count_if(recovered) / F.count("*")).alias("recovery_rate"),
+            F.zeroifnull(F.sum(F.when(~recovered, F.col("order_cents")))).alias("lost_cents"),
+        )
+    )
+
+
+def _order_summaries(orders: DataFrame) -> DataFrame:
+    """Give one row per order id, so that a repeated order does not multiply its payments."""
+    return (
+        typed_orders(orders)
+        .groupBy("order_id")
+        .agg(
+            month_text(F.min("order_day")).alias("order_month"),
+            F.min("currency").alias("currency"),
+            F.max("amount_cents").alias("order_cents"),
+        )
+    )

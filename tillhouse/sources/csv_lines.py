@@ -16,8 +16,7 @@ from tillhouse.operators.joins import balanced_join
 from tillhouse.schema import ORDER_COLUMNS
 from tillhouse.sources.lake import BRONZE, Inputs
 from tillhouse.sources.quarantine import store_and_quarantine
-
-SHOP_ORDERS = "shop_order"
+from tillhouse.sources.scratch import materialize
 
 # A comma and the field after it: quoted, with \" for a quote, or bare.
 _FIELD = r',("(?:[^"\\]++|\\"?+)*+"(?=,|\z)|[^,]*+)'
@@ -43,7 +42,7 @@ def csv_quarantine(spark: SparkSession, data_dir: str, lake_root: str | None = N
     return store_and_quarantine(
         inputs.lake(lake_root),
         BRONZE,
-        SHOP_ORDERS,
+        "shop_order",
         judged,
         verdict="reason",
         accepted_columns=ORDER_COLUMNS,
@@ -59,7 +58,9 @@ def parse_lines(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     file, which are null for a file without a header.
     """
     data = lines.where((F.col("line_no") > 1) & (F.trim("line_text") != ""))
-    split = balanced_join(data, _headers(lines, columns), "file_name", "left").withColumn(
+    # Once written, the headers have a known size. If it is small, the lines are never shuffled.
+    headers = materialize(_headers(lines, columns))
+    split = balanced_join(data, headers, "file_name", "left").withColumn(
         "fields", _split_fields(F.col("line_text"))
     )
     values = {c: _unquote(F.try_element_at("fields", F.col("positions")[c])) for c in columns}

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from pyspark.sql import SparkSession
@@ -65,9 +67,22 @@ class Files:
 
     def create_transient_folder(self, parent: str, label: str) -> str:
         """Create a new, uniquely named folder that goes away when the application ends."""
+        folder = self._create_unique_folder(parent, label)
+        self._fs.deleteOnExit(self._path(folder))
+        return folder
+
+    @contextmanager
+    def temporary_folder(self, parent: str, label: str) -> Iterator[str]:
+        """Create a new, uniquely named folder that goes away when the `with` block ends."""
+        folder = self._create_unique_folder(parent, label)
+        try:
+            yield folder
+        finally:
+            self._fs.delete(self._path(folder), True)
+
+    def _create_unique_folder(self, parent: str, label: str) -> str:
         folder = join_path(parent, f"{label}-{uuid.uuid4().hex}")
         self._fs.mkdirs(self._path(folder))
-        self._fs.deleteOnExit(self._path(folder))
         return folder
 
     def _list(self, folder: str, want_folders: bool) -> list[str]:

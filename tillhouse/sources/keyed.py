@@ -81,7 +81,7 @@ def rederive(
 
 
 def _new_layout(spark: SparkSession, key: str) -> dict[str, Any]:
-    """Let both the number and the length of slices grow with the scale that the cluster is set to."""
+    """Let the number and the length of slices grow with the scale that the cluster is set to."""
     count = shuffle_partitions(spark)
     length = int(spark.conf.get(IDS_PER_SLICE, str(5_000 * count)))
     return {"key": key, "ids_per_slice": length, "slice_count": count}

@@ -27,9 +27,10 @@ def store_and_quarantine(
     accepted_columns: Sequence[Column | str],
     rejected_columns: Sequence[Column | str],
 ) -> Divided:
-    """Store rows whose `verdict` is null as `<layer>/<name>`, the rest as `quarantine/<name>`.
+    """Divide rows between `<layer>/<name>_valid` and `quarantine/<name>_rejected`.
 
-    The verdicts are computed once, so every row lands in exactly one of the two tables.
+    A row is valid if its `verdict` is null. The verdicts are computed once, so every row lands in
+    exactly one of the two tables.
     """
     passed = F.col(verdict).isNull()
     both = materialize(
@@ -38,8 +39,10 @@ def store_and_quarantine(
             F.when(~passed, F.struct(*rejected_columns)).alias(QUARANTINE),
         )
     )
+    tables = {layer: f"{name}_valid", QUARANTINE: f"{name}_rejected"}
 
     def store(target: str) -> DataFrame:
-        return lake.store(target, name, both.where(F.col(target).isNotNull()).select(f"{target}.*"))
+        rows = both.where(F.col(target).isNotNull()).select(f"{target}.*")
+        return lake.store(target, tables[target], rows)
 
-    return Divided(*run_together(lake.spark, store, (layer, QUARANTINE)))
+    return Divided(*run_together(lake.spark, store, tables))

@@ -4,6 +4,9 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -12,15 +15,25 @@ from tillhouse.sources.files import Files, join_path
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
 _own_folders: dict[tuple[str, str], str] = {}
+_block_folder: ContextVar[str | None] = ContextVar("block_folder", default=None)
 
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """Return an unused path that every executor can reach until the application ends."""
+    folder = _block_folder.get() or _application_folder(spark)
+    return join_path(folder, f"{label}-{uuid.uuid4().hex}")
+
+
+@contextmanager
+def short_lived_scratch(spark: SparkSession) -> Iterator[None]:
+    """Free the scratch space that a block takes as soon as it ends, as an endless job must."""
     root = _shared_root(spark)
-    owner = (spark.sparkContext.applicationId, root)
-    if owner not in _own_folders:
-        _own_folders[owner] = Files(spark, root).create_transient_folder(root, "tillhouse")
-    return join_path(_own_folders[owner], f"{label}-{uuid.uuid4().hex}")
+    with Files(spark, root).temporary_folder(root, "tillhouse") as folder:
+        outer = _block_folder.set(folder)
+        try:
+            yield
+        finally:
+            _block_folder.reset(outer)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -35,6 +48,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def _application_folder(spark: SparkSession) -> str:
+    root = _shared_root(spark)
+    owner = (spark.sparkContext.applicationId, root)
+    if owner not in _own_folders:
+        _own_folders[owner] = Files(spark, root).create_transient_folder(root, "tillhouse")
+    return _own_folders[owner]
+
+
 def _shared_root(spark: SparkSession) -> str:
     named = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
     if named:

@@ -65,7 +65,9 @@ class Table:
         while self._has_marker(limit):
             limit *= 2
         known = limit // 2
-        return known + bisect_left(range(known + 1, limit), True, key=lambda n: not self._has_marker(n))
+        return known + bisect_left(
+            range(known + 1, limit), True, key=lambda n: not self._has_marker(n)
+        )
 
     def notes(self) -> dict[str, Any]:
         """Return what writers have recorded together with their rows."""
@@ -143,10 +145,18 @@ class Table:
         return [self._locate(f) for group in self._current().folders.values() for f in group]
 
     def unused_folders(self) -> list[str]:
-        """List the folders of superseded and unfinished writes, for a retention policy."""
-        used = {f.split("/")[0] for group in self._current().folders.values() for f in group}
-        names = self._files.folders_in(self.path)
-        return [self._locate(n) for n in names if n.startswith(_OWN_FOLDER) and n not in used]
+        """List what later writes have superseded, for a retention policy to act on."""
+        current = self._current()
+        used = {folder for group in current.folders.values() for folder in group}
+        partly_used = {folder.partition("/")[0] for folder in used}
+        unused = []
+        for name in self._files.folders_in(self.path):
+            if name in partly_used:
+                parts = [f"{name}/{part}" for part in self._files.folders_in(self._locate(name))]
+                unused += [part for part in parts if part not in used]
+            elif name.startswith(_OWN_FOLDER) and int(name.split("-")[1]) <= current.number:
+                unused.append(name)
+        return [self._locate(folder) for folder in unused]
 
     def _current(self) -> _Marker:
         number = self.version()

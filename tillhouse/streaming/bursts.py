@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -11,6 +15,7 @@ from tillhouse.functions.readings import instant
 from tillhouse.operators.joins import balanced_join, with_keys
 from tillhouse.operators.ordered import last_before, previous, sweep_by_id
 from tillhouse.operators.skew import crowded_keys
+from tillhouse.session import shuffle_partitions
 from tillhouse.sources.lake import SILVER, STATE, Lake
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.table import Table, slices_of
@@ -19,7 +24,8 @@ from tillhouse.streaming.runner import start_job
 ORDER_BURSTS = "order_burst"
 
 _GAP = "INTERVAL 30 MINUTES"
-_SLICE_SECONDS = 28 * SECONDS_PER_DAY
+# New tables divide this many days into as many slices as a shuffle has partitions, down to one day.
+_DAYS_TO_DIVIDE = 1_000
 
 
 def detect_order_bursts(orders: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
@@ -43,17 +49,22 @@ def update_bursts(lake: Lake, orders: DataFrame) -> None:
     new = materialize(
         orders.select("customer_id", instant("order_date").alias("at"), "order_id").dropna()
     )
-    log.append(new, _slice("at"))
+    days = log.notes().get("slice_days") or math.ceil(
+        _DAYS_TO_DIVIDE / shuffle_partitions(lake.spark)
+    )
+    slice_of = partial(period_number, seconds=days * SECONDS_PER_DAY)
+    log.append(new, slice_of("at"), {"slice_days": days})
 
-    slices = _slices_in_reach(new, table)
-    nearby = with_keys(log.read(slices), new, "customer_id")
+    slices = _slices_in_reach(new, table, slice_of)
+    logged = log.read(slices)
+    nearby = with_keys(logged, new, "customer_id")
     rows = (
         nearby.withColumn("is_new", F.lit(False))
         .union(new.withColumn("is_new", F.lit(True)))
         .groupBy(*new.columns)
         .agg(F.bool_or("is_new").alias("is_new"))
     )
-    members = materialize(_with_run_start(rows, crowded_keys(log.read(slices), "customer_id")))
+    members = materialize(_with_run_start(rows, crowded_keys(logged, "customer_id")))
     run = ["customer_id", "first_at"]
     runs = materialize(
         members.groupBy(*run)
@@ -69,7 +80,7 @@ def update_bursts(lake: Lake, orders: DataFrame) -> None:
         absorbed = balanced_join(members, runs, run, "left_semi").select("customer_id", "at")
         kept = balanced_join(table.read(slices), absorbed.distinct().toDF(*run), run, "left_anti")
         runs = kept.union(runs)
-    table.replace_slices(slices, runs, _slice("first_at"))
+    table.replace_slices(slices, runs, slice_of("first_at"))
 
 
 def _with_run_start(rows: DataFrame, crowded: list[str]) -> DataFrame:
@@ -82,19 +93,15 @@ def _with_run_start(rows: DataFrame, crowded: list[str]) -> DataFrame:
     return filled.select(*rows.columns, F.coalesce(start, "earlier_start").alias("first_at"))
 
 
-def _slices_in_reach(new: DataFrame, table: Table) -> list[str]:
+def _slices_in_reach(new: DataFrame, table: Table, slice_of: Callable[..., Column]) -> list[str]:
     """List the slices within a gap of a new order, and those of any stored run that enters one."""
     gap, number = F.expr(_GAP), F.col("number")
-    around = F.array(_slice(F.col("at") - gap), _slice(F.col("at") + gap))
+    around = F.array(slice_of(F.col("at") - gap), slice_of(F.col("at") + gap))
     near = slices_of(new.select(F.explode(around).alias("number")), number)
     if not table.exists():
         return near
-    first, last = _slice("first_at"), _slice("last_at")
+    first, last = slice_of("first_at"), slice_of("last_at")
     span = F.sequence(first, last)
     enters = F.arrays_overlap(span, F.lit(near).cast("array<bigint>"))
     spanned = table.read().where((first < last) & enters).select(F.explode(span).alias("number"))
     return sorted({*near, *slices_of(spanned, number)})
-
-
-def _slice(moment: Column | str) -> Column:
-    return period_number(moment, _SLICE_SECONDS)

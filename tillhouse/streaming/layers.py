@@ -93,7 +93,7 @@ def track_daily_orders(orders: DataFrame, lake: Lake, every: str | None = None)
 def _parse_files(batch: DataFrame) -> DataFrame:
     """Parse whole files from their lines. A header is the first line of a file's first block."""
     lines = materialize(batch.withColumn("position", F.monotonically_increasing_id()))
-    headers = (
+    headers = materialize(
         lines.where(F.col("file_block_start") == 0)
         .groupBy("file_path")
         .agg(F.min("position").alias("header_position"))

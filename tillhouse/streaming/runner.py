@@ -14,6 +14,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.sources.files import join_path
 from tillhouse.sources.lake import Lake
+from tillhouse.sources.scratch import short_lived_scratch
 from tillhouse.sources.table import Table
 
 
@@ -43,12 +44,17 @@ def start_job(
     """Pass each batch of a stream to `handle`, resuming from the job's checkpoint in the lake.
 
     With `every`, such as `"1 minute"`, the job runs until it is stopped. Without it, the job works
-    off what has arrived and ends. Spark repeats an unfinished batch, so `handle` must be idempotent.
+    off what has arrived and ends. Spark repeats unfinished batches, so `handle` must be idempotent.
     """
+
+    def run_batch(batch: DataFrame, batch_id: int) -> None:
+        with short_lived_scratch(lake.spark):
+            handle(batch, batch_id)
+
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (
         stream.writeStream.outputMode(output_mode)
-        .foreachBatch(handle)
+        .foreachBatch(run_batch)
         .option("checkpointLocation", join_path(lake.root, "_checkpoints", name))
         .trigger(**trigger)
         .start()

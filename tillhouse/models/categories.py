@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import balanced_join
+from tillhouse.session import shuffle_partitions
 from tillhouse.sources.lake import Inputs
 from tillhouse.sources.scratch import materialize
 
@@ -27,6 +28,7 @@ def product_category_fill(spark: SparkSession, data_dir: str) -> DataFrame:
     found = F.array_distinct(F.regexp_extract_all(text, F.lit(r"[\p{L}\p{N}]+"), 0))
     words = materialize(
         balanced_join(rows, products, "product_id")
+        .repartition(shuffle_partitions(spark))
         .select(*products.columns, F.explode(F.array_append(found, _ANY_PRODUCT)).alias("word"))
         .distinct()
     )
@@ -36,7 +38,9 @@ def product_category_fill(spark: SparkSession, data_dir: str) -> DataFrame:
 def _best_category(words: DataFrame) -> DataFrame:
     known = words.dropna(subset="known_category").withColumnRenamed("known_category", "category")
     counts = materialize(known.groupBy("word", "category").agg(F.count("*").alias("uses")))
-    sizes = counts.where(F.col("word") == _ANY_PRODUCT).selectExpr("category", "uses AS members")
+    sizes = materialize(
+        counts.where(F.col("word") == _ANY_PRODUCT).selectExpr("category", "uses AS members")
+    )
     known_count = sizes.select(F.sum("members")).scalar()
 
     is_own = F.col("known_category").eqNullSafe(F.col("category")).cast("int")
@@ -45,7 +49,7 @@ def _best_category(words: DataFrame) -> DataFrame:
     prior = F.try_divide(F.col("members") - is_own, known_count - is_known)
     evidence = F.sum(F.log1p(uses / (_PRIOR_USES * F.col("prior"))))
     return (
-        balanced_join(words, balanced_join(counts, sizes, "category"), "word")
+        balanced_join(balanced_join(words, counts, "word"), sizes, "category")
         .where(uses > 0)
         .withColumn("prior", prior)
         .groupBy("product_id", "category")

@@ -1,19 +1,19 @@
 """Items that occur together in groups, such as products in baskets.
 
-Listing the pairs of every group would be quadratic in the largest one. Three things prevent that
-here, and none of them changes a count:
+Listing the pairs of every group would be quadratic in the largest one. So groups are measured
+first, and only those of at most a few hundred items are paired directly, at a cost that is linear
+in their rows. Larger ones are still counted exactly:
 
-* Groups are cut into chunks of a few hundred items, so no row or task holds a whole large group.
 * A pair needs `min_count` common groups, so it must meet outside the `min_count - 1` largest groups
   of either item. Each item *spares* those groups: there it is not paired with other items that
   spare the group too, and these meetings are added afterwards from the two short lists. A giant
   group is spared by all its items, and so yields no pairs at all.
-* What remains of large groups is dealt out over the cluster, two chunks at a time.
+* What remains of large groups is cut into chunks and dealt out over the cluster, two at a time.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import balanced_join, union_all
@@ -69,65 +69,60 @@ def _count_meetings(meetings: DataFrame, min_count: int) -> DataFrame:
 
 def _meetings(members: DataFrame, min_count: int, chunk_items: int) -> DataFrame:
     """Return `group`, `item_a`, `item_b` and `both_spare`, the common groups that have no row."""
-    width = shuffle_partitions(members.sparkSession)
     sizes = members.groupBy("group").agg(F.count("*").alias("size"))
     large = materialize(sizes.where(F.col("size") > chunk_items))
     nothing = F.array().cast(f"array<{members.schema['group'].dataType.simpleString()}>")
     if large.isEmpty():
-        entries = F.collect_list(F.struct("item", nothing.alias("spares"))).alias("entries")
-        return _within(members.repartition(width, "group").groupBy("group").agg(entries))
+        return _in_small_groups(members.withColumn("spares", nothing))
 
     sized = balanced_join(members, large, "group", "left")
-    spares = (
-        top_per_group(
-            sized.dropna(subset="size"), ["item"], [F.desc("size"), "group"], min_count - 1
-        )
+    is_large = F.col("size").isNotNull()
+    spares = materialize(
+        top_per_group(sized.where(is_large), ["item"], [F.desc("size"), "group"], min_count - 1)
         .groupBy("item")
         .agg(F.collect_list("group").alias("spares"))
     )
-    chunk = F.pmod(F.xxhash64("item"), F.ceil(F.col("size") / chunk_items))
-    chunks = materialize(
-        balanced_join(sized, spares, "item", "left")
-        .withColumn("spares", F.coalesce("spares", nothing))
-        .withColumn("spared", F.array_contains("spares", F.col("group")))
-        .groupBy("group", "spared", chunk.alias("chunk"))
-        .agg(F.collect_list(F.struct("item", "spares")).alias("entries"))
+    entries = balanced_join(sized, spares, "item", "left").withColumn(
+        "spares", F.coalesce("spares", nothing)
+    )
+    return _in_small_groups(entries.where(~is_large)).unionByName(
+        _in_large_groups(entries.where(is_large), chunk_items)
     )
-    inside = _within(chunks.where(~F.col("spared")).repartition(width, "group", "chunk"))
-    return inside.unionByName(_across(chunks.where(F.col("chunk").isNotNull()), width))
 
 
-def _within(chunks: DataFrame) -> DataFrame:
-    last = F.size("entries") - 1
-    return _as_meetings(
-        chunks.where(last > 0)
-        .withColumn("i", F.explode(F.sequence(F.lit(0), last - 1)))
-        .withColumn("j", F.explode(F.sequence(F.col("i") + 1, last))),
-        F.col("entries")[F.col("i")],
-        F.col("entries")[F.col("j")],
-    )
+def _in_small_groups(entries: DataFrame) -> DataFrame:
+    spread = entries.repartition(shuffle_partitions(entries.sparkSession), "group")
+    one = spread.selectExpr("group", "item AS item_1", "spares AS spares_1")
+    two = spread.selectExpr("group", "item AS item_2", "spares AS spares_2")
+    return _as_meetings(one.join(two.hint("merge"), "group").where("item_1 < item_2"))
 
 
-def _across(chunks: DataFrame, width: int) -> DataFrame:
-    """Pair each chunk that is not spared with its group's later chunks and spared chunks."""
-    others = chunks.select("group", F.struct("spared", "chunk", "entries").alias("other"))
-    tiles = (
-        balanced_join(chunks.where(~F.col("spared")), others, "group")
-        .where(F.col("other.spared") | (F.col("chunk") < F.col("other.chunk")))
-        .repartition(width, "group", "chunk", "other.chunk", "other.spared")
-        .select("group", "other", F.explode("entries").alias("one"))
-        .select("group", "one", F.explode("other.entries").alias("two"))
+def _in_large_groups(entries: DataFrame, chunk_items: int) -> DataFrame:
+    """Pair each chunk that is not spared with itself, later chunks and the spared chunks."""
+    chunk = F.struct(
+        F.array_contains("spares", F.col("group")).alias("spared"),
+        F.pmod(F.xxhash64("item"), F.ceil(F.col("size") / chunk_items)).alias("number"),
+    )
+    chunks = materialize(
+        entries.groupBy("group", chunk.alias("chunk")).agg(
+            F.collect_list(F.struct("item", "spares")).alias("entries")
+        )
+    )
+    others = chunks.toDF("group", "other_chunk", "other_entries")
+    return _as_meetings(
+        balanced_join(chunks.where(~F.col("chunk.spared")), others, "group")
+        .where("chunk <= other_chunk")
+        .repartition(shuffle_partitions(entries.sparkSession), "group", "chunk", "other_chunk")
+        .select("*", F.inline("entries").alias("item_1", "spares_1"))
+        .select("*", F.inline("other_entries").alias("item_2", "spares_2"))
+        .where("chunk < other_chunk OR item_1 < item_2")
     )
-    return _as_meetings(tiles, F.col("one"), F.col("two"))
 
 
-def _as_meetings(rows: DataFrame, one: Column, two: Column) -> DataFrame:
-    both_spare = F.when(F.size(one["spares"]) == 0, one["spares"]).otherwise(
-        F.array_intersect(one["spares"], two["spares"])
-    )
-    return rows.select(
+def _as_meetings(pairs: DataFrame) -> DataFrame:
+    return pairs.select(
         "group",
-        F.least(one["item"], two["item"]).alias("item_a"),
-        F.greatest(one["item"], two["item"]).alias("item_b"),
-        both_spare.alias("both_spare"),
+        F.least("item_1", "item_2").alias("item_a"),
+        F.greatest("item_1", "item_2").alias("item_b"),
+        F.array_intersect("spares_1", "spares_2").alias("both_spare"),
     )

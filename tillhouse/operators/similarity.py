@@ -13,6 +13,7 @@ from tillhouse.sources.scratch import materialize
 
 # The chance of missing a pair that is as small and as dissimilar as a result can be.
 _WORST_MISS_RATE = 0.05
+_BITMAP_WORDS = 8
 
 
 def similar_sets(members: DataFrame, threshold: float, min_size: int) -> DataFrame:
@@ -26,14 +27,21 @@ def similar_sets(members: DataFrame, threshold: float, min_size: int) -> DataFra
     buckets = sets.select(F.explode("bands").alias("group"), F.col("set_id").alias("item"))
     candidates = frequent_pairs(buckets, min_count=1)
     for side in ("a", "b"):
-        sizes = sets.select(F.col("set_id").alias(f"item_{side}"), F.col("size").alias(side))
-        candidates = balanced_join(candidates, sizes, f"item_{side}")
+        outlines = sets.drop("bands").toDF(f"item_{side}", side, f"bitmap_{side}")
+        candidates = balanced_join(candidates, outlines, f"item_{side}")
+
+    # Each bit in which two bitmaps differ proves an element that the sets do not share.
+    unshared = F.expr(
+        " + ".join(f"bit_count(bitmap_a[{n}] ^ bitmap_b[{n}])" for n in range(_BITMAP_WORDS))
+    )
+    both = F.col("a") + F.col("b")
+    most_shared = F.least("a", "b", F.floor((both - unshared) / 2))
+    feasible = candidates.where(most_shared / (both - most_shared) >= threshold)
 
     # Only the smaller set is expanded; its elements are then looked up in the larger one.
     a_is_smaller = F.col("a") <= F.col("b")
     smaller = F.when(a_is_smaller, F.col("item_a")).otherwise(F.col("item_b"))
     larger = F.when(a_is_smaller, F.col("item_b")).otherwise(F.col("item_a"))
-    feasible = candidates.where(F.least("a", "b") / F.greatest("a", "b") >= threshold)
     probes = balanced_join(feasible.withColumn("set_id", smaller), members, "set_id")
     shared = F.count("*")
     return (
@@ -48,7 +56,7 @@ def similar_sets(members: DataFrame, threshold: float, min_size: int) -> DataFra
 
 
 def _signatures(members: DataFrame, threshold: float, min_size: int) -> DataFrame:
-    """Return each large enough set's `size` and `bands`, the buckets that it falls in.
+    """Return each large enough set's `size`, hashed `bitmap` and `bands`, which name its buckets.
 
     A band is the pair of elements that come first under two hash functions. Bands in which one
     element wins twice are left out. So an element that is in nearly every set, such as a
@@ -71,10 +79,19 @@ def _signatures(members: DataFrame, threshold: float, min_size: int) -> DataFram
             NULL,
             xxhash64(band, minima[2 * band], minima[2 * band + 1]))))
     """
+    words = [
+        f"bit_or(if(pmod(shiftright(fingerprint, 6), {_BITMAP_WORDS}) = {word}, bit, 0L))"
+        for word in range(_BITMAP_WORDS)
+    ]
     return (
         members.withColumn("fingerprint", F.xxhash64("element"))
+        .withColumn("bit", F.expr("shiftleft(1L, int(fingerprint & 63))"))
         .groupBy("set_id")
-        .agg(F.count("*").alias("size"), F.expr(f"array({', '.join(minima)})").alias("minima"))
+        .agg(
+            F.count("*").alias("size"),
+            F.expr(f"array({', '.join(words)})").alias("bitmap"),
+            F.expr(f"array({', '.join(minima)})").alias("minima"),
+        )
         .where(F.col("size") >= min_size)
-        .select("set_id", "size", F.expr(bands).alias("bands"))
+        .select("set_id", "size", "bitmap", F.expr(bands).alias("bands"))
     )

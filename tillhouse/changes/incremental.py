@@ -46,7 +46,7 @@ def refresh_silver(lake: Lake, order_changes: DataFrame, line_changes: DataFrame
         without_keys(of_changed_orders, line_changes, _LINE).union(lines.rows_for(line_changes))
     )
     their_orders = orders.table.read(orders.slices_for(affected))
-    fresh = silver_lines(affected, Inputs(lake.spark, lake.root, order=their_orders))
+    fresh = silver_lines(affected, lake.inputs(order=their_orders))
 
     def swap(stored: DataFrame) -> DataFrame:
         kept = without_keys(without_keys(stored, order_changes, _ORDER), line_changes, _LINE)

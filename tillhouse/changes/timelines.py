@@ -73,7 +73,7 @@ def shipped_after_cancel(spark: SparkSession, data_dir: str) -> DataFrame:
     state = F.struct(canceled.alias("canceled"), F.col("changed_at").alias("since"))
     timeline = union_all(
         [
-            order_feed.select("order_id", *CHANGE_ORDER, state.alias("state")),
+            order_feed.select("order_id", *CHANGE_ORDER, state.alias("state")).distinct(),
             shipments.select("order_id", *CHANGE_ORDER, "order_item_id", "product_id"),
         ]
     ).dropna(subset="order_id")

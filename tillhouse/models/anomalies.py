@@ -42,7 +42,7 @@ def payment_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("score", sum(F.col(f"{name}_surprise") for name in surprises))
         .withColumn("main_reason", F.when(F.col("score") > 0, F.greatest(*reasons)["name"]))
     )
-    order = [F.desc("score"), "payment_id", "order_id"]
+    order = [F.desc("score"), "payment_id", "order_id", "payment_method_id", "amount_cents"]
     ranked = sweep(materialize(scored), [], order, place=sum_before(F.lit(1)))
     return ranked.withColumn("place", F.zeroifnull("place") + 1)
 

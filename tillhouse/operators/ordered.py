@@ -69,8 +69,8 @@ def sweep(
 ) -> DataFrame:
     """Add window columns over a few large groups, or over all rows if `keys` is empty.
 
-    A column is null where there is no row to take it from. No task sees more than one block, or
-    two rows of each block.
+    A column is null where there is no row to take it from. Rows that tie in `order` share a block.
+    No window holds more than one block, or two rows of each block.
     """
     first, last = F.col("_first"), F.col("_last")
     within = Window.partitionBy(*keys, "_block").orderBy(*order)
@@ -120,6 +120,9 @@ def run_starts(
     rows: DataFrame, key: str, order: Order, crowded: list[Any], state: Sequence[str]
 ) -> DataFrame:
     """Keep each id's first row and every row whose `state` differs from the row before."""
+    if crowded:
+        # Copies of a row start no run anyway, and could not be spread over blocks.
+        rows = rows.distinct()
     current = F.struct(*state)
     compared = sweep_by_id(rows, key, order, crowded, _state_before=previous(current))
     return compared.where(~current.eqNullSafe(F.col("_state_before"))).drop("_state_before")

@@ -42,7 +42,8 @@ def build_silver(spark: SparkSession, lake_root: str, sort: bool = True) -> dict
 
     Sorting clusters the files by order, at the price of one more shuffle. No report needs it.
     """
-    lake, stored = Lake(spark, lake_root), Inputs(spark, lake_root)
+    lake = Lake(spark, lake_root)
+    stored = lake.inputs()
     enrich = sorted_silver_lines if sort else silver_lines
     return {SILVER_LINES: lake.store(SILVER, SILVER_LINES, enrich(stored["order_item"], stored))}
 

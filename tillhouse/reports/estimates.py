@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_text, year_text
 from tillhouse.orders import dated_live_orders, purchases
+from tillhouse.session import shuffle_partitions
 from tillhouse.sources.lake import SILVER, Inputs
 
 DAILY_BUYER_SKETCHES = "daily_buyer_sketch"
@@ -80,13 +81,19 @@ def approx_amount_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
 def approx_heavy_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the products on more than 0.1% of order lines, in one scan and fixed memory.
 
-    Each task keeps a frequent-items sketch, and only those sketches are shuffled.
+    Each task keeps a frequent-items sketch. Only those are shuffled, and they are merged in two
+    steps, so that no one task has to take them all.
     """
     most = int(1 / _HEAVY_SHARE) * 2
-    lines = Inputs(spark, data_dir)["order_item"].dropna(subset="product_id")
-    summary = lines.agg(
-        F.expr(f"approx_top_k(product_id, {most}, {_TRACKED_PRODUCTS})").alias("frequent"),
-        F.count("*").alias("total_lines"),
+    sketch = f"approx_top_k_accumulate(product_id, {_TRACKED_PRODUCTS})"
+    frequent = f"approx_top_k_estimate(approx_top_k_combine(sketch, {_TRACKED_PRODUCTS}), {most})"
+    summary = (
+        Inputs(spark, data_dir)["order_item"]
+        .dropna(subset="product_id")
+        .groupBy(F.spark_partition_id() % shuffle_partitions(spark))
+        .agg(F.expr(sketch).alias("sketch"), F.count("*").alias("lines"))
+        .groupBy(F.lit("all"))
+        .agg(F.expr(frequent).alias("frequent"), F.sum("lines").alias("total_lines"))
     )
     return summary.select(
         F.inline("frequent").alias("product_id", "line_estimate"), "total_lines"

@@ -8,7 +8,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import with_keys, without_keys
+from tillhouse.operators.joins import union_all, with_keys, without_keys
 from tillhouse.session import IDS_PER_SLICE, shuffle_partitions
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.table import UNDIVIDED, Table, slice_name, slices_of
@@ -49,7 +49,7 @@ class KeyedTable:
         if not self.table.exists():
             self.append(rows)
         else:
-            self.rewrite(keys, lambda old: without_keys(old, keys, self.key).unionByName(rows))
+            self.rewrite(keys, lambda old: union_all([without_keys(old, keys, self.key), rows]))
 
     def rewrite(self, keys: DataFrame, edit: Callable[[DataFrame], DataFrame]) -> None:
         """Replace the slices that hold the ids in `keys` by what `edit` makes of their rows."""

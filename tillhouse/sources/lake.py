@@ -48,6 +48,13 @@ class Lake:
         table.replace(rows)
         return table.read()
 
+    def inputs(self, **given: DataFrame) -> Inputs:
+        """Open the stored setup and bronze tables."""
+        stored = Inputs(self.spark, self.root, **given)
+        if not stored.is_lake:
+            raise FileNotFoundError(f"{self.root} has no bronze layer")
+        return stored
+
     def table_names(self, layer: str) -> list[str]:
         """Find a layer's tables, skipping plain files, hidden entries and unfinished tables."""
         names = Files(self.spark, self.root).folders_in(join_path(self.root, layer))

@@ -15,7 +15,7 @@ from tillhouse.plans.gold import daily_figures
 from tillhouse.plans.silver import SILVER_LINES, silver_lines
 from tillhouse.schema import ORDER_COLUMNS, text_schema
 from tillhouse.sources.csv_lines import parse_lines
-from tillhouse.sources.lake import BRONZE, GOLD, SILVER, Inputs, Lake
+from tillhouse.sources.lake import BRONZE, GOLD, SILVER, Lake
 from tillhouse.sources.scratch import materialize
 from tillhouse.streaming.runner import append_once, read_arrivals, start_job
 
@@ -73,10 +73,9 @@ def mirror_changes(
 def append_silver_lines(lines: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
     """Enrich streamed order lines from the stored bronze tables, and append them to silver."""
     table = lake.sliced_table(SILVER, SILVER_LINES)
-    stored = Inputs(lake.spark, lake.root)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        append_once(table, batch_id, lambda: silver_lines(batch, stored))
+        append_once(table, batch_id, lambda: silver_lines(batch, lake.inputs()))
 
     return start_job(lines, lake, SILVER_LINES, handle, every)
 

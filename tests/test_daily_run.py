@@ -92,9 +92,8 @@ def built(spark, tmp_path_factory):
     root = str(folder / "lake")
     other = [RAW_FILES["order"][0] + ",note", "1,1,5,USD,2020-12-01,hello"]
     refresh(spark, write_raw(folder / "yesterday", order=other), root, warehouse, run_date=RUN_DATE)
-    return root, warehouse, refresh(
-        spark, write_raw(folder / "today"), root, warehouse, "gold", RUN_DATE
-    )
+    run = refresh(spark, write_raw(folder / "today"), root, warehouse, run_date=RUN_DATE)
+    return root, warehouse, run.tables("warehouse")
 
 
 def test_a_run_publishes_the_reports_whatever_came_before(built):

@@ -1,12 +1,14 @@
 """How raw text is read. The junk values are made up."""
 
 from datetime import date, datetime
+from itertools import chain, product
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from tests.compare import rows_of
-from tests.made_up import frame
+from tests.compare import assert_same_rows, fetch, rows_of
+from tests.made_up import arrow_table, frame
 from tillhouse.functions import readings
 from tillhouse.functions.dates import iso_week_year, month_before, month_text, utc_day, utc_hour
 
@@ -63,6 +65,31 @@ def test_readings_do_not_depend_on_the_session(spark, configure, reading, ansi,
     assert dict(rows_of(texts.select("text", reading("text")))) == expected
 
 
+@pytest.mark.parametrize("zone", ["UTC", "Asia/Kolkata"])
+def test_readings_agree_with_duckdb_on_all_mixes_of_parts(spark, configure, tmp_path, zone):
+    configure({"spark.sql.session.timeZone": zone})
+    numbers = product(
+        ["", " ", "+", "-"],
+        ["", "0", "02", "2147483648"],
+        ["", ".", ".995", ",5"],
+        ["", "E+2", "x"],
+    )
+    moments = product(
+        ["2024-02-29", "2023-02-29", "\t1969-12-31"],
+        ["", " ", "T", "t"],
+        ["", "23:59:59", "24:00:00", "00:00:60"],
+        ["", ".5"],
+        ["", "Z", "-05:30", "\n", "?"],
+    )
+    texts = arrow_table([("".join(parts),) for parts in chain(numbers, moments)], "text string")
+    pq.write_table(texts, tmp_path / "texts.parquet")
+    in_sql = ", ".join("{{ %s(text) }}" % reading.__name__ for reading in CASES)
+    assert_same_rows(
+        spark.read.parquet(str(tmp_path)).select("text", *[reading("text") for reading in CASES]),
+        fetch(str(tmp_path), f"SELECT text, {in_sql} FROM texts"),
+    )
+
+
 def test_line_value_is_exact_and_takes_halves_away_from_zero(spark):
     rows = [("0.5", "0.05"), ("-0.5", "0.05"), ("0.145", "1"), ("2", "1.005"), ("two", "1")]
     values = frame(spark, rows, "q string, p string").select(readings.line_cents("q", "p"))

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.changes.merge import merge_changes
 from tillhouse.changes.restatement import restate_days
-from tillhouse.operators.joins import without_keys
+from tillhouse.operators.joins import with_keys, without_keys
 from tillhouse.plans.gold import lake_with_silver
 from tillhouse.plans.silver import SILVER_LINES, silver_lines
 from tillhouse.session import run_together
@@ -45,8 +45,7 @@ def refresh_silver(lake: Lake, order_changes: DataFrame, line_changes: DataFrame
     affected = materialize(
         without_keys(of_changed_orders, line_changes, _LINE).union(lines.rows_for(line_changes))
     )
-    their_orders = orders.table.read(orders.slices_for(affected))
-    fresh = silver_lines(affected, lake.inputs(order=their_orders))
+    fresh = enrich_batch(lake, affected)
 
     def swap(stored: DataFrame) -> DataFrame:
         kept = without_keys(without_keys(stored, order_changes, _ORDER), line_changes, _LINE)
@@ -54,3 +53,10 @@ def refresh_silver(lake: Lake, order_changes: DataFrame, line_changes: DataFrame
 
     touched = affected.select(_LINE).union(line_changes.select(_LINE))
     KeyedTable(lake.sliced_table(SILVER, SILVER_LINES), _LINE).rewrite(touched, swap)
+
+
+def enrich_batch(lake: Lake, lines: DataFrame) -> DataFrame:
+    """Enrich some materialized lines, shuffling only the orders and products that they name."""
+    orders = KeyedTable(lake.sliced_table(BRONZE, "order"), _ORDER).rows_for(lines)
+    products = with_keys(lake.read(BRONZE, "product"), lines, "product_id")
+    return silver_lines(lines, lake.inputs(order=orders, product=products))

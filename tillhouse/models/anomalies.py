@@ -55,13 +55,12 @@ def _attempts(inputs: Inputs) -> DataFrame:
         .agg(F.min("customer_id").alias("buyer_id"), F.min("currency").alias("currency"))
     )
     owners = (
-        inputs["payment_method"].groupBy("payment_method_id").agg(
-            F.min("customer_id").alias("owner")
-        )
-    )
-    attempts = balanced_join(
-        typed_payments(inputs["payment"].distinct()), orders, "order_id", "left"
+        inputs["payment_method"]
+        .groupBy("payment_method_id")
+        .agg(F.min("customer_id").alias("owner"))
     )
+    payments = typed_payments(inputs["payment"].distinct())
+    attempts = balanced_join(payments, orders, "order_id", "left")
     return balanced_join(attempts, owners, "payment_method_id", "left").select(
         "payment_id",
         "order_id",
@@ -102,10 +101,9 @@ def _surprises() -> dict[str, Column]:
 
     def expected(total: str, count: str, own: Column, usual: Column) -> Column:
         """The customer's mean without the case at hand, pulled towards the usual one."""
-        others, other_count = F.zeroifnull(customer[total] - own), F.zeroifnull(customer[count] - 1)
-        return (F.greatest(others, F.lit(0)) + _PRIOR_PAYMENTS * usual) / (
-            other_count + _PRIOR_PAYMENTS
-        )
+        other_total = F.greatest(customer[total] - own, F.lit(0))
+        other_count = F.zeroifnull(customer[count] - 1)
+        return (other_total + _PRIOR_PAYMENTS * usual) / (other_count + _PRIOR_PAYMENTS)
 
     def rarity(event: str, times: Column) -> Column:
         usual = (everyone[event] + 1) / (everyone["attempts"] + 2)

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillhouse.operators.cooccurrence import frequent_pairs
 from tillhouse.operators.joins import balanced_join, union_all
 from tillhouse.operators.ordered import sum_before, sweep, top_per_group
-from tillhouse.orders import purchases
+from tillhouse.orders import live_orders, purchases
 from tillhouse.sources.lake import Inputs
 from tillhouse.sources.scratch import materialize
 
@@ -29,8 +29,8 @@ def product_recommendations(
 ) -> DataFrame:
     """Recommend products that each customer has not bought, from the purchases before `cutoff`."""
     inputs = Inputs(spark, data_dir)
-    past = purchases(inputs["order_item"], inputs["order"]).where(F.col("order_day") < cutoff)
-    return recommend(materialize(past.select("customer_id", "product_id").distinct()), count)
+    past = live_orders(inputs["order"]).where(F.col("order_day") < cutoff)
+    return recommend(materialize(purchases(inputs["order_item"], past).distinct()), count)
 
 
 def recommend(owned: DataFrame, count: int) -> DataFrame:

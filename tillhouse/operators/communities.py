@@ -90,7 +90,5 @@ def _merge(arcs: DataFrame, placed: DataFrame) -> DataFrame:
 def _modularity(arcs: DataFrame, total: float) -> float:
     """Return the modularity of the division in which every node is a community."""
     inner = F.sum(F.when(F.col("source") == F.col("target"), F.col("weight")).otherwise(0))
-    parts = arcs.groupBy("source").agg(
-        (inner / total - (F.sum("weight") / total) ** 2).alias("part")
-    )
-    return parts.agg(F.sum("part")).first()[0] or 0.0
+    part = inner / total - (F.sum("weight") / total) ** 2
+    return arcs.groupBy("source").agg(part.alias("part")).agg(F.sum("part")).first()[0] or 0.0

@@ -65,8 +65,11 @@ def live_lines(lines: DataFrame, orders: DataFrame) -> DataFrame:
     return with_keys(lines, orders.where(is_live()), "order_id")
 
 
-def purchases(lines: DataFrame, orders: DataFrame) -> DataFrame:
-    """Pair each line's `product_id` with the `customer_id` and `order_day` of its live order."""
-    buyers = live_orders(orders).select("order_id", "customer_id", "order_day")
-    bought = balanced_join(lines.select("order_id", "product_id"), buyers, "order_id")
-    return bought.where(F.col("product_id").isNotNull() & F.col("customer_id").isNotNull())
+def purchases(lines: DataFrame, orders: DataFrame, *details: Column) -> DataFrame:
+    """Pair each line's `product_id` with its order's `customer_id` and `details`, none null.
+
+    The orders are made distinct first, so that copies of one don't multiply its lines.
+    """
+    buyers = orders.select("order_id", "customer_id", *details).dropna().distinct()
+    products = lines.select("order_id", "product_id").dropna()
+    return balanced_join(products, buyers, "order_id").drop("order_id")

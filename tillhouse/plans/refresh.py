@@ -121,8 +121,8 @@ def refresh(
     layer: str = GOLD,
     run_date: date | None = None,
     run_id: str | None = None,
-) -> dict[str, DataFrame]:
-    """Rebuild every layer, publish one, and return its warehouse tables.
+) -> DailyRun:
+    """Rebuild every layer from the raw files, publish one, and return the finished run.
 
     Pass the `run_id` of a stopped run to resume it. Without one, everything is rebuilt.
     """
@@ -130,4 +130,4 @@ def refresh(
     log.info("run id %s", run_id)
     run = DailyRun(spark, raw_folder, lake_root, warehouse, run_id, layer, run_date)
     run.attempt()
-    return run.tables(WAREHOUSE)
+    return run

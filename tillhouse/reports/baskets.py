@@ -10,7 +10,7 @@ from tillhouse.operators.cooccurrence import frequent_pairs, frequent_sets
 from tillhouse.operators.joins import balanced_join
 from tillhouse.operators.pagerank import pagerank
 from tillhouse.operators.similarity import similar_sets
-from tillhouse.orders import live_lines, purchases
+from tillhouse.orders import live_lines, live_orders, purchases
 from tillhouse.sources.lake import Inputs
 from tillhouse.sources.scratch import materialize
 
@@ -40,15 +40,14 @@ def product_pairs(spark: SparkSession, data_dir: str, min_baskets: int = LINK_BA
     for side in ("a", "b"):
         pairs = balanced_join(pairs, popularity.toDF(f"item_{side}", side), f"item_{side}")
     together = F.col("pair_count")
+    lift = together.cast("double") * basket_count / (F.col("a").cast("double") * F.col("b"))
     return pairs.select(
         F.col("item_a").alias("product_a"),
         F.col("item_b").alias("product_b"),
         together,
         (together / F.col("a")).alias("confidence_a"),
         (together / F.col("b")).alias("confidence_b"),
-        (together.cast("double") * basket_count / (F.col("a").cast("double") * F.col("b"))).alias(
-            "lift"
-        ),
+        lift.alias("lift"),
     )
 
 
@@ -82,7 +81,7 @@ def similar_products(
 ) -> DataFrame:
     """Find pairs of products whose buyers overlap, as a share of the buyers of either."""
     inputs = Inputs(spark, data_dir)
-    buyers = purchases(inputs["order_item"], inputs["order"]).select("product_id", "customer_id")
+    buyers = purchases(inputs["order_item"], live_orders(inputs["order"]))
     audiences = materialize(buyers.distinct().toDF("set_id", "element"))
     pairs = similar_sets(audiences, threshold, min_buyers)
     return pairs.toDF("product_a", "product_b", "shared_buyers", "similarity")

@@ -13,7 +13,7 @@ from tillhouse.functions.text import lower_trimmed
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.joins import balanced_join, union_all
 from tillhouse.operators.ordered import sum_before, sweep
-from tillhouse.orders import dated_live_orders, is_live, live_orders
+from tillhouse.orders import dated_live_orders, is_live, live_orders, purchases
 from tillhouse.schema import EXPORT_DATE
 from tillhouse.sources.lake import Inputs
 from tillhouse.sources.scratch import materialize
@@ -24,13 +24,15 @@ TOP_SCORE = 5
 def customer_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give one row per customer: addresses, methods, orders, products, failures and rhythm."""
     inputs = Inputs(spark, data_dir)
-    orders, methods = inputs["order"], inputs["payment_method"]
+    orders = inputs["order"]
+    methods = inputs["payment_method"].select("customer_id", "payment_method_id")
     buyers = orders.where(is_live()).select("order_id", "customer_id")
-    bought = balanced_join(inputs["order_item"], buyers, "order_id")
-    failed = balanced_join(inputs["payment"].where(~flag("success")), methods, "payment_method_id")
+    bought = purchases(inputs["order_item"], buyers)
+    failures = inputs["payment"].where(~flag("success"))
+    failed = balanced_join(failures, methods.distinct(), "payment_method_id")
     belongings = {
         "address_count": inputs["address"].select("customer_id", "address_id"),
-        "method_count": methods.select("customer_id", "payment_method_id"),
+        "method_count": methods,
         "order_count": buyers.select("customer_id", "order_id"),
         "product_count": bought.select("customer_id", "product_id"),
         "failed_payments": failed.select("customer_id", "payment_id"),

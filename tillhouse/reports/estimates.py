@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import month_text, year_text
-from tillhouse.orders import dated_live_orders, purchases
+from tillhouse.orders import dated_live_orders, live_orders, purchases
 from tillhouse.session import shuffle_partitions
 from tillhouse.sources.lake import SILVER, Inputs
 
@@ -26,12 +26,9 @@ _HEAVY_SHARE = 0.00075
 def approx_product_buyers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Estimate each product's distinct buyers per year and, by merging the years, over all time."""
     inputs = Inputs(spark, data_dir)
-    yearly = (
-        purchases(inputs["order_item"], inputs["order"])
-        .where(F.col("order_day").isNotNull())
-        .groupBy("product_id", F.trunc("order_day", "year").alias("year"))
-        .agg(_buyer_sketch())
-    )
+    year = F.trunc("order_day", "year").alias("year")
+    bought = purchases(inputs["order_item"], live_orders(inputs["order"]), year)
+    yearly = bought.groupBy("product_id", "year").agg(_buyer_sketch())
     return (
         yearly.withColumn("period_name", F.explode(F.array(year_text("year"), F.lit("all"))))
         .groupBy("product_id", "period_name")

@@ -117,9 +117,14 @@ def dormant_products(
 ) -> DataFrame:
     """List the catalogue products that have never sold, or not in the last `idle_limit` days."""
     inputs = Inputs(spark, data_dir)
-    orders = live_orders(inputs["order"]).where(F.col("order_day") < run_date)
+    orders = (
+        live_orders(inputs["order"])
+        .where(F.col("order_day") < run_date)
+        .groupBy("order_id")
+        .agg(F.max("order_day").alias("order_day"))
+    )
     last_sales = (
-        balanced_join(inputs["order_item"], orders.select("order_id", "order_day"), "order_id")
+        balanced_join(inputs["order_item"], orders, "order_id")
         .groupBy("product_id")
         .agg(F.max("order_day").alias("last_sold_day"))
     )

@@ -64,10 +64,8 @@ class Table:
         limit = 1
         while self._has_marker(limit):
             limit *= 2
-        known = limit // 2
-        return known + bisect_left(
-            range(known + 1, limit), True, key=lambda n: not self._has_marker(n)
-        )
+        unsure = range(limit // 2 + 1, limit)
+        return limit // 2 + bisect_left(unsure, True, key=lambda n: not self._has_marker(n))
 
     def notes(self) -> dict[str, Any]:
         """Return what writers have recorded together with their rows."""

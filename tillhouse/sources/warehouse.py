@@ -42,12 +42,21 @@ class CatalogWarehouse:
             folder = join_path(self._location, dataset).replace("\\", "\\\\").replace("'", "\\'")
             statement += f" LOCATION '{folder}'"
         self._spark.sql(statement)
-        rows.write.mode("overwrite").saveAsTable(self._identifier(dataset, table))
+        writer = rows.write.mode("overwrite")
+        if self._is_in_memory():
+            # Such a catalog has forgotten earlier runs, and refuses the folders that they left.
+            home = self._spark.catalog.getDatabase(self._identifier(dataset)).locationUri
+            writer = writer.option("path", join_path(home, f"{table}-{uuid.uuid4().hex[:12]}"))
+        writer.saveAsTable(self._identifier(dataset, table))
 
     def table_names(self, dataset: str) -> list[str]:
         listed = self._spark.sql(f"SHOW TABLES IN {self._identifier(dataset)}").collect()
         return sorted(row.tableName for row in listed if not row.isTemporary)
 
+    def _is_in_memory(self) -> bool:
+        kind = self._spark.conf.get("spark.sql.catalogImplementation")
+        return kind == "in-memory" and "." not in self._prefix
+
     def _identifier(self, dataset: str, *table: str) -> str:
         parts = [*(self._prefix + dataset).split("."), *table]
         return ".".join(quoted(part) for part in parts)

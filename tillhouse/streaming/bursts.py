@@ -49,9 +49,8 @@ def update_bursts(lake: Lake, orders: DataFrame) -> None:
     new = materialize(
         orders.select("customer_id", instant("order_date").alias("at"), "order_id").dropna()
     )
-    days = log.notes().get("slice_days") or math.ceil(
-        _DAYS_TO_DIVIDE / shuffle_partitions(lake.spark)
-    )
+    default_days = math.ceil(_DAYS_TO_DIVIDE / shuffle_partitions(lake.spark))
+    days = log.notes().get("slice_days", default_days)
     slice_of = partial(period_number, seconds=days * SECONDS_PER_DAY)
     log.append(new, slice_of("at"), {"slice_days": days})
 

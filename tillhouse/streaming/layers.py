@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from tillhouse.changes.incremental import enrich_batch
 from tillhouse.changes.merge import merge_changes
 from tillhouse.functions.readings import cents, instant
 from tillhouse.operators.joins import balanced_join
 from tillhouse.orders import is_live
 from tillhouse.plans.gold import daily_figures
-from tillhouse.plans.silver import SILVER_LINES, silver_lines
+from tillhouse.plans.silver import SILVER_LINES
 from tillhouse.schema import ORDER_COLUMNS, text_schema
 from tillhouse.sources.csv_lines import parse_lines
 from tillhouse.sources.lake import BRONZE, GOLD, SILVER, Lake
@@ -75,7 +76,7 @@ def append_silver_lines(lines: DataFrame, lake: Lake, every: str | None = None)
     table = lake.sliced_table(SILVER, SILVER_LINES)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        append_once(table, batch_id, lambda: silver_lines(batch, lake.inputs()))
+        append_once(table, batch_id, lambda: enrich_batch(lake, materialize(batch)))
 
     return start_job(lines, lake, SILVER_LINES, handle, every)
 

@@ -25,11 +25,11 @@ def alert_stalled_lines(
     changes: DataFrame, lake: Lake, every: str | None = None, limit_hours: int = 48
 ) -> StreamingQuery:
     """Keep a table of the stays in an open status that lasted, or last, over `limit_hours`."""
-    return start_job(
-        changes, lake, STALLED_LINES, lambda batch, _: update_stalls(
-            lake, batch, limit_hours
-        ), every
-    )
+
+    def handle(batch: DataFrame, _: int) -> None:
+        update_stalls(lake, batch, limit_hours)
+
+    return start_job(changes, lake, STALLED_LINES, handle, every)
 
 
 def update_stalls(lake: Lake, changes: DataFrame, limit_hours: int) -> None:
@@ -46,10 +46,8 @@ def update_stalls(lake: Lake, changes: DataFrame, limit_hours: int) -> None:
     state = F.when(F.col("op") != DELETE, code("status")).alias("status_code")
     events = materialize(changes.select(_LINE, *CHANGE_ORDER, state))
     log.append(events)
-    times = [
-        events.agg(F.max(F.unix_micros("changed_at"))).first()[0], watch_list.notes().get("now")
-    ]
-    now = max((time for time in times if time is not None), default=None)
+    earlier_now = F.lit(watch_list.notes().get("now"))
+    (now,) = events.agg(F.greatest(F.max(F.unix_micros("changed_at")), earlier_now)).first()
     stay = F.coalesce(F.unix_micros("left_at"), F.lit(now)) - F.unix_micros("entered_at")
     overdue = stay > limit_hours * SECONDS_PER_HOUR * MICROS_PER_SECOND
 

@@ -110,6 +110,13 @@ def test_results_are_sorted(spark, built):
     assert rows_of(gold.gold_top_products_last_month(spark, root)) == REPORTS[gold.TOP_PRODUCTS]
 
 
+def test_the_top_ten_can_leave_out_earlier_years(spark, built):
+    top = gold.top_products_last_month(
+        steps.project_order_line(spark, built[0]), RUN_DATE, count=2, by_year=True
+    )
+    assert rows_of(top) == [("2", "Gadget", 3.0), ("1", "Widget", 2.0)]
+
+
 def test_the_top_ten_breaks_ties_as_text_and_defaults_to_today(spark):
     last_month = (today().month - 2) % 12 + 1
     rows = [(str(n), "Thing", "1", "Open", last_month) for n in range(1, 13)]

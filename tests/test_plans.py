@@ -5,10 +5,11 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from tests.compare import assert_same_rows
 from tillhouse.operators.joins import balanced_join, multiplying_left_join, with_keys
 from tillhouse.plans import gold
 from tillhouse.plans.silver import SILVER_LINES, silver_lines
-from tillhouse.reports.products import monthly_top_products
+from tillhouse.reports.products import monthly_top_products, product_weekly_by_year
 from tillhouse.session import CROWDED_KEY_ROWS
 from tillhouse.sources.lake import Inputs
 
@@ -77,6 +78,13 @@ def test_the_top_ten_prunes_the_scan_and_avoids_a_full_sort(
     assert "order_amount" not in plan
 
 
+def test_product_reports_on_a_lake_read_silver_instead_of_joining(spark, small_export, final_plan):
+    lake = gold.lake_with_silver(spark, small_export, None)
+    from_silver = product_weekly_by_year(spark, lake.root)
+    assert "Join" not in final_plan(from_silver)
+    assert_same_rows(from_silver, product_weekly_by_year(spark, small_export))
+
+
 def test_monthly_rankings_are_cut_before_the_shuffle(spark, small_export, final_plan):
     plan = final_plan(monthly_top_products(spark, small_export))
     assert re.search(r"WindowGroupLimit .* 10, Partial", plan)

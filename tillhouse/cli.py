@@ -40,6 +40,7 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "run_date": {"type": date.fromisoformat, "help": "yyyy-MM-dd; today by default"},
     "run_id": {"help": "name of the run; give it again to resume"},
     "sort": {"action": argparse.BooleanOptionalAction, "help": "cluster the files by order"},
+    "by_year": {"action": "store_true", "help": "leave earlier years out of last month's top ten"},
     "statement": {"help": "Spark SQL"},
     "folder": {"help": "new folder to write to"},
     "order_changes": {"help": "Parquet files of order changes"},

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import day_text, month_before, today
-from tillhouse.functions.readings import cents, number
+from tillhouse.functions.readings import cents, number, written_date
 from tillhouse.operators.joins import union_all
 from tillhouse.orders import is_live, is_sold, order_day
 from tillhouse.plans.silver import (
@@ -39,16 +39,20 @@ TOP_PRODUCT_COUNT = 10
 
 
 def build_gold(
-    spark: SparkSession, lake_root: str, run_date: date | None = None
+    spark: SparkSession, lake_root: str, run_date: date | None = None, by_year: bool = False
 ) -> dict[str, DataFrame]:
-    """Replace the four gold tables, and return them as stored. The run date defaults to today."""
+    """Replace the four gold tables, and return them as stored.
+
+    The run date defaults to today. With `by_year`, last month's best sellers leave out the same
+    month of earlier years.
+    """
     lake = Lake(spark, lake_root)
     lines = lake.read(SILVER, SILVER_LINES)
     days = materialize(daily_figures(lake.read(BRONZE, "order")))
     reports = {
         **{name: daily_report(days, measure) for name, measure in DAILY_REPORTS.items()},
         PRODUCT_WEEKLY: product_weekly(lines),
-        TOP_PRODUCTS: top_products_last_month(lines, run_date),
+        TOP_PRODUCTS: top_products_last_month(lines, run_date, by_year=by_year),
     }
     stored = run_together(spark, lambda name: lake.store(GOLD, name, reports[name]), reports)
     return dict(zip(reports, stored))
@@ -84,10 +88,13 @@ def product_weekly(lines: DataFrame) -> DataFrame:
 
 
 def top_products_last_month(
-    lines: DataFrame, run_date: date | None = None, count: int = TOP_PRODUCT_COUNT
+    lines: DataFrame,
+    run_date: date | None = None,
+    count: int = TOP_PRODUCT_COUNT,
+    by_year: bool = False,
 ) -> DataFrame:
     """Find the best sellers of the month before the run date, which defaults to today."""
-    return best_sellers(lines.where(is_sold() & in_month_before(run_date)), count)
+    return best_sellers(lines.where(is_sold() & in_month_before(run_date, by_year)), count)
 
 
 def best_sellers(lines: DataFrame, count: int = TOP_PRODUCT_COUNT) -> DataFrame:
@@ -102,13 +109,21 @@ def units_by_product(lines: DataFrame, *periods: str) -> DataFrame:
     return lines.groupBy("product_id", "product_name", *periods).agg(total)
 
 
-def in_month_before(run_date: date | None) -> Column:
-    """Test an enriched line: its month number is that of the month before the run date."""
-    return F.col("order_month") == F.month(month_before(F.lit(run_date or today())))
+def in_month_before(run_date: date | None, by_year: bool = False) -> Column:
+    """Test an enriched line for the month before the run date: of any year, unless `by_year`."""
+    then = month_before(F.lit(run_date or today()))
+    same_month = F.col("order_month") == F.month(then)
+    return same_month & (F.col("order_year") == F.year(then)) if by_year else same_month
 
 
 def report_lines(inputs: Inputs) -> DataFrame:
-    """Enrich raw lines as far as the product reports need, without a stored silver table."""
+    """Return the lines behind the product reports: a lake's silver table, if it has one.
+
+    Otherwise the raw lines are enriched as far as those reports need. Orders come first, so that a
+    report's filter on them thins the lines out before the join on products.
+    """
+    if inputs.is_lake and (silver := inputs.lake(None).table(SILVER, SILVER_LINES)).exists():
+        return silver.read().withColumn("written_date", written_date("order_utc_date"))
     lines = inputs["order_item"].select("order_id", "product_id", "quantity")
     return with_product_name(with_order(lines, inputs), inputs)
 

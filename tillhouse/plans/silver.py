@@ -19,6 +19,7 @@ from tillhouse.sources.scratch import scratch_path
 
 SILVER_LINES = "order_item_silver"
 SILVER_INPUTS = ("order_item", "order", "product", *LOOKUPS)
+# The columns of the silver table, in their stored order.
 SILVER_COLUMNS = (
     "order_id",
     "order_status",

@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterable
 from datetime import date
 
+# The nine tables of an export.
 ENTITIES = ("address", "customer", "order", "order_item", "payment", "payment_method", "product")
 LOOKUPS = ("order_status_lookup", "order_item_status_lookup")
 

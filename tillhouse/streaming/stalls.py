@@ -33,7 +33,7 @@ def alert_stalled_lines(
 
 
 def update_stalls(lake: Lake, changes: DataFrame, limit_hours: int) -> None:
-    """Judge anew the lines that changed, and those whose time ran out without a change.
+    """Assess anew the lines that changed, and those whose time ran out without a change.
 
     The time is the feed's own: its latest `changed_at` so far. A watch list holds the unfinished
     stays that are not overdue yet, so it never outgrows `limit_hours` of traffic. It is written

@@ -8,11 +8,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tillhouse.functions.dates import utc_day
 from tillhouse.functions.readings import number
+from tillhouse.operators.joins import with_keys, without_keys
 from tillhouse.operators.ordered import top_per_group
 from tillhouse.schema import CHANGE_ORDER, INSERT
 from tillhouse.sources.lake import GOLD, STATE, Lake
 from tillhouse.sources.scratch import materialize
-from tillhouse.sources.table import slices_of
+from tillhouse.sources.table import Table, slices_of
 from tillhouse.streaming.runner import start_job
 
 TRENDING_PRODUCTS = "trending_product"
@@ -28,24 +29,21 @@ def rank_trending_products(
 
 
 def update_ranking(lake: Lake, changes: DataFrame, count: int) -> None:
-    """Rank anew the windows that a batch adds lines to, from a log that is divided by day.
-
-    A repeated delivery lands on the same day as the first, so it is dropped there, however late.
-    """
+    """Rank anew the windows that a batch has lines in, from a log that is divided by day."""
     log = lake.sliced_table(STATE, "inserted_line")
     ranking = lake.sliced_table(GOLD, TRENDING_PRODUCTS)
     inserts = materialize(
         changes.where(F.col("op") == INSERT)
         .select(*CHANGE_ORDER, "product_id", number("quantity").alias("quantity"))
         .dropna()
+        .distinct()
     )
-    log.append(inserts, utc_day("changed_at"))
+    _log_once(log, inserts)
 
     windows = inserts.select(_sliding_window()).distinct()
-    days = windows.select(F.explode(F.array("window.start", "window.end")).alias("moment"))
+    edges = windows.select(F.explode(F.array("window.start", "window.end")).alias("moment"))
     totals = (
-        log.read(slices_of(days, utc_day("moment")))
-        .distinct()
+        log.read(slices_of(edges, utc_day("moment")))
         .groupBy(_sliding_window(), "product_id")
         .agg(F.sum("quantity").alias("units"))
         .select(F.col("window.start").alias("window_start"), "product_id", "units")
@@ -61,5 +59,14 @@ def update_ranking(lake: Lake, changes: DataFrame, count: int) -> None:
     ranking.replace(ranked)
 
 
+def _log_once(log: Table, inserts: DataFrame) -> None:
+    """Log the new inserts. A repeat, however late, finds its first copy on the same day."""
+    day = utc_day("changed_at")
+    if log.exists():
+        repeats = with_keys(log.read(slices_of(inserts, day)), inserts, "change_id")
+        inserts = without_keys(inserts, repeats, "change_id")
+    log.append(inserts, day)
+
+
 def _sliding_window() -> Column:
     return F.window("changed_at", "24 hours", "6 hours")

@@ -33,6 +33,7 @@ def skewed(spark, configure):
             "spark.sql.shuffle.partitions": 32,
             "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "50k",
             "spark.sql.adaptive.advisoryPartitionSizeInBytes": "50k",
+            "spark.sql.adaptive.coalescePartitions.minPartitionSize": "10k",
             CROWDED_KEY_ROWS: 1_000,
         }
     )
@@ -52,9 +53,16 @@ def test_a_hot_key_is_split_even_when_an_aggregate_follows(skewed, final_plan):
     assert "skew=true" in final_plan(distinct.agg(F.count("*")))
 
 
-def test_a_hot_key_on_the_right_of_a_left_join_is_split(spark, skewed, final_plan):
-    joined = multiplying_left_join(spark.range(1_000).toDF("key"), skewed, "key")
-    assert "skew=true" in final_plan(joined.agg(F.max("payload")))
+def test_a_hot_key_on_the_right_of_a_left_join_is_spread_by_salting(spark, skewed, configure):
+    configure({"spark.sql.adaptive.skewJoin.enabled": False})
+
+    def busiest_share(rows):
+        tasks = rows.withColumn("task", F.spark_partition_id()).toPandas().task
+        return tasks.value_counts(normalize=True).max()
+
+    left = spark.range(1_000).toDF("key")
+    assert busiest_share(left.join(skewed, "key", "left")) > 0.9
+    assert busiest_share(multiplying_left_join(left, skewed, "key")) < 0.25
 
 
 def test_silver_broadcasts_by_size_alone_and_stays_in_the_jvm(

@@ -11,10 +11,11 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.text import quoted
+from tillhouse.functions.text import named, quoted
 from tillhouse.operators.skew import crowded_keys, is_one_of
+from tillhouse.session import shuffle_partitions
 
-_ROUTE = "_route"
+_ROUTE, _SALT = "_route", "_salt"
 
 
 def balanced_join(
@@ -44,15 +45,27 @@ def multiplying_left_join(
     """Left-join to a table whose key is meant to be unique but may repeat any number of times.
 
     Spark can split only the left side of a left join. A key that crowds the right side is sure to
-    match, so it goes through an inner join, where both sides can be split. Such keys are looked
-    for in `right`, or in `sampled` if that has the same keys and is cheaper to read.
+    match, so it goes through a salted inner join instead. Such keys are looked for in `right`, or
+    in `sampled` if that has the same keys and is cheaper to read.
     """
     crowded = crowded_keys(right if sampled is None else sampled, key)
     if not crowded:
         return balanced_join(left, right, key, "left")
     hot = is_one_of(key, crowded)
     ordinary = balanced_join(left.where(~hot), right.where(~hot), key, "left")
-    return ordinary.unionByName(balanced_join(left.where(hot), right.where(hot), key))
+    return ordinary.unionByName(salted_join(left.where(hot), right.where(hot), key))
+
+
+def salted_join(few: DataFrame, many: DataFrame, key: str) -> DataFrame:
+    """Inner-join by dealing `many` out over the cluster, and copying `few` to each part.
+
+    The salt comes from a row's values and its input partition. That spreads identical rows too, and
+    unlike a random salt it comes out the same when a lost task is run again.
+    """
+    parts = shuffle_partitions(many.sparkSession)
+    salt = F.pmod(F.xxhash64(*map(named, many.columns), F.spark_partition_id()), F.lit(parts))
+    copied = few.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+    return balanced_join(copied, many.withColumn(_SALT, salt.cast("int")), [key, _SALT]).drop(_SALT)
 
 
 def with_keys(rows: DataFrame, members: DataFrame, key: str) -> DataFrame:

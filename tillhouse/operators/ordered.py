@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.functions.readings import as_column
 from tillhouse.operators.skew import is_one_of
+from tillhouse.sources.scratch import materialize
 
 Order = Sequence[Column | str]
 
@@ -111,7 +112,8 @@ def sweep_by_id(
     plain = {name: spec.over(window) for name, spec in columns.items()}
     if not crowded:
         return rows.withColumns(plain)
-    hot = is_one_of(key, crowded)
+    # Written out first: the branches then share one evaluation, and earlier joins stay balanced.
+    rows, hot = materialize(rows), is_one_of(key, crowded)
     in_blocks = sweep(rows.where(hot), [key], order, **columns)
     return rows.where(~hot).withColumns(plain).unionByName(in_blocks)
 

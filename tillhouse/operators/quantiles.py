@@ -24,7 +24,7 @@ def exact_quantiles(
     counts = materialize(
         rows.dropna(subset=value).groupBy(F.struct(*keys).alias("group"), value).count()
     )
-    sizes = counts.groupBy("group").agg(F.sum("count").alias("size"))
+    sizes = materialize(counts.groupBy("group").agg(F.sum("count").alias("size")))
     ranked = sweep(counts, ["group"], [value], below=sum_before("count")).fillna(0, "below")
     below, count = F.col("below"), F.col("count")
 

@@ -3,11 +3,13 @@
 from pathlib import Path
 from types import SimpleNamespace
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, rows_of
-from tests.made_up import frame
+from tests.made_up import at, frame
 from tillhouse.session import IDS_PER_SLICE, TABLE_FORMAT
 from tillhouse.sources.files import Files
 from tillhouse.sources.keyed import KeyedTable
@@ -145,6 +147,13 @@ def test_inputs_are_adopted_without_copying(spark, small_export, lake, tmp_path)
     assert second.read("bronze", "order").inputFiles() == export["order"].inputFiles()
 
 
+def test_timestamps_without_a_zone_are_read_as_utc(spark, configure, tmp_path):
+    configure({"spark.sql.session.timeZone": "Asia/Tokyo"})
+    pq.write_table(pa.table({"changed_at": [at(1.001)]}), tmp_path / "order_change.parquet")
+    changes = Inputs(spark, str(tmp_path))["order_change"]
+    assert (changes.dtypes, rows_of(changes)) == ([("changed_at", "timestamp")], [(at(1.001),)])
+
+
 def test_scratch_space_lies_in_the_checkpoint_folder(spark):
     files = materialize(spark.range(3)).inputFiles()
     assert files and all(spark.conf.get("spark.checkpoint.dir") in path for path in files)

@@ -23,7 +23,7 @@ from tillhouse.plans.refresh import refresh
 from tillhouse.plans.silver import build_silver
 from tillhouse.session import get_session
 from tillhouse.sources.csv_files import export_csv
-from tillhouse.sources.lake import Inputs, Lake
+from tillhouse.sources.lake import Inputs, Lake, read_parquet
 from tillhouse.streaming.jobs import STREAM_JOBS, start_stream
 
 # How each parameter of a command is given. One without a default is a required option.
@@ -70,7 +70,7 @@ def merge_feeds(
     spark: SparkSession, lake_root: str, order_changes: str, line_changes: str
 ) -> DataFrame:
     """Carry changes into bronze, silver and the daily reports, and list the days that moved."""
-    feeds = [spark.read.parquet(path) for path in (order_changes, line_changes)]
+    feeds = [read_parquet(spark, path) for path in (order_changes, line_changes)]
     return apply_feeds(Lake(spark, lake_root), *feeds)
 
 

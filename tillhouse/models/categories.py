@@ -10,9 +10,10 @@ from tillhouse.session import shuffle_partitions
 from tillhouse.sources.lake import Inputs
 from tillhouse.sources.scratch import materialize
 
-# Every product is given this word, so that it meets every category even if it has no text.
+# Every product is given this word. Its uses count each category's products, which is the prior,
+# and through it a product meets every category even if it has no text.
 _ANY_PRODUCT = ""
-# Imagined further uses of each word, spread over the categories by their size.
+# Imagined further uses of each word, spread over the categories by their share of all words.
 _PRIOR_USES = 10
 
 
@@ -38,22 +39,20 @@ def product_category_fill(spark: SparkSession, data_dir: str) -> DataFrame:
 def _best_category(words: DataFrame) -> DataFrame:
     known = words.dropna(subset="known_category").withColumnRenamed("known_category", "category")
     counts = materialize(known.groupBy("word", "category").agg(F.count("*").alias("uses")))
-    sizes = materialize(
-        counts.where(F.col("word") == _ANY_PRODUCT).selectExpr("category", "uses AS members")
-    )
-    known_count = sizes.select(F.sum("members")).scalar()
+    sizes = materialize(counts.groupBy("category").agg(F.sum("uses").alias("size")))
+    total_size = sizes.select(F.sum("size")).scalar()
+    lengths = words.groupBy("product_id").agg(F.count("known_category").alias("counted_words"))
 
     is_own = F.col("known_category").eqNullSafe(F.col("category")).cast("int")
-    is_known = F.col("known_category").isNotNull().cast("int")
-    uses = F.col("uses") - is_own
-    prior = F.try_divide(F.col("members") - is_own, known_count - is_known)
-    evidence = F.sum(F.log1p(uses / (_PRIOR_USES * F.col("prior"))))
+    uses, own_words = F.col("uses") - is_own, F.col("counted_words")
+    share = F.try_divide(F.col("size") - is_own * own_words, total_size - own_words)
+    odds = F.when(F.col("word") == _ANY_PRODUCT, uses).otherwise(1 + uses / (_PRIOR_USES * share))
+    matches = balanced_join(balanced_join(words, lengths, "product_id"), counts, "word")
     return (
-        balanced_join(balanced_join(words, counts, "word"), sizes, "category")
+        balanced_join(matches, sizes, "category")
         .where(uses > 0)
-        .withColumn("prior", prior)
         .groupBy("product_id", "category")
-        .agg((F.log(F.max("prior")) + evidence).alias("log_odds"))
+        .agg(F.sum(F.log(odds)).alias("log_odds"))
         .groupBy("product_id")
         .agg(F.max(F.struct("log_odds", "category"))["category"].alias("predicted_category"))
     )

@@ -77,17 +77,15 @@ def _fill_places(taken: DataFrame, popularity: DataFrame, count: int) -> DataFra
     """
     ranking = sweep(popularity, [], [F.desc("buyers"), "product_id"], rank=sum_before(F.lit(1)))
     depth, start = F.col("depth"), F.col("start")
+    owned_count = F.count_if(F.isnull("place"))
+    end = F.least(start + _RANKS_PER_ROW, depth)
     wanted = (
         taken.groupBy("customer_id")
-        .agg(
-            F.count("place").alias("filled"), (F.count_if(F.isnull("place")) + count).alias("depth")
-        )
+        .agg(F.count("place").alias("filled"), (owned_count + count).alias("depth"))
         .where(F.col("filled") < count)
         .withColumn("start", F.explode(F.sequence(F.lit(0), depth - 1, F.lit(_RANKS_PER_ROW))))
         .repartition("customer_id", "start")
-        .withColumn(
-            "rank", F.explode(F.sequence(start, F.least(start + _RANKS_PER_ROW, depth) - 1))
-        )
+        .withColumn("rank", F.explode(F.sequence(start, end - 1)))
     )
     offers = balanced_join(wanted, ranking.fillna(0, "rank"), "rank")
     free = balanced_join(offers, taken.select(*_PAIR), _PAIR, "left_anti")

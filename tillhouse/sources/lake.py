@@ -6,6 +6,8 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tillhouse.functions.readings import instant
+from tillhouse.functions.text import named
 from tillhouse.schema import ENTITIES, LOOKUPS
 from tillhouse.session import TABLE_FORMAT, run_together
 from tillhouse.sources.files import Files, join_path, require
@@ -81,7 +83,7 @@ class Inputs:
             return self._given[name]
         if self.is_lake:
             return Lake(self.spark, self.folder).read(raw_layer(name), name)
-        return self.spark.read.parquet(self._export_path(name))
+        return read_parquet(self.spark, self._export_path(name))
 
     def lake(self, lake_root: str | None, needs: Iterable[str] = ()) -> Lake:
         """Open the lake that a job on these inputs writes to.
@@ -109,6 +111,15 @@ class Inputs:
         return join_path(self.folder, f"{export_name(name)}.parquet")
 
 
+def read_parquet(spark: SparkSession, path: str) -> DataFrame:
+    """Read Parquet files from outside the lake. Timestamps without a zone are taken as UTC."""
+    rows = spark.read.parquet(path)
+    for name, kind in rows.dtypes:
+        if kind == "timestamp_ntz":
+            rows = rows.withColumn(name, instant(named(name).cast("string")))
+    return rows
+
+
 def raw_layer(name: str) -> str:
     """Return the layer in which an input table is stored."""
     return SETUP if name in LOOKUPS else BRONZE

@@ -58,5 +58,7 @@ def refresh_silver(lake: Lake, order_changes: DataFrame, line_changes: DataFrame
 def enrich_batch(lake: Lake, lines: DataFrame) -> DataFrame:
     """Enrich some materialized lines, shuffling only the orders and products that they name."""
     orders = KeyedTable(lake.sliced_table(BRONZE, "order"), _ORDER).rows_for(lines)
-    products = with_keys(lake.read(BRONZE, "product"), lines, "product_id")
-    return silver_lines(lines, lake.inputs(order=orders, product=products))
+    names = lake.read(BRONZE, "product").select("product_id", "product_name")
+    products = with_keys(names, lines, "product_id")
+    named = lake.inputs(order=materialize(orders), product=materialize(products))
+    return silver_lines(lines, named)

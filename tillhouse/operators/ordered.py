@@ -104,6 +104,33 @@ def sweep(
     return result.select(*rows.columns, *columns)
 
 
+def with_total_before(
+    rows: DataFrame, keys: Sequence[str], order: Order, value: Column | str, name: str
+) -> DataFrame:
+    """Add the sum of `value` over all earlier rows of the group, which is 0 for its first row.
+
+    The rows are range-sorted into blocks and stored, which fixes the blocks' bounds. Each block
+    then sums its own rows and is joined to one offset. A null key is a group like any other.
+    """
+    ranged = rows.withColumns({"_group": F.struct(F.lit(0), *keys), "_value": as_column(value)})
+    blocks = materialize(
+        ranged.repartitionByRange(*keys, *order).withColumn("_block", F.spark_partition_id())
+    )
+
+    def before(window: WindowSpec) -> Column:
+        return F.coalesce(F.sum("_value").over(_earlier(window)), F.lit(0))
+
+    offsets = (
+        blocks.groupBy("_group", "_block")
+        .agg(F.sum("_value").alias("_value"))
+        .select("_group", "_block", before(Window.partitionBy("_group").orderBy("_block")))
+        .toDF("_group", "_block", "_offset")
+    )
+    within = before(Window.partitionBy("_group", "_block").orderBy(*order))
+    summed = blocks.join(offsets, ["_group", "_block"])
+    return summed.select(*rows.columns, (F.col("_offset") + within).alias(name))
+
+
 def sweep_by_id(
     rows: DataFrame, key: str, order: Order, crowded: list[Any], **columns: Neighbour | Fold
 ) -> DataFrame:

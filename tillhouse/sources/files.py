@@ -54,12 +54,15 @@ class Files:
             stream.close()
 
     def create_json(self, folder: str, name: str, value: Any) -> None:
+        self.create_file(folder, name, json.dumps(value).encode())
+
+    def create_file(self, folder: str, name: str, content: bytes) -> None:
         """Create a file that appears whole or not at all, and never replaces another."""
         target = self._path(join_path(folder, name))
         draft = self._path(join_path(folder, f"_draft-{uuid.uuid4().hex}"))
         stream = self._fs.create(draft, False)
         try:
-            stream.write(json.dumps(value).encode())
+            stream.write(content)
         finally:
             stream.close()
         if self._fs.exists(target) or not self._fs.rename(draft, target):

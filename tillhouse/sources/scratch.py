@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
@@ -20,7 +20,7 @@ _block_folder: ContextVar[str | None] = ContextVar("block_folder", default=None)
 
 def scratch_path(spark: SparkSession, label: str) -> str:
     """Return an unused path that every executor can reach until the application ends."""
-    folder = _block_folder.get() or _application_folder(spark)
+    folder = _block_folder.get() or application_folder(spark)
     return join_path(folder, f"{label}-{uuid.uuid4().hex}")
 
 
@@ -48,7 +48,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def _application_folder(spark: SparkSession) -> str:
+def materialize_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """Store the rows that `compute` returns, and free the scratch space that it took on the way."""
+    path = scratch_path(spark, "rows")
+    with short_lived_scratch(spark):
+        rows = compute()
+        rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+def application_folder(spark: SparkSession) -> str:
+    """Return this application's own folder on shared storage, which goes away when it ends."""
     root = _shared_root(spark)
     owner = (spark.sparkContext.applicationId, root)
     if owner not in _own_folders:

@@ -1,0 +1,38 @@
+"""Connected components of the links between documents."""
+
+from __future__ import annotations
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+
+from tillhouse.llm.tasks import Batches, map_batches
+from tillhouse.operators.components import connected_components
+
+_COMPONENTS = pa.schema({"node": pa.int64(), "component": pa.int64()})
+
+
+def components_of(links: DataFrame, links_per_task: int = 500_000) -> DataFrame:
+    """Return each linked `node` with its `component`, the smallest node that it can reach.
+
+    `links` is a stored table of pairs of longs. It is contracted across the cluster, unless a count
+    shows that it is no larger than one ordinary partition. The result is the same either way.
+    """
+    if links.count() > links_per_task:
+        return connected_components(links)
+    return map_batches(links.toDF("a", "b").coalesce(1), _label, _COMPONENTS)
+
+
+def _label(batches: Batches) -> Batches:
+    ends = [np.column_stack([batch["a"], batch["b"]]) for batch in batches]
+    if not ends:
+        return
+    nodes, edges = np.unique(np.concatenate(ends).ravel(), return_inverse=True)
+    edges, parent = edges.reshape(-1, 2), np.arange(len(nodes))
+    while len(edges):
+        np.minimum.at(parent, edges.max(axis=1), edges.min(axis=1))
+        while not np.array_equal(parent, above := parent[parent]):
+            parent = above
+        edges = parent[edges]
+        edges = edges[edges[:, 0] != edges[:, 1]]
+    yield pa.record_batch([nodes, nodes[parent]], schema=_COMPONENTS)

@@ -23,6 +23,10 @@ LAYOUTS = {
     "unmarked": f"""<div><div>{{links}}</div><div><p>{STANDING_TEXT}</p></div></div>
         <div><div><h2>{{title}}</h2>{{body}}<div>Printed on recycled bits.</div></div>
         <div><h3>Quote of the day</h3>{{noise}}</div></div><div>{{noise}}</div>""",
+    "talkative": """<div class=k><div class=q><h1>{title}</h1><div class=z>{body}</div></div>
+        <div class=j>{comments}{comments}</div></div>""",
+    "appended": """<div><h1>{title}</h1>{body}<div><div><div>Ann wrote</div><p>{noise}</div>
+        <div><div>Bo wrote</div><p>{noise}</div></div></div>""",
     "tables": """<form><table><tr><td colspan=2>Welcome<tr><td>{links}<td><h1>{title}</h1>{body}
         <tr><td>{noise}<td><input value="a > b"><button>Send</button></table></form>""",
 }

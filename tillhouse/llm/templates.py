@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.llm.corpus import stored
-from tillhouse.llm.markup import CONTAINERS, PROSE, Block, Element, Page
+from tillhouse.llm.markup import CONTAINERS, HEADINGS, PROSE, Block, Element, Page
 from tillhouse.llm.tasks import Batches, as_batches, as_rows, map_batches, slices
 from tillhouse.operators.joins import balanced_join
 
@@ -30,6 +30,8 @@ _HOST = r"^\s*(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/?#]*)"
 _ROOT_TOKEN = 0
 _MENU_LINK_SHARE = 0.7
 _COPIED_SHARE = 0.9
+_TITLED_SHARE = 0.2
+_LONGEST_TITLE, _LONGEST_BYLINE = 200, 60
 
 _OCCURRENCES = pa.schema(
     {
@@ -213,26 +215,62 @@ def _main_text(page: Page, classes: Sequence[list[int]], prose: Sequence[list[fl
     fixed = _Prose(page, constant)
 
     weights = {e: on_host.get(e.token, own(e)) - fixed(e) for e in page.elements}
-    slot, data = _main_slot(page.root, weights, valid), content - constant
-    return "\n\n".join(block.text for block in page.blocks[slot.first : slot.stop] if block in data)
+    varying = content - constant
+    data = [place for place, block in enumerate(page.blocks) if block in varying]
+    titles = [place for place in data if page.blocks[place].element.tag == "h1"]
+    slot = _main_slot(page.root, weights, valid, titles)
+
+    kept = {place for place in data if slot.first <= place < slot.stop}
+    if kept.isdisjoint(titles):
+        kept.update([place for place in titles if place < slot.first][-1:])
+    for records in _appended_records(page, slot):
+        kept.difference_update(range(records.first, records.stop))
+    return "\n\n".join(page.blocks[place].text for place in sorted(kept))
 
 
 def _main_slot(
-    element: Element, weights: Mapping[Element, float], valid: Mapping[int, int]
+    element: Element, weights: Mapping[Element, float], valid: Mapping[int, int], titles: list[int]
 ) -> Element:
-    """Descend through the template for as long as one slot holds most of the varying prose."""
+    """Descend through the template for as long as one slot holds the varying prose.
+
+    That is a slot that the markup declares as the article, or that has the title and a fair share
+    of the prose, or else one that has most of it and is not merely one part of several.
+    """
     while element.tag != "article":
         filled = [child for child in element.children if weights[child] > 0]
         slots = [child for child in filled if child.tag in CONTAINERS]
         declared = [child for child in slots if child.tag in ("article", "main")]
-        if not slots:
+        if len(declared) == 1:
+            element = declared[0]
+            continue
+        if not slots or any(child.tag in PROSE - {"h1"} for child in filled):
+            break
+        titled = [
+            child
+            for child in slots
+            if bisect_left(titles, child.first) < bisect_left(titles, child.stop)
+            and weights[child] >= max(_TITLED_SHARE * weights[element], _LONGEST_TITLE)
+        ]
+        best = max(titled or slots, key=weights.__getitem__)
+        alike = {valid.get(child.token, child) for child in slots if child.label == best.label}
+        is_a_part = len(alike) > 1 or best.tag == "section" and len(slots) > 1
+        if is_a_part or not titled and 2 * weights[best] <= weights[element]:
             break
-        best = max(declared or slots, key=weights.__getitem__)
-        if len(declared) != 1:
-            alike = {valid.get(child.token, child) for child in slots if child.label == best.label}
-            repeats = len(alike) > 1 or best.tag == "section" and len(slots) > 1
-            has_own_prose = any(child.tag in PROSE for child in filled)
-            if repeats or has_own_prose or 2 * weights[best] <= weights[element]:
-                break
         element = best
     return element
+
+
+def _appended_records(page: Page, slot: Element) -> Iterator[Element]:
+    """Find the lists of signed records, such as comments, that follow a slot's own paragraphs."""
+    ends = [child.stop for child in slot.children if child.tag == "p"]
+    for child in slot.children:
+        if ends and child.first >= ends[-1] and child.tag in ("div", "section"):
+            signed = Counter(
+                record.label
+                for record in child.children
+                if record.tag in ("article", "div") and record.stop - record.first > 1
+                for opening in [page.blocks[record.first]]
+                if len(opening.text) <= _LONGEST_BYLINE and opening.element.tag not in HEADINGS
+            )
+            if max(signed.values(), default=0) > 1:
+                yield child

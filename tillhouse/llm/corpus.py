@@ -18,7 +18,8 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 def row_key() -> Column:
     """Name a document by its id and text, so that null and repeated ids still join correctly."""
-    return F.concat_ws(":", F.hex(F.col("doc_id").cast("long")), F.hex(F.crc32("text")))
+    parts = (F.col("doc_id").cast("long"), F.crc32("text"))
+    return F.concat_ws(":", *[F.coalesce(F.hex(part), F.lit("")) for part in parts])
 
 
 def keyed_texts(docs: DataFrame) -> DataFrame:

@@ -21,7 +21,14 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.llm.tasks import Batches, as_batches, as_rows, map_batches, spark_schema
+from tillhouse.llm.tasks import (
+    Batches,
+    as_batches,
+    as_rows,
+    map_batches,
+    ship_package,
+    spark_schema,
+)
 
 _TILE_QUERIES, _TILE_CANDIDATES = 256, 2048
 _VALUES_PER_STEP = 1 << 20
@@ -48,6 +55,7 @@ def nearest_neighbours(
     non-finite component. A repeated id is one query or one candidate, at its least distance. Other
     columns are ignored, and an empty table gives no rows.
     """
+    ship_package(queries.sparkSession)
     asked, known = _usable(queries), _usable(vectors)
     n_query_blocks, n_blocks = (math.ceil(t.count() / block_rows) or 1 for t in (queries, vectors))
 

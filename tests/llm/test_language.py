@@ -30,7 +30,7 @@ def model(spark):
 
 def test_held_out_texts_are_identified_from_all_of_their_bytes(spark, model):
     rng = random.Random(2)
-    rows = [(n, speak(rng, lang, rng.randint(4, 90)), lang) for n in range(50) for lang in SYLLABLES]
+    rows = [(1, speak(rng, lang, rng.randint(4, 90)), lang) for lang in [*SYLLABLES] * 50]
     rows.append((None, speak(rng, "aa", 20_000) + speak(rng, "bb", 400_000), "bb"))
     judged = identify_languages(documents(spark, rows), model).drop("text").collect()
     assert model.languages == ("aa", "bb", "cc") and len(judged) == len(rows)

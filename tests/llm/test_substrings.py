@@ -36,7 +36,8 @@ def by_counting(rows, window):
     counts = Counter(one for some in windows for one in some)
     for (doc_id, _), words, own in zip(rows, texts, windows):
         gone = {i + j for i, one in enumerate(own) if counts[one] > 1 for j in range(window)}
-        yield doc_id, len(words), len(gone), " ".join(w for i, w in enumerate(words) if i not in gone)
+        kept = [word for place, word in enumerate(words) if place not in gone]
+        yield doc_id, len(words), len(gone), " ".join(kept)
 
 
 @pytest.mark.parametrize("window, group_bytes", [(35, 8 << 20), (35, 10_000), (2, 40_000)])

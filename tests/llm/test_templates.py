@@ -48,7 +48,7 @@ def site(rng, layout, count):
         html = LAYOUTS[layout].format(
             title=title,
             body="".join(f"<p>{text}" + rng.choice(["", "</p>"]) for text in paragraphs),
-            links="".join(f'<a href="/{n}">{sentence(1, 2)}</a> ' for n in range(rng.randint(3, 7))),
+            links="".join(f"<a href=/{n}>{sentence(1, 2)}</a> " for n in range(rng.randint(3, 7))),
             noise=sentence(5, 12),
             comments="".join(f"<article>{sentence(90, 99)}</article>" for _ in range(number % 4)),
         )
@@ -63,7 +63,7 @@ def test_articles_come_out_of_their_templates(spark):
     rng = random.Random(1)
     made = [page for layout in LAYOUTS for page in site(rng, layout, 30)]
     long = [f"paragraph {number}" for number in range(30_000)]
-    made += [("http://copies.example.org/", "<nav>Home</nav><h1>Same</h1><p>Text", "Same\n\nText")] * 4
+    made += [("//copies.example.org/", "<nav>Home</nav><h1>Same</h1><p>Text", "Same\n\nText")] * 4
     made += [(None, "<p>" + "<p>".join(long), "\n\n".join(long)), ("no address", "plain", "plain")]
     made += [("https://tables.example.org/x", None, ""), (None, "", ""), (None, "<p> </p>", "")]
     rows = [(page_id, *page) for page_id, page in enumerate(made)]

@@ -90,7 +90,8 @@ def test_a_store_reads_back_in_id_order(spark, configure, tmp_path, vocabulary,
     assert_same_rows(read_tokens(spark, folder), expected)
 
     inside = {0, len(stream) - 1, *rng.sample(range(len(stream)), 200)}
-    positions = table(spark, [(p,) for p in [*inside, 0, -1, len(stream), None]], position=pa.int64())
+    asked = [*inside, 0, -1, len(stream), None]
+    positions = table(spark, [(place,) for place in asked], position=pa.int64())
     assert_same_rows(tokens_at(positions, folder), [(place, stream[place]) for place in inside])
     with pytest.raises(FileExistsError):
         write_tokens(documents(spark, rows), folder, vocabulary)

@@ -53,13 +53,20 @@ def test_a_hot_key_is_split_even_when_an_aggregate_follows(skewed, final_plan):
     assert "skew=true" in final_plan(distinct.agg(F.count("*")))
 
 
-def test_a_hot_key_on_the_right_of_a_left_join_is_spread_by_salting(spark, skewed, configure):
-    configure({"spark.sql.adaptive.skewJoin.enabled": False})
+def busiest_share(rows):
+    tasks = rows.groupBy(F.spark_partition_id()).count().toPandas()["count"]
+    return tasks.max() / tasks.sum()
+
 
-    def busiest_share(rows):
-        tasks = rows.withColumn("task", F.spark_partition_id()).toPandas().task
-        return tasks.value_counts(normalize=True).max()
+def test_a_key_with_thousands_of_identical_rows_on_both_sides_is_spread(spark):
+    key = F.when(F.col("id") < 3_000, 0).otherwise(F.col("id")).alias("key")
+    left, right = (spark.range(0, 60_000, 1, 1).select(key, F.lit(1).alias(n)) for n in "lr")
+    joined = multiplying_left_join(left, right, "key")
+    assert joined.count() == 3_000**2 + 57_000 and busiest_share(joined) < 0.25
 
+
+def test_a_hot_key_on_the_right_of_a_left_join_is_spread_by_salting(spark, skewed, configure):
+    configure({"spark.sql.adaptive.skewJoin.enabled": False})
     left = spark.range(1_000).toDF("key")
     assert busiest_share(left.join(skewed, "key", "left")) > 0.9
     assert busiest_share(multiplying_left_join(left, skewed, "key")) < 0.25

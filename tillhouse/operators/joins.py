@@ -11,11 +11,14 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.functions.text import named, quoted
-from tillhouse.operators.skew import crowded_keys, is_one_of
+from tillhouse.functions.text import quoted
+from tillhouse.operators.skew import is_one_of, multiplying_keys
 from tillhouse.session import shuffle_partitions
+from tillhouse.sources.scratch import materialize
 
 _ROUTE, _SALT = "_route", "_salt"
+# Salts per task; several, so that hashing them to the tasks comes out even.
+_CELLS = 16
 
 
 def balanced_join(
@@ -44,11 +47,12 @@ def multiplying_left_join(
 ) -> DataFrame:
     """Left-join to a table whose key is meant to be unique but may repeat any number of times.
 
-    Spark can split only the left side of a left join. A key that crowds the right side is sure to
-    match, so it goes through a salted inner join instead. Such keys are looked for in `right`, or
-    in `sampled` if that has the same keys and is cheaper to read.
+    Spark can split only the left side of a left join, and only by the bytes that go in. A repeated
+    key that would put out too many rows is sure to match, so it goes through a salted inner join
+    instead. Repeats are looked for in `right`, or in `sampled` if that has the same keys and is
+    cheaper to read.
     """
-    crowded = crowded_keys(right if sampled is None else sampled, key)
+    crowded = multiplying_keys(left, right if sampled is None else sampled, key)
     if not crowded:
         return balanced_join(left, right, key, "left")
     hot = is_one_of(key, crowded)
@@ -56,16 +60,18 @@ def multiplying_left_join(
     return ordinary.unionByName(salted_join(left.where(hot), right.where(hot), key))
 
 
-def salted_join(few: DataFrame, many: DataFrame, key: str) -> DataFrame:
-    """Inner-join by dealing `many` out over the cluster, and copying `few` to each part.
+def salted_join(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
+    """Inner-join by dealing `right` out over all tasks, and copying `left` to those with its key.
 
-    The salt comes from a row's values and its input partition. That spreads identical rows too, and
-    unlike a random salt it comes out the same when a lost task is run again.
+    Rows are dealt in turn, which spreads identical ones too. They are stored with their salt, so
+    that it stays the same when a lost task is run again.
     """
-    parts = shuffle_partitions(many.sparkSession)
-    salt = F.pmod(F.xxhash64(*map(named, many.columns), F.spark_partition_id()), F.lit(parts))
-    copied = few.withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
-    return balanced_join(copied, many.withColumn(_SALT, salt.cast("int")), [key, _SALT]).drop(_SALT)
+    parts = shuffle_partitions(right.sparkSession)
+    turn = F.monotonically_increasing_id() + F.spark_partition_id()
+    dealt = materialize(right.sortWithinPartitions(key).withColumn(_SALT, turn % (_CELLS * parts)))
+    copied = balanced_join(left, dealt.select(key, _SALT).distinct(), key)
+    one, other = (side.repartition(parts, key, _SALT) for side in (copied, dealt))
+    return one.join(other.hint("merge"), [key, _SALT]).drop(_SALT)
 
 
 def with_keys(rows: DataFrame, members: DataFrame, key: str) -> DataFrame:

@@ -12,6 +12,8 @@ from tillhouse.session import CROWDED_KEY_ROWS
 _SAMPLED_ROWS_AT_LIMIT = 100
 _MAX_CROWDED_KEYS = 1_000
 _BYTES_PER_ROW = 32
+# Three rows in a sample of a tenth: a key with 100 rows is hardly ever missed, a pair never taken.
+_REPEAT_SAMPLE, _REPEAT_HITS = 0.1, 3
 
 
 def crowded_keys(rows: DataFrame, key: str) -> list[Any]:
@@ -21,13 +23,25 @@ def crowded_keys(rows: DataFrame, key: str) -> list[Any]:
     a row takes, so results never depend on it. A key that misses a full list holds less than a
     thousandth of the rows. A table that one task could take whole is not sampled at all.
     """
-    limit = int(rows.sparkSession.conf.get(CROWDED_KEY_ROWS, "100000"))
+    limit = _row_limit(rows)
     if estimated_bytes(rows) < limit * _BYTES_PER_ROW:
         return []
     fraction = min(1.0, _SAMPLED_ROWS_AT_LIMIT / limit)
-    counts = rows.select(key).dropna().sample(fraction, seed=0).groupBy(key).count()
-    largest = counts.where(F.col("count") > limit * fraction).orderBy(F.desc("count"))
-    return [row[key] for row in largest.take(_MAX_CROWDED_KEYS)]
+    return list(_commonest(rows, key, fraction, limit * fraction))
+
+
+def multiplying_keys(left: DataFrame, right: DataFrame, key: str) -> list[Any]:
+    """List the keys that `right` repeats and whose left rows times right rows exceed the limit.
+
+    Like `crowded_keys`, this only chooses a plan. `left` is not read unless some key is repeated.
+    """
+    limit = _row_limit(right)
+    fraction = min(1.0, max(_REPEAT_SAMPLE, _SAMPLED_ROWS_AT_LIMIT / limit))
+    repeated = _commonest(right, key, fraction, _REPEAT_HITS - 1)
+    if not repeated:
+        return []
+    partners = left.where(is_one_of(key, list(repeated))).groupBy(key).count().collect()
+    return [value for value, count in partners if count * repeated[value] > limit * fraction]
 
 
 def estimated_bytes(rows: DataFrame) -> int:
@@ -38,3 +52,14 @@ def estimated_bytes(rows: DataFrame) -> int:
 def is_one_of(key: str, values: list[Any]) -> Column:
     """Test for membership in a way that is false, not null, for a null key."""
     return F.col(key).isNotNull() & F.col(key).isin(values)
+
+
+def _row_limit(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get(CROWDED_KEY_ROWS, "100000"))
+
+
+def _commonest(rows: DataFrame, key: str, fraction: float, above: float) -> dict[Any, int]:
+    """Count the keys that have more than `above` rows in a sample."""
+    counts = rows.select(key).dropna().sample(fraction, seed=0).groupBy(key).count()
+    largest = counts.where(F.col("count") > above).orderBy(F.desc("count"))
+    return dict(largest.take(_MAX_CROWDED_KEYS))

@@ -18,7 +18,7 @@ from tillhouse.operators.cooccurrence import frequent_pairs, frequent_sets
 from tillhouse.operators.joins import balanced_join, multiplying_left_join
 from tillhouse.operators.pagerank import pagerank
 from tillhouse.operators.quantiles import exact_quantiles
-from tillhouse.operators.similarity import similar_sets
+from tillhouse.operators.similarity import prefix_matches, similar_sets
 from tillhouse.operators.skew import crowded_keys
 from tillhouse.session import CROWDED_KEY_ROWS
 
@@ -86,6 +86,15 @@ def test_a_sweep_equals_a_window(spark, rng, many_blocks, keys, count):
         )
 
 
+@pytest.mark.parametrize("keys", [[], ["k"]])
+def test_totals_before_equal_a_window(spark, rng, many_blocks, keys):
+    rows = [(rng.choice(["hot"] * 6 + ["a", None]), n, rng.choice([None, 3])) for n in range(300)]
+    table = frame(spark, rows, "k string, n bigint, v bigint")
+    before = Window.partitionBy(*keys).orderBy("n").rowsBetween(Window.unboundedPreceding, -1)
+    expected = table.withColumn("total", F.zeroifnull(F.sum("v").over(before)))
+    assert_same_rows(ordered.with_total_before(table, keys, ["n"], "v", "total"), expected)
+
+
 def test_exact_quantiles_equal_numpy(spark, rng, many_blocks):
     groups = {
         "big": [float(rng.randint(-20, 90)) for _ in range(500)], "one": [3.0], None: [1.0, 2.0]
@@ -124,7 +133,7 @@ def test_frequent_sets_are_exact_whatever_the_chunks(spark, rng, chunk_items):
     assert sorted((tuple(items), count) for items, count in found) == sorted(expected.items())
 
 
-def test_similar_sets_are_exact_and_nearly_complete(spark, rng):
+def test_similar_sets_are_exact_and_complete(spark, rng):
     pools = [range(start, start + 12) for start in range(0, 400, 2)]
     sets = [{"everywhere", *rng.sample(pool, rng.randint(3, 9))} for pool in pools]
     expected = {
@@ -133,8 +142,14 @@ def test_similar_sets_are_exact_and_nearly_complete(spark, rng):
         if min(len(a), len(b)) >= 5 and len(a & b) / len(a | b) >= 0.3
     }
     found = rows_of(similar_sets(members_of(spark, sets).toDF("set_id", "element"), 0.3, 5))
-    assert set(found) <= expected
-    assert len(found) == len(set(found)) >= 0.95 * len(expected) > 100
+    assert sorted(found) == sorted(expected) and len(expected) > 100
+
+
+def test_elements_that_every_set_has_bring_no_candidates(spark):
+    own = [[f"own {n}", f"chain {n}", f"chain {n + 1}", "all", "also all"] for n in range(5_000)]
+    members = members_of(spark, own).toDF("set_id", "element")
+    sets = members.groupBy("set_id").agg(F.count("*").alias("size"))
+    assert prefix_matches(members, sets, 0.3).count() == 4_999
 
 
 def test_components_of_a_long_chain_a_star_and_a_ring(spark):

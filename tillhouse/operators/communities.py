@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import itertools
+import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,50 +11,48 @@ from pyspark.sql import functions as F
 from tillhouse.operators.joins import balanced_join, union_all
 from tillhouse.sources.scratch import materialize
 
-_MOVES_PER_LEVEL = 3
 # One node in this many sits out each move, which breaks up swaps between neighbours.
 _ONE_RESTS_IN = 5
 
 
-def communities(arcs: DataFrame, min_gain: float = 0.05) -> DataFrame:
+def communities(arcs: DataFrame, tolerance: float = 1e-6) -> DataFrame:
     """Return each `node` with its `community`, which is named after its smallest member.
 
     `arcs` has `source`, `target` and `weight`, lists every link in both directions, and is read
-    more than once. At each level all nodes move to their best neighbouring community a few times,
-    and then every community becomes one node. The search ends with the first level that adds less
-    than `min_gain` to the modularity. Nodes move only along links, so no community spans two
-    components.
+    more than once. At each level all nodes move to their best neighbouring community for as long as
+    the modularity rises, and then every community becomes one node. The search ends with the first
+    level that adds nothing. A rise of `tolerance` or less counts as none. Nodes move only along
+    links, so no community spans two components.
     """
     total = arcs.agg(F.sum("weight")).first()[0] or 1
     members = arcs.select(F.col("source").alias("node"), "source").distinct()
-    quality = _modularity(arcs, total)
-    for level in itertools.count():
-        placed = _place_nodes(arcs, total, level)
+    while (placed := _place_nodes(arcs, total, tolerance)) is not None:
         arcs = materialize(_merge(arcs, placed))
-        gain = _modularity(arcs, total) - quality
-        if gain > 0:
-            quality += gain
-            moved = balanced_join(members, placed, "source")
-            members = moved.select("node", F.col("community").alias("source"))
-        if gain <= max(min_gain, 0):
-            break
+        moved = balanced_join(members, placed, "source")
+        members = moved.select("node", F.col("community").alias("source"))
     members = materialize(members)
     names = members.groupBy("source").agg(F.min("node").alias("community"))
     return balanced_join(members, names, "source").select("node", "community")
 
 
-def _place_nodes(arcs: DataFrame, total: float, level: int) -> DataFrame:
-    """Start with every node on its own, and let all of them move a few times."""
+def _place_nodes(arcs: DataFrame, total: float, tolerance: float) -> DataFrame | None:
+    """Return the best placement that moves lead to, or None if none beats every node on its own."""
     strengths = arcs.groupBy("source").agg(F.sum("weight").alias("strength"))
     links = materialize(balanced_join(arcs.where("source != target"), strengths, "source"))
-    placed = strengths.withColumn("community", F.col("source"))
-    for move in range(_MOVES_PER_LEVEL):
-        placed = materialize(_move(links, placed, total, level * _MOVES_PER_LEVEL + move))
-    return placed
+    placed, best, quality = strengths.withColumn("community", F.col("source")), None, -math.inf
+    for turn in itertools.count():
+        following = materialize(_move(links, placed, total, turn))
+        before, quality = quality, following.agg(F.sum("quality_before")).first()[0] or 0.0
+        if quality - before <= tolerance:
+            return best
+        placed, best = following.drop("quality_before"), placed if turn else None
 
 
 def _move(links: DataFrame, placed: DataFrame, total: float, turn: int) -> DataFrame:
-    """Let every node join the community, its own or a neighbour's, that suits it best."""
+    """Let every node join the community, its own or a neighbour's, that suits it best.
+
+    Over all nodes, `quality_before` adds up to the modularity of `placed`, less a constant.
+    """
     masses = placed.groupBy("community").agg(F.sum("strength").alias("mass"))
     homes = balanced_join(placed, masses, "community")
     abroad = balanced_join(
@@ -69,13 +68,16 @@ def _move(links: DataFrame, placed: DataFrame, total: float, turn: int) -> DataF
     stays, strength = F.col("stays"), F.col("strength")
     others_mass = F.col("mass") - F.when(stays, strength).otherwise(0)
     gain = F.col("tie") - strength / total * others_mass
-    rests = F.pmod(F.xxhash64("source"), F.lit(_ONE_RESTS_IN)) == turn % _ONE_RESTS_IN
+    rests = F.lit(turn > 0) & (F.pmod(F.xxhash64("source"), _ONE_RESTS_IN) == turn % _ONE_RESTS_IN)
     # Two lone nodes that like each other would swap for ever; only the lighter one may move.
     is_heavier = F.expr("(mass, community) > (strength, source)")
     return (
         options.where(stays | (is_heavier & ~rests))
         .groupBy("source", "strength")
-        .agg(F.max(F.struct(gain, stays, "community"))["community"].alias("community"))
+        .agg(
+            F.max(F.struct(gain, stays, "community"))["community"].alias("community"),
+            F.sum(F.when(stays, gain / total)).alias("quality_before"),
+        )
     )
 
 
@@ -85,10 +87,3 @@ def _merge(arcs: DataFrame, placed: DataFrame) -> DataFrame:
         moved = balanced_join(arcs, placed.select(F.col("source").alias(end), "community"), end)
         arcs = moved.drop(end).withColumnRenamed("community", end)
     return arcs.groupBy("source", "target").agg(F.sum("weight").alias("weight"))
-
-
-def _modularity(arcs: DataFrame, total: float) -> float:
-    """Return the modularity of the division in which every node is a community."""
-    inner = F.sum(F.when(F.col("source") == F.col("target"), F.col("weight")).otherwise(0))
-    part = inner / total - (F.sum("weight") / total) ** 2
-    return arcs.groupBy("source").agg(part.alias("part")).agg(F.sum("part")).first()[0] or 0.0

@@ -1,84 +1,82 @@
-"""Similar sets, found by MinHash bands and confirmed exactly."""
+"""Similar sets, found exactly by prefix filtering (Xiao, Wang, Lin and Yu, 2008)."""
 
 from __future__ import annotations
 
-import math
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillhouse.operators.cooccurrence import frequent_pairs
 from tillhouse.operators.joins import balanced_join
+from tillhouse.operators.ordered import sum_before, sweep_by_id
+from tillhouse.operators.skew import crowded_keys
 from tillhouse.sources.scratch import materialize
 
-# The chance of missing a pair that is as small and as dissimilar as a result can be.
-_WORST_MISS_RATE = 0.05
 _BITMAP_WORDS = 8
+_ROUNDING = 1e-9
 
 
 def similar_sets(members: DataFrame, threshold: float, min_size: int) -> DataFrame:
-    """Return `set_a < set_b`, `shared` and the Jaccard `similarity` of similar pairs of sets.
+    """Return `set_a < set_b`, `shared` and the Jaccard `similarity` of all similar pairs of sets.
 
     `members` holds distinct, non-null `set_id` and `element` pairs, and is read more than once.
-    Every returned pair reaches the threshold and has exact figures. A pair that qualifies is found
-    with a chance of at least 95%, and far more often if it is well above the threshold.
     """
-    sets = materialize(_signatures(members, threshold, min_size))
-    buckets = sets.select(F.explode("bands").alias("group"), F.col("set_id").alias("item"))
-    candidates = frequent_pairs(buckets, min_count=1)
-    for side in ("a", "b"):
-        outlines = sets.drop("bands").toDF(f"item_{side}", side, f"bitmap_{side}")
-        candidates = balanced_join(candidates, outlines, f"item_{side}")
+    sets = materialize(_outlines(members).where(F.col("size") >= min_size))
+    candidates = prefix_matches(members, sets, threshold).distinct()
+    for side in ("small", "large"):
+        outlines = sets.toDF(side, f"{side}_size", f"{side}_bits")
+        candidates = balanced_join(candidates, outlines, side)
 
     # Each bit in which two bitmaps differ proves an element that the sets do not share.
     unshared = F.expr(
-        " + ".join(f"bit_count(bitmap_a[{n}] ^ bitmap_b[{n}])" for n in range(_BITMAP_WORDS))
+        " + ".join(f"bit_count(small_bits[{n}] ^ large_bits[{n}])" for n in range(_BITMAP_WORDS))
     )
-    both = F.col("a") + F.col("b")
-    most_shared = F.least("a", "b", F.floor((both - unshared) / 2))
+    both = F.col("small_size") + F.col("large_size")
+    most_shared = F.least("small_size", F.floor((both - unshared) / 2))
     feasible = candidates.where(most_shared / (both - most_shared) >= threshold)
 
     # Only the smaller set is expanded; its elements are then looked up in the larger one.
-    a_is_smaller = F.col("a") <= F.col("b")
-    smaller = F.when(a_is_smaller, F.col("item_a")).otherwise(F.col("item_b"))
-    larger = F.when(a_is_smaller, F.col("item_b")).otherwise(F.col("item_a"))
-    probes = balanced_join(feasible.withColumn("set_id", smaller), members, "set_id")
+    probes = balanced_join(feasible.withColumn("set_id", F.col("small")), members, "set_id")
     shared = F.count("*")
     return (
-        balanced_join(probes.withColumn("set_id", larger), members, ["set_id", "element"])
-        .groupBy(F.col("item_a").alias("set_a"), F.col("item_b").alias("set_b"))
-        .agg(
-            shared.alias("shared"),
-            (shared / (F.max("a") + F.max("b") - shared)).alias("similarity"),
-        )
+        balanced_join(probes.withColumn("set_id", F.col("large")), members, ["set_id", "element"])
+        .groupBy(F.least("small", "large"), F.greatest("small", "large"))
+        .agg(shared, shared / (F.max(both) - shared))
+        .toDF("set_a", "set_b", "shared", "similarity")
         .where(F.col("similarity") >= threshold)
     )
 
 
-def _signatures(members: DataFrame, threshold: float, min_size: int) -> DataFrame:
-    """Return each large enough set's `size`, hashed `bitmap` and `bands`, which name its buckets.
+def prefix_matches(members: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """Pair a `small` with a `large` set wherever an element could be the first of enough shared.
 
-    A band is the pair of elements that come first under two hash functions. Bands in which one
-    element wins twice are left out. So an element that is in nearly every set, such as a
-    marketplace account among buyers, cannot fill a bucket by itself.
-    """
-    fewest_shared = math.ceil(2 * min_size * threshold / (1 + threshold) - 1e-9)
-    if fewest_shared < 2:
-        raise ValueError("threshold and min_size must imply at least two shared elements")
-    band_hit = threshold**2 * (1 - 1 / fewest_shared)
-    band_count = math.ceil(math.log(_WORST_MISS_RATE) / math.log(1 - band_hit))
-
-    # Each hash keeps the element's fingerprint in its low half, which tells who won the minimum.
-    minima = [
-        f"min(shiftleft(xxhash64(fingerprint, {seed}), 32) | (fingerprint & 4294967295))"
-        for seed in range(2 * band_count)
-    ]
-    bands = f"""
-        array_compact(transform(sequence(0, {band_count - 1}), band -> if(
-            (minima[2 * band] ^ minima[2 * band + 1]) & 4294967295 = 0,
-            NULL,
-            xxhash64(band, minima[2 * band], minima[2 * band + 1]))))
+    Each set lists its rarest elements first. An element that nearly every set has, such as a
+    marketplace account among buyers, comes last, where too few are left to make a pair similar.
     """
+    uses = members.groupBy("element").agg(F.count("*").alias("uses"))
+    sized = balanced_join(members, sets.select("set_id", "size"), "set_id")
+    listed = balanced_join(sized, uses, "element")
+    crowded = crowded_keys(members, "set_id")
+    ranked = sweep_by_id(listed, "set_id", ["uses", "element"], crowded, ahead=sum_before(F.lit(1)))
+    size, left = F.col("size"), F.col("left")
+    prefixes = materialize(
+        ranked.withColumn("left", size - F.zeroifnull("ahead"))
+        .where((F.col("uses") > 1) & (left >= threshold * size - _ROUNDING))
+        .select("element", "set_id", size, left)
+    )
+
+    def needed(both_sizes: Column) -> Column:
+        return threshold / (1 + threshold) * both_sizes - _ROUNDING
+
+    as_small = prefixes.where(left >= needed(2 * size)).toDF("element", "small", "a", "a_left")
+    return (
+        balanced_join(as_small, prefixes.toDF("element", "large", "b", "b_left"), "element")
+        .where("a < b OR a = b AND small < large")
+        .where(F.least("a_left", "b_left") >= needed(F.col("a") + F.col("b")))
+        .select("small", "large")
+    )
+
+
+def _outlines(members: DataFrame) -> DataFrame:
+    """Return each set's `size`, and a `bitmap` of its hashed elements."""
     words = [
         f"bit_or(if(pmod(shiftright(fingerprint, 6), {_BITMAP_WORDS}) = {word}, bit, 0L))"
         for word in range(_BITMAP_WORDS)
@@ -87,11 +85,5 @@ def _signatures(members: DataFrame, threshold: float, min_size: int) -> DataFram
         members.withColumn("fingerprint", F.xxhash64("element"))
         .withColumn("bit", F.expr("shiftleft(1L, int(fingerprint & 63))"))
         .groupBy("set_id")
-        .agg(
-            F.count("*").alias("size"),
-            F.expr(f"array({', '.join(words)})").alias("bitmap"),
-            F.expr(f"array({', '.join(minima)})").alias("minima"),
-        )
-        .where(F.col("size") >= min_size)
-        .select("set_id", "size", "bitmap", F.expr(bands).alias("bands"))
+        .agg(F.count("*").alias("size"), F.expr(f"array({', '.join(words)})").alias("bitmap"))
     )

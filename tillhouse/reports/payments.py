@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import month_text
 from tillhouse.functions.readings import cents, flag
 from tillhouse.functions.text import lower_trimmed
-from tillhouse.operators.joins import balanced_join, multiplying_left_join
+from tillhouse.operators.joins import balanced_join, multiplying_left_join, with_keys
 from tillhouse.orders import order_day, typed_orders
 from tillhouse.plans.silver import with_label
 from tillhouse.schema import ORDER_CANCELED
@@ -141,25 +141,24 @@ def payment_brand_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
 def failed_payment_recovery(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow up the orders that had a failed payment, per order month and currency.
 
-    Such an order is recovered if any of its payments succeeded. `lost_cents` sums the amounts of
-    the others, which is the revenue that better retries could win back.
+    Only orders that owe something count, so neither canceled ones nor those without a readable,
+    positive amount. Such an order is recovered once its successful payments cover what is due.
+    `lost_cents` sums what the others still owe, which is what better retries could win back.
     """
     inputs = Inputs(spark, data_dir)
-    troubled = (
-        typed_payments(inputs["payment"])
-        .groupBy("order_id")
-        .agg(F.bool_or("succeeded").alias("recovered"), F.bool_and("succeeded").alias("smooth"))
-        .where(~F.col("smooth"))
-    )
-    recovered = F.col("recovered")
+    failures = typed_payments(inputs["payment"]).where(~F.col("succeeded"))
+    owing = order_payment_balance(spark, data_dir).where(F.col("due_cents") > 0)
+    shortfall = F.greatest(F.col("due_cents") - F.col("paid_cents"), F.lit(0))
+    recovered = F.count_if(shortfall == 0)
     return (
-        troubled.join(_order_summaries(inputs["order"]), "order_id")
+        with_keys(owing, failures, "order_id")
+        .join(_order_summaries(inputs["order"]), "order_id")
         .groupBy("order_month", "currency")
         .agg(
             F.count("*").alias("failed_orders"),
-            F.count_if(recovered).alias("recovered_orders"),
-            (F.count_if(recovered) / F.count("*")).alias("recovery_rate"),
-            F.zeroifnull(F.sum(F.when(~recovered, F.col("order_cents")))).alias("lost_cents"),
+            recovered.alias("recovered_orders"),
+            (recovered / F.count("*")).alias("recovery_rate"),
+            F.sum(shortfall).alias("lost_cents"),
         )
     )
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import balanced_join
-from tillhouse.operators.ordered import sum_before, sweep
+from tillhouse.operators.ordered import with_total_before
 from tillhouse.orders import typed_orders
 from tillhouse.reports.payments import typed_payments
 from tillhouse.sources.lake import Inputs
@@ -43,8 +43,8 @@ def payment_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("main_reason", F.when(F.col("score") > 0, F.greatest(*reasons)["name"]))
     )
     order = [F.desc("score"), "payment_id", "order_id", "payment_method_id", "amount_cents"]
-    ranked = sweep(materialize(scored), [], order, place=sum_before(F.lit(1)))
-    return ranked.withColumn("place", F.zeroifnull("place") + 1)
+    ranked = with_total_before(materialize(scored), [], order, F.lit(1), "place")
+    return ranked.withColumn("place", F.col("place") + 1)
 
 
 def _attempts(inputs: Inputs) -> DataFrame:

@@ -8,6 +8,7 @@ import pytest
 
 from tests.compare import assert_same_rows, fetch, rows_of
 from tests.made_up import awkward_tables, frame, order, write_export
+from tests.sample_dates import dated
 from tillhouse.models.anomalies import payment_anomaly_scores
 from tillhouse.models.cancellation import cancellation_risk
 from tillhouse.models.categories import product_category_fill
@@ -48,7 +49,7 @@ def other_future(tmp_path_factory):
 def test_predictions_do_not_depend_on_their_outcomes(
     spark, awkward_export, other_future, model, outcome
 ):
-    one, two = [model(spark, export) for export in (awkward_export, other_future)]
+    one, two = [dated(model)(spark, export) for export in (awkward_export, other_future)]
     one, two = one.dropna(subset=outcome), two.dropna(subset=outcome)
     assert Counter(rows_of(one.select(outcome))) != Counter(rows_of(two.select(outcome)))
     assert_same_rows(one.drop(outcome), two.drop(outcome))
@@ -58,8 +59,8 @@ def test_repurchase_ignores_orders_from_the_cutoff_on(spark, tmp_path):
     past = [order(None, when=f"2023-{1 + n % 9:02}-10", customer=str(n % 14)) for n in range(30)]
     days = {"1": "2023-10-17", "2": "2024-01-14", "3": "2024-01-15", "new": "2023-11-01"}
     future = [order(None, when=day, customer=customer) for customer, day in days.items()]
-    blind = customer_repurchase(spark, write_export(tmp_path / "past", order=past))
-    knowing = customer_repurchase(spark, write_export(tmp_path / "all", order=past + future))
+    blind = dated(customer_repurchase)(spark, write_export(tmp_path / "past", order=past))
+    knowing = dated(customer_repurchase)(spark, write_export(tmp_path / "all", order=past + future))
     assert_same_rows(knowing.where("ordered_again").select("customer_id"), [("1",), ("2",)])
     assert_same_rows(blind.drop("ordered_again"), knowing.drop("ordered_again"))
 
@@ -67,7 +68,7 @@ def test_repurchase_ignores_orders_from_the_cutoff_on(spark, tmp_path):
 def test_the_order_forecast_beats_the_recent_mean(spark, medium_export):
     sql = "SELECT order_day, count(*) FROM {{ plans/live_orders }} GROUP BY ALL"
     counts, rows = dict(fetch(medium_export, sql)), rows_of(
-        daily_order_forecast(spark, medium_export)
+        dated(daily_order_forecast)(spark, medium_export)
     )
     assert len({row[:2] for row in rows}) == 56 and all(0 <= row[2] < math.inf for row in rows)
     backtest = [row for row in rows if row[3] is not None]
@@ -78,25 +79,25 @@ def test_the_order_forecast_beats_the_recent_mean(spark, medium_export):
 
 
 def test_the_demand_forecast_beats_repeating_the_last_four_weeks(spark, medium_export):
-    table = product_demand_forecast(spark, medium_export).toPandas()
+    table = dated(product_demand_forecast)(spark, medium_export).toPandas()
     error = (table.forecast_units - table.actual_units).abs().sum()
     assert error < 0.9 * (table.previous_units - table.actual_units).abs().sum()
     assert table.forecast_units.sum() == pytest.approx(table.actual_units.sum(), rel=0.25)
 
 
 def test_cancellation_risk_ranks_later_orders_with_a_stored_model(spark, medium_export, tmp_path):
-    table = cancellation_risk(spark, medium_export, str(tmp_path)).toPandas()
+    table = dated(cancellation_risk)(spark, medium_export, str(tmp_path)).toPandas()
     assert area_under_curve(table, "canceled", "risk") >= 0.66
     assert (tmp_path / "_models" / "cancellation" / "1" / "regression.json").is_file()
 
 
 def test_repurchase_ranks_customers(spark, medium_export):
-    table = customer_repurchase(spark, medium_export).toPandas()
+    table = dated(customer_repurchase)(spark, medium_export).toPandas()
     assert area_under_curve(table, "ordered_again", "probability") >= 0.74
 
 
 def test_segments_are_compact(spark, medium_export):
-    table = customer_segments(spark, medium_export).toPandas()
+    table = dated(customer_segments)(spark, medium_export).toPandas()
     points = np.log1p(table[["recency_days", "tenure_days", "order_count"]])
     points = (points - points.mean()) / points.std(ddof=0)
     within = points - points.groupby(table.segment).transform("mean")
@@ -109,7 +110,7 @@ def test_segments_are_compact(spark, medium_export):
 )
 def test_equal_customers_share_a_segment_however_few_there_are(spark, tmp_path, days):
     orders = [order(None, when=day, customer=str(n)) for n, day in enumerate(days)]
-    rows = rows_of(customer_segments(spark, write_export(tmp_path, order=orders)))
+    rows = rows_of(dated(customer_segments)(spark, write_export(tmp_path, order=orders)))
     assert len(rows) == len(days)
     assert len({row[1:] for row in rows}) == len({row[4] for row in rows}) == len(set(days))
 
@@ -135,7 +136,7 @@ def test_recommendations_beat_the_best_sellers(spark, medium_export):
     owned, later = defaultdict(set), defaultdict(set)
     for customer, product, is_past in fetch(medium_export, sql):
         (owned if is_past else later)[customer].add(product)
-    rows = rows_of(product_recommendations(spark, medium_export))
+    rows = rows_of(dated(product_recommendations)(spark, medium_export))
     assert_valid_lists(rows, owned, 10)
     buyers = Counter(product for own in owned.values() for product in own)
     ranking = sorted(buyers, key=lambda product: (-buyers[product], product))
@@ -143,7 +144,7 @@ def test_recommendations_beat_the_best_sellers(spark, medium_export):
         c: [p for p in ranking[: len(own) + 10] if p not in own][:10] for c, own in owned.items()
     }
     plain_hits = sum(len(later[customer].intersection(top)) for customer, top in plain.items())
-    assert sum(row[2] in later[row[0]] for row in rows) > 1.3 * plain_hits
+    assert sum(row[2] in later[row[0]] for row in rows) > 2 * plain_hits
 
 
 def test_a_customer_who_has_nearly_everything_gets_the_rest(spark):

@@ -3,7 +3,7 @@
 A query's definition is the `.sql` file of its name beside its module; the tests compare the two.
 In such a file, `{{ cents(amount) }}` stands for one of the readings below, and
 `{{ reports/baskets }}` for the statement in that file of the package. The tables go by the names
-that they have in an export.
+that they have in an export, and dates are those of the sample export that the tests use.
 """
 
 from __future__ import annotations
@@ -11,6 +11,7 @@ from __future__ import annotations
 import inspect
 import re
 from collections.abc import Callable
+from functools import partial
 from pathlib import Path
 
 _TEXT = "trim({0}, ' ' || chr(9) || chr(10) || chr(11) || chr(12) || chr(13))"
@@ -39,6 +40,7 @@ _PLACEHOLDER = re.compile(r"\{\{ ([\w/]+)(?:\((.+?)\))? \}\}")
 
 def definition_of(query: Callable[..., object]) -> str | None:
     """Return the SQL that defines a query, or None if it has no exact definition."""
+    query = query.func if isinstance(query, partial) else query
     path = Path(inspect.getfile(query)).with_name(f"{query.__name__}.sql")
     return expand(path.read_text(encoding="utf-8")) if path.exists() else None
 

@@ -4,12 +4,12 @@ from __future__ import annotations
 
 import math
 from dataclasses import asdict
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import utc_day, utc_hour
+from tillhouse.functions.dates import today, utc_day, utc_hour
 from tillhouse.models.logistic import LogisticModel, fit_logistic
 from tillhouse.operators.joins import balanced_join
 from tillhouse.orders import typed_orders
@@ -29,16 +29,18 @@ FEATURES = (
 # A customer's own record counts as much as the currency's rate after this many orders.
 _PRIOR_ORDERS = 10
 _REGRESSION = "regression.json"
+_TIME_TO_SETTLE = timedelta(days=28)
 
 
 def cancellation_risk(
     spark: SparkSession,
     data_dir: str,
     lake_root: str | None = None,
-    cutoff: date = date(2023, 7, 1),
+    cutoff: date | None = None,
 ) -> DataFrame:
     """Train and store a model on the orders before `cutoff`, and score the later ones with it.
 
+    The cut-off defaults to four weeks ago, since younger orders may yet be canceled.
     Each run stores its model in the next numbered folder under `<lake>/_models/cancellation`.
     """
     inputs = Inputs(spark, data_dir)
@@ -46,7 +48,7 @@ def cancellation_risk(
     numbers = [int(name) for name in Files(spark, models).folders_in(models) if name.isdigit()]
     folder = join_path(models, str(max(numbers, default=0) + 1))
     orders = materialize(describe_orders(inputs["order"], inputs["order_item"]))
-    is_past = utc_day("ordered_at") < cutoff
+    is_past = utc_day("ordered_at") < (cutoff or today() - _TIME_TO_SETTLE)
     train(orders.where(is_past), folder)
     return score(orders.where(~is_past), folder).select("order_id", "canceled", "risk")
 

@@ -7,15 +7,14 @@ from datetime import date, timedelta
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.dates import today
 from tillhouse.functions.readings import number
 from tillhouse.operators.joins import balanced_join
 from tillhouse.orders import daily_order_counts, live_orders
-from tillhouse.schema import EXPORT_DATE
 from tillhouse.sources.lake import Inputs
 from tillhouse.sources.scratch import materialize
 
 HORIZON_DAYS = 28
-BACKTEST_ORIGIN = EXPORT_DATE - timedelta(HORIZON_DAYS)
 
 _YEAR_DAYS = 364
 _WEEKDAY_HISTORY_WEEKS = 52
@@ -25,13 +24,14 @@ _DEMAND_HALF_LIFE_DAYS = 180
 
 
 def daily_order_forecast(
-    spark: SparkSession, data_dir: str, run_date: date = EXPORT_DATE
+    spark: SparkSession, data_dir: str, run_date: date | None = None
 ) -> DataFrame:
     """Forecast the live orders of the 28 days from the run date, and of the 28 before as a test.
 
     A day's forecast is the mean of the last four weeks, times its weekday's share over the last
     year, times the change that the same stretch of the calendar saw a year earlier.
     """
+    run_date = run_date or today()
     origins = [run_date - timedelta(HORIZON_DAYS), run_date]
     earliest = origins[0] - timedelta(_YEAR_DAYS + HORIZON_DAYS)
     day, origin = F.col("order_day"), F.col("origin_day")
@@ -73,18 +73,19 @@ def daily_order_forecast(
 
 
 def product_demand_forecast(
-    spark: SparkSession, data_dir: str, origin: date = BACKTEST_ORIGIN
+    spark: SparkSession, data_dir: str, origin: date | None = None
 ) -> DataFrame:
     """Forecast each product's units in the 28 days from `origin`, beside the actual ones.
 
     Four weeks are too few to tell how well a slow product sells, but enough for the whole shop. So
     the shop's latest four weeks are shared out by each product's long-run, slowly fading sales.
+    The origin defaults to today; an earlier one makes a backtest.
     """
     inputs = Inputs(spark, data_dir)
     ages = (
         live_orders(inputs["order"])
         .groupBy("order_id")
-        .agg(F.datediff(F.lit(origin), F.min("order_day")).alias("age"))
+        .agg(F.datediff(F.lit(origin or today()), F.min("order_day")).alias("age"))
     )
     lines = (
         inputs["order_item"]

@@ -9,9 +9,9 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.dates import today
 from tillhouse.models.logistic import fit_logistic
 from tillhouse.orders import dated_live_orders, live_orders
-from tillhouse.schema import EXPORT_DATE
 from tillhouse.sources.lake import Inputs
 from tillhouse.sources.scratch import materialize
 
@@ -22,13 +22,14 @@ _RECENT_HALF_LIFE_DAYS = 180
 
 
 def customer_repurchase(
-    spark: SparkSession, data_dir: str, cutoff: date = EXPORT_DATE - timedelta(RETURN_DAYS)
+    spark: SparkSession, data_dir: str, cutoff: date | None = None
 ) -> DataFrame:
-    """Estimate each customer's chance of ordering in the 90 days from `cutoff`.
+    """Estimate each customer's chance of ordering in the 90 days from `cutoff`, by default today.
 
     The model learns from the same question asked 90 days earlier, whose answers are all known by
     the cut-off. `ordered_again` is what really happened, for checking the estimates.
     """
+    cutoff = cutoff or today()
     orders = materialize(
         dated_live_orders(Inputs(spark, data_dir)["order"].dropna(subset="customer_id")).select(
             "customer_id", "order_day"
@@ -41,10 +42,10 @@ def customer_repurchase(
 
 
 def customer_segments(
-    spark: SparkSession, data_dir: str, run_date: date = EXPORT_DATE, count: int = 5
+    spark: SparkSession, data_dir: str, run_date: date | None = None, count: int = 5
 ) -> DataFrame:
     """Cluster customers by k-means on their standardised log recency, tenure and order count."""
-    age = F.datediff(F.lit(run_date), "order_day")
+    age = F.datediff(F.lit(run_date or today()), "order_day")
     customers = materialize(
         live_orders(Inputs(spark, data_dir)["order"].dropna(subset="customer_id").distinct())
         .where(age > 0)

@@ -1,101 +1,117 @@
-"""Product recommendations: people who bought this also bought that."""
+"""Product recommendations: the favourites of customers with the same taste."""
 
 from __future__ import annotations
 
+import math
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.cooccurrence import frequent_pairs
-from tillhouse.operators.joins import balanced_join, union_all
-from tillhouse.operators.ordered import sum_before, sweep, top_per_group
+from tillhouse.functions.dates import today
+from tillhouse.operators.joins import balanced_join, with_keys
+from tillhouse.operators.ordered import top_per_group, with_total_before
 from tillhouse.orders import live_orders, purchases
 from tillhouse.sources.lake import Inputs
 from tillhouse.sources.scratch import materialize
 
-# The model's size: each product points to this many others that share at least so many buyers.
-_NEIGHBOURS = 10
-_MIN_SHARED_BUYERS = 3
-# Imagined further buyers of each product, which damp conclusions from a few.
-_PRIOR_BUYERS = 10
-
 _RANKS_PER_ROW = 1_000
 _PAIR = ("customer_id", "product_id")
 
 
 def product_recommendations(
-    spark: SparkSession, data_dir: str, cutoff: date = date(2023, 10, 1), count: int = 10
+    spark: SparkSession, data_dir: str, cutoff: date | None = None, count: int = 10
 ) -> DataFrame:
-    """Recommend products that each customer has not bought, from the purchases before `cutoff`."""
+    """Recommend products that each customer has not bought, from the purchases before `cutoff`.
+
+    The cut-off defaults to today.
+    """
     inputs = Inputs(spark, data_dir)
-    past = live_orders(inputs["order"]).where(F.col("order_day") < cutoff)
+    past = live_orders(inputs["order"]).where(F.col("order_day") < (cutoff or today()))
     return recommend(materialize(purchases(inputs["order_item"], past).distinct()), count)
 
 
 def recommend(owned: DataFrame, count: int) -> DataFrame:
     """Return `count` new products per customer, or all that exist, by `place` and `score`.
 
-    `owned` holds distinct `customer_id` and `product_id` pairs, and is read more than once. Each
-    owned product votes for its neighbours. Best sellers, with scores below zero, fill the places
-    that are left. The work grows with the purchases, not with customers times products.
+    `owned` holds distinct `customer_id` and `product_id` pairs, and is read more than once. A score
+    is the share of the customers of the same taste who have the product. Where those have nothing
+    more to offer, the shop's best sellers follow, with scores of zero or less. Every purchase
+    counts, and the work grows with the purchases, not with customers times products.
     """
-    popularity = materialize(owned.groupBy("product_id").agg(F.count("*").alias("buyers")))
-    votes = balanced_join(owned, _neighbours(owned, popularity), "product_id").select(
-        "customer_id", F.col("neighbour").alias("product_id"), "score"
-    )
-    unseen = (
-        union_all([votes, owned])
-        .groupBy(*_PAIR)
-        .agg(F.sum("score").alias("score"), F.bool_or(F.isnull("score")).alias("is_owned"))
-        .where(~F.col("is_owned"))
-    )
-    voted = materialize(
-        top_per_group(unseen, ["customer_id"], [F.desc("score"), "product_id"], count).select(
-            "customer_id", "place", "product_id", "score"
-        )
-    )
-    return voted.unionByName(_fill_places(union_all([voted, owned]), popularity, count))
-
-
-def _neighbours(owned: DataFrame, popularity: DataFrame) -> DataFrame:
-    """Give each product's closest neighbours a `score`: the share of its buyers that have them."""
-    pairs = frequent_pairs(owned.select(*_PAIR).toDF("group", "item"), _MIN_SHARED_BUYERS)
-    both_ways = F.array(
-        F.struct(F.col("item_a").alias("product_id"), F.col("item_b").alias("neighbour")),
-        F.struct(F.col("item_b").alias("product_id"), F.col("item_a").alias("neighbour")),
+    members = tastes(owned)
+    favourites = materialize(_best_not_taken(owned, members, owned, count))
+    filled = favourites.groupBy("customer_id").agg(F.count("*").alias("filled"))
+    short = members.join(filled, "customer_id", "left").fillna(0, "filled")
+    short = materialize(short.where(F.col("filled") < count))
+    if short.isEmpty():
+        return favourites
+    taken = materialize(with_keys(owned.unionByName(favourites[_PAIR]), short, "customer_id"))
+    best_sellers = _best_not_taken(owned, members.withColumn("taste", F.lit(0)), taken, count)
+    place = (F.col("filled") + F.col("place")).cast("int")
+    appended = best_sellers.join(short, "customer_id").where(place <= count)
+    return favourites.union(appended.select("customer_id", place, "product_id", F.col("score") - 1))
+
+
+def tastes(owned: DataFrame, tolerance: float = 1e-6) -> DataFrame:
+    """Give each `customer_id` a `taste`, by clustering the graph of customers and products.
+
+    Customers and products take turns to join the cluster where they have most links beyond chance
+    (Barber and Clark, 2009). No turn lowers the bipartite modularity, and the search ends when it
+    rises by no more than `tolerance`.
+    """
+    total, quality = owned.count() or 1, -math.inf
+    products = owned.groupBy("product_id").agg(F.count("*").alias("links"))
+    products = products.withColumn("taste", F.col("product_id"))
+    while True:
+        customers = _join_best_clusters(owned, products, "product_id", "customer_id", total)
+        before, quality = quality, (customers.agg(F.sum("gain")).first()[0] or 0) / total
+        if quality - before <= tolerance:
+            return customers.select("customer_id", "taste")
+        products = _join_best_clusters(owned, customers, "customer_id", "product_id", total)
+
+
+def _join_best_clusters(
+    owned: DataFrame, placed: DataFrame, fixed: str, moving: str, total: int
+) -> DataFrame:
+    masses = placed.groupBy("taste").agg(F.sum("links").alias("mass"))
+    homes = balanced_join(placed.select(fixed, "taste"), masses, "taste")
+    ties = balanced_join(owned, homes, fixed).groupBy(moving, "taste", "mass").count()
+    degrees = owned.groupBy(moving).agg(F.count("*").alias("links"))
+    gain = (F.col("count") - F.col("links") / total * F.col("mass")).alias("gain")
+    return materialize(
+        balanced_join(ties, degrees, moving)
+        .groupBy(moving, "links")
+        .agg(F.max(F.struct(gain, "taste")).alias("best"))
+        .select(moving, "links", "best.*")
     )
-    links = balanced_join(pairs.select(F.inline(both_ways), "pair_count"), popularity, "product_id")
-    scored = links.withColumn("score", F.col("pair_count") / (F.col("buyers") + _PRIOR_BUYERS))
-    return top_per_group(scored, ["product_id"], [F.desc("score"), "neighbour"], _NEIGHBOURS)
 
 
-def _fill_places(taken: DataFrame, popularity: DataFrame, count: int) -> DataFrame:
-    """Fill each customer's free places with the best sellers that are not `taken` yet.
+def _best_not_taken(
+    owned: DataFrame, members: DataFrame, taken: DataFrame, count: int
+) -> DataFrame:
+    """Give each customer in `taken` the most bought products of their taste that are not taken.
 
     A customer with n products needs to look no further than n + `count` down the ranking.
     """
-    ranking = sweep(popularity, [], [F.desc("buyers"), "product_id"], rank=sum_before(F.lit(1)))
+    sizes = members.groupBy("taste").agg(F.count("*").alias("customers"))
+    buyers = balanced_join(owned, members, "customer_id").groupBy("taste", "product_id").count()
+    scored = balanced_join(buyers, sizes, "taste").select(
+        "taste", "product_id", (F.col("count") / F.col("customers")).alias("score")
+    )
+    best_first = [F.desc("score"), "product_id"]
+    ranking = with_total_before(materialize(scored), ["taste"], best_first, F.lit(1), "rank")
+
     depth, start = F.col("depth"), F.col("start")
-    owned_count = F.count_if(F.isnull("place"))
     end = F.least(start + _RANKS_PER_ROW, depth)
+    depths = taken.groupBy("customer_id").agg((F.count("*") + count).alias("depth"))
     wanted = (
-        taken.groupBy("customer_id")
-        .agg(F.count("place").alias("filled"), (owned_count + count).alias("depth"))
-        .where(F.col("filled") < count)
+        depths.join(members, "customer_id")
         .withColumn("start", F.explode(F.sequence(F.lit(0), depth - 1, F.lit(_RANKS_PER_ROW))))
         .repartition("customer_id", "start")
         .withColumn("rank", F.explode(F.sequence(start, end - 1)))
     )
-    offers = balanced_join(wanted, ranking.fillna(0, "rank"), "rank")
+    offers = balanced_join(wanted, ranking, ["taste", "rank"])
     free = balanced_join(offers, taken.select(*_PAIR), _PAIR, "left_anti")
-    return (
-        top_per_group(free, ["customer_id"], ["rank"], count)
-        .select(
-            "customer_id",
-            (F.col("filled") + F.col("place")).cast("int").alias("place"),
-            "product_id",
-            (-1 / F.col("buyers")).alias("score"),
-        )
-        .where(F.col("place") <= count)
-    )
+    placed = top_per_group(free, ["customer_id"], ["rank"], count)
+    return placed.select("customer_id", "place", "product_id", "score")

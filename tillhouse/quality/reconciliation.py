@@ -7,12 +7,12 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.dates import today
 from tillhouse.functions.readings import cents, code, line_cents
 from tillhouse.operators.joins import with_membership
 from tillhouse.orders import daily_order_counts, is_live, is_sold, order_day
 from tillhouse.plans.silver import with_label
 from tillhouse.schema import (
-    EXPORT_DATE,
     LINE_CANCELED,
     LINE_DELIVERED,
     LINE_OPEN_CODES,
@@ -119,7 +119,7 @@ def order_fulfilment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def daily_volume_alerts(
-    spark: SparkSession, data_dir: str, run_date: date = EXPORT_DATE
+    spark: SparkSession, data_dir: str, run_date: date | None = None
 ) -> DataFrame:
     """Flag days with over twice, or under half, the median orders of that weekday lately.
 
@@ -139,5 +139,5 @@ def daily_volume_alerts(
         )
     )
     alert = F.when(count > 2 * baseline, "high").when(2 * count < baseline, "low")
-    active = days.where((F.col("order_day") < run_date) & (count + baseline > 0))
+    active = days.where((F.col("order_day") < (run_date or today())) & (count + baseline > 0))
     return active.withColumn("alert", alert.otherwise("normal"))

@@ -7,17 +7,17 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import utc_day
+from tillhouse.functions.dates import today, utc_day
 from tillhouse.functions.readings import cents, code, instant, number
 from tillhouse.functions.text import names_that_apply, upper_trimmed
 from tillhouse.operators.joins import with_membership
-from tillhouse.schema import EXPORT_DATE, LINE_COLUMNS, ORDER_COLUMNS
+from tillhouse.schema import LINE_COLUMNS, ORDER_COLUMNS
 from tillhouse.sources.lake import SILVER, Inputs
 from tillhouse.sources.quarantine import store_and_quarantine
 
 
 def order_validation(
-    spark: SparkSession, data_dir: str, lake_root: str | None = None, run_date: date = EXPORT_DATE
+    spark: SparkSession, data_dir: str, lake_root: str | None = None, run_date: date | None = None
 ) -> DataFrame:
     """Type and check every order, and return them all with their problems, null if clean.
 
@@ -25,7 +25,7 @@ def order_validation(
     `original` keeps their text.
     """
     inputs = Inputs(spark, data_dir)
-    judged = check_orders(inputs["order"], inputs["order_status_lookup"], run_date)
+    judged = check_orders(inputs["order"], inputs["order_status_lookup"], run_date or today())
     stored = store_and_quarantine(
         inputs.lake(lake_root),
         SILVER,

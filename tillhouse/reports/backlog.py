@@ -7,10 +7,11 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillhouse.functions.dates import today
 from tillhouse.functions.readings import code, number
 from tillhouse.operators.joins import balanced_join
 from tillhouse.orders import live_orders
-from tillhouse.schema import EXPORT_DATE, LINE_OPEN_CODES
+from tillhouse.schema import LINE_OPEN_CODES
 from tillhouse.sources.lake import Inputs
 
 # The first day of each age band.
@@ -18,7 +19,7 @@ AGE_BANDS = (0, 3, 7, 14, 30, 90)
 
 
 def open_line_backlog(
-    spark: SparkSession, data_dir: str, run_date: date = EXPORT_DATE
+    spark: SparkSession, data_dir: str, run_date: date | None = None
 ) -> DataFrame:
     """Age the undelivered lines of live orders: lines, orders and units per status and age band.
 
@@ -33,7 +34,7 @@ def open_line_backlog(
         .select("order_id", code("status").alias("status_code"), number("quantity").alias("units"))
     )
     orders = live_orders(inputs["order"]).groupBy("order_id").agg(F.min("order_day").alias("day"))
-    age = F.datediff(F.lit(run_date), "day")
+    age = F.datediff(F.lit(run_date or today()), "day")
     band = F.greatest(*[F.when(age >= start, start) for start in AGE_BANDS])
     return (
         balanced_join(lines, orders, "order_id")

@@ -7,14 +7,13 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import month_text
+from tillhouse.functions.dates import month_text, today
 from tillhouse.functions.readings import flag
 from tillhouse.functions.text import lower_trimmed
 from tillhouse.operators.components import connected_components
 from tillhouse.operators.joins import balanced_join, union_all
 from tillhouse.operators.ordered import sum_before, sweep
 from tillhouse.orders import dated_live_orders, is_live, live_orders, purchases
-from tillhouse.schema import EXPORT_DATE
 from tillhouse.sources.lake import Inputs
 from tillhouse.sources.scratch import materialize
 
@@ -87,12 +86,13 @@ def customer_preferred_method(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def customer_rfm(spark: SparkSession, data_dir: str, run_date: date = EXPORT_DATE) -> DataFrame:
+def customer_rfm(spark: SparkSession, data_dir: str, run_date: date | None = None) -> DataFrame:
     """Score customers from 1 to 5 on recency, frequency and spend, within each currency.
 
     A score is the fifth of the currency's customers that a value falls in, counting only those who
     are strictly worse, so equal values get equal scores.
     """
+    run_date = run_date or today()
     customers = materialize(
         live_orders(Inputs(spark, data_dir)["order"].dropna(subset="customer_id").distinct())
         .where(F.col("order_day") < run_date)

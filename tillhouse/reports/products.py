@@ -7,13 +7,13 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillhouse.functions.dates import iso_week_year
+from tillhouse.functions.dates import iso_week_year, today
 from tillhouse.functions.readings import code, number
 from tillhouse.operators.joins import balanced_join
 from tillhouse.operators.ordered import sum_before, sweep, top_per_group
 from tillhouse.orders import is_sold, live_lines, live_orders
 from tillhouse.plans.gold import TOP_PRODUCT_COUNT, report_lines, units_by_product
-from tillhouse.schema import EXPORT_DATE, LINE_CANCELED, ORDER_CANCELED
+from tillhouse.schema import LINE_CANCELED, ORDER_CANCELED
 from tillhouse.sources.lake import Inputs
 from tillhouse.sources.scratch import materialize
 
@@ -113,10 +113,10 @@ def product_abc_classes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dormant_products(
-    spark: SparkSession, data_dir: str, run_date: date = EXPORT_DATE, idle_limit: int = 90
+    spark: SparkSession, data_dir: str, run_date: date | None = None, idle_limit: int = 90
 ) -> DataFrame:
     """List the catalogue products that have never sold, or not in the last `idle_limit` days."""
-    inputs = Inputs(spark, data_dir)
+    inputs, run_date = Inputs(spark, data_dir), run_date or today()
     orders = (
         live_orders(inputs["order"])
         .where(F.col("order_day") < run_date)

@@ -1,20 +1,30 @@
 """Change feeds: late changes, replays and crashes, on made-up orders."""
 
+from datetime import date
+from pathlib import Path
+
+import pyarrow.parquet as pq
 import pytest
 
 from tests.compare import assert_same_rows, rows_of
-from tests.made_up import at, change, frame, line, order, write_export
+from tests.made_up import at, change, frame, line, order, write_export, write_rows
 from tillhouse.changes.backfill import backfill_months, order_month
+from tillhouse.changes.erasure import ERASED_CUSTOMERS, erase_customers
 from tillhouse.changes.history import ORDER_HISTORY, extend_history, start_history
-from tillhouse.changes.incremental import apply_feeds
+from tillhouse.changes.incremental import RESTATED_DAYS, RESTATED_PRODUCTS, apply_feeds
 from tillhouse.changes.merge import arrival_batches, merge_changes
 from tillhouse.changes.restatement import restate_days
 from tillhouse.changes.snapshots import snapshot_diff
 from tillhouse.plans import gold
-from tillhouse.plans.silver import SILVER_LINES, silver_lines
+from tillhouse.plans.silver import SILVER_INPUTS, SILVER_LINES, build_silver, silver_lines
 from tillhouse.session import IDS_PER_SLICE
-from tillhouse.sources.keyed import KeyedTable
+from tillhouse.sources import staging
+from tillhouse.sources.files import Files
 from tillhouse.sources.lake import Inputs
+from tillhouse.sources.table import Table, sliced
+from tillhouse.streaming.jobs import start_stream
+
+RUN_DATE = date(2024, 1, 15)
 
 
 @pytest.fixture(autouse=True)
@@ -43,7 +53,7 @@ def test_a_merge_that_died_halfway_is_finished_by_its_replay(spark, lake, feed,
     lake.store("bronze", "order", frame(spark, [order("1")], "order"))
     batch = feed(change(1, "U", at(), order("1", status="2")))
     with monkeypatch.context() as broken, pytest.raises(ZeroDivisionError):
-        broken.setattr(KeyedTable, "replace_keys", lambda *_: 1 / 0)
+        broken.setattr(Files, "move", lambda *_: 1 / 0)
         merge_changes(lake, "order", batch)
     merge_changes(lake, "order", batch)
     assert rows_of(lake.read("bronze", "order")) == [order("1", status="2")]
@@ -71,7 +81,7 @@ def test_a_late_change_corrects_the_stored_history(spark, lake, feed):
     )
 
 
-def test_feeds_reach_silver_and_gold_and_leave_other_slices_alone(spark, tmp_path, feed):
+def test_feeds_reach_every_layer_and_a_replay_moves_nothing(spark, tmp_path, feed):
     export = write_export(
         tmp_path,
         order=[order("1", when="2023-12-01"), order("2", when="2023-12-02"), order("50")],
@@ -88,9 +98,18 @@ def test_feeds_reach_silver_and_gold_and_leave_other_slices_alone(spark, tmp_pat
     moves = [change(1, "D", at(), line("4")), change(2, "U", at(), line("1", "50", quantity="9"))]
     line_changes = frame(spark, moves, "order_item_change")
 
-    moved = apply_feeds(lake, order_changes, line_changes)
+    moved = apply_feeds(lake, order_changes, line_changes, RUN_DATE)
+    assert_same_rows(
+        moved[RESTATED_PRODUCTS],
+        [
+            (gold.PRODUCT_WEEKLY, "p", None, 48, "removed", 4.0, None),
+            (gold.PRODUCT_WEEKLY, "p", None, 49, "changed", 1.0, 11.0),
+            (gold.PRODUCT_WEEKLY, "p", None, None, "added", None, 1.0),
+            (gold.TOP_PRODUCTS, "p", None, None, "changed", 5.0, 11.0),
+        ],
+    )
     assert_same_rows(
-        moved,
+        moved[RESTATED_DAYS],
         [
             ("2023-12-01", 1, 0, 1000, 0),
             ("2023-12-02", 1, 0, 1000, 0),
@@ -98,16 +117,116 @@ def test_feeds_reach_silver_and_gold_and_leave_other_slices_alone(spark, tmp_pat
             (None, 0, 1, 0, 1000),
         ],
     )
-    silver = lake.table("silver", SILVER_LINES)
-    far_files = silver.read(["5"]).inputFiles()
-    assert rows_of(apply_feeds(lake, order_changes, line_changes)) == []
+    replayed = apply_feeds(lake, order_changes, line_changes, RUN_DATE)
+    assert [rows_of(rows) for rows in replayed.values()] == [[], []]
+    assert lake.read("audit", RESTATED_DAYS).count() == 4
 
-    assert far_files and silver.read(["5"]).inputFiles() == far_files
     bronze = Inputs(spark, lake.root)
     assert bronze["order_item"].count() == 5
-    assert_same_rows(silver.read(), silver_lines(bronze["order_item"], bronze))
+    assert_same_rows(lake.read("silver", SILVER_LINES), silver_lines(bronze["order_item"], bronze))
     assert_same_rows(lake.read("gold", gold.ORDERS_BY_DATE), [("2023-12-05", 2), (None, 1)])
     assert_same_rows(lake.read("gold", gold.TOTAL_BY_DATE), [("2023-12-05", 17.0), (None, 10.0)])
+    assert_gold_equals_a_fresh_build(lake)
+
+
+def assert_gold_equals_a_fresh_build(lake):
+    restated = {name: rows_of(lake.read("gold", name)) for name in gold.REPORTS}
+    for name, rebuilt in gold.build_gold(lake.spark, lake.root, RUN_DATE).items():
+        assert_same_rows(restated[name], rebuilt)
+
+
+def after_a_daily_run(spark, folder, **tables):
+    export = Inputs(spark, write_export(folder / "export", **tables))
+    lake = export.lake(str(folder / "lake"), SILVER_INPUTS)
+    build_silver(spark, lake.root)
+    gold.build_gold(spark, lake.root, RUN_DATE)
+    return lake
+
+
+def test_a_streamed_line_survives_a_change_to_its_order(spark, tmp_path, feed):
+    lake = after_a_daily_run(spark, tmp_path, order=[order("1")], order_item=[line("1")])
+    write_rows(tmp_path / "new" / "1.parquet", [line("2", product="q")], "order_item")
+    start_stream(spark, "silver-lines", [str(tmp_path / "new")], lake.root).awaitTermination()
+    assert gold.product_reports_in_step(lake)
+
+    no_lines = frame(spark, [], "order_item_change")
+    apply_feeds(lake, feed(change(1, "U", at(), order("1", "3"))), no_lines, RUN_DATE)
+    lines = lake.read("silver", SILVER_LINES).select("order_item_id", "order_status")
+    assert_same_rows(lines, [("1", "Done"), ("2", "Done")])
+    assert_gold_equals_a_fresh_build(lake)
+
+
+@pytest.mark.parametrize("exported_at", [None, at(5)])
+def test_a_redelivered_batch_never_undoes_a_newer_export(spark, lake, feed, exported_at):
+    lake.load("order", frame(spark, [order("1")], "order"), 1)
+    batch = feed(change(1, "U", at(1), order("1", amount="merged")))
+    merge_changes(lake, "order", batch)
+    lake.load("order", frame(spark, [order("1", amount="exported")], "order"), 1, exported_at)
+    merge_changes(lake, "order", batch)
+    assert rows_of(lake.read("bronze", "order")) == [order("1", amount="exported")]
+
+
+def test_changes_from_the_moment_of_the_export_on_are_applied_again(spark, lake, feed):
+    early, later = change(1, "I", at(4), order("1")), change(2, "I", at(5), order("2"))
+    for _ in range(2):
+        lake.load("order", frame(spark, [], "order"), 0, exported_at=at(5))
+        merge_changes(lake, "order", feed(early, later))
+        assert rows_of(lake.read("bronze", "order")) == [order("2")]
+
+
+def test_one_change_costs_the_same_in_a_lake_ten_times_as_large(spark, tmp_path, feed, monkeypatch):
+    def rows_in(paths):
+        return sum(pq.read_metadata(str(path).removeprefix("file:")).num_rows for path in paths)
+
+    def cost(count):
+        ids = [str(number) for number in range(count)]
+        tables = {"order": [order(n) for n in ids], "order_item": [line(n, n, "7") for n in ids]}
+        products = [(n, "Thing", None, None) for n in ids]
+        lake = after_a_daily_run(spark, tmp_path / str(count), product=products, **tables)
+        before, read, opened = set(Path(lake.root).rglob("*.parquet")), Table.read, []
+
+        def counted_read(*arguments):
+            rows = read(*arguments)
+            opened.append(rows_in(rows.inputFiles()))
+            return rows
+
+        deletion = frame(spark, [change(1, "D", at(), line("3"))], "order_item_change")
+        with monkeypatch.context() as watched:
+            watched.setattr(Table, "read", counted_read)
+            apply_feeds(lake, feed(change(1, "U", at(), order("7", "2"))), deletion, RUN_DATE)
+        assert rows_of(lake.read("gold", gold.TOP_PRODUCTS)) == [("7", "Thing", count - 2)]
+        return sum(opened), rows_in(set(Path(lake.root).rglob("*.parquet")) - before)
+
+    assert cost(30) == cost(300)
+
+
+def test_erasure_leaves_no_trace_of_the_inactive_but_keeps_their_orders(spark, lake, tmp_path):
+    def account(customer_id, signup):
+        return (customer_id, "A Name", None, None, signup)
+
+    kept = [account("back", "2020-01-01"), account("undated", "?"), account(None, "2020-01-01")]
+    recent = order("2", when="2022-01-14T23:00:00-05:00", customer="back")
+    tables = {
+        "customer": [account("gone", "2020-01-01"), *kept],
+        "address": [("a", "gone", "1 Way", None, None, None)],
+        "payment_method": [("m", "gone", "card", None, None)],
+        "order": [order("1", when="2022-01-14", customer="gone"), recent],
+        "payment": [("p", "m", "1", "10", "true")],
+    }
+    Inputs(spark, write_export(tmp_path / "export", **tables)).lake(lake.root, needs=tables)
+    assert erase_customers(spark, lake.root, date(2022, 1, 15)) == []
+    files = set(Path(lake.root).rglob("*.parquet"))
+    traces = [path.parent.name for path in files if b"gone" in path.read_bytes()]
+    assert traces == [ERASED_CUSTOMERS]
+    assert_same_rows(lake.read("bronze", "customer"), kept)
+    blanked = ("1", None, None, "1", "10", "USD", "2022-01-14")
+    assert_same_rows(lake.read("bronze", "order"), [blanked, recent])
+    assert rows_of(lake.read("bronze", "payment")) == [("p", None, "1", "10", "true")]
+
+    erase_customers(spark, lake.root, date(2022, 1, 15))
+    assert set(Path(lake.root).rglob("*.parquet")) == files
+    staging._own_names.clear()
+    assert len(erase_customers(spark, lake.root, date(2023, 1, 1))) == len(tables)
 
 
 def test_restatement_catches_up_with_a_reload_and_sees_less_than_a_cent(spark, lake, feed):
@@ -126,7 +245,7 @@ def test_a_backfill_replaces_only_its_months(spark, lake):
     table = lake.table("bronze", "by_month")
     outside = [order("1", when="2023-10-31"), order("2", when="junk")]
     inside = [order("3", when="2023-11-01"), order("4", when="2023-12-01")]
-    table.replace(frame(spark, outside + inside, "order"), order_month())
+    table.replace(sliced(frame(spark, outside + inside, "order"), order_month()))
     files = table.read(["2023-10", "none"]).inputFiles()
     moved_in = order("1", when="2023-10-31T23:00:00-05:00")
     corrected = frame(spark, [moved_in, order("4", when="2024-01-01")], "order")

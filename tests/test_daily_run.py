@@ -1,10 +1,13 @@
 """The daily jobs from CSV files to the warehouse, on a made-up shop that is worked out by hand."""
 
 from datetime import date
+from pathlib import Path
 from unittest.mock import MagicMock, call
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import AnalysisException
+from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, rows_of
 from tests.made_up import frame
@@ -110,6 +113,14 @@ def test_results_are_sorted(spark, built):
     assert rows_of(gold.gold_top_products_last_month(spark, root)) == REPORTS[gold.TOP_PRODUCTS]
 
 
+def test_the_stored_files_are_sorted(built):
+    (silver,) = Path(built[0], "silver").rglob("*.parquet")
+    assert pq.ParquetFile(silver).read()["order_item_id"].to_pylist() == list("61275834")
+    for name, expected in REPORTS.items():
+        rows = pq.read_table(Path(built[0], "gold", name)).to_pylist()
+        assert [tuple(row.values()) for row in rows] == expected
+
+
 def test_the_top_ten_can_leave_out_earlier_years(spark, built):
     top = gold.top_products_last_month(
         steps.project_order_line(spark, built[0]), RUN_DATE, count=2, by_year=True
@@ -167,10 +178,11 @@ def test_a_stopped_run_resumes_at_the_stage_that_failed(spark, tmp_path, lake):
     with pytest.raises(ValueError, match="was started for"):
         DailyRun(spark, raw, lake.root, warehouse, "monday", run_date=date(2024, 2, 1))
 
+    loaded = lake.read("bronze", "order").inputFiles()
     second = DailyRun(spark, raw, lake.root, warehouse, "monday")
     second.attempt()
     assert_reports(second.tables("warehouse"))
-    assert lake.table("bronze", "order").version() == 1
+    assert lake.read("bronze", "order").inputFiles() == loaded
     attempts = {(row.layer, row.attempt) for row in second.inventory().collect()}
     assert attempts == {("setup", 1), ("bronze", 1), ("silver", 2), ("gold", 2), ("warehouse", 2)}
 
@@ -180,12 +192,36 @@ def test_publishing_one_layer_leaves_the_others_alone(spark, built):
     publish(spark, "setup", root, warehouse)
     assert warehouse.table_names("setup") == ["order_item_status_lookup", "order_status_lookup"]
     assert warehouse.table_names("gold") == sorted(name.lower() for name in REPORTS)
-    with pytest.raises(AnalysisException):
+    with pytest.raises(FileNotFoundError, match="unknown"):
         warehouse.read("gold.unknown")
     with pytest.raises(FileNotFoundError, match="platinum"):
         publish(spark, "platinum", root, warehouse)
 
 
+def test_a_published_table_outlives_its_job_and_a_failed_publish(spark, lake):
+    warehouse = scratch_warehouse(spark)
+    spark.range(3).write.parquet(f"{lake.root}/gold/Plain")
+    publish(spark, "gold", lake.root, warehouse.target)
+    with pytest.raises(Exception, match="boom"):
+        warehouse.replace("gold.plain", spark.range(1).select(F.raise_error("boom").cast("long")))
+    assert_same_rows(warehouse.read("gold.plain"), [(0,), (1,), (2,)])
+
+    database = warehouse.target.removeprefix("catalog:").partition("@")[0] + "gold"
+    spark.sql(f"DROP TABLE {database}.plain")
+    later = open_warehouse(spark.newSession(), warehouse.target)
+    assert later.table_names("gold") == ["plain"]
+    assert_same_rows(later.read("gold.Plain"), [(0,), (1,), (2,)])
+    assert spark.table(f"{database}.plain").count() == 3
+
+
+def test_publishing_never_takes_over_a_table_of_someone_else(spark):
+    spark.sql("CREATE DATABASE taken_gold")
+    spark.range(2).write.saveAsTable("taken_gold.thing")
+    with pytest.raises(FileExistsError, match="another table"):
+        open_warehouse(spark, "catalog:taken_").replace("gold.thing", spark.range(5))
+    assert spark.table("taken_gold.thing").count() == 2
+
+
 def test_bigquery_is_addressed_by_project_dataset_and_table():
     session, rows = MagicMock(), MagicMock()
     warehouse = open_warehouse(session, "bigquery:some-project/some-bucket")
@@ -233,6 +269,14 @@ def test_the_command_line_runs_a_query_with_its_parameters(spark, built, tmp_pat
         main([*query, "--parameters", "size=1"])
 
 
+def test_the_command_line_prints_every_row(spark, built, capsys):
+    query = ["query", "--name", "daily_order_forecast", "--data-dir", built[0]]
+    main([*query, "--parameters", "run_date=2024-01-15"])
+    header, *rows = capsys.readouterr().out.splitlines()
+    assert header == "origin_day,order_day,forecast,actual" and len(rows) == 56
+    assert rows[-1].startswith("2024-01-15,2024-02-11,")
+
+
 def test_the_command_line_names_a_missing_argument_and_lists_queries(capsys):
     with pytest.raises(SystemExit):
         main(["bronze", "--raw-folder", "somewhere"])

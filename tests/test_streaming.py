@@ -11,8 +11,7 @@ from tests.compare import assert_same_rows, rows_of
 from tests.made_up import at, change, line, order, write_export, write_rows
 from tillhouse.plans.silver import SILVER_INPUTS, SILVER_LINES
 from tillhouse.session import CROWDED_KEY_ROWS
-from tillhouse.sources.lake import Inputs
-from tillhouse.sources.table import Table
+from tillhouse.sources.lake import Inputs, Lake
 from tillhouse.streaming import bursts, layers, matching, stalls, trending
 from tillhouse.streaming.jobs import start_stream
 
@@ -35,7 +34,7 @@ def test_each_file_is_loaded_once_by_its_own_header_however_it_is_split(
     spark, lake, tmp_path, configure
 ):
     configure({"spark.sql.files.maxPartitionBytes": 500})
-    watched = tmp_path / "watched"
+    watched = tmp_path / "watched é+"
     watched.mkdir()
 
     def catch_up():
@@ -50,7 +49,11 @@ def test_each_file_is_loaded_once_by_its_own_header_however_it_is_split(
     (watched / "old.csv").write_text("order_date,status\n2023-01-01,2,cut\n2023-01-02")
     os.utime(watched / "old.csv", (86_400, 86_400))
     (watched / "header.csv").write_text("order_id\n")
-    assert_same_rows(catch_up(), [first, ("old.csv", 2, 0, None, datetime(2023, 1, 2))])
+    for shop in ("shop1", "shop 2%"):
+        (watched / shop).mkdir()
+        (watched / shop / "o.csv").write_text("status\n1")
+    nested = [("shop1/o.csv", 1, 1, None, None), ("shop 2%/o.csv", 1, 1, None, None)]
+    assert_same_rows(catch_up(), [first, ("old.csv", 2, 0, None, datetime(2023, 1, 2)), *nested])
 
 
 def test_daily_orders_keep_late_rows_after_one_from_the_far_future(deliver, lake):
@@ -67,20 +70,21 @@ def test_a_batch_that_died_after_its_append_is_not_doubled(
 ):
     export = write_export(tmp_path / "export", order=[order("1"), order("1", "2")])
     Inputs(spark, export).lake(lake.root, needs=SILVER_INPUTS)
-    append = Table.append
+    append = Lake.apply
 
     def append_and_die(*arguments, **options):
         append(*arguments, **options)
         raise RuntimeError("lost the cluster")
 
     with monkeypatch.context() as broken, pytest.raises(StreamingQueryException):
-        broken.setattr(Table, "append", append_and_die)
+        broken.setattr(Lake, "apply", append_and_die)
         deliver("silver-lines", order_item=[line("1")])
     deliver("silver-lines", order_item=[line("2", "orphan")] * 2)
     assert_same_rows(
         lake.read("silver", SILVER_LINES).select("order_item_id", "order_status"),
         [("1", "Open"), ("1", "Canceled"), ("2", None), ("2", None)],
     )
+    assert lake.read("bronze", "order_item").count() == 3
 
 
 def test_a_mirror_does_not_revive_a_deleted_line(deliver, lake):

@@ -1,5 +1,6 @@
 """Lake tables, keyed updates and scratch space."""
 
+from datetime import date
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -11,11 +12,13 @@ from pyspark.sql import functions as F
 from tests.compare import assert_same_rows, rows_of
 from tests.made_up import at, frame
 from tillhouse.session import IDS_PER_SLICE, TABLE_FORMAT
+from tillhouse.sources import staging
+from tillhouse.sources.compaction import compact_table
 from tillhouse.sources.files import Files
 from tillhouse.sources.keyed import KeyedTable
 from tillhouse.sources.lake import Inputs, Lake
 from tillhouse.sources.scratch import materialize, scratch_path, short_lived_scratch
-from tillhouse.sources.table import NULL_SLICE, SchemaMismatch
+from tillhouse.sources.table import NULL_SLICE, SchemaMismatch, sliced
 
 PAIRS = "id string, value string"
 
@@ -27,11 +30,17 @@ def table(spark, lake):
     return stored
 
 
-def test_replace_never_appends_and_spares_earlier_readers(spark, table):
-    earlier = table.read()
-    table.replace(frame(spark, [("2", "new"), ("2", "new"), (None, "")], PAIRS))
-    assert_same_rows(table.read(), [("2", "new"), ("2", "new"), (None, "")])
-    assert rows_of(earlier) == [("1", "old")]
+def disown():
+    """Go on as a later application would, which has written none of the files."""
+    staging._own_names.clear()
+
+
+def test_a_replaced_table_is_plain_parquet_with_just_the_new_rows(spark, lake, table):
+    rows = [("2", "new"), ("2", "new"), (None, "")]
+    table.replace(frame(spark, rows, PAIRS))
+    assert_same_rows(table.read(), rows)
+    assert_same_rows(spark.read.parquet(table.path), rows)
+    assert_same_rows(spark.read.parquet(lake.root, recursiveFileLookup=True), rows)
 
 
 def test_a_table_can_be_replaced_from_itself(table):
@@ -44,7 +53,7 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, table):
     with pytest.raises(Exception, match="boom"):
         table.replace(spark.range(8).select(F.col("id").cast("string"), value.alias("value")))
     assert rows_of(table.read()) == [("1", "old")]
-    assert table.version() == 1
+    assert table.staging.leftovers() == []
 
 
 @pytest.mark.parametrize("column, value", [("extra", "x"), ("value", 1)])
@@ -63,38 +72,70 @@ def test_columns_are_matched_by_name_and_missing_ones_are_null(spark, table):
     assert_same_rows(table.read(), [(None, "v"), ("2", "w")])
 
 
-def test_superseded_folders_are_listed_but_kept(table):
-    (old,) = table.data_paths()
+def test_only_files_of_this_application_are_deleted(spark, table):
     table.replace(table.read())
-    assert table.unused_folders() == [old]
-    assert Path(old).is_dir()
+    assert table.staging.leftovers() == []
+    disown()
+    table.append(frame(spark, [("2", "added")], PAIRS))
+    table.replace(frame(spark, [], PAIRS))
+    retired = spark.read.parquet(*table.staging.leftovers(), recursiveFileLookup=True)
+    assert_same_rows(retired, [("1", "old"), ("2", "added")])
+
+
+@pytest.mark.parametrize("renames_done", [0, 1])
+def test_tables_change_together_even_if_the_writer_dies_among_the_renames(
+    spark, lake, table, monkeypatch, renames_done
+):
+    rows, move, done = frame(spark, [("2", "new")], PAIRS), Files.move, []
+
+    def move_or_die(*arguments):
+        if len(done) == renames_done:
+            raise KeyboardInterrupt
+        done.append(move(*arguments))
+
+    with monkeypatch.context() as broken, pytest.raises(KeyboardInterrupt):
+        broken.setattr(Files, "move", move_or_die)
+        lake.apply([lake.table("gold", "other").replacement(rows), table.replacement(rows)])
+    disown()
+    with pytest.raises(OSError, match="being replaced"):
+        table.read()
+    assert rows_of(lake.sliced_table("bronze", "thing").read()) == [("2", "new")]
+    assert rows_of(lake.read("gold", "other")) == [("2", "new")]
 
 
 def test_slices_are_replaced_alone_and_may_become_empty(spark, table):
-    table.replace(frame(spark, [("1", "a"), ("2", "b/c"), ("3", None)], PAIRS), F.col("value"))
-    assert table.slices() == ["a", "b/c", NULL_SLICE]
+    def by_value(*rows):
+        return sliced(frame(spark, list(rows), PAIRS), F.col("value"))
+
+    table.replace(by_value(("1", "a"), ("2", "b/c"), ("3", None)))
+    assert list(table.slices()) == ["a", "b/c", NULL_SLICE]
     untouched = table.read(["b/c", NULL_SLICE]).inputFiles()
-    table.replace_slices(["a"], frame(spark, [], PAIRS), F.col("value"))
+    table.replace_slices(["a"], by_value())
     assert sorted(table.read().inputFiles()) == sorted(untouched)
     assert rows_of(table.read(["a"])) == []
-    first_write, dropped_slice, empty_write = [Path(f).name for f in table.unused_folders()]
-    assert (first_write[:7], dropped_slice, empty_write[:7]) == (
-        "write-1",
-        "table_slice=a",
-        "write-3",
-    )
+    with pytest.raises(ValueError, match="other slices"):
+        table.replace_slices(["a"], by_value(("4", "b/c")))
+    table.replace_slices(["b/c", NULL_SLICE], by_value())
+    assert spark.read.parquet(table.path).count() == 0
+
 
+def test_compaction_gathers_closed_days_and_leaves_the_rest(spark, lake):
+    table, days = lake.table("bronze", "log"), ["2024-01-01", "2024-01-02", None]
+    rows = [(str(number), day) for number in range(3) for day in days]
+    for start in range(0, 9, 3):
+        table.append(sliced(frame(spark, rows[start : start + 3], PAIRS), F.col("value")))
+    still_open = sorted(table.read(["2024-01-02", NULL_SLICE]).inputFiles())
 
-def test_many_appends_keep_a_slice_in_few_folders(spark, lake):
-    table = lake.table("state", "log")
-    for number in range(18):
-        table.append(spark.range(number, number + 1, 1, 1), F.lit("only"))
-        assert table.version() == number + 1
-    assert_same_rows(table.read(), [(number,) for number in range(18)])
-    assert len(table.data_paths()) == 2
+    report = compact_table(spark, lake.root, "bronze", "log", date(2024, 1, 2))
+    assert_same_rows(report, [(days[0], 3, True, 1), (days[1], 3, False, 3), ("none", 3, False, 3)])
+    assert_same_rows(table.read(), rows)
+    files = sorted(table.read().inputFiles())
+    assert files[1:] == still_open and len(list(Path(lake.root).rglob("*.parquet"))) == 7
+    compact_table(spark, lake.root, "bronze", "log", date(2024, 1, 2))
+    assert sorted(table.read().inputFiles()) == files
 
 
-def test_a_marker_is_never_overwritten(spark, tmp_path):
+def test_a_record_is_never_overwritten(spark, tmp_path):
     files = Files(spark, str(tmp_path))
     files.create_json(str(tmp_path), "1.json", "first")
     with pytest.raises(FileExistsError):
@@ -105,7 +146,7 @@ def test_a_marker_is_never_overwritten(spark, tmp_path):
 def test_a_layer_lists_only_finished_tables(lake, table):
     layer = Path(lake.root, "bronze")
     (layer / "notes.txt").write_text("not a table")
-    for name in ("_hidden", ".hidden", "unfinished/write-1"):
+    for name in ("_hidden", ".hidden", "unfinished/_temporary"):
         (layer / name).mkdir(parents=True)
     assert lake.table_names("bronze") == ["thing"]
     with pytest.raises(FileNotFoundError):
@@ -137,14 +178,15 @@ def test_a_keyed_update_rewrites_only_the_slices_of_its_ids(spark, lake, configu
     assert rows_of(keyed.rows_for(ids)) == [("1", "new")]
     assert keyed.table.read(["1"]).inputFiles() == other_files
     with pytest.raises(ValueError, match="divided by id"):
-        KeyedTable(keyed.table, "value")
+        KeyedTable(keyed.table, "value").rows_for(ids)
 
 
-def test_inputs_are_adopted_without_copying(spark, small_export, lake, tmp_path):
+def test_a_new_lake_holds_its_own_copy_of_the_inputs(spark, small_export, lake, tmp_path):
     export = Inputs(spark, small_export)
     export.lake(lake.root, needs=["order"])
     second = Inputs(spark, lake.root).lake(str(tmp_path / "second"), needs=["order"])
-    assert second.read("bronze", "order").inputFiles() == export["order"].inputFiles()
+    assert all(second.root in path for path in second.read("bronze", "order").inputFiles())
+    assert_same_rows(second.read("bronze", "order"), export["order"])
 
 
 def test_timestamps_without_a_zone_are_read_as_utc(spark, configure, tmp_path):

@@ -4,16 +4,17 @@ from __future__ import annotations
 
 import re
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.changes.merge import apply_changes
-from tillhouse.functions.dates import month_text
+from tillhouse.functions.dates import month_text, today
 from tillhouse.functions.readings import cents
 from tillhouse.orders import order_day
 from tillhouse.sources.lake import BRONZE, Inputs
-from tillhouse.sources.table import NULL_SLICE, Table
+from tillhouse.sources.table import NULL_SLICE, Table, sliced
 
 ORDERS_BY_MONTH = "order_by_month"
 
@@ -24,18 +25,19 @@ def order_month_backfill(
     spark: SparkSession,
     data_dir: str,
     lake_root: str | None = None,
-    months: Sequence[str] = ("2023-11", "2023-12"),
+    months: Sequence[str] = (),
 ) -> DataFrame:
     """Backfill months with the orders as the feed leaves them, and total each stored month.
 
-    The default is the last two full months before the export, which late entries still reach.
+    The default is the last two full months before today, which late entries still reach.
     """
     inputs = Inputs(spark, data_dir)
     orders = inputs["order"]
     table = inputs.lake(lake_root).sliced_table(BRONZE, ORDERS_BY_MONTH)
     if not table.exists():
-        table.replace(orders, order_month())
-    backfill_months(table, apply_changes(orders, inputs["order_change"], "order"), months)
+        table.replace(sliced(orders, order_month()))
+    corrected = apply_changes(orders, inputs["order_change"], "order")
+    backfill_months(table, corrected, months or _last_two_months())
     return (
         table.read()
         .groupBy(order_month().alias("order_month"))
@@ -48,11 +50,17 @@ def backfill_months(table: Table, corrected: DataFrame, months: Sequence[str]) -
     malformed = [month for month in months if not _MONTH.fullmatch(month)]
     if malformed:
         raise ValueError(f"expected months as yyyy-MM, got {malformed}")
-    if not all(name == NULL_SLICE or _MONTH.fullmatch(name) for name in table.slices()):
+    slices = table.slices()
+    if not slices or not all(name == NULL_SLICE or _MONTH.fullmatch(name) for name in slices):
         raise ValueError(f"{table.path} is not divided by month")
-    table.replace_slices(months, corrected.where(order_month().isin(*months)), order_month())
+    of_those_months = corrected.where(order_month().isin(*months))
+    table.replace_slices(months, sliced(of_those_months, order_month()))
 
 
 def order_month() -> Column:
     """Return the UTC month of a raw order as yyyy-MM."""
     return month_text(order_day())
+
+
+def _last_two_months() -> list[str]:
+    return [f"{today().replace(day=1) - timedelta(days):%Y-%m}" for days in (32, 1)]

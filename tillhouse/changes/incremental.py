@@ -1,64 +1,168 @@
-"""Bringing the stored silver table up to date without rebuilding it."""
+"""Carrying changes through bronze, silver, gold and the warehouse between daily runs.
+
+A batch is first worked out against the stored tables, reading only the slices that it touches. Then
+all layers are staged and renamed together, so a batch that stops midway leaves them in step.
+"""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from datetime import date, datetime
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tillhouse.changes.merge import merge_changes
-from tillhouse.changes.restatement import restate_days
-from tillhouse.operators.joins import with_keys, without_keys
-from tillhouse.plans.gold import lake_with_silver
-from tillhouse.plans.silver import SILVER_LINES, silver_lines
+from tillhouse.changes.merge import FED_TABLES, Delta, Merge, prepare_merge
+from tillhouse.changes.restatement import prepare_days, prepare_products
+from tillhouse.functions.dates import today, utc_day
+from tillhouse.operators.joins import union_all, with_keys, with_membership, without_keys
+from tillhouse.plans import gold, silver
+from tillhouse.plans.publish import publish
+from tillhouse.plans.silver import SILVER_LINES
 from tillhouse.session import run_together
-from tillhouse.sources.keyed import KeyedTable
-from tillhouse.sources.lake import BRONZE, SILVER, Inputs, Lake
+from tillhouse.sources.keyed import STAMP
+from tillhouse.sources.lake import AUDIT, GOLD, SILVER, SOURCES, Inputs, Lake
 from tillhouse.sources.scratch import materialize
+from tillhouse.sources.table import Notes
+from tillhouse.sources.warehouse import Warehouse, open_warehouse, scratch_warehouse
+
+RESTATED_DAYS, RESTATED_PRODUCTS = "restated_day", "restated_product"
 
 _ORDER, _LINE = "order_id", "order_item_id"
 
 
+def apply_feeds(
+    lake: Lake,
+    order_changes: DataFrame,
+    line_changes: DataFrame,
+    run_date: date | None = None,
+    warehouse: str | Warehouse | None = None,
+) -> dict[str, DataFrame]:
+    """Carry a batch of both feeds into every layer, and then publish gold if given a warehouse.
+
+    Returns the days and the product totals that moved. Both lists are also added to the audit
+    tables of their names, since a replay moves nothing. The run date defaults to today.
+    """
+    run_date = run_date or today()
+    silver.catch_up_silver(lake)
+    gold.catch_up_daily_reports(lake)
+    gold.catch_up_product_reports(lake, run_date)
+
+    orders, lines = _prepare_merges(lake, order_changes, line_changes)
+    enriched = _prepare_silver(lake, orders, lines)
+    steps = {
+        RESTATED_DAYS: lambda: prepare_days(lake, orders),
+        RESTATED_PRODUCTS: lambda: prepare_products(lake, enriched, run_date),
+    }
+    restated = dict(zip(steps, run_together(lake.spark, lambda step: step(), steps.values())))
+    writes = orders.writes + lines.writes + enriched.writes
+    for name, restatement in restated.items():
+        record = restatement.moved.withColumn("restated_at", F.current_timestamp())
+        writes += [*restatement.writes, lake.sliced_table(AUDIT, name).addition(record)]
+    lake.apply(writes)
+    if warehouse:
+        publish(lake.spark, GOLD, lake.root, warehouse)
+    return {name: restatement.moved for name, restatement in restated.items()}
+
+
+def add_lines(lake: Lake, lines: DataFrame, notes: Notes = None) -> None:
+    """Add materialized order lines to bronze and silver, and `notes` to the silver table's.
+
+    Being in bronze, the lines survive later changes to their orders. Product reports that were in
+    step with silver stay so.
+    """
+    raw, notes = lake.keyed_input("order_item").addition(lines), dict(notes or {})
+    if silver.is_in_step(lake):
+        notes[SOURCES] = [silver.source_stamps(lake)[0], raw.notes[STAMP]]
+    restate = gold.product_reports_in_step(lake)
+    fresh = materialize(_enrich(lake, lines)) if restate else _enrich(lake, lines)
+    enriched = Delta(fresh.limit(0), fresh, [silver.keyed_silver(lake).addition(fresh, notes)])
+    writes = [raw, *enriched.writes]
+    if restate:
+        run_date = date.fromisoformat(lake.table(GOLD, gold.TOP_PRODUCTS).notes()["run_date"])
+        writes += prepare_products(lake, enriched, run_date).writes
+    lake.apply(writes)
+
+
 def silver_incremental(
     spark: SparkSession, data_dir: str, lake_root: str | None = None
 ) -> DataFrame:
     """Apply both change feeds to bronze and to the stored silver table, and return the latter."""
-    inputs = Inputs(spark, data_dir)
-    lake = lake_with_silver(spark, data_dir, lake_root)
-    feeds = {table: inputs[f"{table}_change"] for table in ("order", "order_item")}
-    run_together(spark, lambda table: merge_changes(lake, table, feeds[table]), feeds)
-    refresh_silver(lake, feeds["order"], feeds["order_item"])
+    inputs, lake = Inputs(spark, data_dir), gold.lake_with_silver(spark, data_dir, lake_root)
+    silver.catch_up_silver(lake)
+    orders, lines = _prepare_merges(lake, inputs["order_change"], inputs["order_item_change"])
+    lake.apply(orders.writes + lines.writes + _prepare_silver(lake, orders, lines).writes)
     return lake.read(SILVER, SILVER_LINES)
 
 
-def apply_feeds(lake: Lake, order_changes: DataFrame, line_changes: DataFrame) -> DataFrame:
-    """Carry both feeds into bronze, silver and the daily reports; list the days that moved."""
-    moved = restate_days(lake, order_changes)
-    merge_changes(lake, "order_item", line_changes)
-    refresh_silver(lake, order_changes, line_changes)
-    return moved
+def gold_product_restatement(
+    spark: SparkSession, data_dir: str, lake_root: str | None = None, run_date: date | None = None
+) -> DataFrame:
+    """Correct the stored reports from both feeds, and list the product totals that moved."""
+    inputs, lake = Inputs(spark, data_dir), gold.lake_with_silver(spark, data_dir, lake_root)
+    moved = apply_feeds(lake, inputs["order_change"], inputs["order_item_change"], run_date)
+    return moved[RESTATED_PRODUCTS]
+
+
+def incremental_refresh(
+    spark: SparkSession,
+    data_dir: str,
+    lake_root: str | None = None,
+    warehouse: str | Warehouse | None = None,
+    run_dates: Sequence[date] = (),
+    exported_at: datetime | None = None,
+) -> DataFrame:
+    """Apply and publish the feeds in a batch per run date, and return the warehouse after each.
+
+    A batch holds what was received before its run date, and the last one all the rest. By default
+    there is one batch, today. `exported_at` is when an export in `data_dir` was taken.
+    """
+    inputs, run_dates = Inputs(spark, data_dir), sorted(run_dates) or [today()]
+    lake = inputs.lake(lake_root, silver.SILVER_INPUTS, exported_at)
+    target = open_warehouse(spark, warehouse or scratch_warehouse(spark))
+    missed = sum(((utc_day("received_at") >= day).cast("int") for day in run_dates[:-1]), F.lit(0))
+    published = []
+    for index, run_date in enumerate(run_dates):
+        feeds = [inputs[f"{table}_change"].where(missed == index) for table in FED_TABLES]
+        apply_feeds(lake, *feeds, run_date, target)
+        reports = gold.stack_reports({name: target.read(f"{GOLD}.{name}") for name in gold.REPORTS})
+        published.append(materialize(reports.select(F.lit(index + 1).alias("batch_no"), "*")))
+    return union_all(published)
+
+
+def _prepare_merges(lake: Lake, order_changes: DataFrame, line_changes: DataFrame) -> list[Merge]:
+    feeds = {"order": order_changes, "order_item": line_changes}
+    return run_together(lake.spark, lambda table: prepare_merge(lake, table, feeds[table]), feeds)
 
 
-def refresh_silver(lake: Lake, order_changes: DataFrame, line_changes: DataFrame) -> None:
-    """Enrich anew, from the merged bronze tables, the lines that changed or whose order did."""
-    orders = KeyedTable(lake.sliced_table(BRONZE, "order"), _ORDER)
-    lines = KeyedTable(lake.sliced_table(BRONZE, "order_item"), _LINE)
-    of_changed_orders = orders.matching(lines.table.read(), order_changes)
-    affected = materialize(
-        without_keys(of_changed_orders, line_changes, _LINE).union(lines.rows_for(line_changes))
-    )
-    fresh = enrich_batch(lake, affected)
+def _prepare_silver(lake: Lake, orders: Merge, lines: Merge) -> Delta:
+    """Enrich anew the lines that change or whose order does.
 
-    def swap(stored: DataFrame) -> DataFrame:
-        kept = without_keys(without_keys(stored, order_changes, _ORDER), line_changes, _LINE)
-        return kept.union(fresh)
+    Bronze lines are divided by line id and silver by order id, so each tells where to look in the
+    other: bronze knows a changed line's old order, and silver a changed order's lines.
+    """
+    table = silver.keyed_silver(lake)
+    touched = union_all(rows.select(_ORDER) for rows in (orders.ids, lines.removed, lines.added))
+    slices = table.slices_for(touched)
+    marked = with_membership(table.table.read(slices), orders.ids, _ORDER, "by_order")
+    marked = with_membership(marked, lines.ids, _LINE, "by_line")
+    is_stale = F.col("by_order") | F.col("by_line")
+    stale = materialize(marked.where(is_stale).select(*silver.SILVER_COLUMNS))
 
-    touched = affected.select(_LINE).union(line_changes.select(_LINE))
-    KeyedTable(lake.sliced_table(SILVER, SILVER_LINES), _LINE).rewrite(touched, swap)
+    bronze = lake.keyed_input("order_item")
+    of_changed_orders = with_keys(bronze.table.read(bronze.slices_for(stale)), orders.ids, _ORDER)
+    affected = union_all([without_keys(of_changed_orders, lines.ids, _LINE), lines.added])
+    fresh = materialize(_enrich(lake, materialize(affected), orders))
+    rows = marked.where(~is_stale).select(*silver.SILVER_COLUMNS).union(fresh)
+    write = table.rewriting(slices, rows, {SOURCES: [orders.stamp, lines.stamp]})
+    return Delta(stale, fresh, [write])
 
 
-def enrich_batch(lake: Lake, lines: DataFrame) -> DataFrame:
-    """Enrich some materialized lines, shuffling only the orders and products that they name."""
-    orders = KeyedTable(lake.sliced_table(BRONZE, "order"), _ORDER).rows_for(lines)
-    names = lake.read(BRONZE, "product").select("product_id", "product_name")
-    products = with_keys(names, lines, "product_id")
-    named = lake.inputs(order=materialize(orders), product=materialize(products))
-    return silver_lines(lines, named)
+def _enrich(lake: Lake, lines: DataFrame, merge: Merge | None = None) -> DataFrame:
+    """Enrich lines from just the products and orders that they name, after a `merge` of orders."""
+    orders = lake.keyed_input("order").rows_for(lines)
+    if merge:
+        orders = union_all([without_keys(orders, merge.ids, _ORDER), merge.added])
+    products = lake.keyed_input("product").rows_for(lines).select("product_id", "product_name")
+    orders, products = run_together(lake.spark, materialize, [orders, products])
+    return silver.silver_lines(lines, lake.inputs(order=orders, product=products))

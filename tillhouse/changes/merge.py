@@ -2,50 +2,90 @@
 
 from __future__ import annotations
 
+from dataclasses import dataclass
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import without_keys
+from tillhouse.operators.joins import union_all, with_keys, without_keys
 from tillhouse.operators.ordered import top_per_group
 from tillhouse.schema import CHANGE_ORDER, DELETE, LINE_COLUMNS, ORDER_COLUMNS
-from tillhouse.sources.keyed import KeyedTable, rederive
-from tillhouse.sources.lake import BRONZE, STATE, Inputs, Lake
+from tillhouse.sources.keyed import STAMP, KeyedTable
+from tillhouse.sources.lake import BRONZE, EXPORTED_AT, Inputs, Lake
+from tillhouse.sources.scratch import materialize
+from tillhouse.sources.staging import Write
 
 # The tables that have a change feed, with their columns. The first column is the id.
 FED_TABLES = {"order": ORDER_COLUMNS, "order_item": LINE_COLUMNS}
 
 
-def latest_changes(changes: DataFrame, key: str) -> DataFrame:
-    """Keep the winning change of each id."""
-    newest_first = [F.desc(name) for name in CHANGE_ORDER]
-    return top_per_group(changes, [key], newest_first, 1).drop("place")
+@dataclass(frozen=True)
+class Delta:
+    """The rows that a batch takes from and adds to a table, and the writes that would do so.
+
+    Nothing is stored until the writes are applied, so all layers can be worked out from the same
+    state and then change together. The table's own write comes first.
+    """
 
+    removed: DataFrame
+    added: DataFrame
+    writes: list[Write]
 
-def surviving_rows(changes: DataFrame, table: str) -> DataFrame:
-    """Return the row that each id in the feed ends up with, unless it ends up deleted."""
-    columns = FED_TABLES[table]
-    return latest_changes(changes, columns[0]).where(F.col("op") != DELETE).select(*columns)
+    @property
+    def stamp(self) -> str:
+        """The stamp that the table will have."""
+        return self.writes[0].notes[STAMP]
+
+
+@dataclass(frozen=True)
+class Merge(Delta):
+    """The delta of a bronze table, with the `ids` whose rows it replaces."""
+
+    ids: DataFrame
+
+
+def latest_changes(changes: DataFrame, key: str, *tie_breaks: str) -> DataFrame:
+    """Keep the winning change of each id."""
+    newest_first = [F.desc(name) for name in (*CHANGE_ORDER, *tie_breaks)]
+    return top_per_group(changes, [key], newest_first, 1).drop("place")
 
 
 def apply_changes(rows: DataFrame, changes: DataFrame, table: str) -> DataFrame:
     """Return a table's rows after a feed. Rows of unchanged or null ids stay, repeats included."""
-    untouched = without_keys(rows, changes, FED_TABLES[table][0])
-    return untouched.unionByName(surviving_rows(changes, table))
+    key = FED_TABLES[table][0]
+    return without_keys(rows, changes, key).unionByName(_rows(latest_changes(changes, key), table))
 
 
 def merge_changes(lake: Lake, table: str, changes: DataFrame) -> None:
-    """Merge one batch of a feed into a bronze table, rewriting only the slices that it touches.
+    """Merge one batch of a feed into a bronze table, rewriting only the slices that it touches."""
+    lake.apply(prepare_merge(lake, table, changes).writes)
+
+
+def prepare_merge(lake: Lake, table: str, changes: DataFrame) -> Merge:
+    """Work out what one batch of a feed does to a bronze table.
 
-    Each batch's winners, deletes included, are remembered in the state layer. So a late, older
-    change never undoes a newer one, and replaying a batch changes nothing.
+    The state layer remembers when each id last changed, and only a later change is applied. So a
+    late change never undoes a newer one, and a redelivered one changes nothing. Changes from before
+    the table's export are already in it, and are ignored too.
     """
-    key = FED_TABLES[table][0]
-    rederive(
-        log=KeyedTable(lake.sliced_table(STATE, f"{table}_merged_change"), key),
-        view=KeyedTable(lake.sliced_table(BRONZE, table), key),
-        events=latest_changes(changes, key),
-        derive=lambda known: surviving_rows(known, table),
-    )
+    bronze = lake.keyed_input(table)
+    key, exported_at = bronze.key, bronze.table.notes().get(EXPORTED_AT)
+    log = KeyedTable(lake.change_log(table), key, bronze.layout)
+    if exported_at:
+        changes = changes.where(F.col("changed_at") >= F.lit(exported_at).cast("timestamp"))
+
+    log_slices, versions = log.slices_for(changes), [key, *CHANGE_ORDER]
+    logged = log.table.read(log_slices) if log.table.exists() else changes[versions].limit(0)
+    contest = union_all([changes, logged.withColumn("applied", F.lit(True))])
+    winners = materialize(latest_changes(contest, key, "applied").where("applied IS NULL"))
+
+    slices, added = bronze.slices_for(winners), _rows(winners, table)
+    stored = bronze.table.read(slices) if bronze.table.exists() else added.limit(0)
+    writes = [
+        bronze.rewriting(slices, union_all([without_keys(stored, winners, key), added])),
+        log.rewriting(log_slices, without_keys(logged, winners, key).union(winners[versions])),
+    ]
+    return Merge(with_keys(stored, winners, key), added, writes, winners.select(key))
 
 
 def arrival_batches(changes: DataFrame, count: int) -> list[DataFrame]:
@@ -71,3 +111,7 @@ def order_upsert(
     for batch in arrival_batches(inputs["order_change"], batches):
         merge_changes(lake, "order", batch)
     return lake.read(BRONZE, "order")
+
+
+def _rows(winners: DataFrame, table: str) -> DataFrame:
+    return winners.where(F.col("op") != DELETE).select(*FED_TABLES[table])

@@ -1,28 +1,35 @@
-"""Correcting the stored daily reports after late orders, cancellations and deletes.
+"""Correcting the stored gold reports from the rows that a batch removes and adds.
 
-The state layer keeps the daily figures of each slice of the bronze orders. A batch of changes
-recounts only the slices that it touches. Recounting, unlike adding differences, can be repeated
-safely and lets no rounding error build up.
+The gold build stores additive figures beside its reports. A restatement subtracts the figures of
+the removed rows and adds those of the new ones, so it reads no other order or line. Counts and
+cents stay exact. Sums of doubles may drift in their last digits until the next daily run.
 """
 
 from __future__ import annotations
 
-from typing import Any
+from collections.abc import Mapping, Sequence
+from datetime import date
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.changes.merge import merge_changes
-from tillhouse.plans.gold import DAILY_REPORTS, daily_figures, daily_report
-from tillhouse.session import run_together
+from tillhouse.changes.merge import Delta, prepare_merge
+from tillhouse.operators.joins import union_all
+from tillhouse.plans import gold
 from tillhouse.sources.keyed import KeyedTable
-from tillhouse.sources.lake import BRONZE, GOLD, STATE, Inputs, Lake
+from tillhouse.sources.lake import GOLD, SOURCES, STATE, Inputs, Lake
 from tillhouse.sources.scratch import materialize
-from tillhouse.sources.table import slice_name
+from tillhouse.sources.staging import Write
 
-_MEASURES = ("order_count", "order_total", "amount_cents")
-# Sums of doubles vary in their last digits with the order of their terms.
-_TOTAL_TOLERANCE = 1e-12
+_QUANTITY_TOLERANCE = 1e-6
+
+
+class Restatement(NamedTuple):
+    """The rows whose figures move, and the writes that would correct the stored tables."""
+
+    moved: DataFrame
+    writes: list[Write]
 
 
 def gold_daily_restatement(
@@ -37,66 +44,98 @@ def restate_days(lake: Lake, changes: DataFrame) -> DataFrame:
     """Merge changes into the bronze orders, and correct the days of the reports that they affect.
 
     Returns the old and new figures of the days whose count or sum of cents moved. If anything else
-    has written the bronze orders since the last call, the reports first catch up with that.
+    has written the bronze orders since the reports were built, they first catch up with that.
     """
-    orders = KeyedTable(lake.sliced_table(BRONZE, "order"), "order_id")
-    parts = lake.sliced_table(STATE, "daily_order_figure")
-    if parts.notes() != _stamp(orders):
-        counted = materialize(_count_slices(orders, None))
-        _store_days(lake, _add_up(counted), only_these=False)
-        parts.replace(counted, notes=_stamp(orders))
-
-    merge_changes(lake, "order", changes)
-    touched = orders.slices_for(changes)
-    old = parts.read()
-    new = materialize(
-        old.where(~F.col("slice").isin(touched)).union(_count_slices(orders, touched))
-    )
-    moved = materialize(_moved_days(old, new))
-    _store_days(lake, moved, only_these=True)
-    parts.replace(new, notes=_stamp(orders))
-    return moved.select(
+    gold.catch_up_daily_reports(lake)
+    orders = prepare_merge(lake, "order", changes)
+    days = prepare_days(lake, orders)
+    lake.apply(orders.writes + days.writes)
+    return days.moved
+
+
+def prepare_days(lake: Lake, orders: Delta) -> Restatement:
+    """Work out what a delta of the bronze orders does to the two daily reports."""
+    old = lake.read(STATE, gold.DAILY_FIGURES)
+    removed, added = gold.daily_figures(orders.removed), gold.daily_figures(orders.added)
+    new = _adjusted(old, removed, added, ["order_date"], gold.DAILY_MEASURES)
+    both = materialize(_side_by_side(old, new, ["order_date"]))
+    moved = both.select(
         "order_date",
-        F.zeroifnull("old_order_count").alias("old_count"),
-        F.zeroifnull("order_count").alias("new_count"),
-        F.zeroifnull("old_amount_cents").alias("old_cents"),
-        F.zeroifnull("amount_cents").alias("new_cents"),
+        *[F.zeroifnull(f"{side}.order_count").alias(f"{side}_count") for side in ("old", "new")],
+        *[F.zeroifnull(f"{side}.amount_cents").alias(f"{side}_cents") for side in ("old", "new")],
     ).where("old_count != new_count OR old_cents != new_cents")
+    figures = both.where("new IS NOT NULL").select("new.*")
+    return Restatement(moved, gold.daily_writes(lake, figures, orders.stamp))
 
 
-def _stamp(orders: KeyedTable) -> dict[str, Any]:
-    return {"order_version": orders.table.version(), "order_layout": orders.layout}
-
-
-def _count_slices(orders: KeyedTable, slices: list[str] | None) -> DataFrame:
-    return daily_figures(orders.table.read(slices), slice_name(orders.slice_by()).alias("slice"))
-
+def prepare_products(lake: Lake, lines: Delta, run_date: date | None) -> Restatement:
+    """Work out what a delta of the silver lines does to the two product reports."""
+    products = lines.removed.union(lines.added).select(F.col("product_id").alias("affected"))
+    products = materialize(products.distinct())
 
-def _add_up(parts: DataFrame) -> DataFrame:
-    measures = parts.drop("order_date", "slice").columns
-    return parts.groupBy("order_date").agg(*[F.sum(name).alias(name) for name in measures])
+    def of_affected(rows: DataFrame, how: str = "semi") -> DataFrame:
+        return rows.join(products, F.col("product_id").eqNullSafe(F.col("affected")), how)
 
+    table = KeyedTable(lake.sliced_table(STATE, gold.PRODUCT_FIGURES), "product_id")
+    slices = table.slices_for(products.toDF("product_id"))
+    nearby = table.table.read(slices)
+    removed, added = gold.product_figures(lines.removed), gold.product_figures(lines.added)
+    fresh = materialize(
+        _adjusted(of_affected(nearby), removed, added, gold.PRODUCT_KEYS, gold.PRODUCT_MEASURES)
+    )
 
-def _moved_days(old: DataFrame, new: DataFrame) -> DataFrame:
-    """Put each day's old and new figures side by side, where they differ."""
-    before = old.withColumnsRenamed({name: f"old_{name}" for name in _MEASURES})
-    days = _add_up(before.unionByName(new, allowMissingColumns=True))
-    same = {name: F.col(name).eqNullSafe(F.col(f"old_{name}")) for name in _MEASURES}
-    drift = F.abs(F.col("order_total") - F.col("old_order_total"))
-    close = (drift <= _TOTAL_TOLERANCE * F.abs("order_total")).eqNullSafe(True)
-    return days.where(~(same["order_count"] & same["amount_cents"] & (same["order_total"] | close)))
-
-
-def _store_days(lake: Lake, days: DataFrame, only_these: bool) -> None:
-    """Write days to both reports, dropping those without orders."""
-
-    def store(name: str) -> None:
-        measure = DAILY_REPORTS[name]
-        rows = days.where(F.col("order_count") > 0).select("order_date", measure)
-        if only_these:
-            stored = lake.read(GOLD, name)
-            same_day = stored["order_date"].eqNullSafe(days["order_date"])
-            rows = stored.join(days, same_day, "left_anti").union(rows)
-        lake.table(GOLD, name).replace(daily_report(rows, measure))
+    old_weekly, old_top = (lake.read(GOLD, name) for name in gold.PRODUCT_REPORTS)
+    by_year = lake.table(GOLD, gold.TOP_PRODUCTS).notes()["by_year"]
+    everything = of_affected(table.table.read(), "anti").unionByName(fresh)
+    weekly, top = gold.weekly_of(fresh), materialize(gold.top_of(everything, run_date, by_year))
+    moved = [
+        _moved_totals(gold.PRODUCT_WEEKLY, of_affected(old_weekly), weekly),
+        _moved_totals(gold.TOP_PRODUCTS, old_top, top),
+    ]
+    whole_weekly = of_affected(old_weekly, "anti").unionByName(weekly)
+    kept = of_affected(nearby, "anti")
+    writes = [
+        table.rewriting(slices, kept.unionByName(fresh), {SOURCES: [lines.stamp]}),
+        *gold.product_writes(lake, whole_weekly, top, lines.stamp, run_date, by_year),
+    ]
+    return Restatement(materialize(union_all(moved)), writes)
+
+
+def _adjusted(
+    stored: DataFrame,
+    removed: DataFrame,
+    added: DataFrame,
+    keys: Sequence[str],
+    measures: Mapping[str, str | None],
+) -> DataFrame:
+    """Return `stored - removed + added`, without the groups whose first measure falls to zero.
 
-    run_together(lake.spark, store, DAILY_REPORTS)
+    `measures` names for each sum the count of its terms; a sum of no terms is null.
+    """
+    negated = removed.withColumns({name: -F.col(name) for name in measures})
+    totals = [
+        (F.when(F.sum(terms) > 0, F.sum(name)) if terms else F.sum(name)).alias(name)
+        for name, terms in measures.items()
+    ]
+    summed = union_all([stored, negated, added]).groupBy(*keys).agg(*totals)
+    return summed.where(F.col(next(iter(measures))) > 0)
+
+
+def _side_by_side(old: DataFrame, new: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Match rows on keys that may be null. `old` and `new` are structs, or null if absent."""
+    sides = {"old": old, "new": new}
+    stacked = union_all(rows.select(*keys, F.struct("*").alias(n)) for n, rows in sides.items())
+    return stacked.groupBy(*keys).agg(*[F.first(name, True).alias(name) for name in sides])
+
+
+def _moved_totals(report: str, old: DataFrame, new: DataFrame) -> DataFrame:
+    keys = old.drop("total_quantity").columns
+    before, after = F.col("old.total_quantity"), F.col("new.total_quantity")
+    differs = (before.isNull() != after.isNull()) | (F.abs(after - before) > _QUANTITY_TOLERANCE)
+    kind = F.when(F.isnull("old"), "added").when(F.isnull("new"), "removed")
+    return (
+        _side_by_side(old, new, keys)
+        .select(F.lit(report), *keys, kind.when(differs, "changed"), before, after)
+        .toDF("report", *keys, "change_kind", "old_quantity", "new_quantity")
+        .dropna(subset="change_kind")
+    )

@@ -3,18 +3,20 @@
 from __future__ import annotations
 
 import argparse
+import csv
 import inspect
 import logging
+import sys
 from collections.abc import Callable, Sequence
-from datetime import date
+from datetime import date, datetime
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.catalog import named_queries
+from tillhouse.changes.erasure import erase_customers
 from tillhouse.changes.incremental import apply_feeds
 from tillhouse.changes.snapshots import snapshot_diff
-from tillhouse.functions.dates import today
 from tillhouse.plans.adhoc import run_sql
 from tillhouse.plans.gold import build_gold
 from tillhouse.plans.ingest import load_bronze, load_setup
@@ -22,6 +24,7 @@ from tillhouse.plans.publish import publish
 from tillhouse.plans.refresh import refresh
 from tillhouse.plans.silver import build_silver
 from tillhouse.session import get_session
+from tillhouse.sources.compaction import compact_table
 from tillhouse.sources.csv_files import export_csv
 from tillhouse.sources.lake import Inputs, Lake, read_parquet
 from tillhouse.streaming.jobs import STREAM_JOBS, start_stream
@@ -33,13 +36,17 @@ _OPTIONS: dict[str, dict[str, Any]] = {
     "data_dir": {"help": "lake root, or folder of a Parquet export"},
     "old_dir": {"help": "earlier lake root or Parquet export"},
     "new_dir": {"help": "later lake root or Parquet export"},
-    "warehouse": {"help": "catalog, catalog:<prefix> or bigquery:<project>/<staging bucket>"},
+    "warehouse": {"help": "catalog[:<prefix>[@<folder>]] or bigquery:<project>/<staging bucket>"},
     "layer": {"help": "setup, bronze, silver or gold"},
     "layers": {"nargs": "+", "help": "layers whose tables the statement may name"},
     "table": {"help": "name of a table"},
     "run_date": {"type": date.fromisoformat, "help": "yyyy-MM-dd; today by default"},
+    "exported_at": {"type": datetime.fromisoformat, "help": "when the export was taken, in UTC"},
+    "cutoff": {"type": date.fromisoformat, "help": "yyyy-MM-dd; the first day that is retained"},
+    "first_open_day": {"type": date.fromisoformat, "help": "leave this and later days alone"},
+    "target_bytes": {"type": int, "help": "size of a compacted file"},
     "run_id": {"help": "name of the run; give it again to resume"},
-    "sort": {"action": argparse.BooleanOptionalAction, "help": "cluster the files by order"},
+    "sort": {"action": argparse.BooleanOptionalAction, "help": "sort each file by order"},
     "by_year": {"action": "store_true", "help": "leave earlier years out of last month's top ten"},
     "statement": {"help": "Spark SQL"},
     "folder": {"help": "new folder to write to"},
@@ -58,20 +65,23 @@ def export_table(spark: SparkSession, lake_root: str, layer: str, table: str, fo
     export_csv(Lake(spark, lake_root).read(layer, table), folder)
 
 
-def list_unused(spark: SparkSession, lake_root: str, layer: str) -> None:
-    """Print the folders of a layer that its tables no longer use."""
-    lake = Lake(spark, lake_root)
-    for name in lake.table_names(layer):
-        for folder in lake.sliced_table(layer, name).unused_folders():
-            print(folder)
+def list_unused(spark: SparkSession, lake_root: str) -> None:
+    """Print the retired and abandoned folders of a lake, which may go while no job is running."""
+    for folder in Lake(spark, lake_root).staging.leftovers():
+        print(folder)
 
 
 def merge_feeds(
-    spark: SparkSession, lake_root: str, order_changes: str, line_changes: str
-) -> DataFrame:
-    """Carry changes into bronze, silver and the daily reports, and list the days that moved."""
+    spark: SparkSession,
+    lake_root: str,
+    order_changes: str,
+    line_changes: str,
+    run_date: date | None = None,
+    warehouse: str | None = None,
+) -> None:
+    """Carry changes into every layer and the warehouse; the audit layer lists what moved."""
     feeds = [read_parquet(spark, path) for path in (order_changes, line_changes)]
-    return apply_feeds(Lake(spark, lake_root), *feeds)
+    apply_feeds(Lake(spark, lake_root), *feeds, run_date, warehouse)
 
 
 def compare(spark: SparkSession, old_dir: str, new_dir: str, table: str = "order") -> DataFrame:
@@ -90,18 +100,16 @@ def run_stream(
 def run_query(
     spark: SparkSession, name: str, data_dir: str, parameters: Sequence[str] = ()
 ) -> DataFrame:
-    """Run a report, check or model by its name. On a lake, the run date defaults to today."""
+    """Run a report, check or model by its name."""
     query = named_queries().get(name)
     if query is None:
         raise ValueError(f"unknown query: {name}")
-    defaults = {p.name: p.default for p in inspect.signature(query).parameters.values()}
-    is_dated = "run_date" in defaults and Inputs(spark, data_dir).is_lake
-    arguments: dict[str, Any] = {"run_date": today()} if is_dated else {}
+    declared, arguments = inspect.signature(query).parameters, {}
     for parameter in parameters:
         key, _, text = parameter.partition("=")
-        if key not in defaults:
+        if key not in declared:
             raise ValueError(f"{name} has no parameter {key}")
-        arguments[key] = _like(defaults[key], text)
+        arguments[key] = _typed(declared[key].annotation, text)
     return query(spark, data_dir, **arguments)
 
 
@@ -115,6 +123,8 @@ _COMMANDS: dict[str, Callable[..., Any]] = {
     "sql": run_sql,
     "export": export_table,
     "unused": list_unused,
+    "compact": compact_table,
+    "erase": erase_customers,
     "merge": merge_feeds,
     "compare": compare,
     "stream": run_stream,
@@ -135,7 +145,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     if output:
         result.write.parquet(output)
     elif isinstance(result, DataFrame):
-        result.show(truncate=False)
+        _print_all(result)
 
 
 def _parser() -> argparse.ArgumentParser:
@@ -153,7 +163,7 @@ def _parser() -> argparse.ArgumentParser:
                 **_OPTIONS[parameter.name],
             )
         if signature.return_annotation == "DataFrame":
-            command.add_argument("--output", help="new Parquet folder; by default, show 20 rows")
+            command.add_argument("--output", help="new Parquet folder; by default, print as CSV")
     return parser
 
 
@@ -161,10 +171,17 @@ def _summary(function: Callable[..., Any]) -> str:
     return (inspect.getdoc(function) or "").partition("\n")[0]
 
 
-def _like(default: object, text: str) -> object:
-    """Read a parameter's text as a value of the same type as its default."""
-    if isinstance(default, date):
-        return date.fromisoformat(text)
-    if isinstance(default, tuple):
-        return tuple(text.split(","))
-    return type(default)(text) if isinstance(default, (int, float)) else text
+def _print_all(rows: DataFrame) -> None:
+    """Print every row, fetching one partition at a time."""
+    writer = csv.writer(sys.stdout, lineterminator="\n")
+    writer.writerow(rows.columns)
+    writer.writerows(rows.toLocalIterator())
+
+
+def _typed(annotation: str, text: str) -> object:
+    """Read a parameter's text as its declared type. A sequence is separated by commas."""
+    kind = annotation.partition(" | ")[0]
+    if kind.startswith("Sequence["):
+        return [_typed(kind.removeprefix("Sequence[")[:-1], part) for part in text.split(",")]
+    readers = {"date": date.fromisoformat, "datetime": datetime.fromisoformat}
+    return (readers | {"int": int, "float": float}).get(kind, str)(text)

@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from datetime import date
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,10 +24,11 @@ from tillhouse.plans.silver import (
     with_order,
     with_product_name,
 )
-from tillhouse.schema import EXPORT_DATE
 from tillhouse.session import run_together
-from tillhouse.sources.lake import BRONZE, GOLD, SILVER, Inputs, Lake
+from tillhouse.sources.keyed import KeyedTable
+from tillhouse.sources.lake import BRONZE, GOLD, SILVER, SOURCES, STATE, Inputs, Lake
 from tillhouse.sources.scratch import materialize
+from tillhouse.sources.staging import Write
 
 # The names under which the four reports are stored and published.
 ORDERS_BY_DATE = "orderByDate"
@@ -34,47 +36,143 @@ TOTAL_BY_DATE = "orderTotalByDate"
 PRODUCT_WEEKLY = "ordersByProductPerWeek"
 TOP_PRODUCTS = "mostSoldProductLastMonth"
 DAILY_REPORTS = {ORDERS_BY_DATE: "order_count", TOTAL_BY_DATE: "order_total"}
+PRODUCT_REPORTS = (PRODUCT_WEEKLY, TOP_PRODUCTS)
+REPORTS = (*DAILY_REPORTS, *PRODUCT_REPORTS)
 
 TOP_PRODUCT_COUNT = 10
 
+# The additive figures behind the reports, which the state layer keeps for later restatements.
+# Each sum among their measures is listed with the count of its terms.
+DAILY_FIGURES, PRODUCT_FIGURES = "daily_figure", "product_figure"
+DAILY_MEASURES = {
+    "order_count": None,
+    "amount_count": None,
+    "order_total": "amount_count",
+    "amount_cents": "amount_count",
+}
+PRODUCT_KEYS = ("product_id", "product_name", "order_year", "order_month", "order_week")
+PRODUCT_MEASURES = {"line_count": None, "quantity_count": None, "total_quantity": "quantity_count"}
+
 
 def build_gold(
     spark: SparkSession, lake_root: str, run_date: date | None = None, by_year: bool = False
 ) -> dict[str, DataFrame]:
-    """Replace the four gold tables, and return them as stored.
+    """Replace the four gold tables together, and return them as stored.
 
     The run date defaults to today. With `by_year`, last month's best sellers leave out the same
     month of earlier years.
     """
     lake = Lake(spark, lake_root)
-    lines = lake.read(SILVER, SILVER_LINES)
-    days = materialize(daily_figures(lake.read(BRONZE, "order")))
-    reports = {
-        **{name: daily_report(days, measure) for name, measure in DAILY_REPORTS.items()},
-        PRODUCT_WEEKLY: product_weekly(lines),
-        TOP_PRODUCTS: top_products_last_month(lines, run_date, by_year=by_year),
-    }
-    stored = run_together(spark, lambda name: lake.store(GOLD, name, reports[name]), reports)
-    return dict(zip(reports, stored))
-
-
-def daily_figures(orders: DataFrame, *also_by: Column) -> DataFrame:
+    halves = [partial(_build_days, lake), partial(_build_products, lake, run_date, by_year)]
+    days, products = run_together(spark, lambda half: half(), halves)
+    lake.apply(days + products)
+    return {name: lake.read(GOLD, name) for name in REPORTS}
+
+
+def catch_up_daily_reports(lake: Lake) -> None:
+    """Rebuild the daily reports unless they were made from the bronze orders as they are now."""
+    tables = [(STATE, DAILY_FIGURES), *[(GOLD, name) for name in DAILY_REPORTS]]
+    if not lake.in_step(tables, [(BRONZE, "order")]):
+        lake.apply(_build_days(lake))
+
+
+def product_reports_in_step(lake: Lake) -> bool:
+    tables = [(STATE, PRODUCT_FIGURES), *[(GOLD, name) for name in PRODUCT_REPORTS]]
+    return lake.in_step(tables, [(SILVER, SILVER_LINES)])
+
+
+def catch_up_product_reports(lake: Lake, run_date: date | None) -> None:
+    """Rebuild the product reports unless they were made from silver as it is now."""
+    if not product_reports_in_step(lake):
+        by_year = lake.table(GOLD, TOP_PRODUCTS).notes().get("by_year", False)
+        lake.apply(_build_products(lake, run_date, by_year))
+
+
+def daily_writes(lake: Lake, figures: DataFrame, stamp: str | None) -> list[Write]:
+    """Prepare to store the daily figures and both reports, as made from orders with this stamp."""
+    tables = {(GOLD, name): daily_report(figures, shown) for name, shown in DAILY_REPORTS.items()}
+    tables[STATE, DAILY_FIGURES] = figures
+    return [lake.table(*at).replacement(rows, {SOURCES: [stamp]}) for at, rows in tables.items()]
+
+
+def product_writes(
+    lake: Lake,
+    weekly: DataFrame,
+    top: DataFrame,
+    stamp: str | None,
+    run_date: date | None,
+    by_year: bool,
+) -> list[Write]:
+    """Prepare to store both product reports, as made from silver lines with this stamp."""
+    notes = {SOURCES: [stamp], "run_date": str(run_date or today()), "by_year": by_year}
+    tables = {PRODUCT_WEEKLY: weekly.orderBy("product_id", "order_week"), TOP_PRODUCTS: top}
+    return [lake.table(GOLD, name).replacement(rows, notes) for name, rows in tables.items()]
+
+
+def _build_days(lake: Lake) -> list[Write]:
+    figures = materialize(daily_figures(lake.read(BRONZE, "order")))
+    return daily_writes(lake, figures, lake.stamp(BRONZE, "order"))
+
+
+def _build_products(lake: Lake, run_date: date | None, by_year: bool) -> list[Write]:
+    """Store the product figures in one scan of silver, and prepare both reports from them."""
+    table, stamp = lake.table(STATE, PRODUCT_FIGURES), lake.stamp(SILVER, SILVER_LINES)
+    layout = KeyedTable(lake.table(BRONZE, "product"), "product_id").layout
+    divided = layout.divide(product_figures(lake.read(SILVER, SILVER_LINES)))
+    lake.apply([table.replacement(divided, layout.notes({SOURCES: [stamp]}))])
+    figures = table.read()
+    top = top_of(figures, run_date, by_year)
+    return product_writes(lake, weekly_of(figures), top, stamp, run_date, by_year)
+
+
+def daily_figures(orders: DataFrame) -> DataFrame:
     """Count and sum raw live orders per UTC day. Undated orders share a row with a null day.
 
     Amounts of different currencies are added together. `orders` may be a stream.
     """
+    amount, in_cents = number("order_amount").alias("amount"), cents("order_amount").alias("cents")
     return (
         orders.where(is_live())
-        .groupBy(order_day().alias("order_date"), *also_by)
+        .select(order_day().alias("order_date"), amount, in_cents)
+        .groupBy("order_date")
         .agg(
             F.count("*").alias("order_count"),
-            F.sum(number("order_amount")).alias("order_total"),
-            F.sum(cents("order_amount")).alias("amount_cents"),
+            F.count("amount").alias("amount_count"),
+            F.sum("amount").alias("order_total"),
+            F.sum("cents").alias("amount_cents"),
         )
         .withColumn("order_date", day_text("order_date"))
     )
 
 
+def product_figures(lines: DataFrame) -> DataFrame:
+    """Count the sold silver lines and sum their units, per product, year, month and week."""
+    return (
+        lines.where(is_sold())
+        .select(*PRODUCT_KEYS, number("quantity").alias("units"))
+        .groupBy(*PRODUCT_KEYS)
+        .agg(F.count("*"), F.count("units"), F.sum("units"))
+        .toDF(*PRODUCT_KEYS, *PRODUCT_MEASURES)
+    )
+
+
+def weekly_of(figures: DataFrame) -> DataFrame:
+    return _added_up(figures, "order_week")
+
+
+def top_of(figures: DataFrame, run_date: date | None, by_year: bool) -> DataFrame:
+    return _largest(_added_up(figures.where(in_month_before(run_date, by_year))), TOP_PRODUCT_COUNT)
+
+
+def _added_up(figures: DataFrame, *periods: str) -> DataFrame:
+    total = F.sum("total_quantity").alias("total_quantity")
+    return figures.groupBy("product_id", "product_name", *periods).agg(total)
+
+
+def _largest(totals: DataFrame, count: int) -> DataFrame:
+    return totals.orderBy(F.desc("total_quantity"), "product_id", "product_name").limit(count)
+
+
 def daily_report(figures: DataFrame, *measures: str) -> DataFrame:
     """Pick measures from the daily figures, newest day first."""
     return figures.select("order_date", *measures).orderBy(F.desc_nulls_last("order_date"))
@@ -99,8 +197,7 @@ def top_products_last_month(
 
 def best_sellers(lines: DataFrame, count: int = TOP_PRODUCT_COUNT) -> DataFrame:
     """Keep the products with the most units; ties go to the smaller id, then name."""
-    ranked = units_by_product(lines).orderBy(F.desc("total_quantity"), "product_id", "product_name")
-    return ranked.limit(count)
+    return _largest(units_by_product(lines), count)
 
 
 def units_by_product(lines: DataFrame, *periods: str) -> DataFrame:
@@ -122,10 +219,28 @@ def report_lines(inputs: Inputs) -> DataFrame:
     Otherwise the raw lines are enriched as far as those reports need. Orders come first, so that a
     report's filter on them thins the lines out before the join on products.
     """
-    if inputs.is_lake and (silver := inputs.lake(None).table(SILVER, SILVER_LINES)).exists():
-        return silver.read().withColumn("written_date", written_date("order_utc_date"))
-    lines = inputs["order_item"].select("order_id", "product_id", "quantity")
-    return with_product_name(with_order(lines, inputs), inputs)
+    if _has_silver(inputs):
+        lines = inputs.lake(None).read(SILVER, SILVER_LINES)
+        return lines.withColumn("written_date", written_date("order_utc_date"))
+    return with_product_name(_lines_with_orders(inputs), inputs)
+
+
+def _sold_units(inputs: Inputs, wanted: Column, *periods: str) -> DataFrame:
+    """Sum the units of some sold lines. Without silver, names are joined to sums, not to lines."""
+    if _has_silver(inputs):
+        return units_by_product(report_lines(inputs).where(is_sold() & wanted), *periods)
+    lines = _lines_with_orders(inputs).where(is_sold() & wanted)
+    total = F.sum(number("quantity")).alias("total_quantity")
+    sums = lines.groupBy("product_id", *periods).agg(total)
+    return _added_up(with_product_name(sums, inputs), *periods)
+
+
+def _has_silver(inputs: Inputs) -> bool:
+    return inputs.is_lake and inputs.lake(None).table(SILVER, SILVER_LINES).exists()
+
+
+def _lines_with_orders(inputs: Inputs) -> DataFrame:
+    return with_order(inputs["order_item"].select("order_id", "product_id", "quantity"), inputs)
 
 
 def stack_reports(reports: Mapping[str, DataFrame]) -> DataFrame:
@@ -149,7 +264,7 @@ def lake_with_silver(spark: SparkSession, data_dir: str, lake_root: str | None)
 
 
 def gold_layer_build(
-    spark: SparkSession, data_dir: str, lake_root: str | None = None, run_date: date = EXPORT_DATE
+    spark: SparkSession, data_dir: str, lake_root: str | None = None, run_date: date | None = None
 ) -> DataFrame:
     """Build all four gold reports in one run, and return their stored rows in one long table."""
     lake = lake_with_silver(spark, data_dir, lake_root)
@@ -179,13 +294,14 @@ def gold_product_weekly(
 ) -> DataFrame:
     """Store and return the units sold per product and week number."""
     inputs = Inputs(spark, data_dir)
-    return inputs.lake(lake_root).store(GOLD, PRODUCT_WEEKLY, product_weekly(report_lines(inputs)))
+    report = _sold_units(inputs, F.lit(True), "order_week").orderBy("product_id", "order_week")
+    return inputs.lake(lake_root).store(GOLD, PRODUCT_WEEKLY, report)
 
 
 def gold_top_products_last_month(
-    spark: SparkSession, data_dir: str, lake_root: str | None = None, run_date: date = EXPORT_DATE
+    spark: SparkSession, data_dir: str, lake_root: str | None = None, run_date: date | None = None
 ) -> DataFrame:
     """Store and return the ten best sellers of the month before the run date."""
     inputs = Inputs(spark, data_dir)
-    report = top_products_last_month(report_lines(inputs), run_date)
+    report = _largest(_sold_units(inputs, in_month_before(run_date)), TOP_PRODUCT_COUNT)
     return inputs.lake(lake_root).store(GOLD, TOP_PRODUCTS, report)

@@ -3,27 +3,36 @@
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.functions.text import named
 from tillhouse.operators.joins import union_all
+from tillhouse.operators.skew import estimated_bytes
 from tillhouse.schema import ENTITIES, LOOKUPS
 from tillhouse.session import run_together
 from tillhouse.sources.csv_files import read_csv
 from tillhouse.sources.files import Files, join_path, require
-from tillhouse.sources.lake import BRONZE, SETUP, Lake
+from tillhouse.sources.lake import Lake
+
+_BYTES_PER_LINE = 40
 
 
 def load_setup(spark: SparkSession, raw_folder: str, lake_root: str) -> dict[str, DataFrame]:
     """Replace both status lookups in the setup layer, and return them as stored."""
-    return _load(spark, raw_folder, lake_root, SETUP, LOOKUPS)
+    return _load(spark, raw_folder, lake_root, LOOKUPS, None)
+
 
+def load_bronze(
+    spark: SparkSession, raw_folder: str, lake_root: str, exported_at: datetime | None = None
+) -> dict[str, DataFrame]:
+    """Replace the seven entity tables in the bronze layer, and return them as stored.
 
-def load_bronze(spark: SparkSession, raw_folder: str, lake_root: str) -> dict[str, DataFrame]:
-    """Replace the seven entity tables in the bronze layer, and return them as stored."""
-    return _load(spark, raw_folder, lake_root, BRONZE, ENTITIES)
+    Later merges ignore the changes from before `exported_at`.
+    """
+    return _load(spark, raw_folder, lake_root, ENTITIES, exported_at)
 
 
 def lookup_entries(lookups: Mapping[str, DataFrame]) -> DataFrame:
@@ -40,7 +49,11 @@ def load_receipt(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def _load(
-    spark: SparkSession, raw_folder: str, lake_root: str, layer: str, names: Sequence[str]
+    spark: SparkSession,
+    raw_folder: str,
+    lake_root: str,
+    names: Sequence[str],
+    exported_at: datetime | None,
 ) -> dict[str, DataFrame]:
     """Store each `<name>.csv` with its header's columns. Nothing is written if one is absent."""
     require(raw_folder=raw_folder, lake_root=lake_root)
@@ -52,9 +65,8 @@ def _load(
         raise FileNotFoundError(f"missing raw input: {', '.join(absent)}")
 
     def load(name: str) -> DataFrame:
-        table = lake.table(layer, name)
-        table.replace(read_csv(spark, paths[name]), new_schema=True)
-        return table.read()
+        rows = read_csv(spark, paths[name])
+        return lake.load(name, rows, estimated_bytes(rows) // _BYTES_PER_LINE, exported_at)
 
     return dict(zip(names, run_together(spark, load, names)))
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import logging
 import uuid
 from collections.abc import Callable, Mapping
-from datetime import date
+from datetime import date, datetime, time
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -45,6 +45,7 @@ class DailyRun:
         run_id: str,
         layer: str = GOLD,
         run_date: date | None = None,
+        exported_at: datetime | None = None,
     ):
         require(raw_folder=raw_folder, lake_root=lake_root, run_id=run_id, layer=layer)
         self._lake = Lake(spark, lake_root)
@@ -53,9 +54,10 @@ class DailyRun:
         self._files = Files(spark, lake_root)
         self._folder = join_path(lake_root, "_runs", run_id)
         self.run_date = self._agree_on_date(run_date)
+        exported_at = exported_at or datetime.combine(self.run_date, time())
         self.stages: dict[str, Stage] = {
             SETUP: lambda: load_setup(spark, raw_folder, lake_root),
-            BRONZE: lambda: load_bronze(spark, raw_folder, lake_root),
+            BRONZE: lambda: load_bronze(spark, raw_folder, lake_root, exported_at),
             SILVER: lambda: build_silver(spark, lake_root),
             GOLD: lambda: build_gold(spark, lake_root, self.run_date),
             WAREHOUSE: lambda: publish(spark, layer, lake_root, self._warehouse),
@@ -121,13 +123,16 @@ def refresh(
     layer: str = GOLD,
     run_date: date | None = None,
     run_id: str | None = None,
+    exported_at: datetime | None = None,
 ) -> DailyRun:
     """Rebuild every layer from the raw files, publish one, and return the finished run.
 
     Pass the `run_id` of a stopped run to resume it. Without one, everything is rebuilt.
+    `exported_at` is when the files were taken from the source, by default as the run date began in
+    UTC. Later merges ignore the changes from before it.
     """
     run_id = run_id or uuid.uuid4().hex
     log.info("run id %s", run_id)
-    run = DailyRun(spark, raw_folder, lake_root, warehouse, run_id, layer, run_date)
+    run = DailyRun(spark, raw_folder, lake_root, warehouse, run_id, layer, run_date, exported_at)
     run.attempt()
     return run

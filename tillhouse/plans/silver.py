@@ -14,8 +14,10 @@ from tillhouse.functions.readings import instant, written_date
 from tillhouse.operators.joins import multiplying_left_join
 from tillhouse.schema import LOOKUPS
 from tillhouse.sources.csv_files import export_csv, read_csv_export
-from tillhouse.sources.lake import SILVER, Inputs, Lake
+from tillhouse.sources.keyed import KeyedTable
+from tillhouse.sources.lake import BRONZE, SILVER, SOURCES, Inputs, Lake
 from tillhouse.sources.scratch import scratch_path
+from tillhouse.sources.table import SLICE_COLUMN
 
 SILVER_LINES = "order_item_silver"
 SILVER_INPUTS = ("order_item", "order", "product", *LOOKUPS)
@@ -37,16 +39,45 @@ SILVER_COLUMNS = (
     "order_week",
 )
 
+_SOURCES = [(BRONZE, "order"), (BRONZE, "order_item")]
+
 
 def build_silver(spark: SparkSession, lake_root: str, sort: bool = True) -> dict[str, DataFrame]:
     """Replace the silver table from the stored bronze and setup tables, and return it as stored.
 
-    Sorting clusters the files by order, at the price of one more shuffle. No report needs it.
+    The table is divided by order id like the bronze orders. With `sort`, each file holds its
+    orphans first and then its lines by order id and line id, as text. No report needs that.
     """
     lake = Lake(spark, lake_root)
-    stored = lake.inputs()
-    enrich = sorted_silver_lines if sort else silver_lines
-    return {SILVER_LINES: lake.store(SILVER, SILVER_LINES, enrich(stored["order_item"], stored))}
+    stored, table = lake.inputs(), lake.table(SILVER, SILVER_LINES)
+    layout = KeyedTable(lake.table(BRONZE, "order"), "order_id").layout
+    order = _stored_order(F.col("has_order")) if sort else ()
+    lines = layout.divide(_enrich(stored["order_item"], stored), order)
+    notes = layout.notes({**table.notes(), SOURCES: source_stamps(lake)})
+    lake.apply([table.replacement(lines.select(*SILVER_COLUMNS, SLICE_COLUMN), notes)])
+    return {SILVER_LINES: table.read()}
+
+
+def keyed_silver(lake: Lake) -> KeyedTable:
+    """Open the silver table for updating by order id."""
+    has_order = F.coalesce("order_status", "order_amount", "currency", "order_utc_date").isNotNull()
+    table, layout = lake.sliced_table(SILVER, SILVER_LINES), lake.keyed_input("order").layout
+    return KeyedTable(table, "order_id", layout, _stored_order(has_order))
+
+
+def source_stamps(lake: Lake) -> list[str | None]:
+    return [lake.stamp(*source) for source in _SOURCES]
+
+
+def is_in_step(lake: Lake) -> bool:
+    """Tell whether silver holds the bronze orders and lines as they are now."""
+    return lake.in_step([(SILVER, SILVER_LINES)], _SOURCES)
+
+
+def catch_up_silver(lake: Lake) -> None:
+    """Rebuild silver if some job has changed bronze without it."""
+    if not is_in_step(lake):
+        build_silver(lake.spark, lake.root)
 
 
 def silver_order_items(
@@ -73,10 +104,9 @@ def silver_lines(lines: DataFrame, inputs: Inputs) -> DataFrame:
 
 def sorted_silver_lines(lines: DataFrame, inputs: Inputs) -> DataFrame:
     """Enrich lines and sort them by order id, then line id, as text. Orphans come first."""
-    matched_order_id = F.when(F.col("has_order"), F.col("order_id"))
     # The last sort key lets the copies of one line spread over several tasks.
     enriched = _enrich(lines, inputs).withColumn("origin", F.spark_partition_id())
-    return enriched.orderBy(matched_order_id, "order_item_id", "origin").select(*SILVER_COLUMNS)
+    return enriched.orderBy(*_stored_order(F.col("has_order")), "origin").select(*SILVER_COLUMNS)
 
 
 def with_label(rows: DataFrame, lookup: DataFrame, label: str) -> DataFrame:
@@ -122,6 +152,10 @@ def calendar_columns(raw_date: str) -> dict[str, Column]:
     }
 
 
+def _stored_order(has_order: Column) -> list[Column]:
+    return [F.when(has_order, F.col("order_id")), F.col("order_item_id")]
+
+
 def _enrich(lines: DataFrame, inputs: Inputs) -> DataFrame:
     lines = lines.select("order_item_id", "order_id", "product_id", "quantity", "status")
     # The order's many columns are added last, so that the join on products need not move them.

@@ -14,21 +14,20 @@ from tillhouse.functions.dates import month_before
 from tillhouse.functions.readings import code, instant, number, written_date
 from tillhouse.orders import is_live, is_sold
 from tillhouse.plans import gold, silver
-from tillhouse.schema import EXPORT_DATE
 from tillhouse.sources.lake import BRONZE, Inputs
 from tillhouse.sources.warehouse import scratch_warehouse
 
 
 def lake_scan(spark: SparkSession, data_dir: str, table: str = "order_item") -> DataFrame:
-    """Read the current rows of a bronze table."""
+    """Read the current rows of a bronze table; an export is loaded into a scratch lake first."""
     return Inputs(spark, data_dir).lake(None, needs=[table]).read(BRONZE, table)
 
 
 def warehouse_overwrite(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the daily counts as a trial warehouse holds them after they were published."""
-    counts = gold.daily_report(gold.daily_figures(Inputs(spark, data_dir)["order"]), "order_count")
+    """Show the daily counts as a trial warehouse holds them after they replaced a wider table."""
     warehouse, name = scratch_warehouse(spark), f"gold.{gold.ORDERS_BY_DATE}"
-    warehouse.replace(name, counts)
+    warehouse.replace(name, gold.daily_figures(Inputs(spark, data_dir)["order"]))
+    warehouse.replace(name, gold.daily_report(warehouse.read(name), "order_count"))
     return warehouse.read(name)
 
 
@@ -71,7 +70,7 @@ def project_order_line(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sort_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Show the silver rows in the order in which they are stored."""
+    """Show all silver rows in the order that each stored file has."""
     inputs = Inputs(spark, data_dir)
     return silver.sorted_silver_lines(inputs["order_item"], inputs)
 
@@ -87,7 +86,7 @@ def filter_status_label(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def filter_previous_month(
-    spark: SparkSession, data_dir: str, run_date: date = EXPORT_DATE
+    spark: SparkSession, data_dir: str, run_date: date | None = None
 ) -> DataFrame:
     """Show the silver rows behind last month's best sellers."""
     return filter_status_label(spark, data_dir).where(gold.in_month_before(run_date))
@@ -168,7 +167,7 @@ def date_add_months(spark: SparkSession, data_dir: str) -> DataFrame:
     return dates.withColumn("month_before", month_before("written_date"))
 
 
-def date_as_of(spark: SparkSession, data_dir: str, run_date: date = EXPORT_DATE) -> DataFrame:
+def date_as_of(spark: SparkSession, data_dir: str, run_date: date | None = None) -> DataFrame:
     """Show whether each order counts as last month's, as of the run date."""
     return date_month(spark, data_dir).withColumn("is_last_month", gold.in_month_before(run_date))
 

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Iterable
-from datetime import date
 
 # The nine tables of an export.
 ENTITIES = ("address", "customer", "order", "order_item", "payment", "payment_method", "product")
@@ -30,9 +29,6 @@ CANCELED_LABEL = "Canceled"
 INSERT, DELETE = "I", "D"
 CHANGE_ORDER = ("changed_at", "change_id")
 
-# The day on which the full export was taken. Reports on an export count back from it by default.
-EXPORT_DATE = date(2024, 1, 15)
-
 
 def text_schema(columns: Iterable[str]) -> str:
     """Return the DDL of a table whose columns are all text."""

@@ -46,6 +46,29 @@ class Files:
         """List the names of a folder's plain files, without hidden ones."""
         return self._list(folder, want_folders=False)
 
+    def names_within(self, path: str) -> set[str]:
+        """Return a file's own name, or the names of all files at any depth of a folder."""
+        names, pending = set(), [self._path(path)] if self.exists(path) else []
+        while pending:
+            for entry in self._fs.listStatus(pending.pop()):
+                if entry.isDirectory():
+                    pending.append(entry.getPath())
+                else:
+                    names.add(entry.getPath().getName())
+        return names
+
+    def move(self, source: str, target: str) -> None:
+        """Rename a file or folder to a path that does not exist yet."""
+        destination = self._path(target)
+        if not self._fs.exists(destination.getParent()):
+            self._fs.mkdirs(destination.getParent())
+        if self._fs.exists(destination) or not self._fs.rename(self._path(source), destination):
+            raise OSError(f"could not move {source} to {target}")
+
+    def delete(self, path: str) -> None:
+        """Remove a file or folder, which this application must have written."""
+        self._fs.delete(self._path(path), True)
+
     def read_json(self, path: str) -> Any:
         stream = self._fs.open(self._path(path))
         try:
@@ -81,7 +104,7 @@ class Files:
         try:
             yield folder
         finally:
-            self._fs.delete(self._path(folder), True)
+            self.delete(folder)
 
     def _create_unique_folder(self, parent: str, label: str) -> str:
         folder = join_path(parent, f"{label}-{uuid.uuid4().hex}")

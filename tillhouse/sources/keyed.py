@@ -2,8 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
-from typing import Any
+import math
+import uuid
+from collections.abc import Callable, Sequence
+from functools import cached_property
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,60 +14,112 @@ from pyspark.sql import functions as F
 from tillhouse.operators.joins import union_all, with_keys, without_keys
 from tillhouse.session import IDS_PER_SLICE, shuffle_partitions
 from tillhouse.sources.scratch import materialize
-from tillhouse.sources.table import UNDIVIDED, Table, slice_name, slices_of
+from tillhouse.sources.staging import Write
+from tillhouse.sources.table import (
+    SLICE_COLUMN,
+    FormatTable,
+    Notes,
+    Table,
+    slice_name,
+    sliced,
+    slices_of,
+)
+
+# The note that changes with every write. Derived tables copy it, to tell if they are in step.
+STAMP = "stamp"
+
+
+class Layout(NamedTuple):
+    """Runs of `ids_per_slice` consecutive ids, dealt in turn to `slice_count` slices.
+
+    Ids are handed out in sequence and changes cluster on recent ones, so a batch of changes touches
+    few slices, where plain hash buckets would all be touched. Ids that are not integers are hashed.
+    """
+
+    key: str
+    ids_per_slice: int
+    slice_count: int
+
+    @classmethod
+    def for_rows(cls, spark: SparkSession, key: str, row_count: int | None) -> Layout:
+        """Bound the size of a slice, so that their number grows with the table."""
+        width = shuffle_partitions(spark)
+        length = int(spark.conf.get(IDS_PER_SLICE, str(2_500 * width)))
+        return cls(key, length, width if row_count is None else math.ceil(row_count / length) or 1)
+
+    def slice_by(self) -> Column:
+        run = F.floor(F.col(self.key).try_cast("bigint") / self.ids_per_slice)
+        return F.pmod(F.coalesce(run, F.xxhash64(self.key)), F.lit(self.slice_count))
+
+    def divide(self, rows: DataFrame, order: Sequence[Column | str] = ()) -> DataFrame:
+        """Prepare rows for writing, with each file sorted by `order`."""
+        if self.slice_count == 1 and not order:
+            return rows.withColumn(SLICE_COLUMN, slice_name(F.lit(0)))
+        return sliced(rows, self.slice_by()).sortWithinPartitions(SLICE_COLUMN, *order)
+
+    def notes(self, others: Notes = None) -> Notes:
+        return {**(others or {}), "layout": self._asdict(), STAMP: uuid.uuid4().hex}
 
 
 class KeyedTable:
-    """A table whose slices hold runs of consecutive ids.
+    """A table that is divided by `key`. One that is not yet is divided by its first update.
 
-    Ids are handed out in sequence and changes cluster on recent ones, so a batch of changes
-    touches few slices, where plain hash buckets would all be touched. Ids that are not integers
-    are hashed. Rows from an undivided load are filed into slices by the first update.
+    A new table takes `layout`, or as many slices as a shuffle has partitions.
     """
 
-    def __init__(self, table: Table, key: str):
+    def __init__(
+        self,
+        table: Table | FormatTable,
+        key: str,
+        layout: Layout | None = None,
+        order: Sequence[Column | str] = (),
+    ):
         self.table = table
         self.key = key
-        self.layout = table.notes().get("layout") or _new_layout(table.spark, key)
-        if self.layout["key"] != key:
-            raise ValueError(f"{table.path} is divided by {self.layout['key']}, not {key}")
+        self._default_layout = layout
+        self._order = order
+
+    @cached_property
+    def layout(self) -> Layout:
+        stored = self.table.notes().get("layout")
+        if stored and stored["key"] != self.key:
+            raise ValueError(f"{self.table.path} is divided by {stored['key']}, not {self.key}")
+        if stored or self._default_layout:
+            return Layout(**stored) if stored else self._default_layout
+        row_count = self.table.read().count() if self.table.exists() else None
+        return Layout.for_rows(self.table.spark, self.key, row_count)
+
+    def slices_for(self, keys: DataFrame) -> list[str] | None:
+        """List the slices that may hold rows of the ids in `keys`; None stands for all rows."""
+        if self.layout.slice_count == 1 or "layout" not in self.table.notes():
+            return None
+        return slices_of(keys, self.layout.slice_by())
 
     def rows_for(self, keys: DataFrame) -> DataFrame:
         """Read the rows of the ids that occur in `keys`."""
         return with_keys(self.table.read(self.slices_for(keys)), keys, self.key)
 
-    def matching(self, rows: DataFrame, keys: DataFrame) -> DataFrame:
-        """Keep those rows of another table that point at the ids in `keys`.
+    def rewriting(self, slices: list[str] | None, rows: DataFrame, notes: Notes = None) -> Write:
+        """Prepare to make the slices from `slices_for` hold just `rows`."""
+        divided, notes = self.layout.divide(rows, self._order), self.layout.notes(notes)
+        if slices is None:
+            return self.table.replacement(divided, {**self.table.notes(), **notes})
+        return self.table.slice_replacement(slices, divided, notes)
 
-        Rows that point into other slices are dropped as they are read, before any shuffle.
-        """
-        near = rows.where(slice_name(self.slice_by()).isin(self.slices_for(keys)))
-        return with_keys(near, keys, self.key)
+    def addition(self, rows: DataFrame, notes: Notes = None) -> Write:
+        if self.table.exists() and "layout" not in self.table.notes():
+            return self.rewriting(None, union_all([self.table.read(), rows]), notes)
+        return self.table.addition(self.layout.divide(rows, self._order), self.layout.notes(notes))
 
     def append(self, rows: DataFrame) -> None:
-        self.table.append(rows, self.slice_by(), {"layout": self.layout})
+        self.table.staging.apply([self.addition(rows)])
 
     def replace_keys(self, keys: DataFrame, rows: DataFrame) -> None:
-        """Drop all rows of the ids that occur in `keys`, and add `rows`."""
-        if not self.table.exists():
-            self.append(rows)
-        else:
-            self.rewrite(keys, lambda old: union_all([without_keys(old, keys, self.key), rows]))
-
-    def rewrite(self, keys: DataFrame, edit: Callable[[DataFrame], DataFrame]) -> None:
-        """Replace the slices that hold the ids in `keys` by what `edit` makes of their rows."""
+        """Drop all rows of the ids that occur in `keys`, and add `rows`, which have such ids."""
         slices = self.slices_for(keys)
-        rows = edit(self.table.read(slices))
-        self.table.replace_slices(slices, rows, self.slice_by(), {"layout": self.layout})
-
-    def slices_for(self, keys: DataFrame) -> list[str]:
-        """List the slices that may hold rows of the ids in `keys`."""
-        return [UNDIVIDED, *slices_of(keys, self.slice_by())]
-
-    def slice_by(self) -> Column:
-        """Return the slice that a row belongs in."""
-        run = F.floor(F.col(self.key).try_cast("bigint") / self.layout["ids_per_slice"])
-        return F.pmod(F.coalesce(run, F.xxhash64(self.key)), F.lit(self.layout["slice_count"]))
+        if self.table.exists():
+            rows = union_all([without_keys(self.table.read(slices), keys, self.key), rows])
+        self.table.staging.apply([self.rewriting(slices, rows)])
 
 
 def rederive(
@@ -78,10 +133,3 @@ def rederive(
     events = materialize(events)
     log.append(events)
     view.replace_keys(events, derive(log.rows_for(events)))
-
-
-def _new_layout(spark: SparkSession, key: str) -> dict[str, Any]:
-    """Let the number and the length of slices grow with the scale that the cluster is set to."""
-    count = shuffle_partitions(spark)
-    length = int(spark.conf.get(IDS_PER_SLICE, str(5_000 * count)))
-    return {"key": key, "ids_per_slice": length, "slice_count": count}

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
+from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,12 +12,22 @@ from tillhouse.functions.text import named
 from tillhouse.schema import ENTITIES, LOOKUPS
 from tillhouse.session import TABLE_FORMAT, run_together
 from tillhouse.sources.files import Files, join_path, require
+from tillhouse.sources.keyed import STAMP, KeyedTable, Layout
 from tillhouse.sources.scratch import scratch_path
+from tillhouse.sources.staging import Staging, Write
 from tillhouse.sources.table import FormatTable, Table
 
 SETUP, BRONZE, SILVER, GOLD = "setup", "bronze", "silver", "gold"
 QUARANTINE = "quarantine"
-STATE = "state"
+STATE, AUDIT = "state", "audit"
+
+# Notes: when a bronze table's export was taken, and the stamps of the tables that one derives from.
+EXPORTED_AT, SOURCES = "exported_at", "sources"
+
+# The bronze tables that batches of changes look into, with the id that each is divided by.
+_KEYS = {"order": "order_id", "order_item": "order_item_id", "product": "product_id"}
+
+TableName = tuple[str, str]
 
 
 class Lake:
@@ -26,28 +37,69 @@ class Lake:
         require(lake_root=lake_root)
         self.spark = spark
         self.root = str(lake_root)
+        self.staging = Staging(spark, self.root)
         self._format = spark.conf.get(TABLE_FORMAT, "parquet")
 
     def table(self, layer: str, name: str) -> Table | FormatTable:
-        path = join_path(self.root, layer, name)
         if self._format == "parquet":
-            return Table(self.spark, path)
-        return FormatTable(self.spark, path, self._format)
+            return Table(self.spark, self.root, f"{layer}/{name}")
+        return FormatTable(self.spark, join_path(self.root, layer, name), self._format)
 
     def sliced_table(self, layer: str, name: str) -> Table:
-        """Open a table for a job that appends to it or rewrites parts of it."""
+        """Open a table for the job that updates it, completing what a stopped one left undone."""
         table = self.table(layer, name)
         if not isinstance(table, Table):
             raise ValueError(f"incremental jobs need a Parquet lake, not {self._format}")
+        self.staging.finish(table.name)
         return table
 
+    def keyed_input(self, name: str) -> KeyedTable:
+        """Open the bronze orders, lines or products for reading and updating by id."""
+        return KeyedTable(self.sliced_table(BRONZE, name), _KEYS[name])
+
+    def change_log(self, name: str) -> Table:
+        """Open the record of the latest change that has been merged for each id of a table."""
+        return self.sliced_table(STATE, f"{name}_merged_change")
+
     def read(self, layer: str, name: str) -> DataFrame:
         return self.table(layer, name).read()
 
+    def stamp(self, layer: str, name: str) -> str | None:
+        return self.table(layer, name).notes().get(STAMP)
+
+    def in_step(self, derived: Iterable[TableName], sources: Iterable[TableName]) -> bool:
+        """Tell an updating job whether some tables were all made from `sources` as they are now."""
+        stamps = [self.sliced_table(*source).notes().get(STAMP) for source in sources]
+        noted = [self.sliced_table(*table).notes().get(SOURCES) for table in derived]
+        return all(stamps) and all(each == stamps for each in noted)
+
+    def apply(self, writes: Sequence[Write]) -> None:
+        """Change several tables together."""
+        self.staging.apply(writes)
+
     def store(self, layer: str, name: str, rows: DataFrame) -> DataFrame:
         """Replace a table and return it as stored."""
         table = self.table(layer, name)
-        table.replace(rows)
+        self.apply([table.replacement(rows)])
+        return table.read()
+
+    def load(
+        self, name: str, rows: DataFrame, row_count: int, exported_at: datetime | None = None
+    ) -> DataFrame:
+        """Replace a setup or bronze table by an export of about `row_count` rows, and return it.
+
+        Given `exported_at`, UTC unless it has a zone, merges ignore all earlier changes and accept
+        all later ones again. Otherwise the export is taken to hold every change merged so far.
+        """
+        table, notes, writes = self.table(raw_layer(name), name), {}, []
+        if isinstance(table, Table) and _KEYS.get(name) in rows.columns:
+            layout = Layout.for_rows(self.spark, _KEYS[name], row_count)
+            rows, notes = layout.divide(rows), layout.notes()
+            if exported_at:
+                notes[EXPORTED_AT] = str(exported_at.replace(tzinfo=exported_at.tzinfo or UTC))
+                if (log := self.change_log(name)).exists():
+                    writes.append(log.replacement(log.read([])))
+        self.apply([table.replacement(rows, notes, new_schema=True), *writes])
         return table.read()
 
     def inputs(self, **given: DataFrame) -> Inputs:
@@ -85,27 +137,24 @@ class Inputs:
             return Lake(self.spark, self.folder).read(raw_layer(name), name)
         return read_parquet(self.spark, self._export_path(name))
 
-    def lake(self, lake_root: str | None, needs: Iterable[str] = ()) -> Lake:
+    def lake(
+        self, lake_root: str | None, needs: Iterable[str] = (), exported_at: datetime | None = None
+    ) -> Lake:
         """Open the lake that a job on these inputs writes to.
 
         Without `lake_root` that is the input lake itself or, for an export, a scratch lake. Any
-        lake but the input one first takes over the inputs that the job `needs`, without copying.
+        lake but the input one first loads the inputs that the job `needs`.
         """
         if self.is_lake and lake_root in (None, self.folder):
             return Lake(self.spark, self.folder)
         lake = Lake(self.spark, lake_root or scratch_path(self.spark, "lake"))
-        run_together(self.spark, lambda name: self._adopt(lake, name), needs)
-        return lake
 
-    def _adopt(self, lake: Lake, name: str) -> None:
-        table, rows = lake.table(raw_layer(name), name), self[name]
-        if isinstance(table, FormatTable):
-            table.replace(rows)
-        elif self.is_lake:
-            source = Lake(self.spark, self.folder).sliced_table(raw_layer(name), name)
-            table.adopt(source.data_paths(), rows.schema)
-        else:
-            table.adopt([self._export_path(name)], rows.schema)
+        def load(name: str) -> None:
+            rows = self[name]
+            lake.load(name, rows, rows.count() if name in _KEYS else 0, exported_at)
+
+        run_together(self.spark, load, needs)
+        return lake
 
     def _export_path(self, name: str) -> str:
         return join_path(self.folder, f"{export_name(name)}.parquet")

@@ -1,11 +1,9 @@
-"""Stored tables that a failed write cannot harm."""
+"""Stored tables: plain Parquet folders that a failed write cannot harm."""
 
 from __future__ import annotations
 
 import uuid
-from bisect import bisect_left
-from collections.abc import Collection, Mapping
-from dataclasses import asdict, dataclass, field
+from collections.abc import Callable, Collection, Mapping, Sequence
 from typing import Any
 from urllib.parse import unquote
 
@@ -15,185 +13,177 @@ from pyspark.sql.types import StructType
 
 from tillhouse.functions.text import named
 from tillhouse.sources.files import Files, join_path
+from tillhouse.sources.staging import Staging, Write
 
-# The slice of rows that were written undivided, and that of rows whose slice value is null.
-UNDIVIDED = ""
+# The partition column of a divided table, and its value for rows that have no other.
+SLICE_COLUMN = "table_slice"
 NULL_SLICE = "none"
 
-_SLICE_COLUMN = "table_slice"
-_OWN_FOLDER = "write-"
-_MAX_SLICE_FOLDERS = 16
+_NOTES = "_notes"
+_SUCCESS_FILE = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
+Notes = Mapping[str, Any] | None
 
 
 class SchemaMismatch(ValueError):
     """The offered rows have a column that the stored table lacks, or has with another type."""
 
 
-@dataclass(frozen=True)
-class _Marker:
-    """What the table held after one finished write."""
-
-    number: int = 0
-    schema: dict[str, Any] | None = None
-    folders: dict[str, list[str]] = field(default_factory=dict)
-    notes: dict[str, Any] = field(default_factory=dict)
-
-
 class Table:
-    """A Parquet table that is replaced, or extended, in one step.
+    """The Parquet table in `<root>/<name>`, which `spark.read.parquet` reads like any other.
 
-    Spark's own overwrite deletes the old files before it writes the new ones. Here every write
-    goes to a fresh folder, and only then a small marker file names the folders that make up the
-    table. So readers never see half a write, and a job may read the table that it replaces.
+    A table may be divided into slices, such as months. Those are Spark's partitions on the column
+    `table_slice`; see `sliced`. A hidden file beside the data holds the writers' `notes`.
 
-    A table may be divided into slices, such as months, which are read and replaced on their own.
-    It takes one writer at a time. Old folders are never deleted; see `unused_folders`.
+    `replacement`, `slice_replacement` and `addition` prepare a write, so that several tables can
+    change together. `replace`, `replace_slices` and `append` make it at once.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, root: str, name: str):
         self.spark = spark
-        self.path = str(path)
-        self._files = Files(spark, self.path)
-        self._markers = join_path(self.path, "_markers")
+        self.name = name
+        self.path = join_path(root, name)
+        self.staging = Staging(spark, root)
+        self._files = self.staging.files
 
     def exists(self) -> bool:
-        return self._has_marker(1)
-
-    def version(self) -> int:
-        """Count the finished writes. Markers have no gaps, so a search spares listing them all."""
-        limit = 1
-        while self._has_marker(limit):
-            limit *= 2
-        unsure = range(limit // 2 + 1, limit)
-        return limit // 2 + bisect_left(unsure, True, key=lambda n: not self._has_marker(n))
+        partitions = (name for name in self._files.folders_in(self.path) if "=" in name)
+        return any(partitions) or bool(self._files.files_in(self.path))
 
     def notes(self) -> dict[str, Any]:
-        """Return what writers have recorded together with their rows."""
-        return self._current().notes
+        folder = join_path(self.path, _NOTES)
+        names = self._files.files_in(folder)
+        return self._files.read_json(join_path(folder, names[0])) if names else {}
 
-    def slices(self) -> list[str]:
-        return sorted(self._current().folders)
+    def slices(self) -> dict[str, str]:
+        """Return the folder of each slice, by the slice's name."""
+        prefix = f"{SLICE_COLUMN}="
+        names = [name for name in self._files.folders_in(self.path) if name.startswith(prefix)]
+        return {unquote(name.removeprefix(prefix)): join_path(self.path, name) for name in names}
 
     def read(self, slices: Collection[str] | None = None) -> DataFrame:
-        """Read the table, or some slices, as it is now; later writes don't change the result."""
-        current = self._current()
-        if current.schema is None:
+        """Read the table, or some of its slices without listing the others' files."""
+        return self._read(slices).drop(SLICE_COLUMN)
+
+    def replace(self, rows: DataFrame, notes: Notes = None, *, new_schema: bool = False) -> None:
+        self.staging.apply([self.replacement(rows, notes, new_schema=new_schema)])
+
+    def replace_slices(self, slices: Collection[str], rows: DataFrame, notes: Notes = None) -> None:
+        self.staging.apply([self.slice_replacement(slices, rows, notes)])
+
+    def append(self, rows: DataFrame, notes: Notes = None) -> None:
+        self.staging.apply([self.addition(rows, notes)])
+
+    def replacement(
+        self, rows: DataFrame, notes: Notes = None, *, new_schema: bool = False
+    ) -> Write:
+        """Replace all rows and notes. Columns that don't fit the stored ones need `new_schema`."""
+        self.staging.finish(self.name)
+        fitting = rows if new_schema else self._conformed(rows)
+        return self._write(fitting, notes, True, lambda staged: {"": True})
+
+    def slice_replacement(
+        self, slices: Collection[str], rows: DataFrame, notes: Notes = None
+    ) -> Write:
+        """Make these slices hold just `rows`, which must lie in them. Others keep their files."""
+        rows, notes = self._continuing(rows, notes)
+        stored = {name: path.rpartition("/")[2] for name, path in self.slices().items()}
+        emptied = {stored[name]: False for name in slices if name in stored}
+        kept = set(stored.values()) - emptied.keys()
+
+        def renames(staged: str) -> dict[str, bool]:
+            written = self._files.folders_in(staged)
+            if strays := kept.intersection(written):
+                raise ValueError(f"rows for {self.path} fall in other slices: {sorted(strays)}")
+            return emptied | dict.fromkeys([*written, _NOTES], True)
+
+        return self._write(rows, notes, not kept, renames)
+
+    def addition(self, rows: DataFrame, notes: Notes = None) -> Write:
+        """Add rows in new files, and add to the notes in the same step."""
+
+        def renames(staged: str) -> dict[str, bool]:
+            parts = ["", *(f"{name}/" for name in self._files.folders_in(staged))]
+            added = [p + name for p in parts for name in self._files.files_in(f"{staged}/{p}")]
+            return dict.fromkeys([*added, _NOTES], True)
+
+        return self._write(*self._continuing(rows, notes), not self.exists(), renames)
+
+    def edit(
+        self, change: Callable[[DataFrame], DataFrame], slices: Collection[str] | None = None
+    ) -> Write:
+        """Pass the rows through `change`, which must keep their columns. Slices and notes stay."""
+        rows = change(self._read(slices))
+        if slices is None:
+            return self.replacement(rows, self.notes())
+        return self.slice_replacement(slices, rows)
+
+    def _read(self, slices: Collection[str] | None) -> DataFrame:
+        if self.staging.unfinished(self.name):
+            raise OSError(f"{self.path} is being replaced; if that job has stopped, run it again")
+        if not self.exists():
             raise FileNotFoundError(f"no table at {self.path}")
-        wanted = current.folders if slices is None else dict.fromkeys(slices)
-        paths = [self._locate(f) for name in wanted for f in current.folders.get(name, ())]
-        schema = StructType.fromJson(current.schema)
+        schema, stored = self._schema(), self.slices()
+        if stored:
+            schema.add(SLICE_COLUMN, "string")
+        paths = [self.path] if slices is None else [stored[s] for s in stored.keys() & set(slices)]
         if not paths:
-            nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
-            return self.spark.range(0).select(nulls).limit(0)
-        return self.spark.read.schema(schema).parquet(*paths)
-
-    def replace(
-        self,
-        rows: DataFrame,
-        slice_by: Column | None = None,
-        notes: Mapping[str, Any] | None = None,
-        *,
-        new_schema: bool = False,
-    ) -> None:
-        """Replace all rows. Columns that don't fit the stored ones need `new_schema`."""
-        current = self._current()
-        schema = None if new_schema else current.schema
-        base = _Marker(current.number, schema, {}, {**current.notes, **(notes or {})})
-        self._write(base, rows, slice_by)
-
-    def replace_slices(
-        self,
-        slices: Collection[str],
-        rows: DataFrame,
-        slice_by: Column | None,
-        notes: Mapping[str, Any] | None = None,
-    ) -> None:
-        """Drop these slices and add `rows`. The files of all other slices stay as they are."""
-        current = self._current()
-        dropped = set(slices)
-        kept = {name: folders for name, folders in current.folders.items() if name not in dropped}
-        base = _Marker(current.number, current.schema, kept, {**current.notes, **(notes or {})})
-        self._write(base, rows, slice_by)
-
-    def append(
+            return _no_rows(self.spark, schema)
+        return self.spark.read.schema(schema).option("basePath", self.path).parquet(*paths)
+
+    def _schema(self) -> StructType:
+        noted = self.notes().get("schema")
+        if noted is None:
+            return self.spark.read.parquet(self.path).drop(SLICE_COLUMN).schema
+        return StructType.fromJson(noted)
+
+    def _continuing(self, rows: DataFrame, notes: Notes) -> tuple[DataFrame, Notes]:
+        self.staging.finish(self.name)
+        if self.exists() and bool(self.slices()) != (SLICE_COLUMN in rows.columns):
+            raise ValueError(f"the rows and {self.path} must both be divided, or neither")
+        return self._conformed(rows), {**self.notes(), **(notes or {})}
+
+    def _conformed(self, rows: DataFrame) -> DataFrame:
+        """Put rows in the stored column order, with nulls for the columns that they leave out."""
+        if not self.exists():
+            return rows
+        stored = self._schema()
+        if SLICE_COLUMN in rows.columns:
+            stored.add(SLICE_COLUMN, "string")
+        types = {column.name: column.dataType.simpleString() for column in stored}
+        misfits = [f"{name} {kind}" for name, kind in rows.dtypes if types.get(name) != kind]
+        if misfits:
+            raise SchemaMismatch(f"{self.path} has no column {', '.join(misfits)}")
+        if rows.columns == stored.names:
+            return rows
+        absent = {n: F.lit(None).cast(stored[n].dataType) for n in types if n not in rows.columns}
+        return rows.withColumns(absent).select([named(name) for name in stored.names])
+
+    def _write(
         self,
         rows: DataFrame,
-        slice_by: Column | None = None,
-        notes: Mapping[str, Any] | None = None,
-    ) -> None:
-        """Add rows, and record `notes` in the same step.
-
-        With `slice_by`, a slice that many appends have scattered is gathered up along the way. An
-        undivided table is gathered up by replacing it with itself.
-        """
-        folders = {} if slice_by is None else self._current().folders
-        scattered = [name for name, group in folders.items() if len(group) >= _MAX_SLICE_FOLDERS]
-        if scattered:
-            rows = self.read(scattered).unionByName(rows, allowMissingColumns=True)
-        self.replace_slices(scattered, rows, slice_by, notes)
-
-    def adopt(self, paths: Collection[str], schema: StructType) -> None:
-        """Make existing Parquet files the table's contents, without copying or changing them."""
-        current = self._current()
-        folders = {UNDIVIDED: [Files(self.spark, path).qualified(path) for path in paths]}
-        self._finish(_Marker(current.number + 1, schema.jsonValue(), folders, current.notes))
-
-    def data_paths(self) -> list[str]:
-        """List the folders that hold the current rows, for readers that want plain Parquet."""
-        return [self._locate(f) for group in self._current().folders.values() for f in group]
-
-    def unused_folders(self) -> list[str]:
-        """List what later writes have superseded, for a retention policy to act on."""
-        current = self._current()
-        used = {folder for group in current.folders.values() for folder in group}
-        partly_used = {folder.partition("/")[0] for folder in used}
-        unused = []
-        for name in self._files.folders_in(self.path):
-            if name in partly_used:
-                parts = [f"{name}/{part}" for part in self._files.folders_in(self._locate(name))]
-                unused += [part for part in parts if part not in used]
-            elif name.startswith(_OWN_FOLDER) and int(name.split("-")[1]) <= current.number:
-                unused.append(name)
-        return [self._locate(folder) for folder in unused]
-
-    def _current(self) -> _Marker:
-        number = self.version()
-        if not number:
-            return _Marker()
-        return _Marker(**self._files.read_json(join_path(self._markers, f"{number}.json")))
-
-    def _has_marker(self, number: int) -> bool:
-        return self._files.exists(join_path(self._markers, f"{number}.json"))
-
-    def _locate(self, folder: str) -> str:
-        return join_path(self.path, folder) if folder.startswith(_OWN_FOLDER) else folder
-
-    def _write(self, base: _Marker, rows: DataFrame, slice_by: Column | None) -> None:
-        if base.schema is not None:
-            rows = _conform(rows, StructType.fromJson(base.schema), self.path)
-        folder = f"{_OWN_FOLDER}{base.number + 1}-{uuid.uuid4().hex[:12]}"
-        target = self._locate(folder)
-        if slice_by is None:
-            rows.write.parquet(target)
-            written = {UNDIVIDED: folder}
-        else:
-            # Rebalancing gathers each slice into few files, yet splits a slice that is large.
-            sliced = rows.withColumn(_SLICE_COLUMN, slice_name(slice_by))
-            sliced.hint("rebalance", _SLICE_COLUMN).write.partitionBy(_SLICE_COLUMN).parquet(target)
-            names = self._files.folders_in(target)
-            written = {unquote(name.partition("=")[2]): f"{folder}/{name}" for name in names}
-        added = {name: [*base.folders.get(name, ()), path] for name, path in written.items()}
-        folders = {**base.folders, **added}
-        self._finish(_Marker(base.number + 1, rows.schema.jsonValue(), folders, base.notes))
-
-    def _finish(self, marker: _Marker) -> None:
-        self._files.create_json(self._markers, f"{marker.number}.json", asdict(marker))
+        notes: Notes,
+        needs_a_file: bool,
+        renames: Callable[[str], Mapping[str, bool]],
+    ) -> Write:
+        schema, divided = rows.drop(SLICE_COLUMN).schema, SLICE_COLUMN in rows.columns
+        notes = {**(notes or {}), "schema": schema.jsonValue()}
+
+        def stage(folder: str) -> dict[str, bool]:
+            staged = join_path(folder, self.name)
+            _save(rows, staged, [SLICE_COLUMN] if divided else [])
+            if divided and needs_a_file and not self._files.folders_in(staged):
+                _save(_no_rows(self.spark, schema), f"{staged}/{SLICE_COLUMN}={NULL_SLICE}", [])
+            self._files.create_json(join_path(staged, _NOTES), f"{uuid.uuid4().hex}.json", notes)
+            return {f"{self.name}/{path}".rstrip("/"): put for path, put in renames(staged).items()}
+
+        return Write(stage, notes)
 
 
 class FormatTable:
-    """A table in a format that brings its own guarantees, such as Delta Lake.
+    """A table in a format that brings its own guarantees and layout, such as Delta Lake.
 
-    It is read and replaced whole, which is all that the daily jobs need.
+    It is read and replaced whole, which is all that the daily jobs need, and it keeps no notes.
     """
 
     def __init__(self, spark: SparkSession, path: str, table_format: str):
@@ -204,12 +194,26 @@ class FormatTable:
     def exists(self) -> bool:
         return Files(self.spark, self.path).exists(self.path)
 
+    def notes(self) -> dict[str, Any]:
+        return {}
+
     def read(self) -> DataFrame:
         return self.spark.read.format(self._format).load(self.path)
 
-    def replace(self, rows: DataFrame, *, new_schema: bool = False) -> None:
-        writer = rows.write.format(self._format).mode("overwrite")
-        writer.option("overwriteSchema", new_schema).save(self.path)
+    def replacement(
+        self, rows: DataFrame, notes: Notes = None, *, new_schema: bool = False
+    ) -> Write:
+        def save(_: str) -> dict[str, bool]:
+            writer = rows.drop(SLICE_COLUMN).write.format(self._format).mode("overwrite")
+            writer.option("overwriteSchema", new_schema).save(self.path)
+            return {}
+
+        return Write(save)
+
+
+def sliced(rows: DataFrame, slice_by: Column) -> DataFrame:
+    """Divide rows for writing. Rebalancing gives each slice few files, yet splits a large one."""
+    return rows.withColumn(SLICE_COLUMN, slice_name(slice_by)).hint("rebalance", SLICE_COLUMN)
 
 
 def slice_name(slice_by: Column) -> Column:
@@ -222,13 +226,10 @@ def slices_of(rows: DataFrame, slice_by: Column) -> list[str]:
     return [name for (name,) in rows.select(slice_name(slice_by)).distinct().collect()]
 
 
-def _conform(rows: DataFrame, stored: StructType, path: str) -> DataFrame:
-    """Put rows in the stored column order, with nulls for the columns that they leave out."""
-    types = {column.name: column.dataType.simpleString() for column in stored}
-    misfits = [f"{name} {kind}" for name, kind in rows.dtypes if types.get(name) != kind]
-    if misfits:
-        raise SchemaMismatch(f"{path} has no column {', '.join(misfits)}")
-    if rows.columns == stored.names:
-        return rows
-    absent = {c.name: F.lit(None).cast(c.dataType) for c in stored if c.name not in rows.columns}
-    return rows.withColumns(absent).select([named(name) for name in stored.names])
+def _save(rows: DataFrame, folder: str, partition_by: Sequence[str]) -> None:
+    rows.write.option(_SUCCESS_FILE, False).partitionBy(*partition_by).parquet(folder)
+
+
+def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
+    nulls = [F.lit(None).cast(column.dataType).alias(column.name) for column in schema]
+    return spark.range(0).select(nulls).limit(0)

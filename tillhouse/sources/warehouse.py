@@ -8,8 +8,9 @@ from typing import Protocol
 from pyspark.sql import DataFrame, SparkSession
 
 from tillhouse.functions.text import quoted
-from tillhouse.sources.files import join_path, require
+from tillhouse.sources.files import Files, join_path, require
 from tillhouse.sources.scratch import scratch_path
+from tillhouse.sources.table import Table
 
 
 class Warehouse(Protocol):
@@ -21,45 +22,71 @@ class Warehouse(Protocol):
 
 
 class CatalogWarehouse:
-    """Tables in a Spark catalog, with one database per dataset.
+    """Parquet tables at lasting paths, which Spark's session catalog knows by name.
 
-    `prefix` goes before each database name: `shop_` gives `shop_gold`, and `main.` selects the
-    catalog `main`. New databases are put under `location`, if given.
+    A table lies in `<folder>/<prefix><dataset>/<table>`, and the folder defaults to `published` in
+    `spark.sql.warehouse.dir`. So a later job finds it even if the catalog was only held in memory,
+    and reading it enters it in that job's catalog, as `<prefix><dataset>.<table>`.
     """
 
-    def __init__(self, spark: SparkSession, prefix: str = "", location: str | None = None):
+    def __init__(self, spark: SparkSession, prefix: str = "", folder: str | None = None):
         self._spark = spark
         self._prefix = prefix
-        self._location = location
+        self._folder = folder or join_path(spark.conf.get("spark.sql.warehouse.dir"), "published")
+        self.target = f"catalog:{prefix}@{self._folder}"
 
     def read(self, name: str) -> DataFrame:
-        return self._spark.table(self._identifier(*_split(name)))
+        return self._spark.table(self._enter(self._table(*_split(name))))
 
     def replace(self, name: str, rows: DataFrame) -> None:
-        dataset, table = _split(name)
-        statement = f"CREATE DATABASE IF NOT EXISTS {self._identifier(dataset)}"
-        if self._location:
-            folder = join_path(self._location, dataset).replace("\\", "\\\\").replace("'", "\\'")
-            statement += f" LOCATION '{folder}'"
-        self._spark.sql(statement)
-        writer = rows.write.mode("overwrite")
-        if self._is_in_memory():
-            # Such a catalog has forgotten earlier runs, and refuses the folders that they left.
-            home = self._spark.catalog.getDatabase(self._identifier(dataset)).locationUri
-            writer = writer.option("path", join_path(home, f"{table}-{uuid.uuid4().hex[:12]}"))
-        writer.saveAsTable(self._identifier(dataset, table))
+        table = self._table(*_split(name))
+        table.replace(rows, new_schema=True)
+        self._enter(table)
 
     def table_names(self, dataset: str) -> list[str]:
-        listed = self._spark.sql(f"SHOW TABLES IN {self._identifier(dataset)}").collect()
-        return sorted(row.tableName for row in listed if not row.isTemporary)
+        folder = join_path(self._folder, (self._prefix + dataset).lower())
+        names = Files(self._spark, folder).folders_in(folder)
+        return [name for name in names if self._table(dataset, name).exists()]
+
+    def _table(self, dataset: str, table: str) -> Table:
+        return Table(self._spark, self._folder, f"{self._prefix}{dataset}/{table}".lower())
+
+    def _enter(self, table: Table) -> str:
+        """Make the catalog's entry fit the stored table, and return its identifier."""
+        catalog, schema = self._spark.catalog, table.read().schema
+        database, name = map(quoted, table.name.split("/"))
+        identifier, path = f"{database}.{name}", table.staging.files.qualified(table.path)
+        if catalog.tableExists(identifier):
+            if catalog.getTable(identifier).description != path:
+                raise FileExistsError(f"the catalog has another table {identifier}")
+            if self._spark.table(identifier).schema == schema:
+                catalog.refreshTable(identifier)
+                return identifier
+            # The entry is of an external table, so dropping it leaves the files.
+            self._spark.sql(f"DROP TABLE {identifier}")
+        home = path.rpartition("/")[0].replace("\\", "\\\\").replace("'", "\\'")
+        self._spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{home}'")
+        catalog.createTable(identifier, path, "parquet", schema, description=path)
+        return identifier
+
+
+class PluginWarehouse:
+    """Tables of a catalog plugin such as Iceberg's, which stores and replaces them itself."""
+
+    def __init__(self, spark: SparkSession, prefix: str):
+        self._spark = spark
+        self._prefix = prefix
 
-    def _is_in_memory(self) -> bool:
-        kind = self._spark.conf.get("spark.sql.catalogImplementation")
-        return kind == "in-memory" and "." not in self._prefix
+    def read(self, name: str) -> DataFrame:
+        return self._spark.table(self._identifier(*_split(name)))
+
+    def replace(self, name: str, rows: DataFrame) -> None:
+        dataset, table = _split(name)
+        self._spark.sql(f"CREATE DATABASE IF NOT EXISTS {self._identifier(dataset)}")
+        rows.writeTo(self._identifier(dataset, table)).createOrReplace()
 
     def _identifier(self, dataset: str, *table: str) -> str:
-        parts = [*(self._prefix + dataset).split("."), *table]
-        return ".".join(quoted(part) for part in parts)
+        return ".".join(map(quoted, [*(self._prefix + dataset).split("."), *table]))
 
 
 class BigQueryWarehouse:
@@ -83,13 +110,19 @@ class BigQueryWarehouse:
 
 
 def open_warehouse(spark: SparkSession, target: str | Warehouse) -> Warehouse:
-    """Open `catalog`, `catalog:<prefix>` or `bigquery:<project>/<staging bucket>`."""
+    """Open `catalog[:<prefix>[@<folder>]]` or `bigquery:<project>/<staging bucket>`.
+
+    A prefix with a dot, such as `main.`, selects a catalog plugin.
+    """
     require(warehouse=target)
     if not isinstance(target, str):
         return target
     kind, _, detail = target.partition(":")
     if kind == "catalog":
-        return CatalogWarehouse(spark, detail)
+        prefix, _, folder = detail.partition("@")
+        if "." in prefix:
+            return PluginWarehouse(spark, prefix)
+        return CatalogWarehouse(spark, prefix, folder)
     if kind == "bigquery":
         project, _, bucket = detail.partition("/")
         return BigQueryWarehouse(spark, project, bucket)

@@ -18,7 +18,7 @@ from tillhouse.operators.skew import crowded_keys
 from tillhouse.session import shuffle_partitions
 from tillhouse.sources.lake import SILVER, STATE, Lake
 from tillhouse.sources.scratch import materialize
-from tillhouse.sources.table import Table, slices_of
+from tillhouse.sources.table import Table, sliced, slices_of
 from tillhouse.streaming.runner import start_job
 
 ORDER_BURSTS = "order_burst"
@@ -26,6 +26,8 @@ ORDER_BURSTS = "order_burst"
 _GAP = "INTERVAL 30 MINUTES"
 # New tables divide this many days into as many slices as a shuffle has partitions, down to one day.
 _DAYS_TO_DIVIDE = 1_000
+# The slice of the few runs that cross from one slice of time into the next.
+_SPANNING = "spanning"
 
 
 def detect_order_bursts(orders: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
@@ -52,7 +54,7 @@ def update_bursts(lake: Lake, orders: DataFrame) -> None:
     default_days = math.ceil(_DAYS_TO_DIVIDE / shuffle_partitions(lake.spark))
     days = log.notes().get("slice_days", default_days)
     slice_of = partial(period_number, seconds=days * SECONDS_PER_DAY)
-    log.append(new, slice_of("at"), {"slice_days": days})
+    log.append(sliced(new, slice_of("at")), {"slice_days": days})
 
     slices = _slices_in_reach(new, table, slice_of)
     logged = log.read(slices)
@@ -79,7 +81,9 @@ def update_bursts(lake: Lake, orders: DataFrame) -> None:
         absorbed = balanced_join(members, runs, run, "left_semi").select("customer_id", "at")
         kept = balanced_join(table.read(slices), absorbed.distinct().toDF(*run), run, "left_anti")
         runs = kept.union(runs)
-    table.replace_slices(slices, runs, slice_of("first_at"))
+    first = slice_of("first_at")
+    home = F.when(first == slice_of("last_at"), first.cast("string")).otherwise(_SPANNING)
+    table.replace_slices(slices, sliced(runs, home))
 
 
 def _with_run_start(rows: DataFrame, crowded: list[str]) -> DataFrame:
@@ -98,9 +102,8 @@ def _slices_in_reach(new: DataFrame, table: Table, slice_of: Callable[..., Colum
     around = F.array(slice_of(F.col("at") - gap), slice_of(F.col("at") + gap))
     near = slices_of(new.select(F.explode(around).alias("number")), number)
     if not table.exists():
-        return near
-    first, last = slice_of("first_at"), slice_of("last_at")
-    span = F.sequence(first, last)
+        return [*near, _SPANNING]
+    span = F.sequence(slice_of("first_at"), slice_of("last_at"))
     enters = F.arrays_overlap(span, F.lit(near).cast("array<bigint>"))
-    spanned = table.read().where((first < last) & enters).select(F.explode(span).alias("number"))
-    return sorted({*near, *slices_of(spanned, number)})
+    spanned = table.read([_SPANNING]).where(enters).select(F.explode(span).alias("number"))
+    return sorted({*near, _SPANNING, *slices_of(spanned, number)})

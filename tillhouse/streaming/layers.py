@@ -2,48 +2,62 @@
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
-from tillhouse.changes.incremental import enrich_batch
+from tillhouse.changes.incremental import add_lines
 from tillhouse.changes.merge import merge_changes
+from tillhouse.functions.dates import today
 from tillhouse.functions.readings import cents, instant
 from tillhouse.operators.joins import balanced_join
 from tillhouse.orders import is_live
 from tillhouse.plans.gold import daily_figures
 from tillhouse.plans.silver import SILVER_LINES
-from tillhouse.schema import ORDER_COLUMNS, text_schema
+from tillhouse.schema import ORDER_COLUMNS
 from tillhouse.sources.csv_lines import parse_lines
+from tillhouse.sources.files import Files
 from tillhouse.sources.lake import BRONZE, GOLD, SILVER, Lake
 from tillhouse.sources.scratch import materialize
-from tillhouse.streaming.runner import append_once, read_arrivals, start_job
+from tillhouse.sources.table import sliced
+from tillhouse.streaming.runner import once, read_arrivals, start_job
 
 ARRIVED_ORDERS = "arrived_order"
 LIVE_DAILY_ORDERS = "daily_order_live"
 
+# The scheme and authority of a URI.
+_STORE = r"^[^/]*:(//[^/]*)?"
+
 
 def read_text_files(
     spark: SparkSession, folder: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """Read arriving text files as a stream of lines, each with its file and its block's offset."""
-    return read_arrivals(spark, folder, "line_text string", "text", files_per_batch).select(
-        "line_text", "_metadata.file_path", "_metadata.file_block_start"
-    )
+    """Read arriving text files as a stream of lines, each with its file and its block's offset.
+
+    A file's name is its path below `folder`, so equally named files of different shops stay apart.
+    """
+    home = re.sub(_STORE, "", Files(spark, folder).qualified(str(folder))).rstrip("/")
+    path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    name = F.substr(F.regexp_replace(path, _STORE, ""), F.lit(len(home) + 2)).alias("file_name")
+    lines = read_arrivals(spark, folder, "line_text string", "text", files_per_batch)
+    return lines.select("line_text", name, "_metadata.file_block_start")
 
 
 def ingest_order_files(lines: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
     """Append the orders in arriving CSV files to a bronze table, each file by its own header.
 
-    `lines` is a stream from `read_text_files`.
+    `lines` is a stream from `read_text_files`. The table is divided by the day of loading, so that
+    past days can be compacted.
     """
     table = lake.sliced_table(BRONZE, ARRIVED_ORDERS)
     if not table.exists():
-        table.adopt([], StructType.fromDDL(text_schema([*ORDER_COLUMNS, "file_name"])))
+        columns = [F.lit("").alias(name) for name in (*ORDER_COLUMNS, "file_name")]
+        table.replace(_loaded_today(lake.spark.range(0).select(columns)))
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        append_once(table, batch_id, lambda: _parse_files(batch))
+        once(table, batch_id, lambda notes: table.append(_loaded_today(_parse_files(batch)), notes))
 
     return start_job(lines, lake, ARRIVED_ORDERS, handle, every)
 
@@ -72,11 +86,11 @@ def mirror_changes(
 
 
 def append_silver_lines(lines: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
-    """Enrich streamed order lines from the stored bronze tables, and append them to silver."""
+    """Enrich streamed order lines from the stored tables, and append them to bronze and silver."""
     table = lake.sliced_table(SILVER, SILVER_LINES)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        append_once(table, batch_id, lambda: enrich_batch(lake, materialize(batch)))
+        once(table, batch_id, lambda notes: add_lines(lake, materialize(batch), notes))
 
     return start_job(lines, lake, SILVER_LINES, handle, every)
 
@@ -84,10 +98,15 @@ def append_silver_lines(lines: DataFrame, lake: Lake, every: str | None = None)
 def track_daily_orders(orders: DataFrame, lake: Lake, every: str | None = None) -> StreamingQuery:
     """Keep the count and total of live orders per day current. The state is one row per day."""
     figures = daily_figures(orders).select("order_date", "order_count", "order_total")
-    table = lake.table(GOLD, LIVE_DAILY_ORDERS)
-    return start_job(
-        figures, lake, LIVE_DAILY_ORDERS, lambda days, _: table.replace(days), every, "complete"
-    )
+
+    def handle(days: DataFrame, _: int) -> None:
+        lake.store(GOLD, LIVE_DAILY_ORDERS, days)
+
+    return start_job(figures, lake, LIVE_DAILY_ORDERS, handle, every, "complete")
+
+
+def _loaded_today(rows: DataFrame) -> DataFrame:
+    return sliced(rows, F.lit(today()))
 
 
 def _parse_files(batch: DataFrame) -> DataFrame:
@@ -95,15 +114,12 @@ def _parse_files(batch: DataFrame) -> DataFrame:
     lines = materialize(batch.withColumn("position", F.monotonically_increasing_id()))
     headers = materialize(
         lines.where(F.col("file_block_start") == 0)
-        .groupBy("file_path")
+        .groupBy("file_name")
         .agg(F.min("position").alias("header_position"))
     )
-    marked = balanced_join(lines, headers, "file_path").select(
-        F.col("file_path").alias("file_name"),
+    marked = balanced_join(lines, headers, "file_name").select(
+        "file_name",
         F.when(F.col("position") == F.col("header_position"), 1).otherwise(2).alias("line_no"),
         "line_text",
     )
-    escaped_name = F.replace(F.substring_index("file_name", "/", -1), F.lit("+"), F.lit("%2B"))
-    return parse_lines(marked, ORDER_COLUMNS).select(
-        *ORDER_COLUMNS, F.url_decode(escaped_name).alias("file_name")
-    )
+    return parse_lines(marked, ORDER_COLUMNS).select(*ORDER_COLUMNS, "file_name")

@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tillhouse.sources.files import join_path
 from tillhouse.sources.lake import Lake
 from tillhouse.sources.scratch import short_lived_scratch
-from tillhouse.sources.table import Table
+from tillhouse.sources.table import Notes, Table
 
 
 def read_arrivals(
@@ -25,7 +25,11 @@ def read_arrivals(
     file_format: str = "parquet",
     files_per_batch: int | None = None,
 ) -> DataFrame:
-    """Read the files that arrive in a folder, at any depth, as a stream with a declared schema."""
+    """Read the files that arrive in a folder, at any depth, as a stream with a declared schema.
+
+    Spark skips names that start with `_` or `.`, which suits uploads in progress. It remembers the
+    name of every file that it has read, so start a new folder after some millions of them.
+    """
     reader = spark.readStream.format(file_format).schema(schema)
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -61,8 +65,8 @@ def start_job(
     )
 
 
-def append_once(table: Table, batch_id: int, rows: Callable[[], DataFrame]) -> None:
-    """Append a batch's rows unless the table has them; its id is recorded in the same write."""
+def once(table: Table, batch_id: int, append: Callable[[Notes], None]) -> None:
+    """Append a batch unless the table has it. `append` must store the given notes with its rows."""
     stream = f"stream {table.spark.sparkContext.getLocalProperty('sql.streaming.queryId')}"
     if table.notes().get(stream, -1) < batch_id:
-        table.append(rows(), notes={stream: batch_id})
+        append({stream: batch_id})

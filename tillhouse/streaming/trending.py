@@ -13,7 +13,7 @@ from tillhouse.operators.ordered import top_per_group
 from tillhouse.schema import CHANGE_ORDER, INSERT
 from tillhouse.sources.lake import GOLD, STATE, Lake
 from tillhouse.sources.scratch import materialize
-from tillhouse.sources.table import Table, slices_of
+from tillhouse.sources.table import Table, sliced, slices_of
 from tillhouse.streaming.runner import start_job
 
 TRENDING_PRODUCTS = "trending_product"
@@ -65,7 +65,7 @@ def _log_once(log: Table, inserts: DataFrame) -> None:
     if log.exists():
         repeats = with_keys(log.read(slices_of(inserts, day)), inserts, "change_id")
         inserts = without_keys(inserts, repeats, "change_id")
-    log.append(inserts, day)
+    log.append(sliced(inserts, day))
 
 
 def _sliding_window() -> Column:

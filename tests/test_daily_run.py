@@ -269,8 +269,8 @@ def test_the_command_line_runs_a_query_with_its_parameters(spark, built, tmp_pat
         main([*query, "--parameters", "size=1"])
 
 
-def test_the_command_line_prints_every_row(spark, built, capsys):
-    query = ["query", "--name", "daily_order_forecast", "--data-dir", built[0]]
+def test_the_command_line_prints_every_row(spark, small_export, capsys):
+    query = ["query", "--name", "daily_order_forecast", "--data-dir", small_export]
     main([*query, "--parameters", "run_date=2024-01-15"])
     header, *rows = capsys.readouterr().out.splitlines()
     assert header == "origin_day,order_day,forecast,actual" and len(rows) == 56

@@ -24,12 +24,23 @@ from tillhouse.sources.scratch import materialize
 CHUNK_ITEMS = 512
 
 
-def frequent_pairs(members: DataFrame, min_count: int, chunk_items: int = CHUNK_ITEMS) -> DataFrame:
+def group_sizes(members: DataFrame) -> DataFrame:
+    return members.groupBy("group").agg(F.count("*").alias("size"))
+
+
+def frequent_pairs(
+    members: DataFrame,
+    min_count: int,
+    chunk_items: int = CHUNK_ITEMS,
+    sizes: DataFrame | None = None,
+) -> DataFrame:
     """Return `item_a < item_b` and `pair_count` for the pairs with at least `min_count` groups.
 
-    `members` holds distinct, non-null `group` and `item` pairs. It is read more than once.
+    `members` holds distinct, non-null `group` and `item` pairs. It is read more than once. A caller
+    that has stored its `group_sizes` passes them, which saves a shuffle.
     """
-    return _count_meetings(_meetings(members, min_count, chunk_items), min_count)
+    sizes = group_sizes(members) if sizes is None else sizes
+    return _count_meetings(_meetings(members, sizes, min_count, chunk_items), min_count)
 
 
 def frequent_sets(
@@ -47,7 +58,7 @@ def frequent_sets(
     merged = F.array_append("item_a", F.element_at("item_b", -1))
     found = []
     while True:
-        meetings = _meetings(level, min_count, chunk_items)
+        meetings = _meetings(level, group_sizes(level), min_count, chunk_items)
         pairs = materialize(_count_meetings(meetings, min_count))
         found.append(pairs.select(merged.alias("items"), F.col("pair_count").alias("group_count")))
         if pairs.isEmpty():
@@ -67,9 +78,8 @@ def _count_meetings(meetings: DataFrame, min_count: int) -> DataFrame:
     return counts.where(F.col("pair_count") >= min_count)
 
 
-def _meetings(members: DataFrame, min_count: int, chunk_items: int) -> DataFrame:
+def _meetings(members: DataFrame, sizes: DataFrame, min_count: int, chunk_items: int) -> DataFrame:
     """Return `group`, `item_a`, `item_b` and `both_spare`, the common groups that have no row."""
-    sizes = members.groupBy("group").agg(F.count("*").alias("size"))
     large = materialize(sizes.where(F.col("size") > chunk_items))
     nothing = F.array().cast(f"array<{members.schema['group'].dataType.simpleString()}>")
     if large.isEmpty():

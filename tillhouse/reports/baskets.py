@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.communities import communities
-from tillhouse.operators.cooccurrence import frequent_pairs, frequent_sets
+from tillhouse.operators.cooccurrence import frequent_pairs, frequent_sets, group_sizes
 from tillhouse.operators.joins import balanced_join
 from tillhouse.operators.pagerank import pagerank
 from tillhouse.operators.similarity import similar_sets
@@ -34,9 +34,10 @@ def bought_together_network(inputs: Inputs, min_baskets: int = LINK_BASKETS) ->
 def product_pairs(spark: SparkSession, data_dir: str, min_baskets: int = LINK_BASKETS) -> DataFrame:
     """Find the products that are bought together, with confidence each way and lift."""
     members = basket_members(Inputs(spark, data_dir))
-    basket_count = members.select(F.count_distinct("group")).scalar()
+    sizes = materialize(group_sizes(members))
+    basket_count = sizes.count()
     popularity = members.groupBy("item").count()
-    pairs = frequent_pairs(members, min_baskets)
+    pairs = frequent_pairs(members, min_baskets, sizes=sizes)
     for side in ("a", "b"):
         pairs = balanced_join(pairs, popularity.toDF(f"item_{side}", side), f"item_{side}")
     together = F.col("pair_count")

@@ -23,7 +23,7 @@ from tillhouse.session import run_together
 from tillhouse.sources.keyed import STAMP
 from tillhouse.sources.lake import AUDIT, GOLD, SILVER, SOURCES, Inputs, Lake
 from tillhouse.sources.scratch import materialize
-from tillhouse.sources.table import Notes
+from tillhouse.sources.table import Notes, sliced
 from tillhouse.sources.warehouse import Warehouse, open_warehouse, scratch_warehouse
 
 RESTATED_DAYS, RESTATED_PRODUCTS = "restated_day", "restated_product"
@@ -57,7 +57,8 @@ def apply_feeds(
     restated = dict(zip(steps, run_together(lake.spark, lambda step: step(), steps.values())))
     writes = orders.writes + lines.writes + enriched.writes
     for name, restatement in restated.items():
-        record = restatement.moved.withColumn("restated_at", F.current_timestamp())
+        timed = restatement.moved.withColumn("restated_at", F.current_timestamp())
+        record = sliced(timed, utc_day("restated_at"))
         writes += [*restatement.writes, lake.sliced_table(AUDIT, name).addition(record)]
     lake.apply(writes)
     if warehouse:

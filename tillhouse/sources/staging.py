@@ -10,6 +10,7 @@ kept under `<root>/_retired`, for a retention policy to act on.
 
 from __future__ import annotations
 
+import threading
 import uuid
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, field
@@ -22,7 +23,9 @@ from tillhouse.sources.files import Files, join_path
 
 _STAGING, _RETIRED, _RENAMES = "_staging", "_retired", "renames.json"
 
+# The files that this application has put into tables. Spark gives each a name of its own.
 _own_names: set[str] = set()
+_finishing = threading.Lock()
 
 
 @dataclass(frozen=True)
@@ -68,9 +71,10 @@ class Staging:
 
     def finish(self, table: str) -> None:
         """Complete the renames of a stopped writer of this table, for all tables that it wrote."""
-        for folder in self.unfinished(table):
-            self._move_in(folder, self.files.read_json(join_path(folder, _RENAMES)))
-            self.files.move(folder, join_path(self._root, _RETIRED, uuid.uuid4().hex))
+        with _finishing:
+            for folder in self.unfinished(table):
+                self._move_in(folder, self.files.read_json(join_path(folder, _RENAMES)))
+                self.files.move(folder, join_path(self._root, _RETIRED, uuid.uuid4().hex))
 
     def leftovers(self) -> list[str]:
         """List the retired folders and the staging folders, which no table's rows are in."""

@@ -15,6 +15,9 @@ ODD_TEXTS = [None, None, "", " \t\n", "one", "One", "two joined words", "ünï
 # Names that the operators use for columns of their own.
 CLASHING = "key row token size spans host digest block score start queue page window".split()
 
+# The first two languages use the same letters equally often, so only their order tells them apart.
+SYLLABLES = {"aa": ["ka", "to", "mi"], "bb": ["ko", "ti", "ma"], "cc": ["жа", "ñu", "語"]}
+
 _TO_LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 
 
@@ -23,6 +26,11 @@ def prose(rng: random.Random, count: int, vocabulary: int = 5000) -> list[str]:
     return [f"w{int(vocabulary ** rng.random())}" for _ in range(count)]
 
 
+def speak(rng: random.Random, language: str, count: int) -> str:
+    words = ("".join(rng.choices(SYLLABLES[language], k=rng.randint(1, 4))) for _ in range(count))
+    return " ".join(words)
+
+
 def edited(rng: random.Random, words: list[str], edits: int) -> list[str]:
     changed = list(words)
     for _ in range(edits):

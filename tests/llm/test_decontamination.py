@@ -1,13 +1,13 @@
 """The prefix-filtered join against trying every window at every position."""
 
 import random
-from collections import defaultdict
 
 import pyarrow as pa
 import pytest
 
 from tests.compare import assert_same_rows, rows_of
-from tests.llm.made_up import ascii_lower, documents, prose, table, with_odd_rows, words_of
+from tests.llm.brute_force import by_trying_all
+from tests.llm.made_up import documents, prose, table, with_odd_rows
 from tillhouse.llm.decontamination import Overlap, drop_contaminated, find_contamination
 
 
@@ -15,25 +15,6 @@ def benchmark(spark, rows):
     return table(spark, rows, item_id=pa.int64(), text=pa.string())
 
 
-def by_trying_all(rows, items, size=10):
-    def split(text):
-        return words_of(ascii_lower(text), r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
-
-    owners = defaultdict(set)
-    for item_id, text in items:
-        words = split(text)
-        for start in range(max(len(words) - size + 1, 1) if words else 0):
-            owners[tuple(words[start : start + size])].add(item_id)
-    for doc_id, text in rows:
-        words, hit, found = split(text), set(), set()
-        for length in {len(window) for window in owners}:
-            for start in range(len(words) - length + 1):
-                if item_ids := owners.get(tuple(words[start : start + length])):
-                    hit.update(range(start, start + length))
-                    found |= item_ids - {None}
-        yield doc_id, len(words), len(hit), sorted(map(str, found)), bool(hit)
-
-
 @pytest.mark.parametrize("filter_bits", [2**26, 64])
 def test_the_same_words_are_hit_as_by_trying_all(spark, filter_bits):
     rng = random.Random(1)

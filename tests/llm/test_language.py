@@ -6,18 +6,10 @@ import numpy as np
 import pytest
 
 from tests.compare import assert_same_rows, rows_of
-from tests.llm.made_up import documents
+from tests.llm.made_up import SYLLABLES, documents, speak
 from tillhouse.llm import byte_network
 from tillhouse.llm.language import identify_languages, keep_identified, train_language_model
 
-# The first two languages use the same letters equally often, so only their order tells them apart.
-SYLLABLES = {"aa": ["ka", "to", "mi"], "bb": ["ko", "ti", "ma"], "cc": ["жа", "ñu", "語"]}
-
-
-def speak(rng, language, count):
-    words = ("".join(rng.choices(SYLLABLES[language], k=rng.randint(1, 4))) for _ in range(count))
-    return " ".join(words)
-
 
 @pytest.fixture(scope="module")
 def model(spark):

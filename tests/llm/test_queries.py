@@ -13,11 +13,8 @@ import pytest
 
 import corpus_pipeline
 from tests.compare import assert_same_rows, rows_of
-from tests.llm.made_up import edited
-from tests.llm.test_decontamination import by_trying_all
-from tests.llm.test_language import speak
-from tests.llm.test_sanitisation import PLAIN_PATTERNS, plain_spans
-from tests.llm.test_substrings import by_counting
+from tests.llm.brute_force import PLAIN_PATTERNS, by_counting, by_trying_all, plain_spans
+from tests.llm.made_up import edited, speak
 from tillhouse.llm import queries
 from tillhouse.llm.token_store import read_tokens
 

@@ -1,7 +1,6 @@
 """Suffix-tree deduplication against counting every window."""
 
 import random
-from collections import Counter
 
 import numpy as np
 import pyarrow as pa
@@ -10,7 +9,8 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests.compare import assert_same_rows, rows_of
-from tests.llm.made_up import documents, edited, prose, with_odd_rows, words_of
+from tests.llm.brute_force import by_counting
+from tests.llm.made_up import documents, edited, prose, with_odd_rows
 from tillhouse.llm import substrings
 from tillhouse.llm.substrings import remove_repeats, suffixes_below_deep_nodes
 from tillhouse.llm.words import Words
@@ -30,16 +30,6 @@ def rows():
     return with_odd_rows([rng.choice([" ", "\n", " \t"]).join(words) for words in made])
 
 
-def by_counting(rows, window):
-    texts = [words_of(text) for _, text in rows]
-    windows = [[tuple(t[i : i + window]) for i in range(len(t) - window + 1)] for t in texts]
-    counts = Counter(one for some in windows for one in some)
-    for (doc_id, _), words, own in zip(rows, texts, windows):
-        gone = {i + j for i, one in enumerate(own) if counts[one] > 1 for j in range(window)}
-        kept = [word for place, word in enumerate(words) if place not in gone]
-        yield doc_id, len(words), len(gone), " ".join(kept)
-
-
 @pytest.mark.parametrize("window, group_bytes", [(35, 8 << 20), (35, 10_000), (2, 40_000)])
 def test_the_same_words_go_as_by_counting(spark, rows, window, group_bytes):
     cleaned = remove_repeats(documents(spark, rows), window, group_bytes)

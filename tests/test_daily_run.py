@@ -18,6 +18,7 @@ from tillhouse.plans.adhoc import run_sql
 from tillhouse.plans.ingest import load_bronze, load_receipt, load_setup, lookup_entries
 from tillhouse.plans.publish import publish
 from tillhouse.plans.refresh import DailyRun, refresh
+from tillhouse.session import TABLE_FORMAT
 from tillhouse.sources.warehouse import open_warehouse, scratch_warehouse
 
 RAW_FILES = {
@@ -103,6 +104,13 @@ def test_a_run_publishes_the_reports_whatever_came_before(built):
     assert_reports(built[2])
 
 
+def test_a_run_works_in_another_table_format(spark, configure, tmp_path):
+    configure({TABLE_FORMAT: "orc"})
+    raw, root = write_raw(tmp_path / "raw"), str(tmp_path / "lake")
+    run = refresh(spark, raw, root, scratch_warehouse(spark), run_date=RUN_DATE)
+    assert_reports(run.tables("warehouse"))
+
+
 def test_results_are_sorted(spark, built):
     root = built[0]
     line_ids = [row.order_item_id for row in steps.sort_order_lines(spark, root).collect()]

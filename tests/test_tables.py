@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.compare import assert_same_rows, rows_of
 from tests.made_up import at, frame
-from tillhouse.session import IDS_PER_SLICE, TABLE_FORMAT
+from tillhouse.session import IDS_PER_SLICE, TABLE_FORMAT, run_together
 from tillhouse.sources import staging
 from tillhouse.sources.compaction import compact_table
 from tillhouse.sources.files import Files
@@ -204,7 +204,7 @@ def test_scratch_space_lies_in_the_checkpoint_folder(spark):
 def test_short_lived_scratch_frees_only_its_own_files(spark):
     outer = materialize(spark.range(3))
     with short_lived_scratch(spark):
-        inner = Path(scratch_path(spark, "rows"))
+        (inner,) = run_together(spark, lambda label: Path(scratch_path(spark, label)), ["rows"])
         outer.write.parquet(str(inner))
     assert not inner.exists()
     assert outer.count() == materialize(outer).count() == 3

@@ -14,16 +14,17 @@ import pytest
 import corpus_pipeline
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.brute_force import PLAIN_PATTERNS, by_counting, by_trying_all, plain_spans
-from tests.llm.made_up import edited, speak
+from tests.llm.made_up import documents, edited, pages, speak, table
 from tillhouse.llm import queries
+from tillhouse.llm.templates import extract_main_text
 from tillhouse.llm.token_store import read_tokens
 
 
 @pytest.fixture(scope="module")
 def sample(small_export):
     def read(name, *columns):
-        table = pq.read_table(f"{small_export}/{name}.parquet", columns=list(columns))
-        return list(zip(*table.to_pydict().values()))
+        stored = pq.read_table(f"{small_export}/{name}.parquet", columns=list(columns))
+        return list(zip(*stored.to_pydict().values()))
 
     return read
 
@@ -32,16 +33,28 @@ def sha256(parts, separator):
     return hashlib.sha256(separator.join(parts).encode()).hexdigest()
 
 
+def article_of(page):
+    article = re.search("<article>(.*)</article>", page, re.DOTALL)[1]
+    blocks = [html.unescape(block).split() for block in re.split("<[^>]*>", article)]
+    return "\n\n".join(" ".join(block) for block in blocks if block)
+
+
 def test_page_main_text(spark, small_export, sample):
-    expected = []
-    for page_id, url, page in sample("pages", "page_id", "url", "html"):
-        article = re.search("<article>(.*)</article>", page, re.DOTALL)[1]
-        blocks = [html.unescape(block).split() for block in re.split("<[^>]*>", article)]
-        text = "\n\n".join(" ".join(block) for block in blocks if block)
-        expected.append((page_id, url, text, len(text)))
+    expected = [
+        (page_id, url, article_of(page), len(article_of(page)))
+        for page_id, url, page in sample("pages", "page_id", "url", "html")
+    ]
     assert_same_rows(queries.page_main_text(spark, small_export), expected)
 
 
+def test_the_template_finds_the_articles_without_any_telling_markup(spark, sample):
+    rows, url = sample("pages", "page_id", "html"), "https://example.org/"
+    telling = r'<(/?)(article|nav|footer|div class="ad")>'
+    bare = [(page_id, url, re.sub(telling, r"<\1div>", page)) for page_id, page in rows]
+    expected = [(page_id, url, article_of(page)) for page_id, page in rows]
+    assert_same_rows(extract_main_text(pages(spark, bare)), expected)
+
+
 def test_document_languages_are_right_on_the_held_out_fifth(spark, small_export, sample):
     known = dict(sample("documents", "doc_id", "lang"))
     judged = queries.document_languages(spark, small_export).collect()
@@ -77,6 +90,17 @@ def test_personal_data_spans(spark, small_export, sample):
         assert re.sub(r",term:\d+:\d+", "", spans) == ",".join(spelled)
 
 
+def write_corpus(spark, folder, rows, items):
+    documents(spark, rows).write.parquet(str(folder / "documents.parquet"))
+    benchmark = table(spark, items, item_id=pa.int64(), text=pa.string())
+    benchmark.write.parquet(str(folder / "benchmark.parquet"))
+    return str(folder)
+
+
+def test_the_pipeline_takes_an_empty_corpus(spark, tmp_path):
+    assert rows_of(corpus_pipeline.run(spark, write_corpus(spark, tmp_path, [], []))) == []
+
+
 def test_the_pipeline_drops_planted_cases_and_stores_the_rest(spark, configure, tmp_path):
     rng, store = random.Random(1), str(tmp_path / "tokens")
     languages = ["aa", "bb"] * 20
@@ -86,12 +110,10 @@ def test_the_pipeline_drops_planted_cases_and_stores_the_rest(spark, configure,
     planted = [None, "12 34", rows[0][1], " ".join(edited(rng, rows[2][1].split(), 1))]
     planted.append(f"{speak(rng, 'aa', 50)} {question}")
     rows += [(100 + n, text, "aa", "books") for n, text in enumerate(planted)]
-    columns = dict(zip(["doc_id", "text", "lang", "source"], map(list, zip(*rows))))
-    pq.write_table(pa.table(columns), tmp_path / "documents.parquet")
-    pq.write_table(pa.table({"item_id": [1], "text": [question]}), tmp_path / "benchmark.parquet")
+    rows += [rows[5], (None, rows[7][1], None, None)]
 
     configure({"spark.tillhouse.tokenStore": store})
-    listed = corpus_pipeline.run(spark, str(tmp_path))
+    listed = corpus_pipeline.run(spark, write_corpus(spark, tmp_path, rows, [(1, question)]))
     # The budget is the 42 clean documents. Both books come three times, and 36 pages fill the rest.
     times = Counter(row.doc_id for row in listed.collect())
     assert (times.pop(40), times.pop(41)) == (3, 3)

@@ -30,7 +30,7 @@ _HOST = r"^\s*(?:[A-Za-z][\w+.-]*:)?//(?:[^/?#@]*@)?([^/?#]*)"
 _ROOT_TOKEN = 0
 _MENU_LINK_SHARE = 0.7
 _COPIED_SHARE = 0.9
-_TITLED_SHARE = 0.2
+_FAIR_SHARE = 0.2
 _LONGEST_TITLE, _LONGEST_BYLINE = 200, 60
 
 _OCCURRENCES = pa.schema(
@@ -171,8 +171,8 @@ def _content_blocks(page: Page) -> set[Block]:
 def _valid_classes(tokens: Sequence[int], classes: Sequence[list[int]]) -> dict[int, int]:
     """Number the tokens of the classes that are ordered and properly nested on this page.
 
-    A class is ordered if its tokens always come round in the same sequence. It is nested if each
-    round lies within one slot of the classes outside it.
+    A class is ordered if its tokens always follow in the same sequence. It is nested if each
+    repetition lies within one slot of the classes outside it.
     """
     class_of = {token: number for number, members in enumerate(classes) for token in members}
     places = defaultdict(list)
@@ -183,8 +183,8 @@ def _valid_classes(tokens: Sequence[int], classes: Sequence[list[int]]) -> dict[
     for number in sorted(places):
         own, size = places[number], len(classes[number])
         ordered = [tokens[place] for place in own] == classes[number] * (len(own) // size)
-        rounds = zip(own[::size], own[size - 1 :: size])
-        if ordered and all(bisect_left(taken, a) == bisect_left(taken, b) for a, b in rounds):
+        spans = zip(own[::size], own[size - 1 :: size])
+        if ordered and all(bisect_left(taken, a) == bisect_left(taken, b) for a, b in spans):
             valid.update(dict.fromkeys(classes[number], number))
             taken = sorted(taken + own)
     return valid
@@ -233,14 +233,16 @@ def _main_slot(
 ) -> Element:
     """Descend through the template for as long as one slot holds the varying prose.
 
-    That is a slot that the markup declares as the article, or that has the title and a fair share
-    of the prose, or else one that has most of it and is not merely one part of several.
+    That is a slot with a fair share of the host's prose that is declared as the article or has the
+    title, or else one that has most of the prose and is not merely one part of several. Markup that
+    the template does not cover is taken at its word.
     """
     while element.tag != "article":
         filled = [child for child in element.children if weights[child] > 0]
         slots = [child for child in filled if child.tag in CONTAINERS]
         declared = [child for child in slots if child.tag in ("article", "main")]
-        if len(declared) == 1:
+        fair = _FAIR_SHARE * weights[element]
+        if len(declared) == 1 and (weights[declared[0]] >= fair or declared[0].token not in valid):
             element = declared[0]
             continue
         if not slots or any(child.tag in PROSE - {"h1"} for child in filled):
@@ -249,7 +251,7 @@ def _main_slot(
             child
             for child in slots
             if bisect_left(titles, child.first) < bisect_left(titles, child.stop)
-            and weights[child] >= max(_TITLED_SHARE * weights[element], _LONGEST_TITLE)
+            and weights[child] >= max(fair, _LONGEST_TITLE)
         ]
         best = max(titled or slots, key=weights.__getitem__)
         alike = {valid.get(child.token, child) for child in slots if child.label == best.label}

@@ -1,7 +1,9 @@
 """From raw documents to training tokens, in five stages.
 
 Each stage takes `(spark, docs, sf_dir)`, where `sf_dir` is the corpus folder, and works on all that
-the stage before it kept. All but the last return rows of the `documents` table.
+the stage before it kept. All but the last return rows of the `documents` table, with any
+further columns unchanged. The first drops null and empty texts, and the second repeated rows. Null
+ids, languages and sources pass through, and an empty corpus gives an empty store.
 """
 
 from __future__ import annotations

@@ -4,6 +4,7 @@ from datetime import date, datetime, timedelta
 
 from tests.compare import assert_same_rows, rows_of
 from tests.made_up import line, order, write_export
+from tests.sample_dates import dated
 from tillhouse.quality.profiling import bronze_column_profile, reference_integrity
 from tillhouse.quality.reconciliation import daily_volume_alerts
 from tillhouse.quality.validation import order_item_validation, order_validation
@@ -12,7 +13,7 @@ from tillhouse.quality.validation import order_item_validation, order_validation
 def test_clean_orders_are_typed_and_bad_ones_keep_their_text(spark, tmp_path, lake):
     bad = order(None, status="02", amount="$4", when="2024-01-15")
     export = write_export(tmp_path / "export", order=[order("1"), bad, order("2"), order("2")])
-    assert order_validation(spark, export, lake.root).count() == 4
+    assert dated(order_validation)(spark, export, lake.root).count() == 4
     typed = ("1", "c", "a", 1, 1000, "USD", datetime(2023, 12, 5, 10))
     assert rows_of(lake.read("silver", "order_valid")) == [typed]
     assert_same_rows(
@@ -44,5 +45,5 @@ def test_empty_tables_are_still_profiled(spark, empty_export):
 def test_a_day_without_any_order_raises_an_alert(spark, tmp_path):
     outage = date(2024, 1, 8)
     orders = [order(None, when=str(outage - timedelta(weeks=back))) for back in range(1, 9)] * 3
-    alerts = rows_of(daily_volume_alerts(spark, write_export(tmp_path, order=orders)))
+    alerts = rows_of(dated(daily_volume_alerts)(spark, write_export(tmp_path, order=orders)))
     assert max(alerts) == (outage, 0, 3.0, "low")

@@ -190,6 +190,7 @@ def _shared_prefixes(sets: DataFrame, rule: Similarity) -> DataFrame:
     That order is by band of token values, then by the number of sets that offer the token, then by
     value. Ordering by band first means that most of a set's tokens never need to be counted.
     """
+
     def band(token: str) -> Column:
         return F.expr(f"{token} div {rule.band_width}")
 

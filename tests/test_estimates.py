@@ -100,8 +100,7 @@ def test_similar_products(spark, export):
         GROUP BY a.product_id, b.product_id, a.size, b.size HAVING overlap >= 0.3
     """
     exact, found = set(fetch(export, sql)), rows_of(baskets.similar_products(spark, export))
-    assert set(found) <= exact
-    assert len(found) == len(set(found)) >= 0.95 * len(exact) > 0
+    assert sorted(found) == sorted(exact) != []
 
 
 def test_communities_have_high_modularity(spark, medium_export):
@@ -115,4 +114,4 @@ def test_communities_have_high_modularity(spark, medium_export):
         ends = [((a in members) + (b in members), weight) for a, b, weight in links]
         inner, strength = sum(w for n, w in ends if n == 2), sum(n * w for n, w in ends)
         modularity += inner / total - (strength / (2 * total)) ** 2
-    assert modularity >= 0.45
+    assert modularity >= 0.53

@@ -9,9 +9,10 @@ from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from tillhouse.functions.text import named
+from tillhouse.session import shuffle_partitions
 from tillhouse.sources.files import Files, join_path
 from tillhouse.sources.staging import Staging, Write
 
@@ -19,6 +20,8 @@ from tillhouse.sources.staging import Staging, Write
 SLICE_COLUMN = "table_slice"
 NULL_SLICE = "none"
 
+# Spare partitions keep slices from being hashed to the same task; Spark merges the empty ones.
+_SPREAD = 4
 _NOTES = "_notes"
 _SUCCESS_FILE = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
@@ -125,7 +128,7 @@ class Table:
             raise FileNotFoundError(f"no table at {self.path}")
         schema, stored = self._schema(), self.slices()
         if stored:
-            schema.add(SLICE_COLUMN, "string")
+            schema.add(SLICE_COLUMN, StringType())
         paths = [self.path] if slices is None else [stored[s] for s in stored.keys() & set(slices)]
         if not paths:
             return _no_rows(self.spark, schema)
@@ -149,7 +152,7 @@ class Table:
             return rows
         stored = self._schema()
         if SLICE_COLUMN in rows.columns:
-            stored.add(SLICE_COLUMN, "string")
+            stored.add(SLICE_COLUMN, StringType())
         types = {column.name: column.dataType.simpleString() for column in stored}
         misfits = [f"{name} {kind}" for name, kind in rows.dtypes if types.get(name) != kind]
         if misfits:
@@ -213,7 +216,9 @@ class FormatTable:
 
 def sliced(rows: DataFrame, slice_by: Column) -> DataFrame:
     """Divide rows for writing. Rebalancing gives each slice few files, yet splits a large one."""
-    return rows.withColumn(SLICE_COLUMN, slice_name(slice_by)).hint("rebalance", SLICE_COLUMN)
+    width = _SPREAD * shuffle_partitions(rows.sparkSession)
+    named_rows = rows.withColumn(SLICE_COLUMN, slice_name(slice_by))
+    return named_rows.hint("rebalance", width, SLICE_COLUMN)
 
 
 def slice_name(slice_by: Column) -> Column:

@@ -43,6 +43,7 @@ from tillhouse.sources.scratch import materialize_result
 
 _LARGEST_TOKEN = 2**63 - 1
 _SPARE_SHARE = 0.15
+_SMALL_BLOCKS_PER_BLOCK = 10
 
 _SKETCHES = pa.schema(
     {
@@ -239,10 +240,12 @@ def _members(docs: DataFrame, sets: DataFrame, rule: Similarity) -> DataFrame:
 def _spanning_links(members: DataFrame, rule: Similarity) -> DataFrame:
     """Return enough links to connect exactly what all links connect.
 
-    Each block first meets its group's leader. The sets that reach it are settled and need not meet
-    one another, so a huge group of near copies costs linear work. All others meet every block.
+    The sets first meet their group's leader, in small blocks since only the leader is copied. Those
+    that reach it are settled and need not meet one another, so a huge group of near copies costs
+    linear work. All others then meet every block.
     """
-    sizes = stored(members.groupBy("leader").agg(_blocks_for().alias("blocks")).where("blocks > 1"))
+    small_blocks = F.ceil(F.sum("load") * _SMALL_BLOCKS_PER_BLOCK).alias("blocks")
+    sizes = stored(members.groupBy("leader").agg(small_blocks).where("blocks > 1"))
     leads, blocks = F.col("set_id") == F.col("leader"), F.coalesce("blocks", F.lit(1))
     own = F.when(leads, F.sequence(F.lit(0), blocks - 1)).otherwise(F.array(_dealt_to(blocks)))
     with_leader = (
@@ -276,9 +279,8 @@ def _all_tiles(members: DataFrame) -> DataFrame:
     )
 
 
-def _blocks_for(chosen: Column | None = None) -> Column:
-    load = F.col("load") if chosen is None else F.when(chosen, F.col("load")).otherwise(0)
-    return F.ceil(F.sum(load))
+def _blocks_for(chosen: Column) -> Column:
+    return F.ceil(F.sum(F.when(chosen, F.col("load")).otherwise(0)))
 
 
 def _dealt_to(blocks: Column) -> Column:

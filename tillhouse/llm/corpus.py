@@ -17,8 +17,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def row_key() -> Column:
-    """Name a document by its id and text, so that null and repeated ids still join correctly."""
-    parts = (F.col("doc_id").cast("long"), F.crc32("text"))
+    """Name a document by its id and text, so that null and repeated ids still join correctly.
+
+    The text counts by a 64-bit hash, since millions of rows may share one id or lack it.
+    """
+    parts = (F.col("doc_id").cast("long"), F.xxhash64("text"))
     return F.concat_ws(":", *[F.coalesce(F.hex(part), F.lit("")) for part in parts])
 
 

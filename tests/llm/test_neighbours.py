@@ -50,6 +50,23 @@ def test_many_query_blocks_and_fewer_candidates_than_wanted(spark):
     assert_same_rows(nearest_neighbours(known, known, block_rows=2), list(brute_force(rows, rows)))
 
 
+def test_every_copy_finds_the_first_copies_but_itself(spark):
+    rows = [(n, [1.0, 0.0 if n % 2 else -0.0]) for n in range(40)] + [(40, [2.0, 2.0])]
+    known = embeddings(spark, rows + rows[:3] * 500)
+    found = nearest_neighbours(known, known, count=3)
+    assert_same_rows(found, list(brute_force(rows, rows, count=3)))
+
+
+def test_blocks_are_bounded_by_rows_and_by_components(spark):
+    def blocks(n_rows, length, **limits):
+        rows = spark.range(n_rows).selectExpr(f"array_repeat(1F, {length}) AS embedding")
+        return neighbours._count_blocks(rows, 100_000, **limits)
+
+    assert [blocks(0, 64), blocks(100_000, 64), blocks(250_000, 2)] == [1, 1, 3]
+    assert blocks(10_000, 4096) == 5
+    assert [blocks(100, 64, wanted=8), blocks(100_000, 64, wanted=8)] == [1, 8]
+
+
 def test_the_bounds_hold_and_rule_out_most_pairs():
     vectors = np.random.default_rng(2).normal(size=(1000, 64))
     block = pa.table({"vec_id": np.arange(1000), "embedding": vectors.tolist()})

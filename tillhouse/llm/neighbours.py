@@ -5,6 +5,10 @@ There the vectors are rounded to int8, and tiles of their products give approxim
 the triangle inequality, a true distance differs from those by at most the two rounding errors. Only
 the pairs that this bound cannot rule out are recomputed in double precision, and heaps keep the
 best of them across tiles and then across blocks. So the search misses nothing: its recall is 1.
+
+Each row travels once per block of the other side, so blocks are as large as a task's memory allows.
+No bound separates equal vectors, but ties go to the smaller id: of a group of copies, only the
+first few can be anyone's neighbours, and these stand for the group.
 """
 
 from __future__ import annotations
@@ -21,6 +25,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillhouse.llm.corpus import stored
 from tillhouse.llm.tasks import (
     Batches,
     as_batches,
@@ -29,9 +34,13 @@ from tillhouse.llm.tasks import (
     ship_package,
     spark_schema,
 )
+from tillhouse.operators.ordered import top_per_group
+from tillhouse.session import shuffle_partitions
 
-_TILE_QUERIES, _TILE_CANDIDATES = 256, 2048
+_TILE_QUERIES, _TILE_CANDIDATES = 32, 2048
+_VALUES_PER_BLOCK = 1 << 23
 _VALUES_PER_STEP = 1 << 20
+_GROUPS_PER_PARTITION = 4
 _SLACK = 1e-12
 
 _BLOCK_BEST = pa.schema(
@@ -43,7 +52,7 @@ _NEIGHBOURS = pa.schema(
 
 
 def nearest_neighbours(
-    queries: DataFrame, vectors: DataFrame, count: int = 10, block_rows: int = 4096
+    queries: DataFrame, vectors: DataFrame, count: int = 10, block_rows: int = 100_000
 ) -> DataFrame:
     """Return each query's `count` nearest `vectors`: `query_id`, `rank`, `vec_id` and `score`.
 
@@ -56,8 +65,12 @@ def nearest_neighbours(
     columns are ignored, and an empty table gives no rows.
     """
     ship_package(queries.sparkSession)
-    asked, known = _usable(queries), _usable(vectors)
-    n_query_blocks, n_blocks = (math.ceil(t.count() / block_rows) or 1 for t in (queries, vectors))
+    asked = stored(_usable(queries))
+    # One more than `count`, since the query itself may be among the copies.
+    known = stored(_first_copies(_usable(vectors), count + 1))
+    n_query_blocks = _count_blocks(asked, block_rows)
+    n_groups = _GROUPS_PER_PARTITION * shuffle_partitions(queries.sparkSession)
+    n_blocks = _count_blocks(known, block_rows, wanted=n_groups // n_query_blocks)
 
     def in_blocks(rows: DataFrame, own: str, n_own: int, other: str, n_other: int) -> DataFrame:
         return rows.select(
@@ -80,9 +93,20 @@ def nearest_neighbours(
 def _usable(rows: DataFrame) -> DataFrame:
     finite = F.forall("embedding", lambda x: F.coalesce(F.abs(x) < math.inf, F.lit(False)))
     usable = F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda x: x != 0)
-    return rows.where(usable).select(
-        F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").alias("embedding")
-    )
+    return rows.where(usable).select(F.col("vec_id").cast("long"), "embedding").distinct()
+
+
+def _first_copies(rows: DataFrame, count: int) -> DataFrame:
+    """Keep the `count` smallest ids of each vector. A hash in front spares comparing the arrays."""
+    hashed = rows.withColumn("hash", F.xxhash64("embedding"))
+    return top_per_group(hashed, ["hash", "embedding"], ["vec_id"], count).select(rows.columns)
+
+
+def _count_blocks(rows: DataFrame, block_rows: int, wanted: int = 1) -> int:
+    """Return enough blocks to bound their size, and up to `wanted` if each still fills a tile."""
+    n_rows, n_values = rows.agg(F.count("*"), F.sum(F.size("embedding"))).first()
+    needed = max(n_rows / block_rows, (n_values or 1) / _VALUES_PER_BLOCK)
+    return math.ceil(max(needed, min(wanted, n_rows / _TILE_CANDIDATES)))
 
 
 class _Best:
@@ -116,6 +140,7 @@ class _Tile(NamedTuple):
     """Vectors with their int8 `codes`: `scales * codes` is within `errors` of each."""
 
     ids: np.ndarray
+    repeated_ids: int
     exact: np.ndarray
     codes: np.ndarray
     scales: np.ndarray
@@ -131,19 +156,22 @@ def _tiles(block: pa.Table, size: int) -> Iterator[_Tile]:
         codes = np.rint(exact / scales[:, None]).astype(np.int8)
         rounded = codes * scales[:, None]
         errors, squares = np.linalg.norm(exact - rounded, axis=1), np.square(rounded).sum(axis=1)
-        yield _Tile(rows["vec_id"].to_numpy(), exact, codes, scales, errors, squares)
+        ids = rows["vec_id"].to_numpy()
+        yield _Tile(ids, len(ids) - len(np.unique(ids)), exact, codes, scales, errors, squares)
 
 
 def _distance_bounds(queries: _Tile, candidates: _Tile) -> tuple[np.ndarray, np.ndarray]:
     # BLAS has no int8 product, but floats hold these sums of integers exactly.
     kind = np.float32 if queries.codes.shape[1] * 127**2 < 2**24 else np.float64
     products = queries.codes.astype(kind) @ candidates.codes.astype(kind).T
-    squares = queries.squares[:, None] + candidates.squares
-    squared = squares - 2 * queries.scales[:, None] * products * candidates.scales
-    distances = np.sqrt(np.maximum(squared, 0))
+    squared = products * (-2 * queries.scales[:, None])
+    squared *= candidates.scales
+    squared += queries.squares[:, None]
+    squared += candidates.squares
+    distances = np.sqrt(np.abs(squared, out=squared), out=squared)
     query_margins, margins = (t.errors + np.sqrt(_SLACK * t.squares) for t in (queries, candidates))
     margins = query_margins[:, None] + margins
-    return distances - margins, distances + margins
+    return distances - margins, np.add(distances, margins, out=margins)
 
 
 def _survivors(
@@ -153,14 +181,21 @@ def _survivors(
     lower, upper = _distance_bounds(queries, candidates)
     own = queries.ids[:, None] == candidates.ids
     upper[own] = np.inf
-    enough = count + len(candidates.ids) - len(np.unique(candidates.ids))
-    if enough <= len(candidates.ids):
-        limits = np.fmin(limits, np.partition(upper, enough - 1, axis=1)[:, enough - 1])
-    return np.nonzero(~(own | (lower > limits[:, None])))
+    possible, enough = ~(own | (lower > limits[:, None])), count + candidates.repeated_ids
+    crowded = np.flatnonzero(np.count_nonzero(possible, axis=1) > enough)
+    if len(crowded):
+        reached = np.partition(upper[crowded], enough - 1, axis=1)[:, enough - 1]
+        possible[crowded] &= ~(lower[crowded] > reached[:, None])
+    return np.divmod(np.flatnonzero(possible), len(candidates.ids))
 
 
 def _search_block(queries: pa.Table, block: pa.Table, count: int) -> pa.Table:
-    candidate_tiles, found = list(_tiles(block, _TILE_CANDIDATES)), []
+    found = as_batches(_nearest_in_block(queries, block, count), _BLOCK_BEST)
+    return pa.Table.from_batches(found, _BLOCK_BEST)
+
+
+def _nearest_in_block(queries: pa.Table, block: pa.Table, count: int) -> Iterator[tuple]:
+    candidate_tiles = list(_tiles(block, _TILE_CANDIDATES))
     for some in _tiles(queries, _TILE_QUERIES):
         heaps = [_Best(count) for _ in some.ids]
         for tile in candidate_tiles:
@@ -173,8 +208,7 @@ def _search_block(queries: pa.Table, block: pa.Table, count: int) -> pa.Table:
                 for place, *entry in zip(row.tolist(), scores.tolist(), tile.ids[column].tolist()):
                     heaps[place].offer(*entry)
         best = zip(some.ids.tolist(), (heap.nearest_first() for heap in heaps))
-        found += [(query_id, *zip(*nearest)) for query_id, nearest in best if nearest]
-    return pa.Table.from_batches(as_batches(found, _BLOCK_BEST), _BLOCK_BEST)
+        yield from ((query_id, *zip(*nearest)) for query_id, nearest in best if nearest)
 
 
 def _merge_blocks(batches: Batches, count: int) -> Batches:

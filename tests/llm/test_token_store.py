@@ -100,3 +100,13 @@ def test_a_store_reads_back_in_id_order(spark, configure, tmp_path, vocabulary,
 def test_no_rows(spark, tmp_path, vocabulary):
     write_tokens(documents(spark, []), str(tmp_path / "store"), vocabulary)
     assert rows_of(read_tokens(spark, str(tmp_path / "store"))) == []
+
+
+def test_many_tasks_write_the_rows_of_one_id_in_order(spark, configure, tmp_path, vocabulary):
+    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    folder = str(tmp_path / "tokens")
+    docs = documents(spark, [(None, "a " * count) for count in reversed(range(70))])
+    manifest = write_tokens(docs, folder, vocabulary)
+    assert max(row.n_documents for row in manifest.collect()) < 70 / 4
+    stored = read_tokens(spark, folder).orderBy("start").collect()
+    assert [row.n_tokens for row in stored] == list(range(1, 71))

@@ -29,6 +29,7 @@ from tillhouse.session import shuffle_partitions
 from tillhouse.sources.files import join_path
 
 _MAGIC = b"TOKENDAC"
+_RANGE_KEY_CHARS = 128
 _TOKENS_PER_READ = 1 << 18
 _TOKENS_PER_PAGE = 1 << 20
 
@@ -52,8 +53,10 @@ def write_tokens(
     spark = docs.sparkSession
     folder = shards.new_folder(spark, folder)
     texts = docs.select(F.col("doc_id").cast("long"), "text")
+    # The second key divides a crowded id among tasks. It is short because Spark samples the keys.
+    ranged = texts.repartitionByRange("doc_id", F.substring("text", 1, _RANGE_KEY_CHARS))
     written = map_batches(
-        texts.repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text"),
+        ranged.sortWithinPartitions("doc_id", "text"),
         _write_shards,
         _MANIFEST,
         folder=folder,

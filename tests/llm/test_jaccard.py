@@ -3,6 +3,7 @@
 import random
 from fractions import Fraction
 from itertools import combinations
+from unittest.mock import patch
 
 import pyarrow as pa
 import pytest
@@ -10,13 +11,13 @@ import pytest
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.made_up import ODD_TEXTS, ascii_lower, documents, edited, prose, table, words_of
 from tillhouse.llm import jaccard
-from tillhouse.llm.graph import components_of
 from tillhouse.llm.jaccard import (
     Similarity,
     drop_near_duplicates,
     jaccard_components,
     jaccard_links,
 )
+from tillhouse.operators import components
 
 
 @pytest.fixture(scope="module")
@@ -101,11 +102,19 @@ def test_further_orders_remove_candidates_that_the_first_lets_through():
     assert one == 40 * 39 / 2 and three < one / 10
 
 
-@pytest.mark.parametrize("links_per_task", [0, 1000])
-def test_components_do_not_depend_on_where_they_are_found(spark, links_per_task):
+def test_components_are_named_by_the_smallest_reachable_node(spark):
     rng = random.Random(3)
     links = [(a, a + rng.randint(1, 9)) for a in rng.sample(range(50), 30)]
     labels = smallest_reachable(60, links)
     edges = table(spark, links, a=pa.int64(), b=pa.int64()).select("a", "b")
     expected = [(node, labels[node]) for node in {node for link in links for node in link}]
-    assert_same_rows(components_of(edges, links_per_task), expected)
+    assert_same_rows(components.connected_components(edges), expected)
+
+
+def test_even_a_short_chain_of_links_is_contracted_across_the_cluster(spark):
+    # Each text shares 9 of 11 words with the next, and only 8 of 12 with the one after that.
+    rows = [(n, " ".join(f"w{word}" for word in range(n, n + 10))) for n in (0, 1, 2, 3, 50)]
+    with patch.object(components, "_contract", wraps=components._contract) as contract:
+        found = jaccard_components(documents(spark, rows), Similarity(1, 0.8))
+    assert_same_rows(found, [(0, 10, 0), (1, 10, 0), (2, 10, 0), (3, 10, 0), (50, 10, 50)])
+    assert contract.called

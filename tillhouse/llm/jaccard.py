@@ -34,9 +34,9 @@ from xxhash import xxh3_128_digest
 
 from tillhouse.llm.arrays import bounds_of, ranges, scramble, sorted_distinct
 from tillhouse.llm.corpus import keyed_texts, row_key, stored
-from tillhouse.llm.graph import components_of
 from tillhouse.llm.tasks import Batches, as_batches, as_rows, lists, map_batches, slices
 from tillhouse.llm.words import Words
+from tillhouse.operators.components import connected_components
 from tillhouse.operators.joins import balanced_join
 from tillhouse.operators.ordered import top_per_group
 from tillhouse.sources.scratch import materialize_result
@@ -126,7 +126,7 @@ def jaccard_links(docs: DataFrame, rule: Similarity = Similarity()) -> tuple[Dat
 def _components(docs: DataFrame, rule: Similarity) -> DataFrame:
     def compute() -> DataFrame:
         sketches, sets = _distinct_sets(docs, rule)
-        linked = components_of(_spanning_links(_members(docs, sets, rule), rule))
+        linked = connected_components(_spanning_links(_members(docs, sets, rule), rule))
         placed = stored(
             sets.join(linked.toDF("set_id", "component"), "set_id", "left").select(
                 "digest", "first", F.coalesce("component", "set_id").alias("component")

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tillhouse.changes.merge import Delta, prepare_merge
 from tillhouse.operators.joins import union_all
+from tillhouse.operators.screening import screen
 from tillhouse.plans import gold
 from tillhouse.sources.keyed import KeyedTable
 from tillhouse.sources.lake import GOLD, SOURCES, STATE, Inputs, Lake
@@ -69,33 +70,33 @@ def prepare_days(lake: Lake, orders: Delta) -> Restatement:
 
 
 def prepare_products(lake: Lake, lines: Delta, run_date: date | None) -> Restatement:
-    """Work out what a delta of the silver lines does to the two product reports."""
-    products = lines.removed.union(lines.added).select(F.col("product_id").alias("affected"))
-    products = materialize(products.distinct())
+    """Work out what a delta of the silver lines does to the two product reports.
 
-    def of_affected(rows: DataFrame, how: str = "semi") -> DataFrame:
-        return rows.join(products, F.col("product_id").eqNullSafe(F.col("affected")), how)
+    A product's totals are added up again only for the weeks that the delta may touch.
+    """
+    weeks = lines.removed.union(lines.added).select("product_id", "order_week")
+    weeks = materialize(weeks.distinct())
 
     table = KeyedTable(lake.sliced_table(STATE, gold.PRODUCT_FIGURES), "product_id")
-    slices = table.slices_for(products.toDF("product_id"))
-    nearby = table.table.read(slices)
+    slices = table.slices_for(weeks)
+    affected, kept = screen(table.read(slices), weeks)
     removed, added = gold.product_figures(lines.removed), gold.product_figures(lines.added)
     fresh = materialize(
-        _adjusted(of_affected(nearby), removed, added, gold.PRODUCT_KEYS, gold.PRODUCT_MEASURES)
+        _adjusted(affected, removed, added, gold.PRODUCT_KEYS, gold.PRODUCT_MEASURES)
     )
 
     old_weekly, old_top = (lake.read(GOLD, name) for name in gold.PRODUCT_REPORTS)
+    affected_weekly, kept_weekly = screen(old_weekly, weeks)
     by_year = lake.table(GOLD, gold.TOP_PRODUCTS).notes()["by_year"]
-    everything = of_affected(table.table.read(), "anti").unionByName(fresh)
+    everything = screen(table.table.read(), weeks).clear.unionByName(fresh)
     weekly, top = gold.weekly_of(fresh), materialize(gold.top_of(everything, run_date, by_year))
     moved = [
-        _moved_totals(gold.PRODUCT_WEEKLY, of_affected(old_weekly), weekly),
+        _moved_totals(gold.PRODUCT_WEEKLY, affected_weekly, weekly),
         _moved_totals(gold.TOP_PRODUCTS, old_top, top),
     ]
-    whole_weekly = of_affected(old_weekly, "anti").unionByName(weekly)
-    kept = of_affected(nearby, "anti")
+    whole_weekly = kept_weekly.unionByName(weekly)
     writes = [
-        table.rewriting(slices, kept.unionByName(fresh), {SOURCES: [lines.stamp]}),
+        table.rewriting(slices, fresh, {SOURCES: [lines.stamp]}, kept),
         *gold.product_writes(lake, whole_weekly, top, lines.stamp, run_date, by_year),
     ]
     return Restatement(materialize(union_all(moved)), writes)

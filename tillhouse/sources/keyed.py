@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import union_all, with_keys, without_keys
+from tillhouse.operators.screening import screen
 from tillhouse.session import IDS_PER_SLICE, shuffle_partitions
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.staging import Write
@@ -28,6 +29,9 @@ from tillhouse.sources.table import (
 # The note that changes with every write. Derived tables copy it, to tell if they are in step.
 STAMP = "stamp"
 
+# The ids that one core takes of a scan whose rows are sorted where they are read.
+_IDS_PER_CORE = 150_000
+
 
 class Layout(NamedTuple):
     """Runs of `ids_per_slice` consecutive ids, dealt in turn to `slice_count` slices.
@@ -99,9 +103,36 @@ class KeyedTable:
         """Read the rows of the ids that occur in `keys`."""
         return with_keys(self.table.read(self.slices_for(keys)), keys, self.key)
 
-    def rewriting(self, slices: list[str] | None, rows: DataFrame, notes: Notes = None) -> Write:
-        """Prepare to make the slices from `slices_for` hold just `rows`."""
-        divided, notes = self.layout.divide(rows, self._order), self.layout.notes(notes)
+    def candidates_for(self, keys: DataFrame) -> DataFrame:
+        """Read the rows of the ids that occur in `keys` and a few others, without a shuffle."""
+        return screen(self.table.read(self.slices_for(keys)), keys.select(self.key)).possible
+
+    def read(self, slices: list[str] | None) -> DataFrame:
+        """Read the slices from `slices_for` a few per scan, which keeps every task's part small."""
+        if not slices:
+            return self.table.read(slices)
+        ids = _IDS_PER_CORE * self.table.spark.sparkContext.defaultParallelism
+        return union_all(self.table.scans(slices, max(1, ids // self.layout.ids_per_slice)))
+
+    def rewriting(
+        self,
+        slices: list[str] | None,
+        rows: DataFrame,
+        notes: Notes = None,
+        kept: DataFrame | None = None,
+    ) -> Write:
+        """Prepare to make the slices from `slices_for` hold just `rows` and `kept`.
+
+        `kept` comes from `read`, so it lies in its slices already and is written without a shuffle.
+        """
+        notes, slice_by = self.layout.notes(notes), self.layout.slice_by()
+        if kept is None:
+            divided = self.layout.divide(rows, self._order)
+        elif slices is None:
+            divided = self.layout.divide(union_all([kept, rows]), self._order)
+        else:
+            both = [kept.withColumn(SLICE_COLUMN, slice_name(slice_by)), sliced(rows, slice_by)]
+            divided = union_all(both).sortWithinPartitions(SLICE_COLUMN, *self._order)
         if slices is None:
             return self.table.replacement(divided, {**self.table.notes(), **notes})
         return self.table.slice_replacement(slices, divided, notes)

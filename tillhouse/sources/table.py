@@ -68,6 +68,14 @@ class Table:
         """Read the table, or some of its slices without listing the others' files."""
         return self._read(slices).drop(SLICE_COLUMN)
 
+    def scans(self, slices: Collection[str], size: int) -> list[DataFrame]:
+        """Read some slices in separate scans of `size` slices each. There is at least one scan."""
+        empty, stored = self._read([]), self.slices()
+        paths = [stored[name] for name in sorted(stored.keys() & set(slices))]
+        reader = self.spark.read.schema(empty.schema).option("basePath", self.path)
+        found = [reader.parquet(*paths[n : n + size]) for n in range(0, len(paths), size)]
+        return [rows.drop(SLICE_COLUMN) for rows in found or [empty]]
+
     def replace(self, rows: DataFrame, notes: Notes = None, *, new_schema: bool = False) -> None:
         self.staging.apply([self.replacement(rows, notes, new_schema=new_schema)])
 

@@ -104,3 +104,26 @@ def test_a_restatement_adds_up_only_the_changed_weeks(spark, shop, watch):
     totals = moved[incremental.RESTATED_PRODUCTS].select("old_quantity", "new_quantity")
     assert_same_rows(totals, [(7.0, 11.0)] * 3)
     assert silver.is_in_step(lake) and seen.rows_with("line_count") < FEW
+
+
+def test_tastes_equal_a_full_recount_without_shuffling_the_purchases_every_turn(spark, watch):
+    rng = random.Random(3)
+    pairs = {(str(c), str(c % 4 * 6 + rng.randrange(9))) for c in range(60) for _ in range(4)}
+
+    def turn(links, homes):
+        masses, degrees = Counter(homes[b] for _, b in links), Counter(a for a, _ in links)
+        ties = Counter((a, homes[b]) for a, b in links).items()
+        offers = sorted((n - degrees[a] / len(links) * masses[t], t, a) for (a, t), n in ties)
+        gains = {a: gain for gain, _, a in offers}
+        return {a: taste for _, taste, a in offers}, sum(gains.values()) / len(links)
+
+    (customers, quality), before = turn(pairs, {p: p for _, p in pairs}), -1
+    while quality - before > 1e-6:
+        products, _ = turn([(p, c) for c, p in pairs], customers)
+        before, (customers, quality) = quality, turn(pairs, products)
+
+    seen = watch()
+    found = dict(tastes(frame(spark, [*pairs], "customer_id string, product_id string")).collect())
+    matches = {(found[customer], taste) for customer, taste in customers.items()}
+    assert len(matches) == len(set(found.values())) == len(set(customers.values()))
+    assert seen.rows_with("customer_id", "product_id") == len(pairs)

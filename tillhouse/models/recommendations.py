@@ -4,21 +4,30 @@ from __future__ import annotations
 
 import math
 from datetime import date
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillhouse.functions.dates import today
 from tillhouse.operators.joins import balanced_join, with_keys
 from tillhouse.operators.ordered import top_per_group, with_total_before
 from tillhouse.orders import live_orders, purchases
+from tillhouse.session import run_together
 from tillhouse.sources.lake import Inputs
 from tillhouse.sources.scratch import materialize
 
-_RANKS_PER_ROW = 1_000
+_RANKS_PER_ROW = _LINKS_PER_ROW = 1_000
 _PAIR = ("customer_id", "product_id")
 
 
+class _Tally(NamedTuple):
+    """Each node's `ties` to the clusters, counted when the other side stood at `homes`."""
+
+    ties: DataFrame
+    homes: DataFrame
+
+
 def product_recommendations(
     spark: SparkSession, data_dir: str, cutoff: date | None = None, count: int = 10
 ) -> DataFrame:
@@ -58,32 +67,84 @@ def tastes(owned: DataFrame, tolerance: float = 1e-6) -> DataFrame:
 
     Customers and products take turns to join the cluster where they have most links beyond chance
     (Barber and Clark, 2009). No turn lowers the bipartite modularity, and the search ends when it
-    rises by no more than `tolerance`.
+    rises by no more than `tolerance`. A turn recounts only the links of the nodes that have moved.
     """
     total, quality = owned.count() or 1, -math.inf
-    products = owned.groupBy("product_id").agg(F.count("*").alias("links"))
-    products = products.withColumn("taste", F.col("product_id"))
+    buyers, goods = run_together(owned.sparkSession, lambda key: _numbered(owned, key), _PAIR)
+    to_products, to_customers = _neighbours(owned, buyers, goods)
+    products = goods.select("node", "links", F.col("node").alias("taste"))
+    of_customers = of_products = None
     while True:
-        customers = _join_best_clusters(owned, products, "product_id", "customer_id", total)
+        customers, of_customers = _join_best_clusters(to_customers, products, of_customers, total)
         before, quality = quality, (customers.agg(F.sum("gain")).first()[0] or 0) / total
         if quality - before <= tolerance:
-            return customers.select("customer_id", "taste")
-        products = _join_best_clusters(owned, customers, "customer_id", "product_id", total)
+            return materialize(customers.join(buyers, "node").select("customer_id", "taste"))
+        products, of_products = _join_best_clusters(to_products, customers, of_products, total)
+
+
+def _numbered(owned: DataFrame, key: str) -> DataFrame:
+    """Give each id its count of `links`, and a `node` number that sorts as the id does."""
+    degrees = materialize(owned.groupBy(key).agg(F.count("*").alias("links")))
+    return materialize(with_total_before(degrees, [], [key], F.lit(1), "node"))
+
+
+def _neighbours(owned: DataFrame, *sides: DataFrame) -> list[DataFrame]:
+    """List the `neighbours` of each customer and of each product, in rows of bounded length."""
+    edges = owned
+    for key, nodes in zip(_PAIR, sides):
+        parts = F.ceil(F.col("links") / _LINKS_PER_ROW)
+        numbers = nodes.select(key, "node", parts).toDF(key, f"{key}_node", f"{key}_parts")
+        edges = balanced_join(edges, numbers, key).drop(key)
+    edges = materialize(edges)
+
+    def listed(ends: tuple[str, str]) -> DataFrame:
+        own, other = (F.col(f"{key}_node") for key in ends)
+        part = F.pmod(F.xxhash64(other), F.col(f"{ends[0]}_parts")).alias("part")
+        lists = edges.groupBy(own, part).agg(F.sort_array(F.collect_list(other)))
+        return materialize(lists.drop("part").toDF("node", "neighbours"))
+
+    return run_together(owned.sparkSession, listed, [_PAIR, _PAIR[::-1]])
 
 
 def _join_best_clusters(
-    owned: DataFrame, placed: DataFrame, fixed: str, moving: str, total: int
-) -> DataFrame:
+    neighbours: DataFrame, placed: DataFrame, earlier: _Tally | None, total: int
+) -> tuple[DataFrame, _Tally]:
+    homes = placed.select("node", "taste")
+    ties = _count_ties(neighbours, homes, earlier)
     masses = placed.groupBy("taste").agg(F.sum("links").alias("mass"))
-    homes = balanced_join(placed.select(fixed, "taste"), masses, "taste")
-    ties = balanced_join(owned, homes, fixed).groupBy(moving, "taste", "mass").count()
-    degrees = owned.groupBy(moving).agg(F.count("*").alias("links"))
+    ties, masses = run_together(placed.sparkSession, materialize, [ties, masses])
     gain = (F.col("count") - F.col("links") / total * F.col("mass")).alias("gain")
-    return materialize(
-        balanced_join(ties, degrees, moving)
-        .groupBy(moving, "links")
+    chosen = materialize(
+        balanced_join(ties, masses, "taste")
+        .groupBy("node", "links")
         .agg(F.max(F.struct(gain, "taste")).alias("best"))
-        .select(moving, "links", "best.*")
+        .select("node", "links", "best.*")
+    )
+    return chosen, _Tally(ties, homes)
+
+
+def _count_ties(neighbours: DataFrame, homes: DataFrame, earlier: _Tally | None) -> DataFrame:
+    """Count the links from each neighbouring `node` to each `taste`, and all its `links`."""
+    votes = homes.withColumn("count", F.lit(1))
+    if earlier:
+        moves = homes.join(earlier.homes.toDF("node", "former"), "node").where("taste != former")
+        votes = moves.selectExpr("node", "stack(2, taste, 1, former, -1) AS (taste, count)")
+        votes = materialize(votes)
+    count = F.sum("count").alias("count")
+    ties = (
+        balanced_join(neighbours, votes, "node")
+        .select(F.explode("neighbours").alias("node"), "taste", "count")
+        .groupBy("node", "taste")
+        .agg(count)
+    )
+    if earlier:
+        ties = ties.unionByName(earlier.ties.drop("links"))
+    return (
+        ties.repartition("node")
+        .groupBy("node", "taste")
+        .agg(count)
+        .where(F.col("count") > 0)
+        .withColumn("links", F.sum("count").over(Window.partitionBy("node")))
     )
 
 

@@ -127,3 +127,12 @@ def test_tastes_equal_a_full_recount_without_shuffling_the_purchases_every_turn(
     matches = {(found[customer], taste) for customer, taste in customers.items()}
     assert len(matches) == len(set(found.values())) == len(set(customers.values()))
     assert seen.rows_with("customer_id", "product_id") == len(pairs)
+
+
+def test_updating_silver_leaves_unaffected_lines_unshuffled(spark, shop, watch):
+    lake = gold.lake_with_silver(spark, shop.folder, None)
+    seen = watch()
+    incremental.apply_feeds(lake, shop["order_change"], shop["order_item_change"], RUN_DATE)
+    assert seen.rows_with("order_item_id", "order_utc_date") < FEW
+    expected = silver.silver_lines(lake.read("bronze", "order_item"), shop)
+    assert_same_rows(lake.read("silver", silver.SILVER_LINES), expected)

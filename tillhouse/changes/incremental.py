@@ -15,7 +15,8 @@ from pyspark.sql import functions as F
 from tillhouse.changes.merge import FED_TABLES, Delta, Merge, prepare_merge
 from tillhouse.changes.restatement import prepare_days, prepare_products
 from tillhouse.functions.dates import today, utc_day
-from tillhouse.operators.joins import union_all, with_keys, with_membership, without_keys
+from tillhouse.operators.joins import union_all, with_membership, without_keys
+from tillhouse.operators.screening import screen, with_few_keys
 from tillhouse.plans import gold, silver
 from tillhouse.plans.publish import publish
 from tillhouse.plans.silver import SILVER_LINES
@@ -145,17 +146,20 @@ def _prepare_silver(lake: Lake, orders: Merge, lines: Merge) -> Delta:
     table = silver.keyed_silver(lake)
     touched = union_all(rows.select(_ORDER) for rows in (orders.ids, lines.removed, lines.added))
     slices = table.slices_for(touched)
-    marked = with_membership(table.table.read(slices), orders.ids, _ORDER, "by_order")
-    marked = with_membership(marked, lines.ids, _LINE, "by_line")
+    possible, clear = screen(table.read(slices), orders.ids, lines.ids)
+    marked = with_membership(possible, orders.ids, _ORDER, "by_order")
+    marked = materialize(with_membership(marked, lines.ids, _LINE, "by_line"))
     is_stale = F.col("by_order") | F.col("by_line")
-    stale = materialize(marked.where(is_stale).select(*silver.SILVER_COLUMNS))
+    stale = marked.where(is_stale).select(*silver.SILVER_COLUMNS)
 
     bronze = lake.keyed_input("order_item")
-    of_changed_orders = with_keys(bronze.table.read(bronze.slices_for(stale)), orders.ids, _ORDER)
+    nearby = bronze.table.read(bronze.slices_for(stale))
+    of_changed_orders = with_few_keys(nearby, orders.ids, _ORDER)
     affected = union_all([without_keys(of_changed_orders, lines.ids, _LINE), lines.added])
-    fresh = materialize(_enrich(lake, materialize(affected), orders))
-    rows = marked.where(~is_stale).select(*silver.SILVER_COLUMNS).union(fresh)
-    write = table.rewriting(slices, rows, {SOURCES: [orders.stamp, lines.stamp]})
+    affected = materialize(affected)
+    fresh = materialize(_enrich(lake, affected, orders))
+    rows = union_all([marked.where(~is_stale), fresh]).select(*silver.SILVER_COLUMNS)
+    write = table.rewriting(slices, rows, {SOURCES: [orders.stamp, lines.stamp]}, kept=clear)
     return Delta(stale, fresh, [write])
 
 

@@ -136,3 +136,12 @@ def test_updating_silver_leaves_unaffected_lines_unshuffled(spark, shop, watch):
     assert seen.rows_with("order_item_id", "order_utc_date") < FEW
     expected = silver.silver_lines(lake.read("bronze", "order_item"), shop)
     assert_same_rows(lake.read("silver", silver.SILVER_LINES), expected)
+
+
+def test_a_merge_leaves_unchanged_rows_unshuffled(shop, watch):
+    lake = shop.lake(None, ["order_item"])
+    seen = watch()
+    merge_changes(lake, "order_item", shop["order_item_change"])
+    expected = {row[0]: row for row in [*LINES, *[each[4:] for each in CHANGES]]}
+    assert_same_rows(lake.read("bronze", "order_item"), list(expected.values()))
+    assert seen.rows_with("unit_price") < FEW

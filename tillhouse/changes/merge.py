@@ -7,8 +7,9 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillhouse.operators.joins import union_all, with_keys, without_keys
+from tillhouse.operators.joins import union_all, without_keys
 from tillhouse.operators.ordered import top_per_group
+from tillhouse.operators.screening import screen, with_few_keys, without_few_keys
 from tillhouse.schema import CHANGE_ORDER, DELETE, LINE_COLUMNS, ORDER_COLUMNS
 from tillhouse.sources.keyed import STAMP, KeyedTable
 from tillhouse.sources.lake import BRONZE, EXPORTED_AT, Inputs, Lake
@@ -80,12 +81,14 @@ def prepare_merge(lake: Lake, table: str, changes: DataFrame) -> Merge:
     winners = materialize(latest_changes(contest, key, "applied").where("applied IS NULL"))
 
     slices, added = bronze.slices_for(winners), _rows(winners, table)
-    stored = bronze.table.read(slices) if bronze.table.exists() else added.limit(0)
+    stored = bronze.read(slices) if bronze.table.exists() else added.limit(0)
+    possible, clear = screen(stored, winners.select(key))
+    rows = union_all([without_keys(possible, winners, key), added])
     writes = [
-        bronze.rewriting(slices, union_all([without_keys(stored, winners, key), added])),
-        log.rewriting(log_slices, without_keys(logged, winners, key).union(winners[versions])),
+        bronze.rewriting(slices, rows, kept=clear),
+        log.rewriting(log_slices, without_few_keys(logged, winners, key).union(winners[versions])),
     ]
-    return Merge(with_keys(stored, winners, key), added, writes, winners.select(key))
+    return Merge(with_few_keys(stored, winners, key), added, writes, winners.select(key))
 
 
 def arrival_batches(changes: DataFrame, count: int) -> list[DataFrame]:

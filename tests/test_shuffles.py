@@ -145,3 +145,22 @@ def test_a_merge_leaves_unchanged_rows_unshuffled(shop, watch):
     expected = {row[0]: row for row in [*LINES, *[each[4:] for each in CHANGES]]}
     assert_same_rows(lake.read("bronze", "order_item"), list(expected.values()))
     assert seen.rows_with("unit_price") < FEW
+
+
+def test_building_silver_shuffles_no_enriched_line(spark, shop, watch):
+    lake = shop.lake(None, silver.SILVER_INPUTS)
+    seen = watch()
+    stored = silver.build_silver(spark, lake.root)[silver.SILVER_LINES]
+    assert seen.rows_with("order_item_id", "order_utc_date") == 0
+    assert seen.rows_with("order_item_id", "order_item_status") == len(LINES)
+    assert_same_rows(stored, silver.silver_lines(shop["order_item"], shop))
+
+
+def test_large_slices_crowded_orders_and_orphans_are_spread(spark, shop, configure, monkeypatch):
+    configure({"spark.tillhouse.crowdedKeyRows": 100, "spark.sql.autoBroadcastJoinThreshold": -1})
+    monkeypatch.setattr(keyed, "_ROWS_PER_TASK", 200)
+    more = [line(f"x{n}", None) for n in range(900)] + [line(f"y{n}", "7") for n in range(150)]
+    lines = frame(spark, LINES + more, "order_item")
+    divided = silver.divided_silver_lines(lines, shop, keyed.Layout("order_id", 150, 3))
+    assert_same_rows(divided.select(*silver.SILVER_COLUMNS), silver.silver_lines(lines, shop))
+    assert max(Counter(divided.selectExpr("spark_partition_id()").collect()).values()) < 300

@@ -12,12 +12,13 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import day_text, utc_day
 from tillhouse.functions.readings import instant, written_date
 from tillhouse.operators.joins import multiplying_left_join
+from tillhouse.operators.skew import crowded_keys, is_one_of, multiplying_keys
 from tillhouse.schema import LOOKUPS
 from tillhouse.sources.csv_files import export_csv, read_csv_export
-from tillhouse.sources.keyed import KeyedTable
+from tillhouse.sources.keyed import TASK_COLUMN, KeyedTable, Layout
 from tillhouse.sources.lake import BRONZE, SILVER, SOURCES, Inputs, Lake
 from tillhouse.sources.scratch import scratch_path
-from tillhouse.sources.table import SLICE_COLUMN
+from tillhouse.sources.table import SLICE_COLUMN, slice_name, sliced
 
 SILVER_LINES = "order_item_silver"
 SILVER_INPUTS = ("order_item", "order", "product", *LOOKUPS)
@@ -40,6 +41,7 @@ SILVER_COLUMNS = (
 )
 
 _SOURCES = [(BRONZE, "order"), (BRONZE, "order_item")]
+_LINE_INPUTS = ["order_item_id", "order_id", "product_id", "quantity", "status"]
 
 
 def build_silver(spark: SparkSession, lake_root: str, sort: bool = True) -> dict[str, DataFrame]:
@@ -51,10 +53,9 @@ def build_silver(spark: SparkSession, lake_root: str, sort: bool = True) -> dict
     lake = Lake(spark, lake_root)
     stored, table = lake.inputs(), lake.table(SILVER, SILVER_LINES)
     layout = KeyedTable(lake.table(BRONZE, "order"), "order_id").layout
-    order = _stored_order(F.col("has_order")) if sort else ()
-    lines = layout.divide(_enrich(stored["order_item"], stored), order)
+    lines = divided_silver_lines(stored["order_item"], stored, layout, sort)
     notes = layout.notes({**table.notes(), SOURCES: source_stamps(lake)})
-    lake.apply([table.replacement(lines.select(*SILVER_COLUMNS, SLICE_COLUMN), notes)])
+    lake.apply([table.replacement(lines, notes)])
     return {SILVER_LINES: table.read()}
 
 
@@ -102,6 +103,29 @@ def silver_lines(lines: DataFrame, inputs: Inputs) -> DataFrame:
     return _enrich(lines, inputs).select(*SILVER_COLUMNS)
 
 
+def divided_silver_lines(
+    lines: DataFrame, inputs: Inputs, layout: Layout, sort: bool = True
+) -> DataFrame:
+    """Enrich stored lines, and divide them for writing by a layout of order ids.
+
+    Lines meet their orders in the task that writes them, so the wide rows are never shuffled. Only
+    the orders with too many rows for one task are joined first and divided afterwards.
+    """
+    key, raw, orders = "order_id", inputs["order"], _order_details(inputs)
+    crowded = [*crowded_keys(lines, key), *multiplying_keys(lines, raw, key)]
+    hot, lookup = is_one_of(key, crowded), inputs["order_item_status_lookup"]
+    named = with_label(with_product_name(lines[_LINE_INPUTS], inputs), lookup, "order_item_status")
+    named = named.drop("status")
+    left, right = layout.align(lines, named.where(~hot), orders.where(~hot).dropna(subset=key))
+    joined = left.join(right, [key, TASK_COLUMN], "left").drop(TASK_COLUMN)
+    divided = joined.withColumn(SLICE_COLUMN, slice_name(layout.slice_by()))
+    if crowded:
+        spread = multiplying_left_join(named.where(hot), orders.where(hot), key, sampled=raw)
+        divided = divided.unionByName(sliced(spread, layout.slice_by()))
+    order = _stored_order(F.col("has_order")) if sort else ()
+    return divided.sortWithinPartitions(SLICE_COLUMN, *order).select(*SILVER_COLUMNS, SLICE_COLUMN)
+
+
 def sorted_silver_lines(lines: DataFrame, inputs: Inputs) -> DataFrame:
     """Enrich lines and sort them by order id, then line id, as text. Orphans come first."""
     # The last sort key lets the copies of one line spread over several tasks.
@@ -117,8 +141,11 @@ def with_label(rows: DataFrame, lookup: DataFrame, label: str) -> DataFrame:
 
 def with_order(lines: DataFrame, inputs: Inputs) -> DataFrame:
     """Add each line's order. Dates are parsed before the join: once per order, not per line."""
-    raw = inputs["order"]
-    orders = with_label(raw, inputs["order_status_lookup"], "order_status").select(
+    return multiplying_left_join(lines, _order_details(inputs), "order_id", sampled=inputs["order"])
+
+
+def _order_details(inputs: Inputs) -> DataFrame:
+    return with_label(inputs["order"], inputs["order_status_lookup"], "order_status").select(
         "order_id",
         "order_status",
         "order_amount",
@@ -126,7 +153,6 @@ def with_order(lines: DataFrame, inputs: Inputs) -> DataFrame:
         *[value.alias(name) for name, value in calendar_columns("order_date").items()],
         F.lit(True).alias("has_order"),
     )
-    return multiplying_left_join(lines, orders, "order_id", sampled=raw)
 
 
 def with_product_name(lines: DataFrame, inputs: Inputs) -> DataFrame:
@@ -157,7 +183,7 @@ def _stored_order(has_order: Column) -> list[Column]:
 
 
 def _enrich(lines: DataFrame, inputs: Inputs) -> DataFrame:
-    lines = lines.select("order_item_id", "order_id", "product_id", "quantity", "status")
+    lines = lines[_LINE_INPUTS]
     # The order's many columns are added last, so that the join on products need not move them.
     joined = with_order(with_product_name(lines, inputs), inputs)
     return with_label(joined, inputs["order_item_status_lookup"], "order_item_status")

@@ -6,6 +6,7 @@ import math
 import uuid
 from collections.abc import Callable, Sequence
 from functools import cached_property
+from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -26,6 +27,9 @@ from tillhouse.sources.table import (
     slices_of,
 )
 
+# The column that `Layout.align` adds, and the rows that it gives one task.
+TASK_COLUMN, _ROWS_PER_TASK = "_task", 500_000
+
 # The note that changes with every write. Derived tables copy it, to tell if they are in step.
 STAMP = "stamp"
 
@@ -61,6 +65,26 @@ class Layout(NamedTuple):
             return rows.withColumn(SLICE_COLUMN, slice_name(F.lit(0)))
         return sliced(rows, self.slice_by()).sortWithinPartitions(SLICE_COLUMN, *order)
 
+    def align(self, keys: DataFrame, *tables: DataFrame) -> list[DataFrame]:
+        """Shuffle tables alike, to tasks that each hold a part of one slice.
+
+        Joined on `TASK_COLUMN` and the key, they need no further shuffle, and neither does writing
+        the result. A slice is cut into parts by its rows in `keys`. Null keys are spread over them.
+        """
+        counts = dict(keys.groupBy(self.slice_by()).count().collect())
+        parts = [math.ceil(counts.get(n, 0) / _ROWS_PER_TASK) for n in range(self.slice_count)]
+        first, width = (
+            F.get(F.expr(f"array({', '.join(map(str, numbers))})"), self.slice_by().cast("int"))
+            for numbers in (accumulate(parts, initial=0), (part or 1 for part in parts))
+        )
+
+        def dealt(rows: DataFrame) -> DataFrame:
+            lot = F.when(F.isnull(self.key), F.hash("*")).otherwise(F.hash(self.key))
+            numbered = rows.withColumn(TASK_COLUMN, first + F.pmod(lot, width))
+            return numbered.repartitionById(sum(parts) or 1, TASK_COLUMN)
+
+        return [dealt(rows) for rows in tables]
+
     def notes(self, others: Notes = None) -> Notes:
         return {**(others or {}), "layout": self._asdict(), STAMP: uuid.uuid4().hex}
 

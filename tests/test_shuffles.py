@@ -164,3 +164,14 @@ def test_large_slices_crowded_orders_and_orphans_are_spread(spark, shop, configu
     divided = silver.divided_silver_lines(lines, shop, keyed.Layout("order_id", 150, 3))
     assert_same_rows(divided.select(*silver.SILVER_COLUMNS), silver.silver_lines(lines, shop))
     assert max(Counter(divided.selectExpr("spark_partition_id()").collect()).values()) < 300
+
+
+def test_validation_shuffles_only_doubtful_lines(spark, tmp_path, watch):
+    bad = [line("a", "none", "0"), line("b", "1", "none"), line("c", None, None), LINES[0]]
+    export = write_export(tmp_path, order=ORDERS, order_item=LINES + bad, product=PRODUCTS)
+    seen = watch()
+    rejected = order_item_validation(spark, export).select("order_item_id", "problems")
+    unknown = {"a": "unknown_order", "b": "unknown_product", "c": "unknown_order,unknown_product"}
+    assert_same_rows(rejected, [*unknown.items(), *[("0", "repeated_id")] * 2])
+    # Without broadcasts, even the status lookup costs one shuffle of the lines.
+    assert seen.rows_with("unit_price") < len(LINES) + FEW

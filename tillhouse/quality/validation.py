@@ -10,10 +10,13 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import today, utc_day
 from tillhouse.functions.readings import cents, code, instant, number
 from tillhouse.functions.text import names_that_apply, upper_trimmed
-from tillhouse.operators.joins import with_membership
+from tillhouse.operators.joins import union_all, with_membership
+from tillhouse.operators.screening import screen
 from tillhouse.schema import LINE_COLUMNS, ORDER_COLUMNS
+from tillhouse.session import run_together
 from tillhouse.sources.lake import SILVER, Inputs
 from tillhouse.sources.quarantine import store_and_quarantine
+from tillhouse.sources.scratch import materialize
 
 
 def order_validation(
@@ -99,17 +102,27 @@ def check_orders(orders: DataFrame, statuses: DataFrame, run_date: date) -> Data
 def check_lines(
     lines: DataFrame, orders: DataFrame, products: DataFrame, statuses: DataFrame
 ) -> DataFrame:
-    """Return each line unchanged, with its `problems`."""
-    marked = with_membership(lines, _repeated(lines, "order_item_id"), "order_item_id", "repeated")
-    marked = with_membership(marked, orders, "order_id", "known_order")
-    marked = with_membership(marked, products, "product_id", "known_product")
+    """Return each line unchanged, with its `problems`.
+
+    Bad ids are found from the key columns alone. Only the lines that may have one are shuffled.
+    """
+    searches = {
+        "repeated": _repeated(lines, "order_item_id").select("order_item_id").dropna(),
+        "dangling_order": _dangling(lines, orders, "order_id"),
+        "dangling_product": _dangling(lines, products, "product_id"),
+    }
+    bad_ids = run_together(lines.sparkSession, materialize, searches.values())
+    possible, clear = screen(lines, *bad_ids)
+    for flag, ids in zip(searches, bad_ids):
+        possible = with_membership(possible, ids, ids.columns[0], flag)
+    marked = possible.unionByName(clear.withColumns(dict.fromkeys(searches, F.lit(False))))
     marked = with_membership(marked, _status_ids(statuses), "status", "known_status")
     problems = names_that_apply(
         {
             "no_id": F.col("order_item_id").isNull(),
             "repeated_id": F.col("repeated"),
-            "unknown_order": ~F.col("known_order"),
-            "unknown_product": ~F.col("known_product"),
+            "unknown_order": F.col("order_id").isNull() | F.col("dangling_order"),
+            "unknown_product": F.col("product_id").isNull() | F.col("dangling_product"),
             "bad_status": ~F.col("known_status"),
             "bad_quantity": F.zeroifnull(number("quantity")) <= 0,
         }
@@ -121,5 +134,12 @@ def _repeated(rows: DataFrame, key: str) -> DataFrame:
     return rows.groupBy(key).count().where(F.col("count") > 1)
 
 
+def _dangling(rows: DataFrame, parents: DataFrame, key: str) -> DataFrame:
+    """Return the non-null keys of `rows` that `parents` lacks."""
+    mentions = union_all([rows.select(key), parents.select(key, F.lit(True).alias("known"))])
+    keys = mentions.dropna(subset=key).groupBy(key).agg(F.bool_or("known").alias("known"))
+    return keys.where(F.isnull("known")).select(F.col(key).cast(rows.schema[key].dataType))
+
+
 def _status_ids(lookup: DataFrame) -> DataFrame:
     return lookup.select(lookup[0].alias("status"))

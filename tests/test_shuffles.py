@@ -175,3 +175,10 @@ def test_validation_shuffles_only_doubtful_lines(spark, tmp_path, watch):
     assert_same_rows(rejected, [*unknown.items(), *[("0", "repeated_id")] * 2])
     # Without broadcasts, even the status lookup costs one shuffle of the lines.
     assert seen.rows_with("unit_price") < len(LINES) + FEW
+
+
+def test_facts_are_not_shuffled_once_they_have_their_order(shop, lake, watch):
+    seen = watch()
+    build_mart(shop, lake)
+    assert lake.read("mart", "fact_order_line").count() == len(LINES)
+    assert seen.rows_with("order_item_id", "currency") == 0

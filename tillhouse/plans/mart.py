@@ -28,7 +28,8 @@ def sales_mart_build(spark: SparkSession, data_dir: str, lake_root: str | None =
     lake = inputs.lake(lake_root)
     build_mart(inputs, lake)
     facts = lake.read(MART, FACTS)
-    for name in DIMENSIONS:
+    # Customers come first: an order's lines are stored together, and compress well that way.
+    for name in ("customer", "product", "date"):
         facts = balanced_join(facts, lake.read(MART, f"dim_{name}"), f"{name}_key")
     return facts.select(
         *("order_item_id", "order_id", "product_key", "customer_key", "date_key"),
@@ -51,8 +52,10 @@ def build_mart(inputs: Inputs, lake: Lake) -> None:
         lake.spark, lambda name: _members(lake, name, inputs[name]), ["product", "customer"]
     )
     buyers = balanced_join(orders, customers.drop("customer_name"), "customer_id", "left")
-    lines = balanced_join(inputs["order_item"].distinct(), buyers, "order_id", "left")
-    facts = balanced_join(lines, products.drop("product_name"), "product_id", "left").select(
+    # The order's columns are added last, so that the join on products need not move them.
+    lines = inputs["order_item"].distinct()
+    lines = balanced_join(lines, products.drop("product_name"), "product_id", "left")
+    facts = balanced_join(lines, buyers, "order_id", "left").select(
         "order_item_id",
         "order_id",
         "product_key",

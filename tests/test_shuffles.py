@@ -182,3 +182,12 @@ def test_facts_are_not_shuffled_once_they_have_their_order(shop, lake, watch):
     build_mart(shop, lake)
     assert lake.read("mart", "fact_order_line").count() == len(LINES)
     assert seen.rows_with("order_item_id", "currency") == 0
+
+
+def test_appending_to_silver_shuffles_no_enriched_line(shop, watch):
+    lake = shop.lake(None, [name for name in silver.SILVER_INPUTS if name != "order_item"])
+    seen = watch()
+    incremental.add_lines(lake, shop["order_item"])
+    assert seen.rows_with("order_item_id", "order_utc_date") == seen.rows_with("customer_id") == 0
+    expected = silver.silver_lines(shop["order_item"], shop)
+    assert_same_rows(lake.read("silver", silver.SILVER_LINES), expected)

@@ -77,12 +77,17 @@ def add_lines(lake: Lake, lines: DataFrame, notes: Notes = None) -> None:
     if silver.is_in_step(lake):
         notes[SOURCES] = [silver.source_stamps(lake)[0], raw.notes[STAMP]]
     restate = gold.product_reports_in_step(lake)
-    fresh = materialize(_enrich(lake, lines)) if restate else _enrich(lake, lines)
-    enriched = Delta(fresh.limit(0), fresh, [silver.keyed_silver(lake).addition(fresh, notes)])
-    writes = [raw, *enriched.writes]
+    table, inputs = silver.keyed_silver(lake), _inputs_for(lake, lines)
+    if restate or not table.accepts_divided_rows():
+        fresh = materialize(silver.silver_lines(lines, inputs))
+        enriched = table.addition(fresh, notes)
+    else:
+        fresh = silver.divided_silver_lines(lines, inputs, table.layout)
+        enriched = table.table.addition(fresh, table.layout.notes(notes))
+    writes = [raw, enriched]
     if restate:
         run_date = date.fromisoformat(lake.table(GOLD, gold.TOP_PRODUCTS).notes()["run_date"])
-        writes += prepare_products(lake, enriched, run_date).writes
+        writes += prepare_products(lake, Delta(fresh.limit(0), fresh, [enriched]), run_date).writes
     lake.apply(writes)
 
 
@@ -157,17 +162,16 @@ def _prepare_silver(lake: Lake, orders: Merge, lines: Merge) -> Delta:
     of_changed_orders = with_few_keys(nearby, orders.ids, _ORDER)
     affected = union_all([without_keys(of_changed_orders, lines.ids, _LINE), lines.added])
     affected = materialize(affected)
-    fresh = materialize(_enrich(lake, affected, orders))
+    fresh = materialize(silver.silver_lines(affected, _inputs_for(lake, affected, orders)))
     rows = union_all([marked.where(~is_stale), fresh]).select(*silver.SILVER_COLUMNS)
     write = table.rewriting(slices, rows, {SOURCES: [orders.stamp, lines.stamp]}, kept=clear)
     return Delta(stale, fresh, [write])
 
 
-def _enrich(lake: Lake, lines: DataFrame, merge: Merge | None = None) -> DataFrame:
-    """Enrich lines from just the products and orders that they name, after a `merge` of orders."""
-    orders = lake.keyed_input("order").rows_for(lines)
+def _inputs_for(lake: Lake, lines: DataFrame, merge: Merge | None = None) -> Inputs:
+    """Narrow the products and orders to those that lines may name, after a `merge` of orders."""
+    orders = lake.keyed_input("order").candidates_for(lines)
     if merge:
-        orders = union_all([without_keys(orders, merge.ids, _ORDER), merge.added])
+        orders = materialize(union_all([without_keys(orders, merge.ids, _ORDER), merge.added]))
     products = lake.keyed_input("product").rows_for(lines).select("product_id", "product_name")
-    orders, products = run_together(lake.spark, materialize, [orders, products])
-    return silver.silver_lines(lines, lake.inputs(order=orders, product=products))
+    return lake.inputs(order=orders, product=materialize(products))

@@ -161,8 +161,11 @@ class KeyedTable:
             return self.table.replacement(divided, {**self.table.notes(), **notes})
         return self.table.slice_replacement(slices, divided, notes)
 
+    def accepts_divided_rows(self) -> bool:
+        return not self.table.exists() or "layout" in self.table.notes()
+
     def addition(self, rows: DataFrame, notes: Notes = None) -> Write:
-        if self.table.exists() and "layout" not in self.table.notes():
+        if not self.accepts_divided_rows():
             return self.rewriting(None, union_all([self.table.read(), rows]), notes)
         return self.table.addition(self.layout.divide(rows, self._order), self.layout.notes(notes))
 

@@ -191,3 +191,10 @@ def test_appending_to_silver_shuffles_no_enriched_line(shop, watch):
     assert seen.rows_with("order_item_id", "order_utc_date") == seen.rows_with("customer_id") == 0
     expected = silver.silver_lines(shop["order_item"], shop)
     assert_same_rows(lake.read("silver", silver.SILVER_LINES), expected)
+
+
+def test_weekly_totals_are_summed_and_sorted_in_one_shuffle(spark, shop, watch):
+    lake = gold.lake_with_silver(spark, shop.folder, None)
+    seen = watch()
+    gold.build_gold(spark, lake.root, RUN_DATE)
+    assert sum("order_week" in s.columns and "order_year" not in s.columns for s in seen) == 1

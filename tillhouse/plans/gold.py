@@ -118,11 +118,13 @@ def _build_products(lake: Lake, run_date: date | None, by_year: bool) -> list[Wr
     """Store the product figures in one scan of silver, and prepare both reports from them."""
     table, stamp = lake.table(STATE, PRODUCT_FIGURES), lake.stamp(SILVER, SILVER_LINES)
     layout = KeyedTable(lake.table(BRONZE, "product"), "product_id").layout
-    divided = layout.divide(product_figures(lake.read(SILVER, SILVER_LINES)))
+    divided = layout.divide(product_figures(lake.read(SILVER, SILVER_LINES)), PRODUCT_KEYS)
     lake.apply([table.replacement(divided, layout.notes({SOURCES: [stamp]}))])
     figures = table.read()
     top = top_of(figures, run_date, by_year)
-    return product_writes(lake, weekly_of(figures), top, stamp, run_date, by_year)
+    # One shuffle by range serves both the weekly sums and the order in which they are stored.
+    weekly = weekly_of(figures.repartitionByRange("product_id", "order_week"))
+    return product_writes(lake, weekly, top, stamp, run_date, by_year)
 
 
 def daily_figures(orders: DataFrame) -> DataFrame:

@@ -198,3 +198,14 @@ def test_weekly_totals_are_summed_and_sorted_in_one_shuffle(spark, shop, watch):
     seen = watch()
     gold.build_gold(spark, lake.root, RUN_DATE)
     assert sum("order_week" in s.columns and "order_year" not in s.columns for s in seen) == 1
+
+
+def test_stored_tables_use_the_chosen_codec(shop, lake, configure):
+    def stored_codec():
+        lake.store("bronze", "order", shop["order"])
+        file = next(Path(lake.table("bronze", "order").path).glob("*.parquet"))
+        return pq.read_metadata(file).row_group(0).column(0).compression
+
+    assert stored_codec() == "ZSTD"
+    configure({"spark.tillhouse.compression": "snappy"})
+    assert stored_codec() == "SNAPPY"

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructType
 
 from tillhouse.functions.text import named
-from tillhouse.session import shuffle_partitions
+from tillhouse.session import compression, shuffle_partitions
 from tillhouse.sources.files import Files, join_path
 from tillhouse.sources.staging import Staging, Write
 
@@ -240,7 +240,8 @@ def slices_of(rows: DataFrame, slice_by: Column) -> list[str]:
 
 
 def _save(rows: DataFrame, folder: str, partition_by: Sequence[str]) -> None:
-    rows.write.option(_SUCCESS_FILE, False).partitionBy(*partition_by).parquet(folder)
+    writer = rows.write.option(_SUCCESS_FILE, False).partitionBy(*partition_by)
+    writer.parquet(folder, compression=compression(rows.sparkSession))
 
 
 def _no_rows(spark: SparkSession, schema: StructType) -> DataFrame:

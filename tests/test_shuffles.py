@@ -209,3 +209,10 @@ def test_stored_tables_use_the_chosen_codec(shop, lake, configure):
     assert stored_codec() == "ZSTD"
     configure({"spark.tillhouse.compression": "snappy"})
     assert stored_codec() == "SNAPPY"
+
+
+def test_a_balanced_join_shuffles_hardly_more_than_a_plain_one(spark, watch):
+    ids, seen = spark.range(0, 50_000, 1, 2).selectExpr("string(id) AS k"), watch()
+    materialize(ids.join(ids, "k"))
+    materialize(balanced_join(ids, ids, "k"))
+    assert seen[-1].size < 1.2 * seen[0].size

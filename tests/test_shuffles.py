@@ -216,3 +216,9 @@ def test_a_balanced_join_shuffles_hardly_more_than_a_plain_one(spark, watch):
     materialize(ids.join(ids, "k"))
     materialize(balanced_join(ids, ids, "k"))
     assert seen[-1].size < 1.2 * seen[0].size
+
+
+def test_the_key_audit_shuffles_only_repeated_rows(spark, watch):
+    rows, seen = frame(spark, [*LINES, line("0", "0", "0", "9")], "order_item"), watch()
+    assert_same_rows(materialize(repeated_keys(rows)), [("0", 2, 2, "quantity")])
+    assert seen.rows_with("unit_price") < FEW

@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 from tillhouse.functions.readings import number
 from tillhouse.functions.text import named, names_that_apply, varies
 from tillhouse.operators.joins import balanced_join, union_all
+from tillhouse.operators.screening import screen
 from tillhouse.schema import ENTITIES, LOOKUPS
 from tillhouse.sources.lake import Inputs, export_name
+from tillhouse.sources.scratch import materialize
 
 # Each link as child table, child column and parent table. It points at the parent's first column.
 LINKS = (
@@ -87,7 +89,9 @@ def repeated_keys(rows: DataFrame) -> DataFrame:
     """
     keyed = rows.withColumnRenamed(rows.columns[0], "key_value")
     repeats = keyed.groupBy("key_value").agg(F.count("*").alias("row_count")).where("row_count > 1")
-    versions = balanced_join(keyed, repeats, "key_value").distinct()
+    repeats = materialize(repeats.dropna())
+    possible = screen(keyed, repeats.select("key_value")).possible
+    versions = balanced_join(possible, repeats, "key_value").distinct()
     differing = names_that_apply({name: varies(named(name)) for name in keyed.columns[1:]})
     return versions.groupBy("key_value", "row_count").agg(
         F.count("*").alias("version_count"), differing.alias("differing_columns")

@@ -222,3 +222,12 @@ def test_the_key_audit_shuffles_only_repeated_rows(spark, watch):
     rows, seen = frame(spark, [*LINES, line("0", "0", "0", "9")], "order_item"), watch()
     assert_same_rows(materialize(repeated_keys(rows)), [("0", 2, 2, "quantity")])
     assert seen.rows_with("unit_price") < FEW
+
+
+def test_each_occurrence_of_a_frequent_set_is_grouped_once(spark, watch):
+    rows = [(str(group), item) for group in range(20) for item in "abc"]
+    seen = watch()
+    found = frequent_sets(frame(spark, rows, "group string, item string"), 10, min_size=3)
+    assert [tuple(row) for row in found.collect()] == [(["a", "b", "c"], 20)]
+    grouped = sum(s.rows for s in seen if "group" in s.columns and "item_a" not in s.columns)
+    assert grouped <= 20 * (3 + 3 + 1)

@@ -13,11 +13,12 @@ in their rows. Larger ones are still counted exactly:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import balanced_join, union_all
 from tillhouse.operators.ordered import top_per_group
+from tillhouse.operators.screening import screen
 from tillhouse.session import shuffle_partitions
 from tillhouse.sources.scratch import materialize
 
@@ -40,7 +41,8 @@ def frequent_pairs(
     that has stored its `group_sizes` passes them, which saves a shuffle.
     """
     sizes = group_sizes(members) if sizes is None else sizes
-    return _count_meetings(_meetings(members, sizes, min_count, chunk_items), min_count)
+    large = _large_groups(sizes, chunk_items)
+    return _count_meetings(_meetings(members, large, min_count, chunk_items), min_count)
 
 
 def frequent_sets(
@@ -56,20 +58,27 @@ def frequent_sets(
         F.struct(F.col("group").alias("origin")).alias("group"), F.array("item").alias("item")
     )
     merged = F.array_append("item_a", F.element_at("item_b", -1))
-    found = []
+    found, large = [], _large_groups(group_sizes(level), chunk_items)
     while True:
-        meetings = _meetings(level, group_sizes(level), min_count, chunk_items)
+        if large is None:
+            meetings = _in_stored_groups(level)
+        else:
+            meetings = _meetings(level, large, min_count, chunk_items)
         pairs = materialize(_count_meetings(meetings, min_count))
         found.append(pairs.select(merged.alias("items"), F.col("pair_count").alias("group_count")))
         if pairs.isEmpty():
             return union_all(found).where(F.size("items") >= min_size)
         common_groups = F.concat(F.array("group"), F.col("both_spare"))
-        level = materialize(
-            balanced_join(meetings, pairs, ["item_a", "item_b"], "left_semi")
+        possible = screen(meetings, pairs.select("item_a", "item_b")).possible
+        level = (
+            balanced_join(possible, pairs, ["item_a", "item_b"], "left_semi")
             .withColumn("group", F.explode(common_groups))
             .select(F.struct("group.origin", "item_a").alias("group"), merged.alias("item"))
-            .distinct()
         )
+        # Only spared groups repeat an occurrence, and groups never grow from level to level.
+        if large is not None:
+            level = materialize(level.distinct())
+            large = _large_groups(group_sizes(level), chunk_items)
 
 
 def _count_meetings(meetings: DataFrame, min_count: int) -> DataFrame:
@@ -78,11 +87,33 @@ def _count_meetings(meetings: DataFrame, min_count: int) -> DataFrame:
     return counts.where(F.col("pair_count") >= min_count)
 
 
-def _meetings(members: DataFrame, sizes: DataFrame, min_count: int, chunk_items: int) -> DataFrame:
-    """Return `group`, `item_a`, `item_b` and `both_spare`, the common groups that have no row."""
+def _large_groups(sizes: DataFrame, chunk_items: int) -> DataFrame | None:
     large = materialize(sizes.where(F.col("size") > chunk_items))
-    nothing = F.array().cast(f"array<{members.schema['group'].dataType.simpleString()}>")
-    if large.isEmpty():
+    return None if large.isEmpty() else large
+
+
+def _no_groups(members: DataFrame) -> Column:
+    return F.array().cast(f"array<{members.schema['group'].dataType.simpleString()}>")
+
+
+def _in_stored_groups(members: DataFrame) -> DataFrame:
+    """Store each small group as one row, so that every listing of its pairs is just a scan."""
+    lists = members.groupBy("group").agg(F.sort_array(F.collect_list("item")).alias("items"))
+    later = F.slice("items", F.col("place") + 2, F.size("items"))
+    return (
+        materialize(lists.where(F.size("items") > 1))
+        .select("*", F.posexplode("items").alias("place", "item_a"))
+        .select("group", "item_a", F.explode(later).alias("item_b"))
+        .withColumn("both_spare", _no_groups(members))
+    )
+
+
+def _meetings(
+    members: DataFrame, large: DataFrame | None, min_count: int, chunk_items: int
+) -> DataFrame:
+    """Return `group`, `item_a`, `item_b` and `both_spare`, the common groups that have no row."""
+    nothing = _no_groups(members)
+    if large is None:
         return _in_small_groups(members.withColumn("spares", nothing))
 
     sized = balanced_join(members, large, "group", "left")

@@ -231,3 +231,10 @@ def test_each_occurrence_of_a_frequent_set_is_grouped_once(spark, watch):
     assert [tuple(row) for row in found.collect()] == [(["a", "b", "c"], 20)]
     grouped = sum(s.rows for s in seen if "group" in s.columns and "item_a" not in s.columns)
     assert grouped <= 20 * (3 + 3 + 1)
+
+
+def test_lines_get_their_product_names_without_being_sorted(shop, watch, capsys):
+    watch()
+    silver.with_product_name(shop["order_item"], shop).explain()
+    plan = capsys.readouterr().out
+    assert "ShuffledHashJoin" in plan and "BuildRight" in plan and "Sort" not in plan

@@ -34,14 +34,21 @@ def multiplying_keys(left: DataFrame, right: DataFrame, key: str) -> list[Any]:
     """List the keys that `right` repeats and whose left rows times right rows exceed the limit.
 
     Like `crowded_keys`, this only chooses a plan. `left` is not read unless some key is repeated.
+    A key that `left` lacks counts as having one row there, since a task would still receive it.
     """
     limit = _row_limit(right)
     fraction = min(1.0, max(_REPEAT_SAMPLE, _SAMPLED_ROWS_AT_LIMIT / limit))
     repeated = _commonest(right, key, fraction, _REPEAT_HITS - 1)
     if not repeated:
         return []
-    partners = left.where(is_one_of(key, list(repeated))).groupBy(key).count().collect()
-    return [value for value, count in partners if count * repeated[value] > limit * fraction]
+    partners = dict(left.where(is_one_of(key, list(repeated))).groupBy(key).count().collect())
+    return [k for k, count in repeated.items() if count * partners.get(k, 1) > limit * fraction]
+
+
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Tell whether Spark would broadcast a table of its own accord."""
+    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    return estimated_bytes(rows) <= limit
 
 
 def estimated_bytes(rows: DataFrame) -> int:

@@ -158,7 +158,7 @@ def _order_details(inputs: Inputs) -> DataFrame:
 def with_product_name(lines: DataFrame, inputs: Inputs) -> DataFrame:
     """Add the name of each line's product."""
     names = inputs["product"].select("product_id", "product_name")
-    return multiplying_left_join(lines, names, "product_id")
+    return multiplying_left_join(lines, names, "product_id", hashed=True)
 
 
 def calendar_columns(raw_date: str) -> dict[str, Column]:

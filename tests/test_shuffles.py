@@ -238,3 +238,12 @@ def test_lines_get_their_product_names_without_being_sorted(shop, watch, capsys)
     silver.with_product_name(shop["order_item"], shop).explain()
     plan = capsys.readouterr().out
     assert "ShuffledHashJoin" in plan and "BuildRight" in plan and "Sort" not in plan
+
+
+def test_weekly_sums_are_named_after_adding_up(spark, tmp_path, watch):
+    lines = [line("a", "0", "0", "2"), line("b", "0", "0", "3"), line("c", "1", "0", "4")]
+    export = write_export(tmp_path, order=ORDERS, order_item=lines * 100, product=PRODUCTS * 2)
+    seen = watch()
+    weekly = materialize(product_weekly_by_year(spark, export))
+    assert_same_rows(weekly, [("0", "name 0", 2023, 1, 1_800.0, 2)])
+    assert seen.rows_with("quantity", "order_week") == 0

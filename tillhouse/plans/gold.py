@@ -237,6 +237,27 @@ def _sold_units(inputs: Inputs, wanted: Column, *periods: str) -> DataFrame:
     return _added_up(with_product_name(sums, inputs), *periods)
 
 
+def sold_units_and_orders(inputs: Inputs, periods: Mapping[str, Column]) -> DataFrame:
+    """Give `total_quantity` and distinct `order_count` per product id, product name and period.
+
+    Without silver, names are joined to the sums, so a best seller's lines never meet in one task.
+    """
+    named = _has_silver(inputs)
+    lines = report_lines(inputs) if named else _lines_with_orders(inputs)
+    sold, keys = lines.where(is_sold()).withColumns(dict(periods)), ["product_id", "product_name"]
+    measures = [
+        F.sum(number("quantity")).alias("total_quantity"),
+        F.count_distinct("order_id").alias("order_count"),
+    ]
+    if named:
+        return sold.groupBy(*keys, *periods).agg(*measures)
+    sums = with_product_name(sold.groupBy("product_id", *periods).agg(*measures), inputs)
+    # A repeated product row multiplies the units, but not the distinct orders.
+    return sums.groupBy(*keys, *periods).agg(
+        F.sum("total_quantity").alias("total_quantity"), F.max("order_count").alias("order_count")
+    )
+
+
 def _has_silver(inputs: Inputs) -> bool:
     return inputs.is_lake and inputs.lake(None).table(SILVER, SILVER_LINES).exists()
 

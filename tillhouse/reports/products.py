@@ -12,7 +12,12 @@ from tillhouse.functions.readings import code, number
 from tillhouse.operators.joins import balanced_join
 from tillhouse.operators.ordered import sum_before, sweep, top_per_group
 from tillhouse.orders import is_sold, live_lines, live_orders
-from tillhouse.plans.gold import TOP_PRODUCT_COUNT, report_lines, units_by_product
+from tillhouse.plans.gold import (
+    TOP_PRODUCT_COUNT,
+    report_lines,
+    sold_units_and_orders,
+    units_by_product,
+)
 from tillhouse.schema import LINE_CANCELED, ORDER_CANCELED
 from tillhouse.sources.lake import Inputs
 from tillhouse.sources.scratch import materialize
@@ -22,16 +27,8 @@ CLASS_A_PERCENT, CLASS_B_PERCENT = 80, 95
 
 def product_weekly_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give units and distinct orders per product and ISO week, keeping the years apart."""
-    week_year = iso_week_year("written_date").alias("week_year")
-    return (
-        report_lines(Inputs(spark, data_dir))
-        .where(is_sold())
-        .groupBy("product_id", "product_name", week_year, "order_week")
-        .agg(
-            F.sum(number("quantity")).alias("total_quantity"),
-            F.count_distinct("order_id").alias("order_count"),
-        )
-    )
+    week = {"week_year": iso_week_year("written_date"), "order_week": F.col("order_week")}
+    return sold_units_and_orders(Inputs(spark, data_dir), week)
 
 
 def monthly_top_products(

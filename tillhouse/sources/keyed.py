@@ -81,7 +81,8 @@ class Layout(NamedTuple):
         def dealt(rows: DataFrame) -> DataFrame:
             lot = F.when(F.isnull(self.key), F.hash("*")).otherwise(F.hash(self.key))
             numbered = rows.withColumn(TASK_COLUMN, first + F.pmod(lot, width))
-            return numbered.repartitionById(sum(parts) or 1, TASK_COLUMN)
+            # Spark may shuffle a lone partition again before a join, so there are at least two.
+            return numbered.repartitionById(max(2, sum(parts)), TASK_COLUMN)
 
         return [dealt(rows) for rows in tables]
 

@@ -19,10 +19,12 @@ from tillhouse.operators import screening
 from tillhouse.operators.cooccurrence import frequent_sets
 from tillhouse.operators.joins import balanced_join
 from tillhouse.plans import gold, silver
+from tillhouse.plans.ingest import load_bronze
 from tillhouse.plans.mart import build_mart
 from tillhouse.quality.profiling import repeated_keys
 from tillhouse.quality.validation import order_item_validation
 from tillhouse.reports.products import product_weekly_by_year
+from tillhouse.schema import ENTITIES
 from tillhouse.session import IDS_PER_SLICE
 from tillhouse.sources import keyed
 from tillhouse.sources.lake import Inputs
@@ -247,3 +249,35 @@ def test_weekly_sums_are_named_after_adding_up(spark, tmp_path, watch):
     weekly = materialize(product_weekly_by_year(spark, export))
     assert_same_rows(weekly, [("0", "name 0", 2023, 1, 1_800.0, 2)])
     assert seen.rows_with("quantity", "order_week") == 0
+
+
+def test_loading_an_export_shuffles_only_its_scattered_rows(spark, tmp_path, lake, watch):
+    strays = [line("900", "1", "0"), line(None, "1", "0"), line("x", "1", "0")]
+    folder = str(tmp_path / "lines of 100%")
+    for rows in (LINES[:600] + strays, LINES[600:]):
+        frame(spark, rows, "order_item").coalesce(1).write.parquet(folder, mode="append")
+    seen = watch()
+    stored = lake.load("order_item", spark.read.parquet(folder), len(LINES))
+    assert 0 < seen.rows_with("unit_price") <= len(strays)
+    assert_same_rows(stored, LINES + strays)
+    found = lake.keyed_input("order_item").rows_for(frame(spark, strays, "order_item"))
+    assert_same_rows(found, [LINES[900], strays[0], strays[2]])
+
+
+def test_an_export_that_is_read_in_several_scans_keeps_each_row_once(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(keyed, "_ROWS_PER_TASK", 10)
+    for n in range(6):
+        ids = "\n".join(map(str, range(n * 100, n * 100 + 100)))
+        (tmp_path / f"part {n} é%.csv").write_text(ids)
+    rows = spark.read.csv(str(tmp_path), "id string")
+    divided = keyed.Layout("id", 150, 4).divide_export(rows)
+    assert_same_rows(divided, [(str(n), str(n // 150)) for n in range(600)])
+
+
+def test_compressed_exports_are_divided_by_their_true_length(spark, shop, lake, tmp_path, watch):
+    for name in ENTITIES:
+        shop[name].write.csv(str(tmp_path / f"{name}.csv"), header=True, compression="gzip")
+    seen = watch()
+    assert_same_rows(load_bronze(spark, str(tmp_path), lake.root)["order_item"], LINES)
+    assert lake.keyed_input("order_item").layout.slice_count == 8
+    assert seen.rows_with("unit_price") == 0

@@ -18,6 +18,7 @@ from tillhouse.sources.files import Files, join_path, require
 from tillhouse.sources.lake import Lake
 
 _BYTES_PER_LINE = 40
+_COMPRESSED = (".gz", ".bz2", ".deflate", ".lz4", ".snappy", ".zst")
 
 
 def load_setup(spark: SparkSession, raw_folder: str, lake_root: str) -> dict[str, DataFrame]:
@@ -66,11 +67,18 @@ def _load(
 
     def load(name: str) -> DataFrame:
         rows = read_csv(spark, paths[name])
-        return lake.load(name, rows, estimated_bytes(rows) // _BYTES_PER_LINE, exported_at)
+        return lake.load(name, rows, _line_count(rows), exported_at)
 
     return dict(zip(names, run_together(spark, load, names)))
 
 
+def _line_count(rows: DataFrame) -> int:
+    """Estimate the lines of plain files from their size, and count those of compressed ones."""
+    if any(path.endswith(_COMPRESSED) for path in rows.inputFiles()):
+        return rows.count()
+    return estimated_bytes(rows) // _BYTES_PER_LINE
+
+
 def _control_totals(table_name: str, rows: DataFrame) -> DataFrame:
     totals = [
         F.struct(

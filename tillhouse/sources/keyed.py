@@ -9,6 +9,7 @@ from functools import cached_property
 from itertools import accumulate
 from typing import NamedTuple
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,6 +37,11 @@ STAMP = "stamp"
 # The ids that one core takes of a scan whose rows are sorted where they are read.
 _IDS_PER_CORE = 150_000
 
+# The rows that one input file has of a slice are a piece. A task writes a piece without a shuffle
+# if this many of its size would fill the slice.
+_PIECE, _PIECES_PER_SLICE = "_piece", 16
+_SCAN = "_scan"
+
 
 class Layout(NamedTuple):
     """Runs of `ids_per_slice` consecutive ids, dealt in turn to `slice_count` slices.
@@ -65,6 +71,38 @@ class Layout(NamedTuple):
             return rows.withColumn(SLICE_COLUMN, slice_name(F.lit(0)))
         return sliced(rows, self.slice_by()).sortWithinPartitions(SLICE_COLUMN, *order)
 
+    def divide_export(self, rows: DataFrame) -> DataFrame:
+        """Prepare rows that come straight from files for writing, and shuffle only scattered ones.
+
+        Where a file holds a long stretch of a slice, the task that reads it writes it. The counts
+        only choose which way a row goes, so the files may be in any order.
+        """
+        file = _file_hash(rows) if self.slice_count > 1 else None
+        if file is None:
+            return self.divide(rows)
+        piece = F.xxhash64(file, self.slice_by())
+        by_task = rows.select(piece.alias(_PIECE), F.spark_partition_id().alias("task"))
+        sizes = by_task.groupBy(_PIECE, "task").count().groupBy(_PIECE).agg(F.avg("count"))
+        long = sizes.where(sizes[1] * _PIECES_PER_SLICE >= self.ids_per_slice).collect()
+        if not long:
+            return self.divide(rows)
+        stays = F.expr(f"{_PIECE} IN ({', '.join(f'{number}L' for number, _ in long)})")
+        # Each scan takes a few of the files, which keeps the part that a task sorts small.
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        scans = math.ceil(self.slice_count * self.ids_per_slice / (2 * _ROWS_PER_TASK * cores))
+        marked = rows.withColumns({_PIECE: piece, _SCAN: F.pmod(file, F.lit(scans))})
+        kept = union_all(marked.where(stays & (F.col(_SCAN) == n)) for n in range(scans))
+        return self.gather(kept.drop(_PIECE, _SCAN), marked.where(~stays).drop(_PIECE, _SCAN))
+
+    def gather(
+        self, kept: DataFrame, rows: DataFrame | None, order: Sequence[Column | str] = ()
+    ) -> DataFrame:
+        """Like `divide`, with further rows that lie in their slices already and are not moved."""
+        divided = kept.withColumn(SLICE_COLUMN, slice_name(self.slice_by()))
+        if rows is not None:
+            divided = union_all([divided, sliced(rows, self.slice_by())])
+        return divided.sortWithinPartitions(SLICE_COLUMN, *order)
+
     def align(self, keys: DataFrame, *tables: DataFrame) -> list[DataFrame]:
         """Shuffle tables alike, to tasks that each hold a part of one slice.
 
@@ -150,14 +188,13 @@ class KeyedTable:
 
         `kept` comes from `read`, so it lies in its slices already and is written without a shuffle.
         """
-        notes, slice_by = self.layout.notes(notes), self.layout.slice_by()
+        notes = self.layout.notes(notes)
         if kept is None:
             divided = self.layout.divide(rows, self._order)
         elif slices is None:
             divided = self.layout.divide(union_all([kept, rows]), self._order)
         else:
-            both = [kept.withColumn(SLICE_COLUMN, slice_name(slice_by)), sliced(rows, slice_by)]
-            divided = union_all(both).sortWithinPartitions(SLICE_COLUMN, *self._order)
+            divided = self.layout.gather(kept, rows, self._order)
         if slices is None:
             return self.table.replacement(divided, {**self.table.notes(), **notes})
         return self.table.slice_replacement(slices, divided, notes)
@@ -192,3 +229,12 @@ def rederive(
     events = materialize(events)
     log.append(events)
     view.replace_keys(events, derive(log.rows_for(events)))
+
+
+def _file_hash(rows: DataFrame) -> Column | None:
+    """Return a number for the file that each row is read from, or None if they come from none."""
+    try:
+        file = rows.metadataColumn("_metadata")
+    except AnalysisException:
+        return None
+    return F.xxhash64(file["file_name"], file["file_size"])

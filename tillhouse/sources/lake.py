@@ -94,7 +94,7 @@ class Lake:
         table, notes, writes = self.table(raw_layer(name), name), {}, []
         if isinstance(table, Table) and _KEYS.get(name) in rows.columns:
             layout = Layout.for_rows(self.spark, _KEYS[name], row_count)
-            rows, notes = layout.divide(rows), layout.notes()
+            rows, notes = layout.divide_export(rows), layout.notes()
             if exported_at:
                 notes[EXPORTED_AT] = str(exported_at.replace(tzinfo=exported_at.tzinfo or UTC))
                 if (log := self.change_log(name)).exists():

@@ -281,3 +281,26 @@ def test_compressed_exports_are_divided_by_their_true_length(spark, shop, lake,
     assert_same_rows(load_bronze(spark, str(tmp_path), lake.root)["order_item"], LINES)
     assert lake.keyed_input("order_item").layout.slice_count == 8
     assert seen.rows_with("unit_price") == 0
+
+
+def test_product_figures_are_added_up_and_divided_in_one_shuffle(spark, shop, watch):
+    lake = gold.lake_with_silver(spark, shop.folder, None)
+    seen = watch()
+    gold.build_gold(spark, lake.root, RUN_DATE)
+    assert seen.rows_with("product_name", "order_year") == len(LINES)
+    expected = gold.product_figures(lake.read("silver", silver.SILVER_LINES))
+    assert_same_rows(lake.read("state", gold.PRODUCT_FIGURES), expected)
+
+
+def test_best_sellers_and_lines_without_a_product_are_added_up_first(spark, configure, watch):
+    configure({"spark.tillhouse.crowdedKeyRows": 20})
+    lines = spark.range(0, 2_001, 1, 2).selectExpr(
+        "CASE WHEN id = 0 THEN 'rare' WHEN id <= 1000 THEN 'best' END AS product_id",
+        *["'name' AS product_name", "'Open' AS order_status", "string(id % 4) AS quantity"],
+        *["2023 AS order_year", "1 AS order_month", "2 AS order_week"],
+    )
+    lines, seen = materialize(lines), watch()
+    figures = materialize(gold.divided_product_figures(lines, keyed.Layout("product_id", 10, 3)))
+    expected = [("rare", 1, 0.0), ("best", 1_000, 1_500.0), (None, 1_000, 1_500.0)]
+    assert_same_rows(figures.select("product_id", "line_count", "total_quantity"), expected)
+    assert seen.rows_with("product_name") < FEW

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import day_text, month_before, today
 from tillhouse.functions.readings import cents, number, written_date
 from tillhouse.operators.joins import union_all
+from tillhouse.operators.skew import crowded_keys, is_one_of
 from tillhouse.orders import is_live, is_sold, order_day
 from tillhouse.plans.silver import (
     SILVER_INPUTS,
@@ -25,7 +26,7 @@ from tillhouse.plans.silver import (
     with_product_name,
 )
 from tillhouse.session import run_together
-from tillhouse.sources.keyed import KeyedTable
+from tillhouse.sources.keyed import TASK_COLUMN, KeyedTable, Layout
 from tillhouse.sources.lake import BRONZE, GOLD, SILVER, SOURCES, STATE, Inputs, Lake
 from tillhouse.sources.scratch import materialize
 from tillhouse.sources.staging import Write
@@ -118,7 +119,7 @@ def _build_products(lake: Lake, run_date: date | None, by_year: bool) -> list[Wr
     """Store the product figures in one scan of silver, and prepare both reports from them."""
     table, stamp = lake.table(STATE, PRODUCT_FIGURES), lake.stamp(SILVER, SILVER_LINES)
     layout = KeyedTable(lake.table(BRONZE, "product"), "product_id").layout
-    divided = layout.divide(product_figures(lake.read(SILVER, SILVER_LINES)), PRODUCT_KEYS)
+    divided = divided_product_figures(lake.read(SILVER, SILVER_LINES), layout)
     lake.apply([table.replacement(divided, layout.notes({SOURCES: [stamp]}))])
     figures = table.read()
     top = top_of(figures, run_date, by_year)
@@ -149,13 +150,32 @@ def daily_figures(orders: DataFrame) -> DataFrame:
 
 def product_figures(lines: DataFrame) -> DataFrame:
     """Count the sold silver lines and sum their units, per product, year, month and week."""
-    return (
-        lines.where(is_sold())
-        .select(*PRODUCT_KEYS, number("quantity").alias("units"))
-        .groupBy(*PRODUCT_KEYS)
-        .agg(F.count("*"), F.count("units"), F.sum("units"))
-        .toDF(*PRODUCT_KEYS, *PRODUCT_MEASURES)
+    return _figures_of(_sales(lines))
+
+
+def divided_product_figures(lines: DataFrame, layout: Layout) -> DataFrame:
+    """Give the `product_figures` of stored lines, divided for writing by a layout of product ids.
+
+    Most products have too few lines a week to gain from adding up before a shuffle, so they are
+    added up in the task that writes them. Best sellers and lines without a product could swamp
+    that task, so they are added up first and divided afterwards.
+    """
+    key = "product_id"
+    hot = F.isnull(key) | is_one_of(key, crowded_keys(lines, key))
+    sales = _sales(lines.where(~hot))
+    figures = _figures_of(layout.tasks(sales).align(sales), TASK_COLUMN).drop(TASK_COLUMN)
+    return layout.gather(figures, product_figures(lines.where(hot)), PRODUCT_KEYS)
+
+
+def _sales(lines: DataFrame) -> DataFrame:
+    return lines.where(is_sold()).select(*PRODUCT_KEYS, number("quantity").alias("units"))
+
+
+def _figures_of(sales: DataFrame, *within: str) -> DataFrame:
+    figures = sales.groupBy(*within, *PRODUCT_KEYS).agg(
+        F.count("*"), F.count("units"), F.sum("units")
     )
+    return figures.toDF(*within, *PRODUCT_KEYS, *PRODUCT_MEASURES)
 
 
 def weekly_of(figures: DataFrame) -> DataFrame:

@@ -116,7 +116,8 @@ def divided_silver_lines(
     hot, lookup = is_one_of(key, crowded), inputs["order_item_status_lookup"]
     named = with_label(with_product_name(lines[_LINE_INPUTS], inputs), lookup, "order_item_status")
     named = named.drop("status")
-    left, right = layout.align(lines, named.where(~hot), orders.where(~hot).dropna(subset=key))
+    tasks = layout.tasks(lines)
+    left, right = tasks.align(named.where(~hot)), tasks.align(orders.where(~hot).dropna(subset=key))
     joined = left.join(right, [key, TASK_COLUMN], "left").drop(TASK_COLUMN)
     divided = joined.withColumn(SLICE_COLUMN, slice_name(layout.slice_by()))
     if crowded:

@@ -28,7 +28,7 @@ from tillhouse.sources.table import (
     slices_of,
 )
 
-# The column that `Layout.align` adds, and the rows that it gives one task.
+# The column that `Tasks.number` adds, and the rows that it gives one task.
 TASK_COLUMN, _ROWS_PER_TASK = "_task", 500_000
 
 # The note that changes with every write. Derived tables copy it, to tell if they are in step.
@@ -43,6 +43,31 @@ _PIECE, _PIECES_PER_SLICE = "_piece", 16
 _SCAN = "_scan"
 
 
+class Tasks(NamedTuple):
+    """`size` tasks that each hold a part of one slice: a row's slice has `width` from `first` on.
+
+    Tables that are dealt alike need no further shuffle to be joined or grouped on `TASK_COLUMN` and
+    any other columns, and neither does writing the result.
+    """
+
+    key: str
+    first: Column
+    width: Column
+    size: int
+
+    def number(self, rows: DataFrame) -> DataFrame:
+        """Add the task of each row's key. Null keys are spread over the tasks of their slice."""
+        lot = F.when(F.isnull(self.key), F.hash("*")).otherwise(F.hash(self.key))
+        return rows.withColumn(TASK_COLUMN, self.first + F.pmod(lot, self.width))
+
+    def deal(self, numbered: DataFrame) -> DataFrame:
+        # Spark may shuffle a lone partition again before a join, so there are at least two.
+        return numbered.repartitionById(max(2, self.size), TASK_COLUMN)
+
+    def align(self, rows: DataFrame) -> DataFrame:
+        return self.deal(self.number(rows))
+
+
 class Layout(NamedTuple):
     """Runs of `ids_per_slice` consecutive ids, dealt in turn to `slice_count` slices.
 
@@ -103,26 +128,15 @@ class Layout(NamedTuple):
             divided = union_all([divided, sliced(rows, self.slice_by())])
         return divided.sortWithinPartitions(SLICE_COLUMN, *order)
 
-    def align(self, keys: DataFrame, *tables: DataFrame) -> list[DataFrame]:
-        """Shuffle tables alike, to tasks that each hold a part of one slice.
-
-        Joined on `TASK_COLUMN` and the key, they need no further shuffle, and neither does writing
-        the result. A slice is cut into parts by its rows in `keys`. Null keys are spread over them.
-        """
+    def tasks(self, keys: DataFrame) -> Tasks:
+        """Cut each slice into as many parts as its rows in `keys` call for."""
         counts = dict(keys.groupBy(self.slice_by()).count().collect())
         parts = [math.ceil(counts.get(n, 0) / _ROWS_PER_TASK) for n in range(self.slice_count)]
         first, width = (
             F.get(F.expr(f"array({', '.join(map(str, numbers))})"), self.slice_by().cast("int"))
             for numbers in (accumulate(parts, initial=0), (part or 1 for part in parts))
         )
-
-        def dealt(rows: DataFrame) -> DataFrame:
-            lot = F.when(F.isnull(self.key), F.hash("*")).otherwise(F.hash(self.key))
-            numbered = rows.withColumn(TASK_COLUMN, first + F.pmod(lot, width))
-            # Spark may shuffle a lone partition again before a join, so there are at least two.
-            return numbered.repartitionById(max(2, sum(parts)), TASK_COLUMN)
-
-        return [dealt(rows) for rows in tables]
+        return Tasks(self.key, first, width, sum(parts))
 
     def notes(self, others: Notes = None) -> Notes:
         return {**(others or {}), "layout": self._asdict(), STAMP: uuid.uuid4().hex}

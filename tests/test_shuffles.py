@@ -15,7 +15,7 @@ from tests.made_up import at, change, frame, line, order, write_export
 from tillhouse.changes import incremental
 from tillhouse.changes.merge import merge_changes
 from tillhouse.models.recommendations import tastes
-from tillhouse.operators import screening
+from tillhouse.operators import communities, screening
 from tillhouse.operators.cooccurrence import frequent_sets
 from tillhouse.operators.joins import balanced_join
 from tillhouse.plans import gold, silver
@@ -304,3 +304,29 @@ def test_best_sellers_and_lines_without_a_product_are_added_up_first(spark, conf
     expected = [("rare", 1, 0.0), ("best", 1_000, 1_500.0), (None, 1_000, 1_500.0)]
     assert_same_rows(figures.select("product_id", "line_count", "total_quantity"), expected)
     assert seen.rows_with("product_name") < FEW
+
+
+@pytest.mark.parametrize("hub_links", [100_000, 20])
+def test_a_turn_of_the_community_search_shuffles_each_link_once_at_most(
+    spark, configure, monkeypatch, watch, hub_links
+):
+    configure({"spark.tillhouse.crowdedKeyRows": hub_links})
+    links = [(hub, f"{hub}{n}", 3) for hub in "ab" for n in range(40)]
+    links += [(f"c{m}", f"c{n}", 3) for m in range(15) for n in range(m)]
+    both_ways = links + [(b, a, weight) for a, b, weight in links]
+    arcs = materialize(frame(spark, both_ways, "source string, target string, weight bigint"))
+    expected = {node: "c0" if node[0] == "c" else node[0] for node, _, _ in both_ways}
+    seen, turns = watch(), []
+
+    def recording(rows):
+        seen.clear()
+        stored = materialize(rows)
+        if "quality_before" in rows.columns:
+            turns.append(seen.rows_with("weight") + seen.rows_with("tie"))
+        return stored
+
+    monkeypatch.setattr(communities, "materialize", recording)
+    assert_same_rows(communities.communities(arcs), list(expected.items()))
+    spared = 80 if hub_links < 40 else 0
+    assert turns[0] == len(both_ways) + len(expected) - spared
+    assert max(turns) <= len(both_ways) + len(expected)

@@ -9,10 +9,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillhouse.operators.joins import balanced_join, union_all
+from tillhouse.operators.skew import row_limit
 from tillhouse.sources.scratch import materialize
 
 # One node in this many sits out each move, which breaks up swaps between neighbours.
 _ONE_RESTS_IN = 5
+# A node's links are stored in lists of about this many at most.
+_LINKS_PER_LIST = 1_024
 
 
 def communities(arcs: DataFrame, tolerance: float = 1e-6) -> DataFrame:
@@ -25,9 +28,14 @@ def communities(arcs: DataFrame, tolerance: float = 1e-6) -> DataFrame:
     links, so no community spans two components.
     """
     total = arcs.agg(F.sum("weight")).first()[0] or 1
-    members = arcs.select(F.col("source").alias("node"), "source").distinct()
-    while (placed := _place_nodes(arcs, total, tolerance)) is not None:
-        arcs = materialize(_merge(arcs, placed))
+    nodes = materialize(_numbered(_nodes(arcs)))
+    members = nodes.selectExpr("source AS node", "number AS source")
+    while True:
+        lists = materialize(_link_lists(arcs, nodes))
+        if (placed := _place_nodes(lists, nodes, total, tolerance)) is None:
+            break
+        arcs = materialize(_merge(lists, placed))
+        nodes = materialize(_nodes(arcs).withColumn("number", F.col("source")))
         moved = balanced_join(members, placed, "source")
         members = moved.select("node", F.col("community").alias("source"))
     members = materialize(members)
@@ -35,55 +43,103 @@ def communities(arcs: DataFrame, tolerance: float = 1e-6) -> DataFrame:
     return balanced_join(members, names, "source").select("node", "community")
 
 
-def _place_nodes(arcs: DataFrame, total: float, tolerance: float) -> DataFrame | None:
+def _nodes(arcs: DataFrame) -> DataFrame:
+    """Give each node's `strength` and `degree`. A hub has too many links for one task."""
+    sums = [F.sum("weight").alias("strength"), F.count("*").alias("degree")]
+    return arcs.groupBy("source").agg(*sums).withColumn("hub", F.col("degree") > row_limit(arcs))
+
+
+def _numbered(nodes: DataFrame) -> DataFrame:
+    """Add a `number` that sorts like the node's id, and whose remainder tells when it rests."""
+    rest = F.pmod(F.xxhash64("source"), _ONE_RESTS_IN)
+    number = F.monotonically_increasing_id() * _ONE_RESTS_IN + rest
+    return materialize(nodes).orderBy("source").withColumn("number", number)
+
+
+def _link_lists(arcs: DataFrame, nodes: DataFrame) -> DataFrame:
+    """List the `links` that end at each `target`, by node number, with those from hubs apart.
+
+    Every node gets a loop without weight, through which it hears of its own community.
+    """
+    starts = nodes.select("source", "number", "strength", "hub")
+    ends = nodes.selectExpr("source AS target", "number AS end", "degree")
+    linked = balanced_join(balanced_join(arcs, starts, "source"), ends, "target")
+    loops = nodes.withColumns({"end": F.col("number"), "weight": F.lit(0)})
+    part = F.pmod(F.xxhash64("number"), F.ceil(F.col("degree") / _LINKS_PER_LIST))
+    link = F.struct(F.col("number").alias("source"), "strength", "weight")
+    return (
+        union_all([linked, loops])
+        .groupBy(F.col("end").alias("target"), "hub", part.alias("part"))
+        .agg(F.collect_list(link).alias("links"))
+        .drop("part")
+    )
+
+
+def _place_nodes(
+    lists: DataFrame, nodes: DataFrame, total: float, tolerance: float
+) -> DataFrame | None:
     """Return the best placement that moves lead to, or None if none beats every node on its own."""
-    strengths = arcs.groupBy("source").agg(F.sum("weight").alias("strength"))
-    links = materialize(balanced_join(arcs.where("source != target"), strengths, "source"))
-    placed, best, quality = strengths.withColumn("community", F.col("source")), None, -math.inf
+    has_hubs = not nodes.where("hub").isEmpty()
+    placed = nodes.selectExpr("number AS source", "strength", "number AS community")
+    best, quality = None, -math.inf
     for turn in itertools.count():
-        following = materialize(_move(links, placed, total, turn))
+        following = materialize(_move(lists, placed, total, turn, has_hubs))
         before, quality = quality, following.agg(F.sum("quality_before")).first()[0] or 0.0
         if quality - before <= tolerance:
             return best
         placed, best = following.drop("quality_before"), placed if turn else None
 
 
-def _move(links: DataFrame, placed: DataFrame, total: float, turn: int) -> DataFrame:
+def _move(
+    lists: DataFrame, placed: DataFrame, total: float, turn: int, has_hubs: bool
+) -> DataFrame:
     """Let every node join the community, its own or a neighbour's, that suits it best.
 
+    One shuffle brings each node the offers of all its neighbours. Those to a hub are added up
+    before it, and few of them remain, since few communities can be heavier than a hub.
+
     Over all nodes, `quality_before` adds up to the modularity of `placed`, less a constant.
     """
-    masses = placed.groupBy("community").agg(F.sum("strength").alias("mass"))
-    homes = balanced_join(placed, masses, "community")
-    abroad = balanced_join(
-        links, homes.selectExpr("source AS target", "community", "mass"), "target"
-    )
-    options = (
-        union_all([abroad, homes])
-        .groupBy("source", "strength", "community", "mass")
-        .agg(
-            F.zeroifnull(F.sum("weight")).alias("tie"), F.bool_or(F.isnull("weight")).alias("stays")
-        )
-    )
     stays, strength = F.col("stays"), F.col("strength")
     others_mass = F.col("mass") - F.when(stays, strength).otherwise(0)
     gain = F.col("tie") - strength / total * others_mass
-    rests = F.lit(turn > 0) & (F.pmod(F.xxhash64("source"), _ONE_RESTS_IN) == turn % _ONE_RESTS_IN)
+    rests = F.lit(turn > 0) & (F.col("source") % _ONE_RESTS_IN == turn % _ONE_RESTS_IN)
     # Two lone nodes that like each other would swap for ever; only the lighter one may move.
-    is_heavier = F.expr("(mass, community) > (strength, source)")
+    is_open = stays | (F.expr("(mass, community) > (strength, source)") & ~rests)
+
+    masses = placed.groupBy("community").agg(F.sum("strength").alias("mass"))
+    homes = balanced_join(placed.selectExpr("source AS target", "community"), masses, "community")
+    offers = _offers(lists.where("NOT hub"), homes)
+    if has_hubs:
+        offers = offers.unionByName(_added_up(_offers(lists.where("hub"), homes)).where(is_open))
     return (
-        options.where(stays | (is_heavier & ~rests))
-        .groupBy("source", "strength")
+        _added_up(offers.repartition("source"))
+        .where(is_open)
+        .groupBy("source")
         .agg(
+            F.max("strength").alias("strength"),
             F.max(F.struct(gain, stays, "community"))["community"].alias("community"),
             F.sum(F.when(stays, gain / total)).alias("quality_before"),
         )
     )
 
 
-def _merge(arcs: DataFrame, placed: DataFrame) -> DataFrame:
+def _offers(lists: DataFrame, homes: DataFrame) -> DataFrame:
+    """Tell the source of each link about the community at its other end."""
+    links = balanced_join(lists, homes, "target").select(*homes.columns, F.inline("links"))
+    tie, stays = "IF(source = target, 0, weight) AS tie", "source = target AS stays"
+    return links.selectExpr("source", "strength", "community", "mass", tie, stays)
+
+
+def _added_up(offers: DataFrame) -> DataFrame:
+    options = offers.groupBy("source", "strength", "community", "mass")
+    return options.agg(F.sum("tie").alias("tie"), F.bool_or("stays").alias("stays"))
+
+
+def _merge(lists: DataFrame, placed: DataFrame) -> DataFrame:
     """Turn each community into one node, whose inner links become a loop."""
-    for end in ("source", "target"):
-        moved = balanced_join(arcs, placed.select(F.col("source").alias(end), "community"), end)
-        arcs = moved.drop(end).withColumnRenamed("community", end)
-    return arcs.groupBy("source", "target").agg(F.sum("weight").alias("weight"))
+    ends = balanced_join(lists, placed.selectExpr("source AS target", "community"), "target")
+    arcs = ends.select(F.col("community").alias("target"), F.inline("links"))
+    moved = balanced_join(arcs, placed.select("source", "community"), "source")
+    merged = moved.groupBy(F.col("community").alias("source"), "target")
+    return merged.agg(F.sum("weight").alias("weight"))

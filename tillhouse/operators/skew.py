@@ -23,7 +23,7 @@ def crowded_keys(rows: DataFrame, key: str) -> list[Any]:
     a row takes, so results never depend on it. A key that misses a full list holds less than a
     thousandth of the rows. A table that one task could take whole is not sampled at all.
     """
-    limit = _row_limit(rows)
+    limit = row_limit(rows)
     if estimated_bytes(rows) < limit * _BYTES_PER_ROW:
         return []
     fraction = min(1.0, _SAMPLED_ROWS_AT_LIMIT / limit)
@@ -36,7 +36,7 @@ def multiplying_keys(left: DataFrame, right: DataFrame, key: str) -> list[Any]:
     Like `crowded_keys`, this only chooses a plan. `left` is not read unless some key is repeated.
     A key that `left` lacks counts as having one row there, since a task would still receive it.
     """
-    limit = _row_limit(right)
+    limit = row_limit(right)
     fraction = min(1.0, max(_REPEAT_SAMPLE, _SAMPLED_ROWS_AT_LIMIT / limit))
     repeated = _commonest(right, key, fraction, _REPEAT_HITS - 1)
     if not repeated:
@@ -61,7 +61,8 @@ def is_one_of(key: str, values: list[Any]) -> Column:
     return F.col(key).isNotNull() & F.col(key).isin(values)
 
 
-def _row_limit(rows: DataFrame) -> int:
+def row_limit(rows: DataFrame) -> int:
+    """Return the most rows of one key that a single task should take."""
     return int(rows.sparkSession.conf.get(CROWDED_KEY_ROWS, "100000"))
 
 

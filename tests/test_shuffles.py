@@ -330,3 +330,26 @@ def test_a_turn_of_the_community_search_shuffles_each_link_once_at_most(
     spared = 80 if hub_links < 40 else 0
     assert turns[0] == len(both_ways) + len(expected) - spared
     assert max(turns) <= len(both_ways) + len(expected)
+
+
+def with_broadcast_lookups(inputs):
+    lookups = {name: inputs[name].hint("broadcast") for name in silver.LOOKUPS}
+    return Inputs(inputs.spark, inputs.folder, **lookups)
+
+
+def test_building_silver_shuffles_each_line_once_and_no_calendar_column(spark, tmp_path, watch):
+    odd = [line("a", None, "1"), line("b", "none", "2"), line("c", "1", None), line("d", "1", "01")]
+    lines, products = [*LINES, *odd, LINES[0]], [*PRODUCTS, ("2", "other", "kind", "text")]
+    export = write_export(tmp_path, order=ORDERS, order_item=lines, product=products)
+    inputs, layout = with_broadcast_lookups(Inputs(spark, export)), keyed.Layout("order_id", 150, 3)
+    seen = watch()
+    stored = materialize(silver.divided_silver_lines(inputs["order_item"], inputs, layout))
+    assert seen.rows_with("order_item_id") == len(lines)
+    assert seen.rows_with("order_week") == 0 and seen.rows_with("product_name") < FEW
+    days = {row[0]: row[-1][:10] for row in ORDERS}
+    expected = [
+        (line_id, name, days.get(order_id))
+        for line_id, order_id, product_id, *_ in lines
+        for name in [row[1] for row in products if row[0] == product_id] or [None]
+    ]
+    assert_same_rows(stored.select("order_item_id", "product_name", "order_date"), expected)

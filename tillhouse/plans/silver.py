@@ -12,13 +12,13 @@ from pyspark.sql import functions as F
 from tillhouse.functions.dates import day_text, utc_day
 from tillhouse.functions.readings import instant, written_date
 from tillhouse.operators.joins import multiplying_left_join
-from tillhouse.operators.skew import crowded_keys, is_one_of, multiplying_keys
+from tillhouse.operators.skew import crowded_keys, fits_broadcast, is_one_of, multiplying_keys
 from tillhouse.schema import LOOKUPS
 from tillhouse.sources.csv_files import export_csv, read_csv_export
-from tillhouse.sources.keyed import TASK_COLUMN, KeyedTable, Layout
+from tillhouse.sources.keyed import TASK_COLUMN, KeyedTable, Layout, Tasks
 from tillhouse.sources.lake import BRONZE, SILVER, SOURCES, Inputs, Lake
 from tillhouse.sources.scratch import scratch_path
-from tillhouse.sources.table import SLICE_COLUMN, slice_name, sliced
+from tillhouse.sources.table import SLICE_COLUMN
 
 SILVER_LINES = "order_item_silver"
 SILVER_INPUTS = ("order_item", "order", "product", *LOOKUPS)
@@ -111,20 +111,9 @@ def divided_silver_lines(
     Lines meet their orders in the task that writes them, so the wide rows are never shuffled. Only
     the orders with too many rows for one task are joined first and divided afterwards.
     """
-    key, raw, orders = "order_id", inputs["order"], _order_details(inputs)
-    crowded = [*crowded_keys(lines, key), *multiplying_keys(lines, raw, key)]
-    hot, lookup = is_one_of(key, crowded), inputs["order_item_status_lookup"]
-    named = with_label(with_product_name(lines[_LINE_INPUTS], inputs), lookup, "order_item_status")
-    named = named.drop("status")
-    tasks = layout.tasks(lines)
-    left, right = tasks.align(named.where(~hot)), tasks.align(orders.where(~hot).dropna(subset=key))
-    joined = left.join(right, [key, TASK_COLUMN], "left").drop(TASK_COLUMN)
-    divided = joined.withColumn(SLICE_COLUMN, slice_name(layout.slice_by()))
-    if crowded:
-        spread = multiplying_left_join(named.where(hot), orders.where(hot), key, sampled=raw)
-        divided = divided.unionByName(sliced(spread, layout.slice_by()))
     order = _stored_order(F.col("has_order")) if sort else ()
-    return divided.sortWithinPartitions(SLICE_COLUMN, *order).select(*SILVER_COLUMNS, SLICE_COLUMN)
+    divided = layout.gather(*_enrich_by_task(lines, inputs, layout), order)
+    return divided.select(*SILVER_COLUMNS, SLICE_COLUMN)
 
 
 def sorted_silver_lines(lines: DataFrame, inputs: Inputs) -> DataFrame:
@@ -142,15 +131,18 @@ def with_label(rows: DataFrame, lookup: DataFrame, label: str) -> DataFrame:
 
 def with_order(lines: DataFrame, inputs: Inputs) -> DataFrame:
     """Add each line's order. Dates are parsed before the join: once per order, not per line."""
-    return multiplying_left_join(lines, _order_details(inputs), "order_id", sampled=inputs["order"])
+    orders = _order_details(_labelled_orders(inputs))
+    return multiplying_left_join(lines, orders, "order_id", sampled=inputs["order"])
+
+
+def _labelled_orders(inputs: Inputs) -> DataFrame:
+    orders = with_label(inputs["order"], inputs["order_status_lookup"], "order_status")
+    return orders.select("order_id", "order_status", "order_amount", "currency", "order_date")
 
 
-def _order_details(inputs: Inputs) -> DataFrame:
-    return with_label(inputs["order"], inputs["order_status_lookup"], "order_status").select(
-        "order_id",
-        "order_status",
-        "order_amount",
-        "currency",
+def _order_details(orders: DataFrame) -> DataFrame:
+    return orders.select(
+        *[name for name in orders.columns if name != "order_date"],
         *[value.alias(name) for name, value in calendar_columns("order_date").items()],
         F.lit(True).alias("has_order"),
     )
@@ -158,8 +150,11 @@ def _order_details(inputs: Inputs) -> DataFrame:
 
 def with_product_name(lines: DataFrame, inputs: Inputs) -> DataFrame:
     """Add the name of each line's product."""
-    names = inputs["product"].select("product_id", "product_name")
-    return multiplying_left_join(lines, names, "product_id", hashed=True)
+    return multiplying_left_join(lines, _names(inputs), "product_id", hashed=True)
+
+
+def _names(inputs: Inputs) -> DataFrame:
+    return inputs["product"].select("product_id", "product_name")
 
 
 def calendar_columns(raw_date: str) -> dict[str, Column]:
@@ -188,3 +183,41 @@ def _enrich(lines: DataFrame, inputs: Inputs) -> DataFrame:
     # The order's many columns are added last, so that the join on products need not move them.
     joined = with_order(with_product_name(lines, inputs), inputs)
     return with_label(joined, inputs["order_item_status_lookup"], "order_item_status")
+
+
+def _enrich_by_task(
+    lines: DataFrame, inputs: Inputs, layout: Layout
+) -> tuple[DataFrame, DataFrame | None]:
+    """Enrich lines in the tasks of their slices, and apart from them those of any crowded order."""
+    key, raw, orders = "order_id", inputs["order"], _labelled_orders(inputs)
+    crowded = [*crowded_keys(lines, key), *multiplying_keys(lines, raw, key)]
+    hot, tasks, lines = is_one_of(key, crowded), layout.tasks(lines), lines[_LINE_INPUTS]
+    # The calendar columns follow from the date text, so they are made after the shuffle.
+    details = _order_details(tasks.align(orders.where(~hot).dropna(subset=key)))
+    named = _aligned_with_names(lines.where(~hot), inputs, tasks)
+    joined = named.join(details, [key, TASK_COLUMN], "left").drop(TASK_COLUMN)
+    if not crowded:
+        return joined, None
+    rest = _labelled_lines(with_product_name(lines.where(hot), inputs), inputs)
+    return joined, multiplying_left_join(rest, _order_details(orders.where(hot)), key, sampled=raw)
+
+
+def _aligned_with_names(lines: DataFrame, inputs: Inputs, tasks: Tasks) -> DataFrame:
+    """Deal lines to their tasks, with their status labels and product names.
+
+    If the names are too many to broadcast, each task is sent those of its own products, which
+    spares the lines a shuffle by product. Only a product that is repeated often enough to need a
+    salted join makes them take one.
+    """
+    key, names = "product_id", _names(inputs)
+    if fits_broadcast(names) or multiplying_keys(lines, names, key):
+        return tasks.align(_labelled_lines(with_product_name(lines, inputs), inputs))
+    numbered = tasks.number(lines)
+    wanted = numbered.groupBy(key).agg(F.collect_set(TASK_COLUMN).alias(TASK_COLUMN))
+    copies = tasks.deal(names.join(wanted, key).withColumn(TASK_COLUMN, F.explode(TASK_COLUMN)))
+    dealt = tasks.deal(_labelled_lines(numbered, inputs))
+    return dealt.join(copies.hint("shuffle_hash"), [key, TASK_COLUMN], "left")
+
+
+def _labelled_lines(lines: DataFrame, inputs: Inputs) -> DataFrame:
+    return with_label(lines, inputs["order_item_status_lookup"], "order_item_status").drop("status")

@@ -353,3 +353,20 @@ def test_building_silver_shuffles_each_line_once_and_no_calendar_column(spark, t
         for name in [row[1] for row in products if row[0] == product_id] or [None]
     ]
     assert_same_rows(stored.select("order_item_id", "product_name", "order_date"), expected)
+
+
+def test_lines_for_an_export_are_shuffled_once(shop, watch):
+    expected = materialize(silver.silver_lines(shop["order_item"], shop))
+    inputs, seen = with_broadcast_lookups(shop), watch()
+    assert_same_rows(materialize(silver.silver_lines(shop["order_item"], inputs)), expected)
+    assert seen.rows_with("order_item_id") == len(LINES)
+
+
+def test_a_compressed_export_without_broadcasts_equals_a_plain_one(
+    spark, awkward_export, tmp_path, configure
+):
+    plain = silver.csv_sink(spark, awkward_export, str(tmp_path / "plain"), compression="none")
+    configure({"spark.sql.autoBroadcastJoinThreshold": -1})
+    assert_same_rows(silver.csv_sink(spark, awkward_export, str(tmp_path / "packed")), plain)
+    assert {file.suffix for file in tmp_path.glob("plain/part-*")} == {".csv"}
+    assert {file.suffix for file in tmp_path.glob("packed/part-*")} == {".gz"}

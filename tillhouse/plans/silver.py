@@ -89,18 +89,30 @@ def silver_order_items(
     return build_silver(spark, lake.root)[SILVER_LINES]
 
 
-def csv_sink(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
-    """Export the enriched order lines as headerless CSV to a new folder, and read them back."""
+def csv_sink(
+    spark: SparkSession, data_dir: str, folder: str | None = None, compression: str = "gzip"
+) -> DataFrame:
+    """Export the enriched order lines as headerless CSV to a new folder, and read them back.
+
+    A `compression` of `none` gives plain text files.
+    """
     inputs = Inputs(spark, data_dir)
     lines = silver_lines(inputs["order_item"], inputs)
     folder = folder or scratch_path(spark, "csv")
-    export_csv(lines, folder)
+    export_csv(lines, folder, compression=compression)
     return read_csv_export(spark, folder, lines.schema)
 
 
 def silver_lines(lines: DataFrame, inputs: Inputs) -> DataFrame:
-    """Enrich raw order lines from the orders, products and lookups in `inputs`."""
-    return _enrich(lines, inputs).select(*SILVER_COLUMNS)
+    """Enrich raw order lines from the orders, products and lookups in `inputs`.
+
+    Many lines with many orders are read more than once, so that they are shuffled only once.
+    """
+    if fits_broadcast(lines) or fits_broadcast(inputs["order"]):
+        return _enrich(lines, inputs).select(*SILVER_COLUMNS)
+    layout = Layout.for_rows(lines.sparkSession, "order_id", inputs["order"].count())
+    joined, crowded = _enrich_by_task(lines, inputs, layout)
+    return (joined if crowded is None else joined.unionByName(crowded)).select(*SILVER_COLUMNS)
 
 
 def divided_silver_lines(

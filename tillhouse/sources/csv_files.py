@@ -15,9 +15,12 @@ def read_csv(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.csv(str(path), header=True, inferSchema=False, mode="PERMISSIVE")
 
 
-def export_csv(rows: DataFrame, folder: str, header: bool = False) -> None:
+def export_csv(
+    rows: DataFrame, folder: str, header: bool = False, compression: str | None = None
+) -> None:
     """Write rows to a new folder; fail if it exists. Text loses its outer white space."""
-    rows.write.csv(str(folder), mode="errorifexists", header=header, lineSep="\n")
+    writer = rows.write.mode("errorifexists")
+    writer.csv(str(folder), header=header, lineSep="\n", compression=compression)
 
 
 def read_csv_export(spark: SparkSession, folder: str, schema: StructType | str) -> DataFrame:
